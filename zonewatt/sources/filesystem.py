@@ -1,0 +1,47 @@
+"""The few file system calls that Spark's readers and writers do not offer."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on the Hadoop file system that the session resolves it to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """Spell the path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Tell whether a file or folder is there."""
+        return self._fs.exists(self._path)
+
+    def matches_anything(self) -> bool:
+        """Tell whether the path, taken as a glob pattern, has a match."""
+        return bool(self._fs.globStatus(self._path))
+
+    def has_content(self) -> bool:
+        """Tell whether a file is there and holds at least one byte."""
+        return self.exists() and self._fs.getFileStatus(self._path).getLen() > 0
+
+    def write_text(self, text: str) -> None:
+        """Set the content of a small marker file."""
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that goes away with the application. An existing one is refused."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+
+def is_complete(spark: SparkSession, output: str) -> bool:
+    """Tell whether Spark has committed an output folder in full."""
+    return SharedPath(spark, f"{output}/_SUCCESS").exists()

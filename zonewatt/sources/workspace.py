@@ -1,0 +1,62 @@
+"""Intermediate results, kept where they survive the loss of any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonewatt.errors import ZonewattError
+from zonewatt.sources.filesystem import SharedPath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Find the folder that all executors share. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ZonewattError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonewatt-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a fresh folder inside the shared one. It lasts until the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/zonewatt-{label}-{uuid.uuid4().hex}"
+    SharedPath(spark, folder).create_temporary_folder()
+    return folder
+
+
+def save_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows in place of any earlier output and return them as read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, cutting their lineage."""
+    return save_parquet(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but also fix the partitions and the order inside them."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Lost partitions are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
