@@ -60,3 +60,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     cast = {n: chosen[n].cast("string") for n, t in chosen.dtypes if t in ("date", "timestamp_ntz")}
     collected = map(tuple, chosen.withColumns(cast).collect())
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def csv_lines(folder: Path) -> tuple[str, list[str]]:
+    """Give the header that all files of a CSV output share, and their lines in name order."""
+    files = [file.read_text().splitlines() for file in sorted(folder.glob("part-*"))]
+    [header] = {lines[0] for lines in files}
+    return header, [line for lines in files for line in lines[1:]]

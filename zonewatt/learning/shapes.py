@@ -44,10 +44,9 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 5, n_starts: int = 3) ->
     if vectors.isEmpty():
         assigned = vectors.withColumn("cluster", F.lit(0))
     else:
-        starts = (
-            KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
-            for seed in range(n_starts)
-        )
+        # Unlike the default solver, "row" copes with fewer distinct shapes than clusters.
+        options = {"maxIter": 100, "tol": 1e-6, "solver": "row", "predictionCol": "cluster"}
+        starts = (KMeans(k=n_clusters, seed=seed, **options) for seed in range(n_starts))
         models = run_together(shapes.sparkSession, *(partial(s.fit, vectors) for s in starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(24)))

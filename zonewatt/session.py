@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Load compresses to a few bytes a row, so parsing a file costs far more than opening it.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs share their parsing code; keep it compiled from one job or batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
