@@ -59,7 +59,7 @@ ODD_LINES = [
 ]
 
 LOAD_FILES = {
-    "load_metered_10.csv": "﻿\r\nMW,Load_Area,Datetime_Beginning_EPT,mw\r\n"
+    "load_metered_10.csv": "\ufeff\r\nMW,Load_Area,Datetime_Beginning_EPT,mw\r\n"
     '1,north,2025-11-03 00:00:00,9\r\n\r\n"2","a ""b"", c","11/3/2025 1:00:00 AM"\r\n3,short\r\n',
     "load_metered_8.csv": "note,datetime_beginning_ept,load_area,mw\n"
     '"x,y",2025-11-03 00:00:00,NORTH,7,surplus\nnote,datetime_beginning_ept,load_area,mw\n'
@@ -68,7 +68,7 @@ LOAD_FILES = {
     "load_metered_padded.csv": "datetime_beginning_ept,load_area, mw\n2025-11-03 00:00:00,X,1\n",
     "load_metered_header.csv": "datetime_beginning_ept,load_area,mw\n",
     "load_metered_empty.csv": "",
-    "load_metered_blank.csv": "\n\r\n",
+    "load_metered_blank.csv": "\n \t\r\n",
     "LOAD_METERED_1.csv": "datetime_beginning_ept,load_area,mw\n2025-11-03 00:00:00,X,1\n",
     "load_metered_1.csv.bak": "mw\n1\n",
 }

@@ -22,7 +22,7 @@ def apply(spark, function, values, kind="string"):
 
 
 @in_batches
-@given(values=st.lists(st.text(text.WHITE_SPACE + "a~é​€", max_size=6), min_size=60))
+@given(values=st.lists(st.text(text.WHITE_SPACE + "a~é\u200b€", max_size=6), min_size=60))
 def test_strip_agrees_with_python(spark, values):
     assert apply(spark, text.strip, values) == [value.strip() for value in values]
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows, assert_same_table, rows_of, run_sql
+from zonewatt.jobs.predict import predict_day_with_weather
 from zonewatt.learning import tuning
 from zonewatt.learning.condition_codes import impute_condition_codes
-from zonewatt.learning.load_model import LoadModel, Settings, fit_and_predict
+from zonewatt.learning.load_model import LoadModel, Settings
 from zonewatt.learning.temperature import fit_temperature_model
 from zonewatt.operators.backtests import is_before
 from zonewatt.plans import learning
@@ -69,17 +70,41 @@ def test_quantiles_are_ordered_and_cover_most_loads(spark, small_tables, held_ou
 def test_forecasts_use_no_load_that_is_under_a_day_old(spark, odd_load_weather, tmp_path):
     time = F.col("timestamp").cast("string")
     hidden = odd_load_weather.withColumn("load_mw", F.when(time < "2025-11-05", F.col("load_mw")))
-    with_hindsight = fit_and_predict(odd_load_weather, is_before(CUTOFF), f"{tmp_path}/a")
-    fit_and_predict(hidden, is_before(CUTOFF), f"{tmp_path}/b")
-    without = LoadModel.load(spark, f"{tmp_path}/b").predict(hidden)
+    model = LoadModel.fit(odd_load_weather.where(is_before(CUTOFF)), str(tmp_path))
+    with_hindsight = model.predict(odd_load_weather).where(~is_before(CUTOFF))
+    without = model.predict(hidden, since=CUTOFF)
     assert_same_rows(
-        *(
-            rows.where(time < "2025-11-06").select("zone", "timestamp", "pred_mw")
-            for rows in (with_hindsight, without)
-        )
+        with_hindsight.where(time < "2025-11-06").select("zone", "timestamp", "pred_mw"),
+        without.where(time < "2025-11-06").select("zone", "timestamp", "pred_mw"),
     )
 
 
+def test_a_coming_day_is_forecast_as_in_the_backtest(spark, odd_tables, odd_load_weather, tmp_path):
+    tables, path = Tables(spark, odd_tables), f"{tmp_path}/model"
+    model = LoadModel.fit(odd_load_weather.where(is_before(CUTOFF)), path)
+    ahead = predict_day_with_weather(
+        tables.clean_load(), tables.provider(), "2025-11-06", path, f"{tmp_path}/out"
+    )
+    assert ahead.count() == 24 * model.profiles.zones.count()
+    both = ahead.join(model.predict(odd_load_weather), ["zone", "timestamp"]).toPandas()
+    assert len(both) > 48 and (abs(both["pred_load_mw"] - both["pred_mw"]) <= 0.5).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.learned_load_forecast,
+        learning.learned_load_quantiles,
+        learning.forecast_day_with_weather,
+        learning.predict_high_load_days,
+        learning.impute_condition_codes,
+    ],
+)
+def test_odd_rows_still_give_finite_forecasts(awkward_spark, odd_tables, query):
+    rows = query(awkward_spark, odd_tables).drop("coco").toPandas()
+    assert len(rows) > 0 and np.isfinite(rows.select_dtypes("number")).all(axis=None)
+
+
 def test_tuning_stores_the_candidate_with_the_lowest_error(spark, odd_load_weather, tmp_path):
     candidates = [Settings(features=("extra_cooling",)), Settings(features=("recent_day",))]
     scores = tuning.tune_load_model(odd_load_weather, CUTOFF, str(tmp_path), candidates, n_folds=2)

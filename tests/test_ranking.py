@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import rows_of
-from zonewatt.operators.joins import fan_out, fits_broadcast
+from zonewatt.operators.joins import join_lookup, suits_broadcast
 from zonewatt.operators.ranking import Quantile, exact_quantiles, with_position
 
 
 def test_positions_run_through_all_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    names = ["", "Z", "a", "É", "￿", "😀", *map(str, range(500))]
+    names = ["", "Z", "a", "É", "\uffff", "😀", *map(str, range(500))]
     numbered = with_position(frame(session, "name string", [(n,) for n in names]), ["name"])
     assert numbered.rdd.getNumPartitions() > 1
     assert rows_of(numbered) == list(enumerate(sorted(names), 1))
@@ -38,7 +38,8 @@ def test_quantiles_are_exact_however_hot_a_group_is(spark, max_sorted):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     wanted = {"low": Quantile(10), "mid": Quantile(50), "up": Quantile(50, True)}
     wanted |= {"min": Quantile(0), "max": Quantile(100)}
-    found = exact_quantiles(frame(spark, "k string, v double", rows), ["k"], "v", wanted, max_sorted)
+    table = frame(spark, "key string, value double", rows)
+    found = exact_quantiles(table, ["key"], "value", wanted, max_sorted)
 
     def by_sorting(values):
         n, ordered = len(values), sorted(values)
@@ -49,14 +50,14 @@ def test_quantiles_are_exact_however_hot_a_group_is(spark, max_sorted):
 
 
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10MB", True), ("1k", False)])
-def test_fan_out_gives_the_same_rows_broadcast_or_salted(spark, threshold, is_broadcast):
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, threshold, is_broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     facts = [(n % 3 or None, n) for n in range(300)]
     targets = [(1, "x" * 600), (1, "y" * 600), (2, "z"), (9, "unmatched"), (None, "null")]
     target_rows = frame(session, "key int, name string", targets)
-    joined = fan_out(frame(session, "key int, n int", facts), target_rows, ["key"], F.col("n"))
-    assert fits_broadcast(target_rows) == is_broadcast
+    joined = join_lookup(frame(session, "key int, n int", facts), target_rows, ["key"], F.col("n"))
+    assert suits_broadcast(target_rows, ["key"]) == is_broadcast
     assert rows_of(joined) == sorted(
         (key, n, name) for key, n in facts for other, name in targets if key and key == other
     )

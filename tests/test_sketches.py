@@ -2,12 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.comparison import run_sql
 from zonewatt.plans import backtesting, load_reports
 from zonewatt.plans import shared_sql as sql
 
 
+@pytest.fixture(params=["small_tables", "odd_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def within(rows: pd.DataFrame, **keys) -> pd.DataFrame:
     """Select a group of a rollup, in which a null key stands for all."""
     for name, value in keys.items():
@@ -22,10 +28,10 @@ def assert_rank_is_close(values, estimate, pct, error):
     assert np.sum(values <= estimate + 1e-12) >= (pct / 100 - error) * n - 1
 
 
-def test_load_quantiles_at_every_level(spark, small_tables):
-    readings = run_sql(f"WITH {sql.LOAD} SELECT zone, year, load_mw FROM readings", small_tables)
+def test_load_quantiles_at_every_level(spark, tables):
+    readings = run_sql(f"WITH {sql.LOAD} SELECT zone, year, load_mw FROM readings", tables)
     readings = readings.to_pandas()
-    estimates = load_reports.approx_load_quantiles(spark, small_tables).collect()
+    estimates = load_reports.approx_load_quantiles(spark, tables).collect()
     n_groups = readings.groupby(["zone", "year"]).ngroups + readings["zone"].nunique() + 1
     assert len(estimates) == 4 * n_groups
     for zone, year, pct, n_readings, load_mw in estimates:
@@ -34,10 +40,10 @@ def test_load_quantiles_at_every_level(spark, small_tables):
         assert_rank_is_close(values, load_mw, pct, 0.02)
 
 
-def test_error_quantiles_per_hour(spark, small_tables):
+def test_error_quantiles_per_hour(spark, tables):
     statement = f"WITH {sql.HOLDOUT} SELECT hour, abs(error / load_mw) AS e FROM scored"
-    errors = run_sql(f"{statement} WHERE load_mw <> 0", small_tables).to_pandas()
-    estimates = backtesting.approx_error_quantiles(spark, small_tables).collect()
+    errors = run_sql(f"{statement} WHERE load_mw <> 0", tables).to_pandas()
+    estimates = backtesting.approx_error_quantiles(spark, tables).collect()
     assert len(estimates) == 24 * 3
     for hour, pct, n_readings, rel_error in estimates:
         values = within(errors, hour=hour)["e"]
@@ -45,10 +51,10 @@ def test_error_quantiles_per_hour(spark, small_tables):
         assert_rank_is_close(values, rel_error, pct, 0.005)
 
 
-def test_distinct_counts_at_every_level(spark, small_tables):
+def test_distinct_counts_at_every_level(spark, tables):
     columns = "zone, timestamp, year(timestamp) AS year, month(timestamp) AS month"
-    lines = run_sql(f"WITH {sql.LOAD} SELECT {columns} FROM lines", small_tables).to_pandas()
-    estimates = load_reports.approx_monthly_coverage(spark, small_tables).collect()
+    lines = run_sql(f"WITH {sql.LOAD} SELECT {columns} FROM lines", tables).to_pandas()
+    estimates = load_reports.approx_monthly_coverage(spark, tables).collect()
     assert len(estimates) == lines.groupby(["year", "month"]).ngroups + lines["year"].nunique() + 1
     for year, month, n_lines, n_zones, n_readings in estimates:
         group = within(lines, year=year, month=month)

@@ -2,7 +2,9 @@
 
 import dataclasses
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, frame, raw_file, zone_map
@@ -92,6 +94,8 @@ def test_a_refresh_replaces_its_month_or_nothing(table, provider):
     for _ in range(2):
         table.refresh_month(provider)
         assert temps(table) == [-1, -1, 1, 3.5, 3.5, 12]
+    files = sorted(Path(table.path).glob("year=2025/month=11/*.parquet"))
+    assert pq.read_table(files)["temp"].to_pylist() == [3.5, -1, 3.5, -1, 12]
 
 
 def test_an_upsert_keeps_what_the_provider_does_not_return(table, provider):

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# A cast also takes NaN, hexadecimal and suffixes such as "5d"; none is made of these characters.
+_DECIMAL_CHARACTERS = r"^[0123456789.eE+-]+\z"
 
 HALF_TOLERANCE = 1e-9
 MW_TOLERANCE = 1e-6
@@ -21,7 +22,7 @@ def is_finite(value: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """Read stripped text as a finite decimal number, with optional sign and exponent, or null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+    return F.when(text.rlike(_DECIMAL_CHARACTERS) & is_finite(value), value)
 
 
 def nan_to_null(value: Column) -> Column:

@@ -36,9 +36,9 @@ def parse_timestamp(text: Column) -> Column:
 
     Any other text, and any impossible date or time of day, gives null.
     """
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_US_TIME), _us_time(text)
-    )
+    us_time = F.when(text.rlike(_US_TIME), _us_time(text))
+    iso_time = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.endswith("M"), us_time).otherwise(iso_time)
 
 
 def parse_date(text: Column) -> Column:
@@ -82,7 +82,7 @@ def floor_to_hour(time: Column) -> Column:
 
 def ceil_to_hour(time: Column) -> Column:
     """Give the first full hour at or after a time."""
-    return F.when(is_on_the_hour(time), time).otherwise(floor_to_hour(time) + hours(1))
+    return floor_to_hour(time + F.expr("interval '59:59.999999' minute to second"))
 
 
 def is_on_the_hour(time: Column) -> Column:
@@ -100,17 +100,27 @@ def hours_of_day(day: Column) -> Column:
     return hours_from_to(midnight(day), midnight(day) + hours(23))
 
 
+def _change_clock(time: Column, convert) -> Column:
+    """Move a time by the offset that ``convert`` applies to the same number of seconds.
+
+    This equals ``convert_timezone``, which looks its zones up anew for every row.
+    """
+    seconds = (time - midnight(dt.date(1970, 1, 1))).cast("long")
+    converted = F.unix_seconds(convert(F.timestamp_seconds(seconds), LOAD_TIME_ZONE))
+    return time + F.expr("interval 1 second") * (converted - seconds)
+
+
 def to_utc(wall_time: Column) -> Column:
     """Convert load time to UTC.
 
     The repeated autumn hour counts as daylight time and the skipped spring hour as standard time.
     """
-    return F.convert_timezone(F.lit(LOAD_TIME_ZONE), F.lit("UTC"), wall_time)
+    return _change_clock(wall_time, F.to_utc_timestamp)
 
 
 def to_wall_clock(utc_time: Column) -> Column:
     """Convert UTC to load time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOAD_TIME_ZONE), utc_time)
+    return _change_clock(utc_time, F.from_utc_timestamp)
 
 
 def week_slot(time: Column | str = "timestamp") -> dict[str, Column]:

@@ -17,7 +17,7 @@ from zonewatt.operators.ranking import with_position
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import LINE_ORDER, READING_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import read_csv, write_csv
-from zonewatt.sources.parquet_tables import MonthlyTable, months_of
+from zonewatt.sources.parquet_tables import Days, MonthlyTable
 from zonewatt.sources.workspace import cached, save_parquet
 
 LINE_SCHEMA = f"{READING_SCHEMA}, received_at timestamp_ntz"
@@ -55,7 +55,7 @@ class LoadTable:
         )
         with cached(lines.select(*READING, *LINE_ORDER)) as new:
             self._table.update_months(
-                months_of(new),
+                Days.of(new).months(),
                 lambda stored: merge_readings(stored, new).withColumn("change", change),
             )
 
@@ -78,9 +78,9 @@ class CorrectedLoadTable:
     def upsert(self, lines: DataFrame) -> None:
         """Apply a batch of valid lines."""
         with cached(lines.select(*READING, *LINE_ORDER, "received_at")) as new:
-            months = months_of(new)
-            self._lines.append_new(new, LINE_ORDER, months)
-        self._corrected.overwrite_months(latest_received(self._lines.read_months(months)))
+            days = Days.of(new)
+            self._lines.append_new(new, LINE_ORDER, days)
+        self._corrected.overwrite_months(latest_received(self._lines.read_months(days.months())))
 
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:

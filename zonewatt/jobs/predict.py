@@ -8,15 +8,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.functions.numbers import round_half_even
 from zonewatt.functions.times import DateRange, as_date, date_literal
 from zonewatt.jobs.train import DEFAULT_MODEL_PATH, load_model
+from zonewatt.jobs.weather import Provider
+from zonewatt.learning.load_model import RECENT_LOAD_DAYS, LoadModel
+from zonewatt.operators.columns import union_by_name
 from zonewatt.operators.forecast import (
     FORECAST_COLUMNS,
     forecast_all_zones,
     forecast_days,
+    hourly_grid,
     on_dates,
 )
 from zonewatt.operators.forecast_requests import ANSWER_ORDER, RequestDesk, parse_requests
+from zonewatt.operators.load_weather import with_weather
+from zonewatt.operators.weather import observed_in
 from zonewatt.reporting import log, report_rows
 from zonewatt.schemas import FORECAST_SCHEMA, ZONE_TIME
 from zonewatt.session import run_together
@@ -85,6 +92,29 @@ def predict_days(
     return forecast
 
 
+def predict_day_with_weather(
+    load: DataFrame, provider: Provider, date: dt.date | str, model_path: str, out_path: str
+) -> DataFrame:
+    """Write one date's forecast from a stored :class:`LoadModel`, in the baseline's layout.
+
+    Only the load of the days before is read. The provider supplies the weather expected on the
+    date; zones for which it has none are forecast for their usual weather.
+    """
+    date, day = as_date(date), dt.timedelta(days=1)
+    model = LoadModel.load(load.sparkSession, model_path)
+    recent = DateRange(date - RECENT_LOAD_DAYS * day, date - day)
+    wanted = hourly_grid(on_dates(model.profiles.zones, [date])).select(*ZONE_TIME)
+    known = load.where(recent.contains(F.col("timestamp")))
+    # The evening of the date is already the next day on the weather's clock.
+    weather = observed_in(provider.observations, DateRange(recent.first, date + day))
+    rows = with_weather(union_by_name([known, wanted]), weather, provider.zones)
+    forecast = model.predict(rows, since=date).withColumns(
+        {"date": date_literal(date), "pred_load_mw": round_half_even(F.col("pred_mw"))}
+    )
+    write_csv(forecast.select(*FORECAST_COLUMNS).orderBy(*ZONE_TIME), out_path)
+    return read_forecast(load.sparkSession, out_path)
+
+
 def answer_requests(requests: DataFrame, model_path: str, out_path: str) -> DataFrame:
     """Write the forecasts for a table of requests in request order, reporting invalid dates."""
     desk = RequestDesk(load_model(requests.sparkSession, model_path))

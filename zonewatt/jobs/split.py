@@ -86,6 +86,6 @@ def write_periods(
 
 
 def read_periods(spark: SparkSession, folder: str, schema: str = WEATHER_SCHEMA) -> DataFrame:
-    """Read all period outputs, whose files have the columns of ``schema``, with their ``period``."""
+    """Read all outputs, whose files have the columns of ``schema``, with their ``period``."""
     rows = read_csv(spark, periods_folder(folder), f"{schema}, {PERIOD_KEY} string")
     return rows.select(F.col(PERIOD_KEY).alias("period"), "*").drop(PERIOD_KEY)

@@ -9,7 +9,7 @@ from zonewatt.operators.load import READING, clean_load, merge_readings
 from zonewatt.reporting import log
 from zonewatt.schemas import CELL, LINE_ORDER, MODEL_SCHEMA, READING_SCHEMA
 from zonewatt.sources.csv_files import scan_load_files
-from zonewatt.sources.parquet_tables import MonthlyTable, ParquetTable, months_of
+from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
 from zonewatt.sources.workspace import cached, save_parquet
 
 DEFAULT_MODEL_PATH = "models/baseline.parquet"
@@ -67,12 +67,11 @@ class IncrementalModel:
         """
         if self._readings.is_interrupted():
             self._publish()
-        with (
-            cached(lines.select(*READING, *LINE_ORDER)) as new,
-            cached(merge_readings(self._readings.read_months(months_of(new)), new)) as merged,
-        ):
-            self._model.stage(_updated_cells(self._model.read(), merged.where("is_new")))
-            self._readings.stage(merged)
+        with cached(lines.select(*READING, *LINE_ORDER)) as new:
+            stored = self._readings.read_months(Days.of(new).months())
+            with cached(merge_readings(stored, new)) as merged:
+                self._model.stage(_updated_cells(self._model.read(), merged.where("is_new")))
+                self._readings.stage(merged)
         self._publish()
 
     def _publish(self) -> None:

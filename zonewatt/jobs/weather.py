@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonewatt.errors import NoDataError
 from zonewatt.functions.times import DateRange, as_date
 from zonewatt.operators.load import covered_dates, date_span
+from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.operators.weather import (
     clean_measures,
     current_zone_weather,
@@ -88,7 +89,7 @@ def download(provider: Provider, dates: DateRange, out_path: str) -> DataFrame:
     If no zone has data, the job fails and leaves the earlier output in place.
     """
     coverage = provider.require_data(dates)
-    write_csv(provider.fetch(dates).orderBy(*ZONE_TIME), out_path)
+    write_csv(sort_with_copies(provider.fetch(dates), ZONE_TIME), out_path)
     return coverage
 
 
@@ -157,7 +158,7 @@ class WeatherTable(MonthlyTable):
 
     def resume_backfill(self, provider: Provider, dates: DateRange) -> DataFrame:
         """Append and return the current rows of the zone hours that are not stored yet."""
-        stored = self.read().where(dates.contains(F.col("timestamp")))
+        stored = self.read().where(dates.contains(F.col("timestamp"))).select(*ZONE_TIME).distinct()
         missing = materialize(provider.fetch_current(dates).join(stored, list(ZONE_TIME), "anti"))
         self.append(missing)
         return missing

@@ -55,8 +55,8 @@ class ConditionModel:
     def load(cls, spark: SparkSession, path: str) -> "ConditionModel":
         """Read a stored model. With fewer than two codes there is nothing for a tree to decide."""
         codes = spark.read.parquet(f"{path}/codes").first().codes
-        has_tree = len(codes) > 1
-        return cls(codes, DecisionTreeClassificationModel.load(f"{path}/tree") if has_tree else None)
+        tree = DecisionTreeClassificationModel.load(f"{path}/tree") if len(codes) > 1 else None
+        return cls(codes, tree)
 
     def predict(self, observations: DataFrame) -> DataFrame:
         """Add ``pred_coco``: a code seen in training, or null if there was none."""

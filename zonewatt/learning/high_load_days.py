@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import clamp
-from zonewatt.learning.load_model import fit_and_predict
+from zonewatt.learning.load_model import LoadModel
 from zonewatt.operators.backtests import is_before
 from zonewatt.operators.load import on_the_hour
 from zonewatt.operators.load_quality import FULL_DAY_HOURS
@@ -29,8 +29,9 @@ def predict_high_load_days(load_weather: DataFrame, cutoff: dt.date, path: str)
     regression then turns that peak's margin over the zone's threshold into a probability. Both
     learn from days before ``cutoff`` and are stored under ``path``.
     """
-    predicted = fit_and_predict(load_weather, is_before(cutoff), f"{path}/load_model")
-    days = materialize(_full_days(predicted.withColumn("is_training", is_before(cutoff))))
+    model = LoadModel.fit(load_weather.where(is_before(cutoff)), f"{path}/load_model")
+    predicted = model.predict(load_weather).withColumn("is_training", is_before(cutoff))
+    days = materialize(_full_days(predicted))
     peaks = exact_quantiles(days.where("is_training"), ["zone"], "peak_mw", {"high": HIGH_PEAK})
     thresholds = peaks.where(F.col("n") >= MIN_TRAINING_DAYS).select(
         "zone", F.col("high").alias("threshold_mw")

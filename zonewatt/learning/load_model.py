@@ -6,25 +6,28 @@ load carries over to the next day. It works in units of each zone's ``scale``, i
 training load, so that large and small zones count alike.
 """
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import add_up, clamp
 from zonewatt.learning.temperature import cell_moments, solve_slopes, weather_effect, with_degrees
+from zonewatt.operators.backtests import is_before
+from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.load import READING
 from zonewatt.operators.load_weather import DAY_AHEAD_HOURS, WEEK_HOURS
 from zonewatt.operators.series import with_lookback
-from zonewatt.sources.workspace import materialize, save_parquet
+from zonewatt.sources.workspace import save_parquet
 
 WEATHER_FEATURES = ("own_weather", "extra_heating", "extra_cooling")
 # Each of these is the zone's mean departure over so many hours, ending a day before the reading.
 RECENT_FEATURES = {"recent_day": 24, "recent_week": WEEK_HOURS}
 FEATURES = (*WEATHER_FEATURES, *RECENT_FEATURES)
+RECENT_LOAD_DAYS = (DAY_AHEAD_HOURS + max(RECENT_FEATURES.values())) // 24
 
 # A reading further than this share from the usual load is taken for a meter fault.
 FAULT_SHARE = 0.6
@@ -34,7 +37,7 @@ _SLOT = ["zone", "day_type", "hour"]
 
 @dataclass(frozen=True)
 class Settings:
-    """What tuning chooses: the regression's ridge penalty and the features that it may use."""
+    """What tuning chooses: the features to use, and the ridge penalty relative to their size."""
 
     penalty: float = 0.0
     features: tuple[str, ...] = FEATURES
@@ -74,18 +77,20 @@ class ZoneProfiles:
         """Read stored profiles."""
         return cls(spark.read.parquet(f"{path}/zones"), spark.read.parquet(f"{path}/slots"))
 
-    def features(self, load_weather: DataFrame) -> DataFrame:
+    def features(self, load_weather: DataFrame, since: dt.date | None = None) -> DataFrame:
         """Give the rows of known zones their features and ``departure``, the regression's target.
 
         Hours to forecast may have a null ``load_mw``. Without weather or recent load the features
-        concerned are zero.
+        concerned are zero. With ``since``, earlier rows serve only as recent load.
         """
+        if since:
+            context = load_weather.where(~is_before(since - dt.timedelta(RECENT_LOAD_DAYS)))
+            return self.features(context).where(~is_before(since))
         scale = F.col("scale")
         heating, cooling = F.col("extra_heating"), F.col("extra_cooling")
         departure = (F.col("load_mw") - F.col("usual_mw")) / scale - F.col("own_weather")
         compared = (
-            with_degrees(_slotted(load_weather))
-            .join(self.zones, "zone")
+            join_lookup(with_degrees(_slotted(load_weather)), self.zones, ["zone"], F.col("hour"))
             .join(self.slots, _SLOT, "left")
             .withColumns(
                 {
@@ -99,8 +104,7 @@ class ZoneProfiles:
             .withColumn("departure", clamp(departure, -FAULT_SHARE, FAULT_SHARE))
             .select(*READING, "n_training", scale, "usual_mw", "departure", *WEATHER_FEATURES)
         )
-        reach = DAY_AHEAD_HOURS + max(RECENT_FEATURES.values())
-        return with_lookback(compared, ["zone"], reach, _recent_departures)
+        return with_lookback(compared, ["zone"], 24 * RECENT_LOAD_DAYS, _recent_departures)
 
 
 def _recent_departures(window: WindowSpec) -> dict[str, Column]:
@@ -119,18 +123,22 @@ def _recent_departures(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def fit_weights(features: DataFrame, settings: Settings) -> dict[str, float]:
-    """Regress the departures of all zones on their features. Without rows all weights are 0."""
-    weights = dict.fromkeys(FEATURES, 0.0)
-    examples = features.select("departure", *settings.features)
-    if examples.where(F.col("departure") != 0).isEmpty():
-        return weights
-    vectors = VectorAssembler(inputCols=list(settings.features), outputCol="features")
-    regression = LinearRegression(
-        labelCol="departure", regParam=settings.penalty, fitIntercept=False, solver="normal"
-    )
-    fitted = regression.fit(vectors.transform(examples))
-    return weights | dict(zip(settings.features, fitted.coefficients.toArray().tolist()))
+def fit_weights(features: DataFrame, candidates: Sequence[Settings]) -> list[dict[str, float]]:
+    """Regress the departures of all zones on their features, once for each candidate.
+
+    One pass over the rows gives the normal equations, and all candidates are solved from those.
+    A feature that is left out or always zero gets the weight 0.
+    """
+    products = (F.avg(F.col(a) * F.col(b)) for a in FEATURES for b in (*FEATURES, "departure"))
+    equations = np.reshape(features.agg(*map(F.zeroifnull, products)).first(), (len(FEATURES), -1))
+
+    def solve(settings: Settings) -> dict[str, float]:
+        used = [FEATURES.index(name) for name in settings.features]
+        matrix = equations[np.ix_(used, used)] * (1 + settings.penalty * np.eye(len(used)))
+        solution = np.linalg.lstsq(matrix, equations[used, -1], rcond=1e-10)[0]
+        return dict.fromkeys(FEATURES, 0.0) | dict(zip(settings.features, solution.tolist()))
+
+    return [solve(settings) for settings in candidates]
 
 
 def contributions(weights: Mapping[str, float]) -> dict[str, Column]:
@@ -153,38 +161,32 @@ class LoadModel:
     profiles: ZoneProfiles
     weights: Mapping[str, float]
 
+    @classmethod
+    def fit(cls, training: DataFrame, path: str, settings: Settings | None = None) -> "LoadModel":
+        """Fit on load with weather, store the model and return it as read back.
+
+        ``training`` is read several times, so pass stored rows.
+        """
+        spark = training.sparkSession
+        features = ZoneProfiles.fit(training, path).features(training)
+        [weights] = fit_weights(features, [settings or Settings()])
+        columns = (F.lit(weight).alias(name) for name, weight in weights.items())
+        save_parquet(spark.range(1, numPartitions=1).select(*columns), f"{path}/weights")
+        return cls.load(spark, path)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LoadModel":
         """Read a stored model."""
         weights = spark.read.parquet(f"{path}/weights").first().asDict()
         return cls(ZoneProfiles.load(spark, path), weights)
 
-    def predict(self, load_weather: DataFrame) -> DataFrame:
-        """Forecast rows of load with weather, which should include the eight days before."""
-        return self.score(self.profiles.features(load_weather))
-
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add ``pred_mw`` and its three contributions to rows that already have features."""
+    def predict(self, load_weather: DataFrame, since: dt.date | None = None) -> DataFrame:
+        """Give all rows, or those from ``since`` on, ``pred_mw`` and its three contributions."""
         parts = contributions(self.weights)
+        features = self.profiles.features(load_weather, since)
         return features.withColumns(parts).withColumn("pred_mw", add_up(map(F.col, parts)))
 
 
-def fit_and_predict(
-    load_weather: DataFrame, is_training: Column, path: str, settings: Settings | None = None
-) -> DataFrame:
-    """Fit on the training rows, store the model, and forecast all rows from it as read back.
-
-    ``load_weather`` is read several times, so pass stored rows.
-    """
-    spark = load_weather.sparkSession
-    profiles = ZoneProfiles.fit(load_weather.where(is_training), path)
-    features = materialize(profiles.features(load_weather))
-    weights = fit_weights(features.where(is_training), settings or Settings())
-    columns = (F.lit(weight).alias(name) for name, weight in weights.items())
-    save_parquet(spark.range(1, numPartitions=1).select(*columns), f"{path}/weights")
-    return LoadModel.load(spark, path).score(features)
-
-
 def fit_error_bands(predicted: DataFrame, path: str) -> DataFrame:
     """Store the 10%, 50% and 90% points of each zone's actual minus forecast load."""
     errors = F.percentile_approx(F.col("load_mw") - F.col("pred_mw"), [0.1, 0.5, 0.9], 1_000)
@@ -197,4 +199,5 @@ def with_quantiles(predicted: DataFrame, bands: DataFrame) -> DataFrame:
         f"p{pct}_mw": F.col("pred_mw") + F.col("errors")[index]
         for index, pct in enumerate((10, 50, 90))
     }
-    return predicted.join(bands, "zone").withColumns(quantiles).drop("errors")
+    banded = join_lookup(predicted, bands, ["zone"], F.col("timestamp"))
+    return banded.withColumns(quantiles).drop("errors")

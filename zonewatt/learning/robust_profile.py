@@ -34,28 +34,29 @@ def _squared_distances(loads: Column, mean: Column) -> Column:
 
 
 def _summarize_cells(load: DataFrame, depth: int) -> DataFrame:
-    readings, loads, core = F.col("readings"), F.col("loads"), F.col("core")
+    readings, core = F.col("readings"), F.col("core")
+    reach = F.least(F.size(readings), F.lit(depth))
 
-    def is_edge(index: Column) -> Column:
-        reach = F.least(F.size(loads), F.lit(depth))
-        is_extreme = (loads[index] <= F.get(loads, reach - 1) + MW_TOLERANCE) | (
-            loads[index] >= F.get(loads, F.size(loads) - reach) - MW_TOLERANCE
-        )
+    def load_at(index: Column) -> Column:
+        return F.get(readings, index)["load_mw"]
+
+    def is_edge(reading: Column, index: Column) -> Column:
+        is_low = reading["load_mw"] <= load_at(reach - 1) + MW_TOLERANCE
+        is_high = reading["load_mw"] >= load_at(F.size(readings) - reach) - MW_TOLERANCE
         # Among equal loads the earliest go first, so only that many of them can ever go.
-        is_early = ~loads[index].eqNullSafe(F.get(loads, index - depth))
-        return is_extreme & is_early
+        is_early = ~reading["load_mw"].eqNullSafe(load_at(index - depth))
+        return (is_low | is_high) & is_early
 
     return (
         load.withColumns(week_slot())
         .groupBy(*CELL)
         .agg(F.sort_array(F.collect_list(F.struct("load_mw", "timestamp"))).alias("readings"))
-        .withColumn("loads", readings["load_mw"])
-        .withColumn("core", F.filter(loads, lambda _, index: ~is_edge(index)))
+        .withColumn("core", F.filter(readings, lambda r, index: ~is_edge(r, index))["load_mw"])
         .withColumn("core_mean", array_sum(core) / F.greatest(F.size(core), F.lit(1)))
         .select(
             *CELL,
-            F.size(loads).cast("long").alias("n_readings"),
-            F.filter(readings, lambda _, index: is_edge(index)).alias("edge"),
+            F.size(readings).cast("long").alias("n_readings"),
+            F.filter(readings, is_edge).alias("edge"),
             F.size(core).cast("long").alias("core_n"),
             "core_mean",
             _squared_distances(core, F.col("core_mean")).alias("core_squares"),

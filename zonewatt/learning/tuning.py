@@ -4,23 +4,23 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import add_up
 from zonewatt.learning.load_model import (
     FEATURES,
     WEATHER_FEATURES,
+    LoadModel,
     Settings,
     ZoneProfiles,
     contributions,
-    fit_and_predict,
     fit_weights,
 )
 from zonewatt.operators.backtests import is_before
 from zonewatt.operators.columns import union_by_name
 from zonewatt.session import run_together
-from zonewatt.sources.workspace import materialize, save_parquet, scratch_folder
+from zonewatt.sources.workspace import save_parquet, scratch_folder
 
 CANDIDATES = tuple(
     Settings(penalty, features)
@@ -59,28 +59,28 @@ def tune_load_model(
         f"{path}/scores",
     )
     best = scores.orderBy(F.col("cv_error").asc_nulls_last(), "candidate").first().candidate
-    fit_and_predict(load_weather.where(is_before(cutoff)), F.lit(True), path, candidates[best])
+    LoadModel.fit(load_weather.where(is_before(cutoff)), path, candidates[best])
     return scores.withColumn("chosen", F.col("candidate") == best)
 
 
 def _score_fold(
     load_weather: DataFrame, end: dt.date, days: int, candidates: Sequence[Settings]
 ) -> DataFrame:
-    is_training = is_before(end - dt.timedelta(days))
-    folder = scratch_folder(load_weather.sparkSession, "fold")
-    profiles = ZoneProfiles.fit(load_weather.where(is_training), folder)
-    features = materialize(profiles.features(load_weather.where(is_before(end))))
+    start = end - dt.timedelta(days)
+    training = load_weather.where(is_before(start))
+    profiles = ZoneProfiles.fit(training, scratch_folder(training.sparkSession, "fold"))
+    weights = fit_weights(profiles.features(training), candidates)
 
-    def score(index: int, settings: Settings):
-        weights = fit_weights(features.where(is_training), settings)
-        error = F.abs(add_up(contributions(weights).values()) - F.col("load_mw")) / F.col("scale")
+    def score(index: int, settings: Settings) -> Column:
+        forecast = add_up(contributions(weights[index]).values())
         return F.struct(
             F.lit(index).alias("candidate"),
             F.lit(float(settings.penalty)).alias("penalty"),
             F.lit(",".join(settings.features)).alias("features"),
             F.count("*").alias("n_readings"),
-            F.sum(error).alias("total_error"),
+            F.sum(F.abs(forecast - F.col("load_mw")) / F.col("scale")).alias("total_error"),
         )
 
     scores = F.array(*(score(index, settings) for index, settings in enumerate(candidates)))
-    return features.where(~is_training).agg(scores.alias("scores")).select(F.inline("scores"))
+    validation = profiles.features(load_weather.where(is_before(end)), since=start)
+    return validation.agg(scores.alias("scores")).select(F.inline("scores"))

@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select("a", "b").distinct())
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    labels = edges.toDF("node", "component").where(F.lit(False))
     passes = []
     while not edges.isEmpty():
         passes.append(materialize(_merge_targets(edges, seed=len(passes))))

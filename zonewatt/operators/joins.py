@@ -3,34 +3,44 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 64
+# A broadcast join makes all copies of a row in the task that read it, so their number is limited.
+MAX_BROADCAST_COPIES = 500
 _FIELD_BYTES = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns against the session's broadcast threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a smaller table that is cheap to read: inner, left, semi or anti.
+
+    The lookup is broadcast if measuring it shows that this is safe. Otherwise the join is salted:
+    the rows of each key are spread over ``SALTS`` tasks by the hash of ``spread``. That also covers
+    a key with many matches, whose skew is in the output, where adaptive execution cannot see it.
+    """
+    if suits_broadcast(lookup, on):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def suits_broadcast(lookup: DataFrame, on: Sequence[str]) -> bool:
+    """Tell whether a table is within the session's broadcast threshold and has no crowded key."""
+    limit = _broadcast_threshold(lookup.sparkSession)
     if limit <= 0:
         return False
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
+    texts = (F.col(name).cast("string") for name in lookup.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(lookup.columns)
+    per_key = lookup.groupBy(*on).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows"))
+    size, copies = per_key.agg(F.sum("bytes"), F.max("rows")).first()
+    return size is None or (size <= limit and copies <= MAX_BROADCAST_COPIES)
 
-def fan_out(facts: DataFrame, targets: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
-    """Copy each fact to every target with its key: an inner join.
 
-    A key shared by many targets is skewed in the output only, which adaptive execution cannot
-    see. So targets that are too large to broadcast are salted: the facts of each key are spread
-    over ``SALTS`` tasks by the hash of ``spread``.
-    """
-    if fits_broadcast(targets):
-        return facts.join(F.broadcast(targets), list(on))
-    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = targets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_facts.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")

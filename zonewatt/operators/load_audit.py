@@ -1,9 +1,12 @@
-"""What ingest drops or hides, and how the load lines up with the zone map."""
+"""Checks on the load feed: what ingest drops or hides, what is late and what cannot be joined."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.text import normalize_zone
+from zonewatt.functions.times import hour_number, hours, year_month
 from zonewatt.operators.load import READING, defect, line_times, parse_lines
 from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, ZONE_TIME
 from zonewatt.sources.workspace import materialize
@@ -73,6 +76,35 @@ def file_time_spans(raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(lines: DataFrame, limits: Sequence[int] = (24, 48, 168, 720)) -> DataFrame:
+    """Give the share of each month's valid lines that arrived within each limit, in hours."""
+    delay = F.col("received_at") - F.col("timestamp")
+    per_limit = (
+        F.struct(
+            F.lit(limit).alias("within_hours"),
+            F.count("*").alias("n_lines"),
+            F.count_if(delay <= hours(limit)).alias("n_arrived"),
+        )
+        for limit in limits
+    )
+    return (
+        lines.withColumns(year_month())
+        .groupBy("year", "month")
+        .agg(F.array(*per_limit).alias("limits"))
+        .select("year", "month", F.inline("limits"))
+        .withColumn("share", F.col("n_arrived") / F.col("n_lines"))
+    )
+
+
+def silent_zones(lines: DataFrame, max_silence_hours: int = 48) -> DataFrame:
+    """Find the zones whose last valid line is long before the newest line of any zone."""
+    last_hour = hour_number(F.col("last_ts"))
+    last_lines = materialize(lines.groupBy("zone").agg(F.max("timestamp").alias("last_ts")))
+    newest_hour = last_lines.agg(F.max(last_hour)).first()[0]
+    silences = last_lines.withColumn("hours_silent", F.lit(newest_hour) - last_hour)
+    return silences.where(F.col("hours_silent") > max_silence_hours)
+
+
 def reconcile_zone_codes(load: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare load zones with zone map keys, which only join when spelled exactly alike."""
     code, keys = F.col("code"), F.col("map_keys")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.times import hour_number, hours, hours_from_to, week_slot
 from zonewatt.operators.baseline import Baseline
+from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.load import READING
 from zonewatt.operators.load_stats import hourly_steps
 from zonewatt.operators.ranking import Quantile, exact_quantiles
@@ -83,7 +84,7 @@ def anomalies(load: DataFrame, limit: float = 10.0) -> DataFrame:
     )
     score = F.try_divide(residual, (F.col("lower") + F.col("upper")) / 2)
     return (
-        compared.join(spreads, "zone")
+        join_lookup(compared, materialize(spreads), ["zone"], F.col("timestamp"))
         .select(*ZONE_TIME, "load_mw", "typical_mw", score.alias("score"))
         .where(F.abs("score") > limit)
     )

@@ -39,21 +39,18 @@ def energy_year_over_year(hourly: DataFrame) -> DataFrame:
     load, hour, earlier = F.col("load_mw"), F.col("hour_number"), F.col("earlier_mw")
     yearly = Window.partitionBy("zone", "hour_of_cycle").orderBy(hour)
     is_paired = hour - F.lag(hour).over(yearly) == COMPARISON_HOURS
+    paired_energy = F.sum(F.when(earlier.isNotNull(), load))
     return (
         hourly.withColumn("hour_number", hour_number(F.col("timestamp")))
         .withColumn("hour_of_cycle", hour % COMPARISON_HOURS)
         .withColumns({"earlier_mw": F.when(is_paired, F.lag(load).over(yearly)), **year_month()})
-        .rollup("year", "month", "zone")
+        .groupingSets([["zone", "year", "month"], ["year", "month"]], "zone", "year", "month")
         .agg(
             F.count("*").alias("n_hours"),
             F.sum(load).alias("energy_mwh"),
             F.count(earlier).alias("n_paired"),
-            F.try_divide(F.sum(F.when(earlier.isNotNull(), load)), F.sum(earlier)).alias(
-                "growth_ratio"
-            ),
+            F.try_divide(paired_energy, F.sum(earlier)).alias("growth_ratio"),
         )
-        .dropna(subset="month")
-        .select("zone", "year", "month", "n_hours", "energy_mwh", "n_paired", "growth_ratio")
     )
 
 

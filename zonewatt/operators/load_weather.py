@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from zonewatt.functions.measures import plausible
 from zonewatt.functions.numbers import nan_to_null
 from zonewatt.functions.times import ceil_to_hour, floor_to_hour, hours, to_utc, week_slot
+from zonewatt.operators.columns import compute_once
+from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.load import READING, on_the_hour
 from zonewatt.operators.series import running_max, with_lookback
 from zonewatt.operators.weather import current_observations, measures_of, zone_points
@@ -20,9 +22,11 @@ DAY_AHEAD_HOURS = 24
 WEEK_HOURS = 168
 
 
-def with_hour_utc(load: DataFrame) -> DataFrame:
-    """Add ``hour_utc``, the hour on the weather's clock in which each reading falls."""
-    return load.withColumn("hour_utc", floor_to_hour(to_utc(F.col("timestamp"))))
+def with_point_and_hour(load: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add where and when to find each reading's weather: ``lat``, ``lon`` and ``hour_utc``."""
+    time = F.col("timestamp")
+    timed = compute_once(load, {"hour_utc": floor_to_hour(to_utc(time))})
+    return join_lookup(timed, zone_points(zones), ["zone"], time, "left")
 
 
 def with_weather(load: DataFrame, observations: DataFrame, zones: DataFrame) -> DataFrame:
@@ -33,8 +37,7 @@ def with_weather(load: DataFrame, observations: DataFrame, zones: DataFrame) ->
         .withColumn("temp", plausible("temp"))
     )
     return (
-        with_hour_utc(load)
-        .join(zone_points(zones), "zone", "left")
+        with_point_and_hour(load, zones)
         .join(weather, [*POINT, "hour_utc"], "left")
         .select(*ZONE_TIME, "hour_utc", "load_mw", *measures_of(observations))
     )
@@ -49,23 +52,22 @@ def with_weather_as_of(
     cutoffs share one hourly timeline per point, along which the newest so far is carried forward.
     """
     point_hour = [*POINT, "cutoff"]
-    readings = materialize(
-        with_hour_utc(load)
-        .join(zone_points(zones), "zone", "left")
-        .select(*READING, *POINT, (F.col("hour_utc") - hours(lead_hours)).alias("cutoff"))
-    )
+    cutoff = (F.col("hour_utc") - hours(lead_hours)).alias("cutoff")
+    readings = materialize(with_point_and_hour(load, zones).select(*READING, *POINT, cutoff))
+    questions = readings.select(*point_hour).dropna().distinct().withColumn("asked", F.lit(True))
+
+    known_at = ceil_to_hour(F.greatest("time", "issued_at"))
     version = F.struct(
         F.col("time").alias("obs_time"), "issued_at", nan_to_null(F.col("temp")).alias("temp")
     )
-    known_at = ceil_to_hour(F.greatest("time", "issued_at"))
-    timeline = (
-        observations.select(*POINT, known_at.alias("cutoff"), version.alias("newest"))
-        .unionByName(readings.select(*point_hour).dropna(), allowMissingColumns=True)
+    news = materialize(
+        compute_once(observations, {"cutoff": known_at})
         .groupBy(*point_hour)
-        .agg(F.max("newest").alias("newest"))
+        .agg(F.max(version).alias("newest"))
     )
-    known = running_max(timeline, POINT, "cutoff", "newest")
-    return readings.join(known, point_hour, "left").select(*READING, "newest.*")
+    timeline = news.unionByName(questions, allowMissingColumns=True)
+    answers = running_max(timeline, POINT, "cutoff", "newest").where("asked")
+    return readings.join(answers, point_hour, "left").select(*READING, "newest.*")
 
 
 def temperature_response(load_weather: DataFrame, bin_degrees: int = 2) -> DataFrame:
@@ -91,7 +93,7 @@ def grid_load_and_temperature(load_weather: DataFrame) -> DataFrame:
     temp, weight = F.col("temp"), F.col("weight")
     total_weight = F.sum(F.when(temp.isNotNull(), weight))
     return (
-        hourly.join(weights, "zone")
+        join_lookup(hourly, materialize(weights), ["zone"], F.col("timestamp"))
         .groupBy("timestamp")
         .agg(
             F.count("*").alias("n_zones"),

@@ -47,13 +47,15 @@ def split_summary(timed: DataFrame, periods: Sequence[Period] = DEFAULT_PERIODS)
     """Count rows by ``outcome``: a period, unrouted or a bad time; and all with a valid time."""
     time, outcome = F.col("timestamp"), F.col("outcome")
     no_period = F.when(time.isNull(), BAD_TIME).otherwise(UNROUTED)
-    counts_towards = F.array_compact(F.array(outcome, F.when(outcome != BAD_TIME, PROCESSED)))
+    processed = F.struct(
+        F.lit(PROCESSED).alias("outcome"),
+        F.zeroifnull(F.sum(F.when(outcome != BAD_TIME, F.col("n_rows")))).alias("n_rows"),
+    )
     return (
         timed.groupBy(F.coalesce(period_of(time, periods), no_period).alias("outcome"))
-        .count()
-        .select(F.explode(counts_towards).alias("outcome"), "count")
-        .groupBy(outcome)
-        .agg(F.sum("count").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
+        .agg(F.array_append(F.collect_list(F.struct(outcome, "n_rows")), processed).alias("all"))
+        .select(F.inline("all"))
     )
 
 

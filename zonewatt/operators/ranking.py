@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import clamp, whole_div
-from zonewatt.sources.workspace import checkpoint
+from zonewatt.operators.joins import join_lookup
+from zonewatt.sources.workspace import checkpoint, materialize
 
 # Groups up to this size are sorted as one array of doubles.
 MAX_SORTED_VALUES = 500_000
@@ -33,6 +34,14 @@ def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows, letting many tasks share a key that very many rows have.
+
+    Ties are ordered by the task that the rows come from, which is the same when a task is retried.
+    """
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Sort all rows and number them from 1, in parallel.
 
@@ -81,8 +90,10 @@ def exact_quantiles(
     hot = values.groupBy(*keys).count().where(F.col("count") > max_sorted).select(*keys)
     if hot.isEmpty():
         return _quantiles_by_sorting(values, keys, quantiles)
-    return _quantiles_by_sorting(values.join(hot, keys, "anti"), keys, quantiles).unionByName(
-        _quantiles_by_bracketing(values.join(hot, keys, "semi"), keys, quantiles, max_sorted)
+    hot = materialize(hot)
+    few, many = (join_lookup(values, hot, keys, F.col("_value"), how) for how in ("anti", "semi"))
+    return _quantiles_by_sorting(few, keys, quantiles).unionByName(
+        _quantiles_by_bracketing(many, keys, quantiles, max_sorted)
     )
 
 
@@ -129,7 +140,7 @@ def _quantiles_by_bracketing(
     ascending = Window.partitionBy(*keys, "_name").orderBy("_clamped")
     reached = F.when(F.sum("count").over(ascending) >= F.col("_position"), F.col("_clamped"))
     return (
-        values.join(sketches, keys)
+        join_lookup(values, materialize(sketches), keys, F.col("_value"))
         .select(*keys, "n", F.inline(F.array(*per_quantile)))
         .groupBy(*keys, "n", "_name", "_position", "_clamped")
         .count()

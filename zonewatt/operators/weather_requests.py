@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.times import DateRange, date_literal, month_label, parse_date
-from zonewatt.operators.joins import fan_out
+from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.weather import clean_measures, zone_points
 from zonewatt.schemas import POINT
 from zonewatt.sources.workspace import materialize
@@ -67,7 +67,7 @@ def request_extracts(located: DataFrame, observations: DataFrame) -> DataFrame:
         .select(*POINT, month, "request_id", "zone", start, end)
     )
     return (
-        fan_out(monthly, wanted, [*POINT, "month"], F.col("time"))
+        join_lookup(monthly, wanted, [*POINT, "month"], F.col("time"))
         .where((day >= start) & (day < end))
         .select("request_id", F.col("time").alias("timestamp"), "zone", *clean_measures(monthly))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.measures import cooling_degrees, heating_degrees, is_plausible, plausible
 from zonewatt.functions.numbers import is_finite
-from zonewatt.functions.times import floor_to_hour, hour_number, hours, to_wall_clock
+from zonewatt.functions.times import floor_to_hour, hour_number, hours, to_wall_clock, year_month
 from zonewatt.operators.load import on_the_hour
 from zonewatt.operators.series import with_lookback
 from zonewatt.operators.weather import clean_measures, current_observations, measures_of, to_zones
@@ -37,6 +37,29 @@ def quality_report(observations: DataFrame) -> DataFrame:
     )
 
 
+def revision_report(observations: DataFrame) -> DataFrame:
+    """Tell per month how many hours were revised, by how many degrees and how long afterwards."""
+    is_revised = F.col("last_issued") > F.col("first_issued")
+    delay_hours = (F.col("last_issued") - F.col("time")) / hours(1)
+    temp = plausible("temp")
+    return (
+        observations.groupBy(*POINT, "time")
+        .agg(
+            F.min("issued_at").alias("first_issued"),
+            F.max("issued_at").alias("last_issued"),
+            F.abs(F.max_by(temp, "issued_at") - F.min_by(temp, "issued_at")).alias("change"),
+        )
+        .withColumns(year_month("time"))
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.count_if(is_revised).alias("n_revised"),
+            F.avg(F.when(is_revised, F.col("change"))).alias("mean_temp_change"),
+            F.max(F.when(is_revised, delay_hours)).alias("max_delay_hours"),
+        )
+    )
+
+
 def _known_temperatures(observations: DataFrame) -> DataFrame:
     current = current_observations(observations).where(is_plausible("temp"))
     return current.select(*POINT, F.col("time").alias("timestamp"), "temp")

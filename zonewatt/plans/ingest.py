@@ -158,3 +158,31 @@ SELECT code,
     coalesce(n, 0) AS n_readings, coalesce(spellings, []) AS map_keys
 FROM in_load FULL JOIN in_map USING (code)
 """
+
+
+def load_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each month's load had arrived after a day, two, a week and a month."""
+    return load_audit.arrival_delays(Tables(spark, data_dir).valid_lines())
+
+
+LOAD_ARRIVAL_DELAYS_SQL = f"""
+WITH {sql.LOAD}
+SELECT year(timestamp)::INT AS year, month(timestamp)::INT AS month, within_hours,
+    count(*) AS n_lines,
+    count(*) FILTER (received_at <= timestamp + to_hours(within_hours)) AS n_arrived,
+    n_arrived / n_lines AS share
+FROM (SELECT *, unnest([24, 48, 168, 720]) AS within_hours FROM lines) GROUP BY 1, 2, 3
+"""
+
+
+def silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the zones that have stopped reporting, for which the model would go on forecasting."""
+    return load_audit.silent_zones(Tables(spark, data_dir).valid_lines())
+
+
+SILENT_ZONES_SQL = f"""
+WITH {sql.LOAD},
+last_lines AS (SELECT zone, max(timestamp) AS last_ts FROM lines GROUP BY ALL)
+SELECT *, date_diff('hour', last_ts, max(last_ts) OVER ()) AS hours_silent
+FROM last_lines QUALIFY hours_silent > 48
+"""

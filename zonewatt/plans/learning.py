@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.jobs.predict import forecast_path, predict_day_with_weather
 from zonewatt.jobs.train import save_model
-from zonewatt.learning import condition_codes, high_load_days, load_model, smoothing, tuning
+from zonewatt.learning import condition_codes, high_load_days, smoothing, tuning
+from zonewatt.learning.load_model import LoadModel, fit_error_bands, with_quantiles
 from zonewatt.learning.neighbours import nearest_shapes
 from zonewatt.learning.robust_profile import robust_profile
 from zonewatt.learning.shapes import cluster_shapes, daily_shapes
@@ -41,18 +43,18 @@ def _load_and_temp(tables: Tables) -> DataFrame:
     return materialize(tables.load_weather().select(*READING, "temp"))
 
 
-def _held_out(predicted: DataFrame) -> DataFrame:
-    """Keep the readings after training, in zones with two weeks of training readings."""
-    return predicted.where(~is_before(CUTOFF) & (F.col("n_training") >= MIN_READINGS))
+def _held_out_forecast(model: LoadModel, rows: DataFrame) -> DataFrame:
+    """Forecast the readings after training, in zones with two weeks of training readings."""
+    return model.predict(rows, since=CUTOFF).where(F.col("n_training") >= MIN_READINGS)
 
 
 def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a held-out month with the weather-aware model, next to the baseline."""
     tables = Tables(spark, data_dir)
     rows = _load_and_temp(tables)
-    predicted = load_model.fit_and_predict(rows, is_before(CUTOFF), tables.output("load_model"))
-    learned = _held_out(predicted).select(*READING, F.col("pred_mw").alias("learned_mw"))
-    both = Baseline.fit(rows.where(is_before(CUTOFF))).predict(learned)
+    training = rows.where(is_before(CUTOFF))
+    learned = _held_out_forecast(LoadModel.fit(training, tables.output("load_model")), rows)
+    both = Baseline.fit(training).predict(learned.withColumnRenamed("pred_mw", "learned_mw"))
     return both.select(
         *READING, F.col("pred_mw").alias("baseline_mw"), F.col("learned_mw").alias("pred_mw")
     )
@@ -61,20 +63,31 @@ def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give low, middle and high forecasts for a held-out month, for reserve planning."""
     tables = Tables(spark, data_dir)
-    path = tables.output("load_model")
-    predicted = load_model.fit_and_predict(_load_and_temp(tables), is_before(CUTOFF), path)
-    bands = load_model.fit_error_bands(predicted.where(is_before(CUTOFF)), path)
-    quantiles = load_model.with_quantiles(_held_out(predicted), bands)
+    rows, path = _load_and_temp(tables), tables.output("load_model")
+    training = rows.where(is_before(CUTOFF))
+    model = LoadModel.fit(training, path)
+    bands = fit_error_bands(model.predict(training), path)
+    quantiles = with_quantiles(_held_out_forecast(model, rows), bands)
     return quantiles.select(*READING, "p10_mw", "p50_mw", "p90_mw")
 
 
 def explain_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each learned forecast into calendar, recent load and weather, which add up to it."""
     tables = Tables(spark, data_dir)
-    path = tables.output("load_model")
-    predicted = load_model.fit_and_predict(_load_and_temp(tables), is_before(CUTOFF), path)
+    rows = _load_and_temp(tables)
+    model = LoadModel.fit(rows.where(is_before(CUTOFF)), tables.output("load_model"))
     parts = ("calendar_mw", "recent_load_mw", "weather_mw")
-    return _held_out(predicted).select(*READING, "pred_mw", *parts)
+    return _held_out_forecast(model, rows).select(*READING, "pred_mw", *parts)
+
+
+def forecast_day_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the day after the last readings from recent load and that day's weather."""
+    tables = Tables(spark, data_dir)
+    rows, model_path = _load_and_temp(tables), tables.output("load_model")
+    LoadModel.fit(rows.where(is_before(FORECAST_DATE)), model_path)
+    out_path = forecast_path(FORECAST_DATE, tables.output("predictions"))
+    load = rows.select(*READING)
+    return predict_day_with_weather(load, tables.provider(), FORECAST_DATE, model_path, out_path)
 
 
 def tune_load_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,9 +136,8 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_METER_RUNS_SQL = f"""
 WITH {sql.LOAD},
 marked AS (
-    SELECT *,
-        timestamp - to_hours(row_number() OVER (PARTITION BY zone, load_mw ORDER BY timestamp)) AS run
-    FROM hourly)
+    SELECT *, timestamp - to_hours(row_number() OVER same_load) AS run
+    FROM hourly WINDOW same_load AS (PARTITION BY zone, load_mw ORDER BY timestamp))
 SELECT zone, min(timestamp) AS run_start, max(timestamp) AS run_end, count(*) AS n_hours, load_mw
 FROM marked GROUP BY zone, load_mw, run HAVING n_hours >= 4
 """

@@ -112,7 +112,8 @@ def csv_records(files: str) -> str:
     return f"""
 file_lines AS (
     SELECT file_name, list_filter(
-        regexp_split_to_array(ltrim(content, chr(65279)), '\\r?(\\n|$)'), lambda line: line <> ''
+        regexp_split_to_array(ltrim(content, chr(65279)), '\\r?(\\n|$)'),
+        lambda line: trim(line, ' ' || chr(9)) <> ''
     ) AS texts
     FROM {files}),
 records AS (

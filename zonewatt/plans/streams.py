@@ -60,7 +60,8 @@ STREAM_DAILY_LOAD_SQL = f"""
 WITH {sql.LOAD},
 judged AS (
     SELECT *, {_IS_LATE} AS late,
-        NOT late AND row_number() OVER (PARTITION BY zone, timestamp, late ORDER BY turn) = 1 AS kept
+        row_number() OVER (PARTITION BY zone, timestamp, late ORDER BY turn) = 1 AND NOT late
+            AS kept
     FROM lines WHERE {sql.ON_THE_HOUR})
 SELECT zone, timestamp::DATE AS date, count_if(kept)::INT AS n_hours,
     sum(load_mw) FILTER (kept) AS energy_mwh, max(load_mw) FILTER (kept) AS peak_mw,

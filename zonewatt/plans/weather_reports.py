@@ -26,6 +26,25 @@ GROUP BY ALL
 """
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how late weather is revised, and so how long a month needs refreshing."""
+    return weather_stats.revision_report(Tables(spark, data_dir).observations())
+
+
+WEATHER_REVISIONS_SQL = f"""
+WITH {sql.WEATHER},
+histories AS (
+    SELECT timestamp, count(DISTINCT issued_at) > 1 AS revised, max(issued_at) AS settled_at,
+        list(CASE WHEN abs(temp) <= 60 THEN temp END ORDER BY issued_at) AS temps
+    FROM observations GROUP BY lat, lon, timestamp)
+SELECT year(timestamp)::INT AS year, month(timestamp)::INT AS month, count(*) AS n_hours,
+    count(*) FILTER (revised) AS n_revised,
+    avg(abs(temps[-1] - temps[1])) FILTER (revised) AS mean_temp_change,
+    max(epoch(settled_at - timestamp) / 3600) FILTER (revised) AS max_delay_hours
+FROM histories GROUP BY 1, 2
+"""
+
+
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each zone's temperature series continuous by interpolating across short gaps."""
     tables = Tables(spark, data_dir)

@@ -81,9 +81,7 @@ def scan_csv_files(
 
     A file that is empty or lacks a required column fails the scan, unless ``skip_incomplete``.
     """
-    if not SharedPath(spark, pattern).matches_anything():
-        raise NoDataError(f"No file matches {pattern}")
-    text = spark.read.text(pattern, lineSep="\n")
+    text = _read_lines(spark, pattern)
     lines = materialize(_numbered_lines(text))
     positions = locate(F.col("header"))
     missing = F.array(*(F.when(positions[name] == 0, name) for name in required))
@@ -116,8 +114,8 @@ def without_line_end(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """True for a line with nothing before its LF or CRLF."""
-    return line.isin("", "\r")
+    """True for a line with at most spaces and tabs before its LF or CRLF."""
+    return line.rlike(r"^[ \t]*\r?\z")
 
 
 def header_names(line: Column) -> Column:
@@ -130,6 +128,16 @@ def _field_at(fields: Column, position: Column) -> Column:
     return F.when(~field.isin("", '""'), unquote(field))
 
 
+def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Filter a flat folder by file name, since Spark runs a listing task per match of a glob."""
+    if not SharedPath(spark, pattern).matches_anything():
+        raise NoDataError(f"No file matches {pattern}")
+    folder, _, names = pattern.rpartition("/")
+    if folder and names and not SharedPath(spark, f"{folder}/*/*").matches_anything():
+        return spark.read.text(folder, lineSep="\n", pathGlobFilter=names)
+    return spark.read.text(pattern, lineSep="\n")
+
+
 def _numbered_lines(text: DataFrame) -> DataFrame:
     """Give the non-blank lines ids that are consecutive within each split of a file."""
     return text.where(~is_blank(F.col("value"))).select(

@@ -1,11 +1,15 @@
 """Plain Parquet tables that one writer at a time can update without risk to the stored rows."""
 
+import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonewatt.functions.times import year_month
+from zonewatt.functions.times import DateRange, year_month
+from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.schemas import ZONE_TIME
 from zonewatt.sources.filesystem import SharedPath
 
@@ -19,9 +23,33 @@ def read_existing(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return rows.to(StructType.fromDDL(schema))
 
 
-def months_of(rows: DataFrame, time: str = "timestamp") -> list[Month]:
-    """List the calendar months that the rows fall in."""
-    return sorted(map(tuple, rows.select(*year_month(time).values()).distinct().collect()))
+@dataclass(frozen=True)
+class Days:
+    """The calendar days that a batch touches: few, however many rows it has."""
+
+    dates: frozenset[dt.date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str = "timestamp") -> "Days":
+        """Find the days that rows fall on."""
+        distinct = rows.select(F.col(time).cast("date")).distinct()
+        return cls(frozenset(date for (date,) in distinct.collect()))
+
+    def with_neighbours(self, offset: int) -> "Days":
+        """Add the day that lies ``offset`` days from each one."""
+        return Days(self.dates | {date + dt.timedelta(offset) for date in self.dates})
+
+    def months(self) -> list[Month]:
+        """List the months of the days."""
+        return sorted({(date.year, date.month) for date in self.dates})
+
+    def contains(self, time: str) -> Column:
+        """Test a time column. The enclosing range lets the scan skip whole files."""
+        if not self.dates:
+            return F.lit(False)
+        listed = ", ".join(f"DATE '{date}'" for date in sorted(self.dates))
+        enclosing = DateRange(min(self.dates), max(self.dates))
+        return enclosing.contains(F.col(time)) & F.expr(f"CAST({time} AS DATE) IN ({listed})")
 
 
 class ParquetTable:
@@ -97,6 +125,10 @@ class MonthlyTable(ParquetTable):
         folders = (f"{self.path}/year={year}/month={month}" for year, month in months)
         return read_existing(self.spark, self.schema, *folders)
 
+    def read_days(self, days: Days) -> DataFrame:
+        """Read the rows of some days."""
+        return self.read_months(days.months()).where(days.contains(self._time))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self.recover()
@@ -111,9 +143,9 @@ class MonthlyTable(ParquetTable):
         """Add rows as new files, leaving the stored files as they are."""
         self._write(rows, "append", "static")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], months: Iterable[Month]) -> None:
-        """Add the rows, all from ``months``, whose keys are not stored. Safe to repeat."""
-        self.append(rows.join(self.read_months(months), list(keys), "anti"))
+    def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
+        """Add the rows, all from ``days``, whose keys are not stored. Safe to repeat."""
+        self.append(rows.join(self.read_days(days), list(keys), "anti"))
 
     def update_months(
         self, months: Iterable[Month], revise: Callable[[DataFrame], DataFrame]
@@ -123,14 +155,19 @@ class MonthlyTable(ParquetTable):
         self.stage(revise(self.read_months(months)))
         self.publish()
 
+    def replace_days(self, days: Days, rows: DataFrame) -> None:
+        """Replace some days with the rows that fall on them, keeping the rest of their months."""
+        is_replaced = days.contains(self._time)
+        fresh = rows.where(is_replaced)
+        self.update_months(days.months(), lambda old: old.where(~is_replaced).unionByName(fresh))
+
     def _replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
+        dated = rows.to(self._fields).withColumns(year_month(self._time))
         (
-            rows.to(self._fields)
-            .withColumns(year_month(self._time))
-            .orderBy("year", "month", *self._order)
+            sort_with_copies(dated, ["year", "month", *self._order])
             .write.mode(mode)
             .option("partitionOverwriteMode", scope)
             .partitionBy("year", "month")

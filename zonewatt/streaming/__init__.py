@@ -2,5 +2,5 @@
 
 Load lines can arrive weeks late and still have to count, so no watermark may ever close an hour.
 Rather than grow a state store without end, the jobs keep history in tables by month, and a batch
-reads only the months that it touches. Every batch can be applied twice without harm.
+reads only the days or months that it touches. Every batch can be applied twice without harm.
 """

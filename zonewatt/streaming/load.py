@@ -12,7 +12,7 @@ from zonewatt.operators.load import READING, on_the_hour, parse_lines, valid_lin
 from zonewatt.operators.load_audit import invalid_lines
 from zonewatt.operators.series import merge_spans
 from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, ZONE_TIME
-from zonewatt.sources.parquet_tables import MonthlyTable, ParquetTable, months_of
+from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
 from zonewatt.sources.workspace import cached
 from zonewatt.streaming.base import BatchLog, StreamingJob
 
@@ -21,7 +21,7 @@ SESSION_GAP_HOURS = 3
 
 
 def is_late(happened: str = "timestamp", arrived: str = "received_at") -> Column:
-    """Judge lateness by the row alone, so that it does not depend on how batches fall."""
+    """Decide lateness by the row alone, so that it does not depend on how batches fall."""
     return F.col(arrived) - F.col(happened) > hours(MAX_DELAY_HOURS)
 
 
@@ -76,7 +76,7 @@ class DailyLoad(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.late = BatchLog(spark, f"{folder}/late", LINE_SCHEMA)
-        self._lines = MonthlyTable(spark, f"{folder}/lines", LINE_SCHEMA)
+        self._lines = MonthlyTable(spark, f"{folder}/lines", LINE_SCHEMA, order=["timestamp"])
         self._days = MonthlyTable(spark, f"{folder}/days", self._SCHEMA, "date", ["zone", "date"])
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
@@ -85,10 +85,10 @@ class DailyLoad(StreamingJob):
     def process(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw lines."""
         with cached(on_the_hour(valid_lines(raw))) as lines:
-            months = months_of(lines)
+            days = Days.of(lines)
             self.late.write(lines.where(is_late()), batch_id)
-            self._lines.append_new(lines, LINE_ORDER, months)
-        self._days.overwrite_months(_daily_totals(self._lines.read_months(months)))
+            self._lines.append_new(lines, LINE_ORDER, days)
+        self._days.replace_days(days, _daily_totals(self._lines.read_days(days)))
 
     def result(self) -> DataFrame:
         return self._days.read()

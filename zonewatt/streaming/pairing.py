@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zonewatt.functions.numbers import nan_to_null
 from zonewatt.operators.load import READING, valid_lines
-from zonewatt.operators.load_weather import with_hour_utc
-from zonewatt.operators.weather import zone_points
+from zonewatt.operators.load_weather import with_point_and_hour
 from zonewatt.schemas import LINE_ORDER, POINT, READING_SCHEMA
 from zonewatt.session import run_together
-from zonewatt.sources.parquet_tables import MonthlyTable, months_of
+from zonewatt.sources.parquet_tables import Days, MonthlyTable
 from zonewatt.sources.workspace import cached
 from zonewatt.streaming.base import BatchLog, StreamingJob
 from zonewatt.streaming.load import is_late
@@ -34,34 +33,35 @@ class LoadWeatherPairs(StreamingJob):
 
         def side(name: str, fields: str) -> MonthlyTable:
             schema = f"{_ARRIVAL_FIELDS}, {fields}"
-            return MonthlyTable(spark, f"{folder}/{name}", schema, "hour_utc", _POINT_HOUR)
+            return MonthlyTable(spark, f"{folder}/{name}", schema, "hour_utc", ["hour_utc"])
 
-        self._points = zone_points(zones)
+        self._zones = zones
         self._lines = side("lines", READING_SCHEMA)
         self._versions = side("versions", _VERSION_FIELDS)
         self._pairs = BatchLog(spark, f"{folder}/pairs", f"{READING_SCHEMA}, {_VERSION_FIELDS}")
 
     def writer(self, raw: DataFrame, observations: DataFrame) -> DataStreamWriter:
-        lines = with_hour_utc(valid_lines(raw).where(~is_late())).join(self._points, "zone")
+        punctual = valid_lines(raw).where(~is_late()).drop("received_at")
+        lines = with_point_and_hour(punctual, self._zones).dropna(subset=POINT)
         versions = observations.where(~is_late("time", "issued_at")).select(
             *POINT,
             F.col("time").alias("hour_utc"),
             "issued_at",
             nan_to_null(F.col("temp")).alias("temp"),
         )
-        arrivals = lines.drop("received_at").unionByName(versions, allowMissingColumns=True)
+        arrivals = lines.unionByName(versions, allowMissingColumns=True)
         return arrivals.writeStream.foreachBatch(self.process)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store one batch of both feeds and write the pairs that it completes."""
         is_line = F.col("issued_at").isNull()
         with cached(arrivals.withColumn("batch", F.lit(batch_id))) as new:
-            months = months_of(new, "hour_utc")
+            days = Days.of(new, "hour_utc")
             run_together(
                 self.spark,
-                lambda: self._lines.append_new(new.where(is_line), LINE_ORDER, months),
+                lambda: self._lines.append_new(new.where(is_line), LINE_ORDER, days),
                 lambda: self._versions.append_new(
-                    new.where(~is_line).distinct(), [*_POINT_HOUR, "issued_at"], months
+                    new.where(~is_line).distinct(), [*_POINT_HOUR, "issued_at"], days
                 ),
             )
 
@@ -69,7 +69,7 @@ class LoadWeatherPairs(StreamingJob):
             return lines.join(versions, _POINT_HOUR).select(*_PAIR)
 
         is_new = F.col("batch") == batch_id
-        lines, versions = self._lines.read_months(months), self._versions.read_months(months)
+        lines, versions = self._lines.read_days(days), self._versions.read_days(days)
         of_new_lines = pairs(lines.where(is_new), versions)
         of_new_versions = pairs(lines.where(~is_new), versions.where(is_new))
         self._pairs.write(of_new_lines.unionByName(of_new_versions), batch_id)

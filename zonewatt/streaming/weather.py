@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from zonewatt.functions.times import hours
 from zonewatt.jobs.split import PERIOD_KEY, periods_folder, read_periods
 from zonewatt.operators.periods import DEFAULT_PERIODS, Period, period_of
 from zonewatt.operators.ranking import last_per_key
@@ -16,10 +15,10 @@ from zonewatt.operators.weather import (
     current_observations,
     zone_points,
 )
-from zonewatt.operators.weather_stats import SLIDE_HOURS, WINDOW_HOURS, sliding_windows
+from zonewatt.operators.weather_stats import sliding_windows
 from zonewatt.schemas import MEASURES, POINT, WEATHER_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import WRITE_OPTIONS
-from zonewatt.sources.parquet_tables import MonthlyTable, ParquetTable, months_of
+from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
 from zonewatt.streaming.base import StreamingJob
 
 
@@ -93,7 +92,7 @@ class WeatherWindows(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._versions = MonthlyTable(
-            spark, f"{folder}/versions", self._VERSION_SCHEMA, "time", [*POINT, "time"]
+            spark, f"{folder}/versions", self._VERSION_SCHEMA, "time", ["time"]
         )
         self._windows = MonthlyTable(
             spark, f"{folder}/windows", self._WINDOW_SCHEMA, "window_start", POINT
@@ -103,19 +102,14 @@ class WeatherWindows(StreamingJob):
         return observations.writeStream.foreachBatch(self.process)
 
     def process(self, observations: DataFrame, batch_id: int) -> None:
-        """Store a batch and derive anew the months in which its windows start.
+        """Store a batch and derive anew the windows that start on its days or the days before.
 
         A repeated batch is stored twice, which is harmless: one version per hour counts.
         """
-        time, start = F.col("time"), F.col("window_start")
-        reach = F.explode(F.array(time - hours(WINDOW_HOURS - SLIDE_HOURS), time))
-        months = months_of(observations.select(reach.alias("timestamp")))
-        following = {(year + month // 12, month % 12 + 1) for year, month in months}
+        starts = Days.of(observations, "time").with_neighbours(-1)
         self._versions.append(observations)
-        versions = self._versions.read_months(following.union(months))
-        is_touched = (F.year(start) * 100 + F.month(start)).isin([y * 100 + m for y, m in months])
-        windows = sliding_windows(current_observations(versions))
-        self._windows.overwrite_months(windows.where(is_touched))
+        versions = self._versions.read_days(starts.with_neighbours(1))
+        self._windows.replace_days(starts, sliding_windows(current_observations(versions)))
 
     def result(self) -> DataFrame:
         return self._windows.read()
