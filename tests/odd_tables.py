@@ -20,6 +20,7 @@ ZONE_COORDS = {
     "": "[37.5, -78.5]",
     " FLAT ": "[42.02, -80.0]",
     "CHAINED": "[42.04, -80.0]",
+    "DAYTIME": "[0, 5]",
     "MIDWAY": "[10.0, 20.0]",
     "EAST_EDGE": "[0, 179.99]",
     "WEST_EDGE": "[0, -179.99]",
@@ -157,6 +158,7 @@ def _observations(chance: random.Random) -> list[tuple]:
         (42.0, -80.0, "2025-03-09 07:00"),
         (42.0, -80.0, "2025-11-30 23:00"),
         (42.0, -80.0, "2025-12-01 00:00"),
+        (-0.0, 5.0, "2025-10-06 12:00"),
         (10.0, 19.75, "2025-01-01"),
         (10.0, 20.25, "2025-01-01"),
         (0.0, -179.9, "2025-01-01"),

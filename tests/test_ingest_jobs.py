@@ -75,7 +75,7 @@ def test_a_model_update_counts_once_wherever_it_was_stopped(
     spark, tmp_path, history, increment, step, mean_after_stop
 ):
     model = IncrementalModel(spark, str(tmp_path))
-    model.update(valid_lines(history))
+    model.rebuild(valid_lines(history))
     with stopping_at(MonthlyTable, step):
         model.update(increment)
     assert rows_of(load_model(spark, model.model_path).cells) == [("A", 0, 0, mean_after_stop)]

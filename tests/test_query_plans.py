@@ -36,8 +36,8 @@ def plan_of(spark, tiny_tables, capsys):
         ("coincident_peaks", 4),
         ("load_gaps", 3),
         ("choose_history_length", 3),
-        ("load_weather_hourly", 4),
-        ("forecast_features", 5),
+        ("load_weather_hourly", 3),
+        ("forecast_features", 4),
         ("approx_monthly_coverage", 2),
     ],
 )

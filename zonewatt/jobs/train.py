@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.times import week_slot
 from zonewatt.operators.baseline import Baseline, weekly_profile
-from zonewatt.operators.load import READING, clean_load, merge_readings
+from zonewatt.operators.load import READING, clean_load, first_wins, merge_readings
 from zonewatt.reporting import log
 from zonewatt.schemas import CELL, LINE_ORDER, MODEL_SCHEMA, READING_SCHEMA
 from zonewatt.sources.csv_files import scan_load_files
@@ -59,6 +59,14 @@ class IncrementalModel:
         """Read the cells, with ``previous_mean`` as it was before the last update."""
         return self._model.read().drop("load_sum")
 
+    def rebuild(self, lines: DataFrame) -> None:
+        """Start over from all valid lines. If this is stopped, run it again before any update."""
+        self._readings.overwrite(first_wins(lines))
+        cells = self._readings.read().withColumns(week_slot()).groupBy(*CELL)
+        totals = cells.agg(F.sum("load_mw").alias("load_sum"), F.count("*").alias("n_readings"))
+        self._model.stage(_with_mean(totals))
+        self._model.publish()
+
     def update(self, lines: DataFrame) -> None:
         """Count new valid lines in, displacing the readings that they precede. Safe to repeat.
 
@@ -85,7 +93,7 @@ def _updated_cells(cells: DataFrame, winners: DataFrame) -> DataFrame:
         (F.col("load_mw") - F.zeroifnull("stored.load_mw")).alias("load_sum"),
         F.col("stored").isNull().cast("long").alias("n_readings"),
     )
-    return (
+    return _with_mean(
         cells.unionByName(changes, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(
@@ -93,5 +101,8 @@ def _updated_cells(cells: DataFrame, winners: DataFrame) -> DataFrame:
             F.sum("n_readings").alias("n_readings"),
             F.max("load_mean").alias("previous_mean"),
         )
-        .withColumn("load_mean", F.col("load_sum") / F.col("n_readings"))
     )
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("load_mean", F.col("load_sum") / F.col("n_readings"))

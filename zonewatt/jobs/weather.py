@@ -158,6 +158,7 @@ class WeatherTable(MonthlyTable):
 
     def resume_backfill(self, provider: Provider, dates: DateRange) -> DataFrame:
         """Append and return the current rows of the zone hours that are not stored yet."""
+        self.recover()
         stored = self.read().where(dates.contains(F.col("timestamp"))).select(*ZONE_TIME).distinct()
         missing = materialize(provider.fetch_current(dates).join(stored, list(ZONE_TIME), "anti"))
         self.append(missing)

@@ -29,8 +29,17 @@ def with_point_and_hour(load: DataFrame, zones: DataFrame) -> DataFrame:
     return join_lookup(timed, zone_points(zones), ["zone"], time, "left")
 
 
+def _with_integer_point(rows: DataFrame) -> DataFrame:
+    """Swap each coordinate for its hash, which is one-to-one for a single 64-bit value.
+
+    Spark shuffles rows again for a join on doubles even if they were just grouped by the same keys.
+    """
+    return rows.dropna(subset=POINT).withColumns({name: F.xxhash64(name) for name in POINT})
+
+
 def with_weather(load: DataFrame, observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the current weather of the same zone and hour, or nulls. Impossible temps are null."""
+    observations, zones = _with_integer_point(observations), _with_integer_point(zones)
     weather = (
         current_observations(observations)
         .withColumnRenamed("time", "hour_utc")
@@ -51,6 +60,7 @@ def with_weather_as_of(
     An observation is known once it is both observed and issued. Observations and the distinct
     cutoffs share one hourly timeline per point, along which the newest so far is carried forward.
     """
+    observations, zones = _with_integer_point(observations), _with_integer_point(zones)
     point_hour = [*POINT, "cutoff"]
     cutoff = (F.col("hour_utc") - hours(lead_hours)).alias("cutoff")
     readings = materialize(with_point_and_hour(load, zones).select(*READING, *POINT, cutoff))

@@ -65,8 +65,8 @@ def nearest_observed_points(
     side = 2 * max_km
     search = _cells_in_reach(_positioned(orphans), point_box(), max_km, side)
     while side > TIE_KM and _is_crowded(candidates, side):
-        search = _narrow_search(search, candidates, side, side / 8)
-        side /= 8
+        search = _narrow_search(search, candidates, side, side / 4)
+        side /= 4
 
     in_cell = candidates.select(
         grid_cell(side).alias("cell"), *(F.col(name).alias(f"point_{name}") for name in POINT)

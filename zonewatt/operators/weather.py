@@ -84,12 +84,9 @@ def zone_row_counts(observations: DataFrame, zones: DataFrame) -> DataFrame:
     per_point = observations.groupBy(*POINT).agg(
         F.count("*").alias("n_rows"), F.count_distinct("time").alias("n_hours")
     )
-    return (
-        zone_points(zones)
-        .join(per_point, list(POINT))
-        .rollup("zone")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_hours").alias("n_hours"))
-    )
+    per_zone = zone_points(zones).join(per_point, list(POINT)).drop(*POINT)
+    total = per_zone.agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("n_rows", "n_hours")))
+    return per_zone.unionByName(total, allowMissingColumns=True)
 
 
 def archived_weather(archive: DataFrame) -> DataFrame:

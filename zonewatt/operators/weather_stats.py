@@ -40,7 +40,7 @@ def quality_report(observations: DataFrame) -> DataFrame:
 def revision_report(observations: DataFrame) -> DataFrame:
     """Tell per month how many hours were revised, by how many degrees and how long afterwards."""
     is_revised = F.col("last_issued") > F.col("first_issued")
-    delay_hours = (F.col("last_issued") - F.col("time")) / hours(1)
+    delay_hours = (F.col("last_issued") - F.col("time")).cast("long") / 3600
     temp = plausible("temp")
     return (
         observations.groupBy(*POINT, "time")

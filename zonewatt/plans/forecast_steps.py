@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions import numbers, times
 from zonewatt.jobs.predict import forecast_path, predict_day, read_forecast
-from zonewatt.jobs.train import load_model, train
+from zonewatt.jobs.train import load_model, save_model
 from zonewatt.operators import baseline
 from zonewatt.operators.forecast import hourly_grid, on_dates
 from zonewatt.operators.forecast_requests import ANSWER_ORDER, RequestDesk, parse_requests
@@ -25,12 +25,9 @@ WEEKLY_PROFILE_SQL = f"WITH {sql.MODEL} SELECT * FROM cells"
 
 
 def sink_profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the model of all lines in place of an earlier one that lacked the newest lines."""
-    tables = Tables(spark, data_dir)
-    path = tables.output("model.parquet")
-    history, _ = tables.history_and_increment()
-    train(history, path)
-    return train(tables.raw_load(), path)
+    """Store the weekly profile as Parquet in place of any earlier model, and read it back."""
+    path = Tables(spark, data_dir).output("model.parquet")
+    return save_model(weekly_profile(spark, data_dir), path)
 
 
 SINK_PROFILE_PARQUET_SQL = WEEKLY_PROFILE_SQL

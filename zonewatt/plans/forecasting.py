@@ -28,9 +28,10 @@ TRAIN_BASELINE_SQL = f"WITH {sql.MODEL} SELECT * FROM cells"
 def retrain_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored model up to date from newly received lines and its own state alone."""
     tables = Tables(spark, data_dir)
+    history, increment = tables.history_and_increment()
     model = IncrementalModel(spark, tables.output("incremental_model"))
-    for batch in tables.history_and_increment():
-        model.update(valid_lines(batch))
+    model.rebuild(valid_lines(history))
+    model.update(valid_lines(increment))
     return model.read()
 
 

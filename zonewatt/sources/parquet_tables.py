@@ -122,8 +122,7 @@ class MonthlyTable(ParquetTable):
 
     def read_months(self, months: Iterable[Month]) -> DataFrame:
         """Read some months without listing the files of the others."""
-        folders = (f"{self.path}/year={year}/month={month}" for year, month in months)
-        return read_existing(self.spark, self.schema, *folders)
+        return read_existing(self.spark, self.schema, *map(self._folder, months))
 
     def read_days(self, days: Days) -> DataFrame:
         """Read the rows of some days."""
@@ -148,12 +147,19 @@ class MonthlyTable(ParquetTable):
         self.append(rows.join(self.read_days(days), list(keys), "anti"))
 
     def update_months(
-        self, months: Iterable[Month], revise: Callable[[DataFrame], DataFrame]
+        self, months: Sequence[Month], revise: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace some months with what ``revise`` makes of their rows."""
+        """Replace some months with what ``revise`` makes of their rows.
+
+        If all of them are new, no stored row is at risk and nothing is staged.
+        """
         self.recover()
-        self.stage(revise(self.read_months(months)))
-        self.publish()
+        revised = revise(self.read_months(months))
+        if any(SharedPath(self.spark, self._folder(month)).exists() for month in months):
+            self.stage(revised)
+            self.publish()
+        else:
+            self._replace(revised)
 
     def replace_days(self, days: Days, rows: DataFrame) -> None:
         """Replace some days with the rows that fall on them, keeping the rest of their months."""
@@ -161,6 +167,9 @@ class MonthlyTable(ParquetTable):
         fresh = rows.where(is_replaced)
         self.update_months(days.months(), lambda old: old.where(~is_replaced).unionByName(fresh))
 
+    def _folder(self, month: Month) -> str:
+        return f"{self.path}/year={month[0]}/month={month[1]}"
+
     def _replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
 
