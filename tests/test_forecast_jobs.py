@@ -9,7 +9,7 @@ from tests.builders import frame
 from tests.comparison import csv_lines, rows_of
 from zonewatt.errors import InvalidModelError
 from zonewatt.functions.times import DateRange
-from zonewatt.jobs.predict import answer_requests, predict_day, predict_days
+from zonewatt.jobs.predict import answer_requests, forecast_path, predict_day, predict_days
 from zonewatt.jobs.train import load_model, train_from_files
 from zonewatt.operators.baseline import Baseline
 from zonewatt.schemas import FORECAST_REQUEST_SCHEMA, MODEL_SCHEMA
@@ -80,6 +80,10 @@ def test_each_tier_and_the_written_output(awkward_spark, model_path, tmp_path, c
     assert "72 forecast rows" in caplog.text
 
 
+def test_the_default_output_is_named_by_month_and_day():
+    assert forecast_path(dt.date(2025, 3, 9)) == "predictions/03-09.csv"
+
+
 def test_requested_zones_keep_their_order_repeats_and_case(spark, model_path, tmp_path):
     predict_day(spark, "2025-11-17", model_path, ["SOUTH", "north", "SOUTH"], str(tmp_path / "out"))
     assert csv_lines(tmp_path / "out")[1][::24] == [

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows, assert_same_table, rows_of, run_sql
+from zonewatt.functions.times import is_before
 from zonewatt.jobs.predict import predict_day_with_weather
 from zonewatt.learning import tuning
 from zonewatt.learning.condition_codes import impute_condition_codes
 from zonewatt.learning.load_model import LoadModel, Settings
 from zonewatt.learning.temperature import fit_temperature_model
-from zonewatt.operators.backtests import is_before
 from zonewatt.plans import learning
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import CUTOFF, Tables
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 
 @pytest.fixture(scope="module")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.builders import LOAD_SCHEMA, frame
 from tests.comparison import rows_of
 from tests.odd_tables import ZONE_COORDS
+from zonewatt import workspace
 from zonewatt.errors import MissingColumnError, NoDataError, ZonewattError
 from zonewatt.plans.weather_steps import scan_zone_coords
-from zonewatt.sources import workspace
 from zonewatt.sources.csv_files import scan_load_files, scan_weather_files
 from zonewatt.sources.deliveries import unpack_delivery
 from zonewatt.sources.parquet_tables import MonthlyTable

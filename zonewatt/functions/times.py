@@ -57,6 +57,11 @@ def midnight(day: Column | dt.date) -> Column:
     return date.cast("timestamp_ntz")
 
 
+def is_before(day: dt.date, time: str = "timestamp") -> Column:
+    """True for rows whose time precedes a date."""
+    return F.col(time) < midnight(day)
+
+
 def hours(count: int) -> Column:
     """Make an interval of whole hours."""
     return F.expr(f"interval {count} hours")

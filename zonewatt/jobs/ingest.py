@@ -5,22 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.operators.load import (
-    READING,
-    first_wins,
-    latest_received,
-    merge_readings,
-    valid_lines,
-)
+from zonewatt.operators.load import first_wins, latest_received, merge_readings, valid_lines
 from zonewatt.operators.load_audit import dropped_lines
 from zonewatt.operators.ranking import with_position
 from zonewatt.reporting import report_rows
-from zonewatt.schemas import LINE_ORDER, READING_SCHEMA, ZONE_TIME
+from zonewatt.schemas import LINE_ORDER, LINE_SCHEMA, READING, READING_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import read_csv, write_csv
 from zonewatt.sources.parquet_tables import Days, MonthlyTable
-from zonewatt.sources.workspace import cached, save_parquet
+from zonewatt.workspace import cached, save_parquet
 
-LINE_SCHEMA = f"{READING_SCHEMA}, received_at timestamp_ntz"
 _CORRECTED_SCHEMA = (
     "zone string, timestamp timestamp_ntz, load_mw double, received_at timestamp_ntz, "
     "n_lines bigint, corrected boolean"

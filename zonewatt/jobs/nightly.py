@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.errors import ZonewattError
+from zonewatt.filesystem import is_complete
 from zonewatt.jobs.predict import forecast_path, predict_day, read_forecast
 from zonewatt.jobs.split import read_periods, split_weather, write_periods
 from zonewatt.jobs.train import train
 from zonewatt.jobs.weather import Provider, backfill, read_download
 from zonewatt.operators.periods import DEFAULT_PERIODS, Period
 from zonewatt.reporting import log
-from zonewatt.sources.filesystem import is_complete
 from zonewatt.sources.parquet_tables import read_existing
-from zonewatt.sources.workspace import save_parquet
+from zonewatt.workspace import save_parquet
 
 # The jobs in running order, each with the job whose output it works on.
 JOBS = {"train": None, "predict": "train", "download": None, "split": "download", "renew": "split"}

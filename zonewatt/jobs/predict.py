@@ -28,7 +28,7 @@ from zonewatt.reporting import log, report_rows
 from zonewatt.schemas import FORECAST_SCHEMA, ZONE_TIME
 from zonewatt.session import run_together
 from zonewatt.sources.csv_tables import read_csv, write_csv
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize, save_parquet
 
 DEFAULT_FORECAST_FOLDER = "predictions"
 
@@ -116,11 +116,15 @@ def predict_day_with_weather(
 
 
 def answer_requests(requests: DataFrame, model_path: str, out_path: str) -> DataFrame:
-    """Write the forecasts for a table of requests in request order, reporting invalid dates."""
+    """Write the forecasts for a table of requests in request order.
+
+    The ids of requests with an invalid date are stored in ``<out_path>_rejected``.
+    """
     desk = RequestDesk(load_model(requests.sparkSession, model_path))
     parsed = materialize(parse_requests(requests))
     undated = parsed.where(F.col("date").isNull()).select("request_id")
-    report_rows("Requests with an invalid date", undated)
+    rejected = save_parquet(undated, f"{out_path.rstrip('/')}_rejected")
+    report_rows("Requests with an invalid date", rejected)
     answers = materialize(desk.answer(parsed))
     write_csv(answers.orderBy(*ANSWER_ORDER), out_path)
     return answers

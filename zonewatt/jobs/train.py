@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.times import week_slot
 from zonewatt.operators.baseline import Baseline, weekly_profile
-from zonewatt.operators.load import READING, clean_load, first_wins, merge_readings
+from zonewatt.operators.load import clean_load, first_wins, merge_readings
 from zonewatt.reporting import log
-from zonewatt.schemas import CELL, LINE_ORDER, MODEL_SCHEMA, READING_SCHEMA
+from zonewatt.schemas import CELL, LINE_ORDER, MODEL_SCHEMA, READING, READING_SCHEMA
 from zonewatt.sources.csv_files import scan_load_files
 from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
-from zonewatt.sources.workspace import cached, save_parquet
+from zonewatt.workspace import cached, save_parquet
 
 DEFAULT_MODEL_PATH = "models/baseline.parquet"
 

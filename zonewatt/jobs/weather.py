@@ -31,7 +31,7 @@ from zonewatt.reporting import log, report_rows
 from zonewatt.schemas import WEATHER_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import read_csv, write_csv
 from zonewatt.sources.parquet_tables import MonthlyTable
-from zonewatt.sources.workspace import materialize, save_parquet
+from zonewatt.workspace import materialize, save_parquet
 
 # Month names as they appear in the name of a month's output.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -84,13 +84,14 @@ def download_dates(
 
 
 def download(provider: Provider, dates: DateRange, out_path: str) -> DataFrame:
-    """Write all zones' weather of some dates as CSV sorted by zone and time; return the coverage.
+    """Write all zones' weather of some dates as CSV sorted by zone and time.
 
-    If no zone has data, the job fails and leaves the earlier output in place.
+    Every zone's number of rows, or the reason why it was skipped, is stored in ``<out_path>_zones``
+    and returned. If no zone has data, the job fails and leaves the earlier output in place.
     """
     coverage = provider.require_data(dates)
     write_csv(sort_with_copies(provider.fetch(dates), ZONE_TIME), out_path)
-    return coverage
+    return save_parquet(coverage, f"{out_path.rstrip('/')}_zones")
 
 
 def backfill(

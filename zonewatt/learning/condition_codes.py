@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import is_finite
-from zonewatt.functions.times import midnight
+from zonewatt.functions.times import is_before
 from zonewatt.operators.weather import current_observations, measures_of
 from zonewatt.schemas import POINT
-from zonewatt.sources.workspace import materialize, save_parquet
+from zonewatt.workspace import materialize, save_parquet
 
 # Condition codes are a short list of categories; the tree tells this many of them apart.
 MAX_CLASSES = 100
@@ -72,6 +72,6 @@ class ConditionModel:
 def impute_condition_codes(observations: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
     """Train on coded observations before ``cutoff`` and guess the code of all the others."""
     current = materialize(current_observations(observations).drop("issued_at"))
-    is_training = F.col("coco").isNotNull() & (F.col("time") < midnight(cutoff))
+    is_training = F.col("coco").isNotNull() & is_before(cutoff, "time")
     model = ConditionModel.fit(current.where(is_training), path)
     return model.predict(current.where(~is_training)).select(*POINT, "time", "coco", "pred_coco")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import clamp
+from zonewatt.functions.times import is_before
 from zonewatt.learning.load_model import LoadModel
-from zonewatt.operators.backtests import is_before
 from zonewatt.operators.load import on_the_hour
 from zonewatt.operators.load_quality import FULL_DAY_HOURS
 from zonewatt.operators.ranking import Quantile, exact_quantiles
-from zonewatt.sources.workspace import materialize, save_parquet
+from zonewatt.workspace import materialize, save_parquet
 
 MIN_TRAINING_DAYS = 14
 HIGH_PEAK = Quantile(75)

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import add_up, clamp
+from zonewatt.functions.times import is_before
 from zonewatt.learning.temperature import cell_moments, solve_slopes, weather_effect, with_degrees
-from zonewatt.operators.backtests import is_before
 from zonewatt.operators.joins import join_lookup
-from zonewatt.operators.load import READING
 from zonewatt.operators.load_weather import DAY_AHEAD_HOURS, WEEK_HOURS
 from zonewatt.operators.series import with_lookback
-from zonewatt.sources.workspace import save_parquet
+from zonewatt.schemas import READING
+from zonewatt.workspace import save_parquet
 
 WEATHER_FEATURES = ("own_weather", "extra_heating", "extra_cooling")
 # Each of these is the zone's mean departure over so many hours, ending a day before the reading.
@@ -89,8 +89,9 @@ class ZoneProfiles:
         scale = F.col("scale")
         heating, cooling = F.col("extra_heating"), F.col("extra_cooling")
         departure = (F.col("load_mw") - F.col("usual_mw")) / scale - F.col("own_weather")
+        rows = with_degrees(_slotted(load_weather))
         compared = (
-            join_lookup(with_degrees(_slotted(load_weather)), self.zones, ["zone"], F.col("hour"))
+            join_lookup(rows, self.zones, ["zone"], F.col("timestamp"))
             .join(self.slots, _SLOT, "left")
             .withColumns(
                 {

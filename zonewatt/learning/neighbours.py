@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import array_sum
+from zonewatt.operators.joins import join_lookup
 from zonewatt.reporting import log
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 LEAF_SIZE = 2_048
 TREES_PER_PASS = 6
@@ -88,12 +89,13 @@ def _split_nodes(members: DataFrame, branches: int, seed: int) -> DataFrame:
     )
     lines = ends.select(*_NODE, F.zip_with("head", "tail", lambda a, b: a - b).alias("direction"))
     place = array_sum(F.zip_with("shape", "direction", lambda a, b: a * b)) + lot * 1e-26
-    placed = materialize(members.join(lines, _NODE).select(*members.columns, place.alias("place")))
+    with_line = join_lookup(members, materialize(lines), _NODE, F.col("zone"))
+    placed = materialize(with_line.select(*members.columns, place.alias("place")))
     shares = [part / branches for part in range(1, branches)]
     cuts = placed.groupBy(*_NODE).agg(F.percentile_approx("place", shares, 1_000).alias("cuts"))
     branch = F.size(F.filter("cuts", lambda cut: cut < F.col("place")))
     return (
-        placed.join(cuts, _NODE)
+        join_lookup(placed, materialize(cuts), _NODE, F.col("zone"))
         .withColumn("node", F.col("node") * branches + branch)
         .select(*members.columns)
     )

@@ -11,7 +11,7 @@ from zonewatt.functions.numbers import euclidean_distance
 from zonewatt.functions.times import week_slot
 from zonewatt.schemas import CELL
 from zonewatt.session import run_together
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 MIN_SHAPE_READINGS = 168
 
@@ -45,7 +45,7 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 5, n_starts: int = 3) ->
         assigned = vectors.withColumn("cluster", F.lit(0))
     else:
         # Unlike the default solver, "row" copes with fewer distinct shapes than clusters.
-        options = {"maxIter": 100, "tol": 1e-6, "solver": "row", "predictionCol": "cluster"}
+        options = {"maxIter": 100, "solver": "row", "predictionCol": "cluster"}
         starts = (KMeans(k=n_clusters, seed=seed, **options) for seed in range(n_starts))
         models = run_together(shapes.sparkSession, *(partial(s.fit, vectors) for s in starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

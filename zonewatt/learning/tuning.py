@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import add_up
+from zonewatt.functions.times import is_before
 from zonewatt.learning.load_model import (
     FEATURES,
     WEATHER_FEATURES,
@@ -17,10 +18,9 @@ from zonewatt.learning.load_model import (
     contributions,
     fit_weights,
 )
-from zonewatt.operators.backtests import is_before
 from zonewatt.operators.columns import union_by_name
 from zonewatt.session import run_together
-from zonewatt.sources.workspace import save_parquet, scratch_folder
+from zonewatt.workspace import save_parquet, scratch_folder
 
 CANDIDATES = tuple(
     Settings(penalty, features)

@@ -6,22 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import MW_TOLERANCE
-from zonewatt.functions.times import midnight, week_slot
+from zonewatt.functions.times import is_before, week_slot
 from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.forecast import peak_hour
 from zonewatt.operators.load import on_the_hour
 from zonewatt.schemas import CELL
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 # How many of a cell's latest readings each method averages, in order of preference.
 HISTORY_LENGTHS = {"all": None, "last4": 4, "last1": 1}
 
 
-def is_before(cutoff: dt.date) -> Column:
-    """True for rows whose ``timestamp`` precedes a date."""
-    return F.col("timestamp") < midnight(cutoff)
-
-
 def hold_out(load: DataFrame, cutoff: dt.date) -> tuple[Baseline, DataFrame]:
     """Train on the readings before ``cutoff``; return that model and the other readings."""
     load = materialize(load)

@@ -19,7 +19,7 @@ from zonewatt.functions.numbers import is_finite
 from zonewatt.functions.times import week_slot
 from zonewatt.operators.columns import require_columns
 from zonewatt.schemas import CELL
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 TIER_COLUMNS = ("load_mean", "fallback_zone_hour", "fallback_hour")
 

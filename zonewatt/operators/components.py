@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from zonewatt.functions.times import date_literal, hours_of_day, week_slot
 from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.ranking import Quantile, exact_quantiles
 from zonewatt.schemas import CELL, ZONE_TIME
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 FORECAST_COLUMNS = ("date", "zone", "timestamp", "pred_load_mw")
 MIN_RESIDUALS = 10

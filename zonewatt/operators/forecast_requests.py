@@ -13,7 +13,7 @@ from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.columns import compute_once
 from zonewatt.operators.forecast import FORECAST_COLUMNS, forecast_days
 from zonewatt.operators.ranking import with_position
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 ANSWER_ORDER = ("request_id", "request_pos", "timestamp")
 ZONES_PER_PAGE = 1_000

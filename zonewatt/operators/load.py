@@ -24,10 +24,15 @@ from zonewatt.operators.columns import (
     require_columns,
 )
 from zonewatt.operators.ranking import first_per_key
-from zonewatt.schemas import LINE_ORDER, RAW_LOAD, RAW_LOAD_COLUMNS, RAW_TIME, RAW_ZONE, ZONE_TIME
-
-READING = (*ZONE_TIME, "load_mw")
-NO_VALID_TIME = "No load line has a valid timestamp"
+from zonewatt.schemas import (
+    LINE_ORDER,
+    RAW_LOAD,
+    RAW_LOAD_COLUMNS,
+    RAW_TIME,
+    RAW_ZONE,
+    READING,
+    ZONE_TIME,
+)
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -174,5 +179,5 @@ def covered_dates(span: DataFrame) -> DateRange:
     """Read a :func:`date_span` as constants for later filters; fail if it is empty."""
     first, last, _ = span.first()
     if first is None:
-        raise NoDataError(NO_VALID_TIME)
+        raise NoDataError("No load line has a valid timestamp")
     return DateRange(first, last)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.text import normalize_zone
 from zonewatt.functions.times import hour_number, hours, year_month
-from zonewatt.operators.load import READING, defect, line_times, parse_lines
-from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, ZONE_TIME
-from zonewatt.sources.workspace import materialize
+from zonewatt.operators.load import defect, line_times, parse_lines
+from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, READING, ZONE_TIME
+from zonewatt.workspace import materialize
 
 _DROPPED_LINE = (*LINE_ORDER, "reason", *RAW_LOAD_COLUMNS)
 

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from zonewatt.functions.times import hour_number, hours, hours_from_to, week_slot
 from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.joins import join_lookup
-from zonewatt.operators.load import READING
 from zonewatt.operators.load_stats import hourly_steps
 from zonewatt.operators.ranking import Quantile, exact_quantiles
 from zonewatt.operators.series import merge_spans, steps_over_gaps
-from zonewatt.schemas import CELL, ZONE_TIME
-from zonewatt.sources.workspace import materialize
+from zonewatt.schemas import CELL, READING, ZONE_TIME
+from zonewatt.workspace import materialize
 
 FULL_DAY_HOURS = 20
 # Cuts whose merit differs by less than this share of the zone's level count as tied.

@@ -12,11 +12,11 @@ from zonewatt.functions.numbers import nan_to_null
 from zonewatt.functions.times import ceil_to_hour, floor_to_hour, hours, to_utc, week_slot
 from zonewatt.operators.columns import compute_once
 from zonewatt.operators.joins import join_lookup
-from zonewatt.operators.load import READING, on_the_hour
+from zonewatt.operators.load import on_the_hour
 from zonewatt.operators.series import running_max, with_lookback
 from zonewatt.operators.weather import current_observations, measures_of, zone_points
-from zonewatt.schemas import CELL, POINT, ZONE_TIME
-from zonewatt.sources.workspace import materialize
+from zonewatt.schemas import CELL, POINT, READING, ZONE_TIME
+from zonewatt.workspace import materialize
 
 DAY_AHEAD_HOURS = 24
 WEEK_HOURS = 168

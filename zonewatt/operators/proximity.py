@@ -26,7 +26,7 @@ from zonewatt.operators.components import connected_components
 from zonewatt.operators.ranking import first_per_key
 from zonewatt.operators.weather import zone_points
 from zonewatt.schemas import POINT
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 TIE_KM = 1e-9
 # Cells with more points than this are subdivided instead of being compared point by point.

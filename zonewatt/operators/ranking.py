@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import clamp, whole_div
 from zonewatt.operators.joins import join_lookup
-from zonewatt.sources.workspace import checkpoint, materialize
+from zonewatt.workspace import checkpoint, materialize
 
 # Groups up to this size are sorted as one array of doubles.
 MAX_SORTED_VALUES = 500_000

@@ -7,7 +7,7 @@ from zonewatt.functions.times import DateRange, date_literal, month_label, parse
 from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.weather import clean_measures, zone_points
 from zonewatt.schemas import POINT
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 # The month that a renewal fetches unless it names another.
 DEFAULT_YEAR = 2025

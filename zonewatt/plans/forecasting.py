@@ -13,7 +13,7 @@ from zonewatt.operators.forecast_requests import check_listed_zones, parse_reque
 from zonewatt.operators.load import valid_lines
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import FORECAST_DATE, Tables
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

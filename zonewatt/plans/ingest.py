@@ -6,7 +6,8 @@ from zonewatt.jobs.ingest import CorrectedLoadTable, LoadTable, export_load, qua
 from zonewatt.operators import load, load_audit
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import Tables
-from zonewatt.sources.workspace import materialize
+from zonewatt.schemas import READING
+from zonewatt.workspace import materialize
 
 
 def ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,7 @@ def ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = LoadTable(spark, tables.output("load"))
     table.ingest(tables.raw_load())
-    return table.read().select(*load.READING)
+    return table.read().select(*READING)
 
 
 INGEST_LOAD_SQL = f"WITH {sql.LOAD} SELECT * FROM clean"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.functions.times import is_before
 from zonewatt.jobs.predict import forecast_path, predict_day_with_weather
 from zonewatt.jobs.train import save_model
 from zonewatt.learning import condition_codes, high_load_days, smoothing, tuning
@@ -11,11 +12,10 @@ from zonewatt.learning.neighbours import nearest_shapes
 from zonewatt.learning.robust_profile import robust_profile
 from zonewatt.learning.shapes import cluster_shapes, daily_shapes
 from zonewatt.learning.temperature import MIN_READINGS
-from zonewatt.operators.backtests import is_before
 from zonewatt.operators.baseline import Baseline
-from zonewatt.operators.load import READING
 from zonewatt.plans.tables import CUTOFF, FORECAST_DATE, Tables
-from zonewatt.sources.workspace import materialize
+from zonewatt.schemas import READING
+from zonewatt.workspace import materialize
 
 
 def train_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.load import on_the_hour
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import Tables
-from zonewatt.sources.workspace import materialize, save_parquet
+from zonewatt.workspace import materialize, save_parquet
 
 
 def daily_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:

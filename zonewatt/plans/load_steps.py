@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions import text, times
 from zonewatt.operators.columns import parse_time_column, union_by_name
-from zonewatt.operators.load import READING, first_wins, parse_lines
+from zonewatt.operators.load import first_wins, parse_lines
 from zonewatt.operators.ranking import with_position
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.files import DELIVERED_LINES, delivered_lines
 from zonewatt.plans.tables import Tables
-from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, RAW_TIME, RAW_ZONE, ZONE_TIME
+from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, RAW_TIME, RAW_ZONE, READING, ZONE_TIME
 from zonewatt.sources.csv_tables import read_csv
 from zonewatt.sources.deliveries import audit_load_headers
 

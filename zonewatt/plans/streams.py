@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt import schemas
+from zonewatt.functions.times import is_before
 from zonewatt.jobs.train import load_model
-from zonewatt.operators.backtests import is_before
 from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.periods import period_extents
 from zonewatt.plans import shared_sql as sql

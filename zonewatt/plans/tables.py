@@ -4,9 +4,8 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonewatt.functions.times import DateRange, midnight
+from zonewatt.functions.times import DateRange, is_before
 from zonewatt.jobs.train import train
 from zonewatt.jobs.weather import Provider, download_dates
 from zonewatt.operators.load import clean_load, on_the_hour, valid_lines
@@ -15,8 +14,8 @@ from zonewatt.operators.weather import archived_weather
 from zonewatt.operators.weather_requests import DEFAULT_MONTH, DEFAULT_YEAR
 from zonewatt.sources.csv_tables import write_csv
 from zonewatt.sources.deliveries import unpack_delivery
-from zonewatt.sources.workspace import scratch_folder
 from zonewatt.sources.zone_map import validate_zones, write_zone_map
+from zonewatt.workspace import scratch_folder
 
 FORECAST_DATE = dt.date(2025, 11, 12)
 # Readings from this date on are held out of training; lines received from it on are an increment.
@@ -45,7 +44,7 @@ class Tables:
 
     def history_and_increment(self) -> tuple[DataFrame, DataFrame]:
         """Divide the raw lines into those received before the cutoff and the rest."""
-        raw, is_history = self.raw_load(), F.col("received_at") < midnight(CUTOFF)
+        raw, is_history = self.raw_load(), is_before(CUTOFF, "received_at")
         return raw.where(is_history), raw.where(~is_history)
 
     def valid_lines(self) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonewatt.errors import MissingColumnError, NoDataError
+from zonewatt.filesystem import SharedPath
 from zonewatt.functions.text import split_csv, unquote
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import MEASURES, RAW_LOAD_COLUMNS
-from zonewatt.sources.filesystem import SharedPath
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 # Given a header as an array, says where each wanted column is: counted from 1, or 0 if absent.
 Locator = Callable[[Column], Mapping[str, Column]]

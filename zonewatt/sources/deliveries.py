@@ -6,9 +6,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.filesystem import SharedPath
 from zonewatt.schemas import RAW_LOAD_COLUMNS
 from zonewatt.sources.csv_files import header_names, is_blank, without_line_end
-from zonewatt.sources.filesystem import SharedPath
 
 LOAD_FILE_PATTERN = "load_metered_*.csv"
 

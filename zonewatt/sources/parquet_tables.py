@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonewatt.filesystem import SharedPath
 from zonewatt.functions.times import DateRange, year_month
 from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.schemas import ZONE_TIME
-from zonewatt.sources.filesystem import SharedPath
 
 Month = tuple[int, int]
 
@@ -58,6 +58,8 @@ class ParquetTable:
     An update is first staged in full beside the table and only then copied over it. After a stop
     during staging the table is untouched; after a stop during the copy, the next writer finds the
     staged rows and copies them again.
+
+    Written rows are fitted to the schema: extra columns are dropped and absent ones are null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -85,7 +87,7 @@ class ParquetTable:
 
     def publish(self) -> None:
         """Copy the staged rows over the table. Doing so twice is harmless."""
-        self._replace(read_existing(self.spark, self.schema, self._staged))
+        self._replace(self.spark.read.schema(self._fields).parquet(self._staged))
         self._pending.write_text("")
 
     def is_interrupted(self) -> bool:

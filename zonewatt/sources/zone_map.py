@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.errors import NoDataError
+from zonewatt.filesystem import SharedPath
 from zonewatt.functions.numbers import parse_decimal
 from zonewatt.functions.text import strip
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import POINT
-from zonewatt.sources.filesystem import SharedPath
-from zonewatt.sources.workspace import materialize
+from zonewatt.workspace import materialize
 
 
 def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:

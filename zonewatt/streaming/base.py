@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonewatt.sources.parquet_tables import read_existing
-from zonewatt.sources.workspace import save_parquet
+from zonewatt.workspace import save_parquet
 
 
 def read_feed(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
@@ -41,6 +41,21 @@ class StreamingJob(ABC):
         """Read what the job has produced so far."""
 
 
+class BatchwiseJob(StreamingJob):
+    """A job that applies each batch to stored tables."""
+
+    def writer(self, *feeds: DataFrame) -> DataStreamWriter:
+        return self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(self.process)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """Turn the feeds into the one stream whose batches are processed."""
+        return feed
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. After a stop the last one comes again, which must change nothing."""
+
+
 class BatchLog:
     """An append-only table with a folder per batch, which a repeated batch writes over."""
 

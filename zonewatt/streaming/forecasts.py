@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from zonewatt.operators.backtests import is_before
+from zonewatt.functions.times import is_before
 from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.forecast_requests import RequestDesk, parse_requests, request_receipts
-from zonewatt.operators.load import READING, valid_lines
-from zonewatt.schemas import FORECAST_SCHEMA, LINE_ORDER
+from zonewatt.operators.load import valid_lines
+from zonewatt.schemas import FORECAST_SCHEMA, LINE_ORDER, READING
 from zonewatt.sources.parquet_tables import read_existing
-from zonewatt.streaming.base import BatchLog, StreamingJob
+from zonewatt.streaming.base import BatchLog, BatchwiseJob, StreamingJob
 
 
 class ForecastAlerts(StreamingJob):
@@ -47,7 +47,7 @@ class ForecastAlerts(StreamingJob):
         return read_existing(self.spark, self._SCHEMA, self._alerts_path)
 
 
-class ForecastService(StreamingJob):
+class ForecastService(BatchwiseJob):
     """Appends each request's forecast to ``answers`` once, however often the request is retried."""
 
     _ANSWER_SCHEMA = f"request_id bigint, request_pos int, {FORECAST_SCHEMA}, tier int"
@@ -61,9 +61,6 @@ class ForecastService(StreamingJob):
         self._receipts = BatchLog(spark, f"{folder}/receipts", self._RECEIPT_SCHEMA)
         self._desk = RequestDesk(model)
 
-    def writer(self, requests: DataFrame) -> DataStreamWriter:
-        return requests.writeStream.foreachBatch(self.process)
-
     def process(self, requests: DataFrame, batch_id: int) -> None:
         """Answer the requests of one batch that have no receipt yet."""
         unanswered = requests.join(self._receipts.read(before=batch_id), "request_id", "anti")

@@ -2,19 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from zonewatt.functions.numbers import whole_div
 from zonewatt.functions.times import hour_number, hours
-from zonewatt.jobs.ingest import LINE_SCHEMA, LoadTable
+from zonewatt.jobs.ingest import LoadTable
 from zonewatt.jobs.train import IncrementalModel
-from zonewatt.operators.load import READING, on_the_hour, parse_lines, valid_lines
+from zonewatt.operators.load import on_the_hour, parse_lines, valid_lines
 from zonewatt.operators.load_audit import invalid_lines
 from zonewatt.operators.series import merge_spans
-from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, ZONE_TIME
-from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
-from zonewatt.sources.workspace import cached
-from zonewatt.streaming.base import BatchLog, StreamingJob
+from zonewatt.schemas import LINE_ORDER, LINE_SCHEMA, RAW_LOAD_COLUMNS, READING, ZONE_TIME
+from zonewatt.sources.parquet_tables import Days, MonthlyTable
+from zonewatt.streaming.base import BatchLog, BatchwiseJob
+from zonewatt.workspace import cached
 
 MAX_DELAY_HOURS = 48
 SESSION_GAP_HOURS = 3
@@ -25,7 +24,7 @@ def is_late(happened: str = "timestamp", arrived: str = "received_at") -> Column
     return F.col(arrived) - F.col(happened) > hours(MAX_DELAY_HOURS)
 
 
-class LoadIngest(StreamingJob):
+class LoadIngest(BatchwiseJob):
     """Keeps the clean load table equal to a full ingest, and sets invalid lines aside."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,11 +34,7 @@ class LoadIngest(StreamingJob):
         self.invalid = BatchLog(spark, f"{folder}/invalid", schema)
         self.table = LoadTable(spark, f"{folder}/load")
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self.process)
-
     def process(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply one batch of raw lines."""
         with cached(parse_lines(raw)) as parsed:
             self.invalid.write(invalid_lines(parsed), batch_id)
             self.table.merge(parsed.dropna(subset=READING))
@@ -48,25 +43,21 @@ class LoadIngest(StreamingJob):
         return self.table.read().select(*READING, *LINE_ORDER)
 
 
-class ModelUpdater(StreamingJob):
+class ModelUpdater(BatchwiseJob):
     """Publishes the baseline model anew after every batch, at ``model.model_path``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.model = IncrementalModel(spark, folder)
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self.process)
-
     def process(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply one batch of raw lines."""
         self.model.update(valid_lines(raw))
 
     def result(self) -> DataFrame:
         return self.model.read().select("zone", "day_of_week", "hour", "n_readings", "load_mean")
 
 
-class DailyLoad(StreamingJob):
+class DailyLoad(BatchwiseJob):
     """Keeps each zone's daily totals of punctual hourly lines; late lines go to ``late``."""
 
     _SCHEMA = (
@@ -79,11 +70,7 @@ class DailyLoad(StreamingJob):
         self._lines = MonthlyTable(spark, f"{folder}/lines", LINE_SCHEMA, order=["timestamp"])
         self._days = MonthlyTable(spark, f"{folder}/days", self._SCHEMA, "date", ["zone", "date"])
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self.process)
-
     def process(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply one batch of raw lines."""
         with cached(on_the_hour(valid_lines(raw))) as lines:
             days = Days.of(lines)
             self.late.write(lines.where(is_late()), batch_id)
@@ -109,42 +96,45 @@ def _daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-class ReportingSessions(StreamingJob):
+class ReportingSessions(BatchwiseJob):
     """Tracks each zone's unbroken stretches of reporting, which a late line may join.
 
-    Only the sessions are stored. They carry the number of the last batch that they include, so
-    that a repeated batch is not counted again.
+    Only the stretches are stored, cut at the ends of months, and they are joined up when read.
+    Each month carries the number of the last batch that it includes, so none is counted twice.
     """
 
     _SCHEMA = "zone string, start timestamp_ntz, end timestamp_ntz, n bigint, batch bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sessions = ParquetTable(spark, f"{folder}/sessions", self._SCHEMA)
-
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self.process)
-
-    def process(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply one batch of raw lines."""
-        self._sessions.recover()
-        if self._sessions.read().select("batch").first() == (batch_id,):
-            return
-        time = F.col("timestamp")
-        spans = (
-            valid_lines(raw)
-            .groupBy("zone", whole_div(hour_number(time), SESSION_GAP_HOURS).alias("slice"))
-            .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("n"))
-            .drop("slice")
+        self._stretches = MonthlyTable(
+            spark, f"{folder}/stretches", self._SCHEMA, "start", ["zone", "start"]
         )
 
-        def extend(stored: DataFrame) -> DataFrame:
-            known = spans.unionByName(stored.drop("batch"))
-            sessions = merge_spans(known, ["zone"], SESSION_GAP_HOURS)
-            return sessions.withColumn("batch", F.lit(batch_id))
-
-        self._sessions.update(extend)
+    def process(self, raw: DataFrame, batch_id: int) -> None:
+        with cached(_short_spans(valid_lines(raw))) as spans:
+            months = Days.of(spans, "start").months()
+            self._stretches.update_months(months, lambda stored: _extend(stored, spans, batch_id))
 
     def result(self) -> DataFrame:
-        sessions = self._sessions.read().drop("batch")
+        sessions = merge_spans(self._stretches.read(), ["zone"], SESSION_GAP_HOURS)
         return sessions.toDF("zone", "session_start", "session_end", "n_lines")
+
+
+def _short_spans(lines: DataFrame) -> DataFrame:
+    """Add lines up in slices of time that are too short to hold the end of a session."""
+    time = F.col("timestamp")
+    return (
+        lines.groupBy("zone", whole_div(hour_number(time), SESSION_GAP_HOURS).alias("slice"))
+        .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("n"))
+        .drop("slice")
+    )
+
+
+def _extend(stored: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
+    month = F.trunc(F.col("start").cast("date"), "month")
+    stored, spans = stored.withColumn("month", month), spans.withColumn("month", month)
+    counted = stored.where(F.col("batch") == batch_id).select("month").distinct()
+    known = spans.join(counted, "month", "anti").unionByName(stored.drop("batch"))
+    merged = merge_spans(known, ["zone", "month"], SESSION_GAP_HOURS)
+    return merged.withColumn("batch", F.lit(batch_id))

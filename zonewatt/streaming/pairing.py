@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from zonewatt.functions.numbers import nan_to_null
-from zonewatt.operators.load import READING, valid_lines
+from zonewatt.operators.load import valid_lines
 from zonewatt.operators.load_weather import with_point_and_hour
-from zonewatt.schemas import LINE_ORDER, POINT, READING_SCHEMA
+from zonewatt.schemas import LINE_ORDER, POINT, READING, READING_SCHEMA
 from zonewatt.session import run_together
 from zonewatt.sources.parquet_tables import Days, MonthlyTable
-from zonewatt.sources.workspace import cached
-from zonewatt.streaming.base import BatchLog, StreamingJob
+from zonewatt.streaming.base import BatchLog, BatchwiseJob
 from zonewatt.streaming.load import is_late
+from zonewatt.workspace import cached
 
 _POINT_HOUR = [*POINT, "hour_utc"]
 _ARRIVAL_FIELDS = "lat double, lon double, hour_utc timestamp_ntz, batch bigint"
@@ -20,7 +19,7 @@ _VERSION_FIELDS = "issued_at timestamp_ntz, temp double"
 _PAIR = (*LINE_ORDER, *READING, "issued_at", "temp")
 
 
-class LoadWeatherPairs(StreamingJob):
+class LoadWeatherPairs(BatchwiseJob):
     """Appends a row for every punctual load line and punctual version of its hour's weather.
 
     Both sides are stored with the batch in which they first arrived, and a pair belongs to the
@@ -40,7 +39,7 @@ class LoadWeatherPairs(StreamingJob):
         self._versions = side("versions", _VERSION_FIELDS)
         self._pairs = BatchLog(spark, f"{folder}/pairs", f"{READING_SCHEMA}, {_VERSION_FIELDS}")
 
-    def writer(self, raw: DataFrame, observations: DataFrame) -> DataStreamWriter:
+    def prepare(self, raw: DataFrame, observations: DataFrame) -> DataFrame:
         punctual = valid_lines(raw).where(~is_late()).drop("received_at")
         lines = with_point_and_hour(punctual, self._zones).dropna(subset=POINT)
         versions = observations.where(~is_late("time", "issued_at")).select(
@@ -49,8 +48,7 @@ class LoadWeatherPairs(StreamingJob):
             "issued_at",
             nan_to_null(F.col("temp")).alias("temp"),
         )
-        arrivals = lines.unionByName(versions, allowMissingColumns=True)
-        return arrivals.writeStream.foreachBatch(self.process)
+        return lines.unionByName(versions, allowMissingColumns=True)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store one batch of both feeds and write the pairs that it completes."""

@@ -19,7 +19,7 @@ from zonewatt.operators.weather_stats import sliding_windows
 from zonewatt.schemas import MEASURES, POINT, WEATHER_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import WRITE_OPTIONS
 from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
-from zonewatt.streaming.base import StreamingJob
+from zonewatt.streaming.base import BatchwiseJob, StreamingJob
 
 
 class PeriodRouter(StreamingJob):
@@ -45,7 +45,7 @@ class PeriodRouter(StreamingJob):
         return read_periods(self.spark, self.folder)
 
 
-class LatestWeather(StreamingJob):
+class LatestWeather(BatchwiseJob):
     """Keeps each zone's newest observation: the latest hour, in its latest version.
 
     The state store holds one row per point and passes on only the points that a batch touched.
@@ -57,12 +57,11 @@ class LatestWeather(StreamingJob):
         schema = f"{WEATHER_SCHEMA}, issued_at timestamp_ntz"
         self._latest = ParquetTable(spark, f"{folder}/latest", schema)
 
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
+    def prepare(self, observations: DataFrame) -> DataFrame:
         versions = observations.select(
             *POINT, F.col("time").alias("timestamp"), "issued_at", *clean_measures(observations)
         )
-        newest = last_per_key(versions, POINT, ["timestamp", "issued_at"])
-        return newest.writeStream.outputMode("update").foreachBatch(self.process)
+        return last_per_key(versions, POINT, ["timestamp", "issued_at"])
 
     def process(self, newest: DataFrame, batch_id: int) -> None:
         """Upsert the newest rows of some points for the zones there."""
@@ -77,7 +76,7 @@ class LatestWeather(StreamingJob):
         return self._latest.read().select(*ZONE_TIME, "issued_at", *MEASURES)
 
 
-class WeatherWindows(StreamingJob):
+class WeatherWindows(BatchwiseJob):
     """Keeps sliding 24-hour summaries per point, in which a revision replaces what it revises."""
 
     _VERSION_SCHEMA = (
@@ -98,9 +97,6 @@ class WeatherWindows(StreamingJob):
             spark, f"{folder}/windows", self._WINDOW_SCHEMA, "window_start", POINT
         )
 
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
-        return observations.writeStream.foreachBatch(self.process)
-
     def process(self, observations: DataFrame, batch_id: int) -> None:
         """Store a batch and derive anew the windows that start on its days or the days before.
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt.errors import ZonewattError
-from zonewatt.sources.filesystem import SharedPath
+from zonewatt.filesystem import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
