@@ -2,9 +2,10 @@
 
 import pyarrow.parquet as pq
 
-from tests.builders import arrow_table
-from tests.comparison import csv_lines
+from tests.builders import arrow_table, raw_file
+from tests.comparison import csv_lines, rows_of
 from zonewatt.cli import main
+from zonewatt.jobs.train import load_model
 
 
 def test_the_five_jobs_in_turn(spark, tmp_path):
@@ -31,6 +32,15 @@ def test_the_five_jobs_in_turn(spark, tmp_path):
     assert len(csv_lines(tmp_path / "split/weather_2025_nov.csv")[1]) == 2
 
 
+def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path):
+    command = ["stream", "model", "--inbox", f"{tmp_path}/inbox", "--folder", f"{tmp_path}/live"]
+    for day, load in ((3, "10"), (10, "20")):
+        lines = raw_file(spark, f"{day}.csv", (f"2025-11-{day:02} 05:00:00", "a", load))
+        lines.write.mode("append").parquet(f"{tmp_path}/inbox")
+        assert main(command, spark) == 0
+    assert rows_of(load_model(spark, f"{tmp_path}/live/model").cells) == [("A", 0, 5, 15)]
+
+
 def test_a_refused_input_gives_a_message_and_a_status(spark, tmp_path, caplog):
     assert main(["train", "--load", f"{tmp_path}/*.csv"], spark) == 1
     assert "No file matches" in caplog.text

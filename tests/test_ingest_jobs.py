@@ -11,7 +11,7 @@ from zonewatt.errors import MissingColumnError, NoDataError
 from zonewatt.jobs.ingest import CorrectedLoadTable, LoadTable, export_load, quarantine
 from zonewatt.jobs.train import IncrementalModel, load_model
 from zonewatt.operators.load import clean_load, covered_dates, date_span, valid_lines
-from zonewatt.sources.parquet_tables import MonthlyTable
+from zonewatt.sources.parquet_tables import MonthlyTable, ParquetTable
 
 MONDAYS = ["2025-10-20 00:00:00", "2025-10-27 00:00:00", "2025-11-03 00:00:00"]
 
@@ -70,15 +70,19 @@ def test_corrections_count_each_line_once_across_batches(spark, tmp_path, histor
     ]
 
 
-@pytest.mark.parametrize(("step", "mean_after_stop"), [("stage", 15), ("publish", 30)])
+@pytest.mark.parametrize(
+    "step",
+    [(MonthlyTable, "stage"), (MonthlyTable, "publish"), (ParquetTable, "_replace")],
+    ids=["staging readings", "publishing readings", "publishing the model"],
+)
 def test_a_model_update_counts_once_wherever_it_was_stopped(
-    spark, tmp_path, history, increment, step, mean_after_stop
+    spark, tmp_path, history, increment, step
 ):
     model = IncrementalModel(spark, str(tmp_path))
     model.rebuild(valid_lines(history))
-    with stopping_at(MonthlyTable, step):
+    with stopping_at(*step):
         model.update(increment)
-    assert rows_of(load_model(spark, model.model_path).cells) == [("A", 0, 0, mean_after_stop)]
+    assert rows_of(load_model(spark, model.model_path).cells) == [("A", 0, 0, 15)]
     model.update(increment)
     assert rows_of(model.read(), "load_mean", "n_readings") == [(30, 3)]
 

@@ -1,4 +1,4 @@
-"""Command line for the batch jobs: ``python -m zonewatt COMMAND``, or through ``spark-submit``."""
+"""Command line for the jobs: ``python -m zonewatt COMMAND``, or through ``spark-submit``."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -16,10 +16,23 @@ from zonewatt.jobs.weather import Provider, backfill, download_month
 from zonewatt.operators.weather_requests import DEFAULT_MONTH, DEFAULT_YEAR
 from zonewatt.plans.catalog import named_queries
 from zonewatt.reporting import log
-from zonewatt.schemas import RAW_TIME
+from zonewatt.schemas import ARCHIVE_SCHEMA, OBSERVATION_SCHEMA, RAW_LOAD_SCHEMA, RAW_TIME
 from zonewatt.session import build_session
 from zonewatt.sources.csv_files import scan_load_files
 from zonewatt.sources.zone_map import read_zones
+from zonewatt.streaming.base import read_feed
+from zonewatt.streaming.load import DailyLoad, LoadIngest, ModelUpdater, ReportingSessions
+from zonewatt.streaming.weather import PeriodRouter, WeatherWindows
+
+# The streaming jobs that need nothing but their feed, each with the schema of that feed.
+STREAMS = {
+    "ingest": (LoadIngest, RAW_LOAD_SCHEMA),
+    "model": (ModelUpdater, RAW_LOAD_SCHEMA),
+    "daily-load": (DailyLoad, RAW_LOAD_SCHEMA),
+    "sessions": (ReportingSessions, RAW_LOAD_SCHEMA),
+    "weather-periods": (PeriodRouter, ARCHIVE_SCHEMA),
+    "weather-windows": (WeatherWindows, OBSERVATION_SCHEMA),
+}
 
 
 def _provider(spark: SparkSession, args: Namespace) -> Provider:
@@ -61,6 +74,13 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     NightlyRun(spark, raw, _provider(spark, args), args.date, args.folder).run(args.only).show()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job on the Parquet files that arrive in a folder."""
+    job, schema = STREAMS[args.job]
+    feed = read_feed(spark, args.inbox, schema)
+    job(spark, args.folder).start(feed, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of the standard tables."""
     result = named_queries()[args.name](spark, args.tables)
@@ -111,6 +131,11 @@ def _parser() -> ArgumentParser:
     nightly = command("nightly", _nightly, load, provider, date, folder)
     nightly.add_argument("--only", choices=JOBS, help="run just this job")
 
+    stream = command("stream", _stream, folder)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which the feed's files arrive")
+    stream.add_argument("--every", help='keep running at an interval such as "10 minutes"')
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of the Parquet tables")

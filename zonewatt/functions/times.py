@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Load is metered on the US Eastern wall clock; weather is observed in UTC.
 LOAD_TIME_ZONE = "America/Detroit"
 
+_EPOCH = dt.date(1970, 1, 1)
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _ISO_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d\z"
@@ -105,27 +106,35 @@ def hours_of_day(day: Column) -> Column:
     return hours_from_to(midnight(day), midnight(day) + hours(23))
 
 
-def _change_clock(time: Column, convert) -> Column:
-    """Move a time by the offset that ``convert`` applies to the same number of seconds.
+def _converted_seconds(time: Column, convert) -> Column:
+    """Count the seconds since 1970 that another clock shows at a time.
 
-    This equals ``convert_timezone``, which looks its zones up anew for every row.
+    This does the work of ``convert_timezone``, which looks its zones up anew for every row.
     """
-    seconds = (time - midnight(dt.date(1970, 1, 1))).cast("long")
-    converted = F.unix_seconds(convert(F.timestamp_seconds(seconds), LOAD_TIME_ZONE))
-    return time + F.expr("interval 1 second") * (converted - seconds)
+    seconds = (time - midnight(_EPOCH)).cast("long")
+    return F.unix_seconds(convert(F.timestamp_seconds(seconds), LOAD_TIME_ZONE))
+
+
+def _from_seconds(seconds: Column) -> Column:
+    return midnight(_EPOCH) + seconds.cast("interval second")
 
 
 def to_utc(wall_time: Column) -> Column:
-    """Convert load time to UTC.
+    """Convert load time to UTC, to the second.
 
     The repeated autumn hour counts as daylight time and the skipped spring hour as standard time.
     """
-    return _change_clock(wall_time, F.to_utc_timestamp)
+    return _from_seconds(_converted_seconds(wall_time, F.to_utc_timestamp))
+
+
+def to_utc_hour(wall_time: Column) -> Column:
+    """Convert like :func:`to_utc` and drop the minutes and seconds."""
+    return _from_seconds(F.floor(_converted_seconds(wall_time, F.to_utc_timestamp) / 3600) * 3600)
 
 
 def to_wall_clock(utc_time: Column) -> Column:
-    """Convert UTC to load time."""
-    return _change_clock(utc_time, F.from_utc_timestamp)
+    """Convert UTC to load time, to the second."""
+    return _from_seconds(_converted_seconds(utc_time, F.from_utc_timestamp))
 
 
 def week_slot(time: Column | str = "timestamp") -> dict[str, Column]:

@@ -49,11 +49,14 @@ class IncrementalModel:
     update reads only the months that its lines fall in. Forecast jobs read ``model_path``.
     """
 
+    _CELL_SCHEMA = f"{MODEL_SCHEMA}, n_readings bigint, load_sum double, previous_mean double"
+    # The last two say what a reading added to its cell in the update that wrote its month.
+    _READING_SCHEMA = f"{READING_SCHEMA}, load_sum double, n_readings bigint"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.model_path = f"{folder}/model"
-        schema = f"{MODEL_SCHEMA}, n_readings bigint, load_sum double, previous_mean double"
-        self._model = ParquetTable(spark, self.model_path, schema)
-        self._readings = MonthlyTable(spark, f"{folder}/readings", READING_SCHEMA)
+        self._model = ParquetTable(spark, self.model_path, self._CELL_SCHEMA)
+        self._readings = MonthlyTable(spark, f"{folder}/readings", self._READING_SCHEMA)
 
     def read(self) -> DataFrame:
         """Read the cells, with ``previous_mean`` as it was before the last update."""
@@ -68,33 +71,39 @@ class IncrementalModel:
         self._model.publish()
 
     def update(self, lines: DataFrame) -> None:
-        """Count new valid lines in, displacing the readings that they precede. Safe to repeat.
-
-        Both tables are staged before either is published, and the readings go last in both steps.
-        So staged readings prove that the staged model belongs to them.
-        """
-        if self._readings.is_interrupted():
-            self._publish()
+        """Count new valid lines in, displacing the readings that they precede. Safe to repeat."""
+        self._finish_update()
         with cached(lines.select(*READING, *LINE_ORDER)) as new:
             stored = self._readings.read_months(Days.of(new).months())
-            with cached(merge_readings(stored, new)) as merged:
-                self._model.stage(_updated_cells(self._model.read(), merged.where("is_new")))
-                self._readings.stage(merged)
-        self._publish()
-
-    def _publish(self) -> None:
-        self._model.publish()
-        self._readings.publish()
+            merged = merge_readings(stored.select(*new.columns), new)
+            self._readings.stage(_with_additions(merged))
+        self._finish_update()
 
+    def _finish_update(self) -> None:
+        """Carry staged readings through to the model, from whichever step was reached.
 
-def _updated_cells(cells: DataFrame, winners: DataFrame) -> DataFrame:
-    changes = winners.withColumns(week_slot()).select(
-        *CELL,
-        (F.col("load_mw") - F.zeroifnull("stored.load_mw")).alias("load_sum"),
-        F.col("stored").isNull().cast("long").alias("n_readings"),
+        The model is published last. So as long as readings are waiting, it does not include them.
+        """
+        if self._readings.is_pending():
+            self._model.stage(_updated_cells(self._model.read(), self._readings.read_staged()))
+            self._readings.publish()
+        self._model.recover()
+
+
+def _with_additions(merged: DataFrame) -> DataFrame:
+    is_new = F.col("is_new")
+    return merged.withColumns(
+        {
+            "load_sum": F.when(is_new, F.col("load_mw") - F.zeroifnull("stored.load_mw")),
+            "n_readings": F.when(is_new, F.col("stored").isNull().cast("long")),
+        }
     )
+
+
+def _updated_cells(cells: DataFrame, readings: DataFrame) -> DataFrame:
+    additions = readings.withColumns(week_slot()).select(*CELL, "load_sum", "n_readings").dropna()
     return _with_mean(
-        cells.unionByName(changes, allowMissingColumns=True)
+        cells.unionByName(additions, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(
             F.sum("load_sum").alias("load_sum"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.measures import plausible
 from zonewatt.functions.numbers import nan_to_null
-from zonewatt.functions.times import ceil_to_hour, floor_to_hour, hours, to_utc, week_slot
+from zonewatt.functions.times import ceil_to_hour, hours, to_utc_hour, week_slot
 from zonewatt.operators.columns import compute_once
 from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.load import on_the_hour
@@ -25,7 +25,7 @@ WEEK_HOURS = 168
 def with_point_and_hour(load: DataFrame, zones: DataFrame) -> DataFrame:
     """Add where and when to find each reading's weather: ``lat``, ``lon`` and ``hour_utc``."""
     time = F.col("timestamp")
-    timed = compute_once(load, {"hour_utc": floor_to_hour(to_utc(time))})
+    timed = compute_once(load, {"hour_utc": to_utc_hour(time)})
     return join_lookup(timed, zone_points(zones), ["zone"], time, "left")
 
 

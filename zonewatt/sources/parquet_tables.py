@@ -85,18 +85,22 @@ class ParquetTable:
         rows.to(self._fields).write.mode("overwrite").parquet(self._staged)
         self._pending.write_text(f"{self._staged} is complete and waits to be published\n")
 
+    def read_staged(self) -> DataFrame:
+        """Read the rows that were staged last."""
+        return self.spark.read.schema(self._fields).parquet(self._staged)
+
     def publish(self) -> None:
         """Copy the staged rows over the table. Doing so twice is harmless."""
-        self._replace(self.spark.read.schema(self._fields).parquet(self._staged))
+        self._replace(self.read_staged())
         self._pending.write_text("")
 
-    def is_interrupted(self) -> bool:
+    def is_pending(self) -> bool:
         """Tell whether an update was staged in full but not published in full."""
         return self._pending.has_content()
 
     def recover(self) -> None:
         """Finish an interrupted update, if there is one."""
-        if self.is_interrupted():
+        if self.is_pending():
             self.publish()
 
     def _replace(self, rows: DataFrame) -> None:

@@ -112,8 +112,8 @@ class ReportingSessions(BatchwiseJob):
         )
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
-        with cached(_short_spans(valid_lines(raw))) as spans:
-            months = Days.of(spans, "start").months()
+        with cached(valid_lines(raw).select(*ZONE_TIME)) as lines:
+            months, spans = Days.of(lines).months(), _short_spans(lines)
             self._stretches.update_months(months, lambda stored: _extend(stored, spans, batch_id))
 
     def result(self) -> DataFrame:

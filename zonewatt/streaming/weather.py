@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from zonewatt.jobs.split import PERIOD_KEY, periods_folder, read_periods
+from zonewatt.jobs.split import PERIOD_KEY, periods_folder
 from zonewatt.operators.periods import DEFAULT_PERIODS, Period, period_of
 from zonewatt.operators.ranking import last_per_key
 from zonewatt.operators.weather import (
@@ -17,7 +18,7 @@ from zonewatt.operators.weather import (
 )
 from zonewatt.operators.weather_stats import sliding_windows
 from zonewatt.schemas import MEASURES, POINT, WEATHER_SCHEMA, ZONE_TIME
-from zonewatt.sources.csv_tables import WRITE_OPTIONS
+from zonewatt.sources.csv_tables import WRITE_OPTIONS, read_csv
 from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
 from zonewatt.streaming.base import BatchwiseJob, StreamingJob
 
@@ -42,7 +43,9 @@ class PeriodRouter(StreamingJob):
         )
 
     def result(self) -> DataFrame:
-        return read_periods(self.spark, self.folder)
+        rows = read_csv(self.spark, periods_folder(self.folder), WEATHER_SCHEMA)
+        layout = StructType.fromDDL(f"period string, {WEATHER_SCHEMA}")
+        return rows.withColumnRenamed(PERIOD_KEY, "period").to(layout)
 
 
 class LatestWeather(BatchwiseJob):
