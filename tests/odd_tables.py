@@ -80,6 +80,7 @@ WEATHER_FILES = {
     "c.csv": "timezone,time,zone,temp\nUTC,2025-01-01 00:00:00,N,1\n",
     "d.csv": "day,zone,temp\n2025-01-01 00:00:00,N,1\n",
     "e.csv": "",
+    "_late/12:00.csv": "time,zone\n2025-01-03 12:00:00, n \n",
 }
 
 FORECAST_REQUESTS = [

@@ -12,9 +12,10 @@ from tests.builders import LOAD_SCHEMA, frame
 from tests.comparison import rows_of
 from tests.odd_tables import ZONE_COORDS
 from zonewatt import workspace
-from zonewatt.errors import MissingColumnError, NoDataError, ZonewattError
+from zonewatt.errors import MissingColumnError, NoDataError, UnsafeOverwriteError, ZonewattError
 from zonewatt.plans.weather_steps import scan_zone_coords
 from zonewatt.sources.csv_files import scan_load_files, scan_weather_files
+from zonewatt.sources.csv_tables import write_csv
 from zonewatt.sources.deliveries import unpack_delivery
 from zonewatt.sources.parquet_tables import MonthlyTable
 from zonewatt.sources.zone_map import read_zones, write_zone_map
@@ -58,9 +59,8 @@ def test_a_weather_file_needs_a_time_column(spark, tmp_path):
 def test_a_delivery_cannot_write_outside_its_folder(spark, tmp_path):
     # The hostile file name is made up for the test.
     files = frame(spark, "file_name string, content string", [("../escaped.csv", "x")])
-    with pytest.raises(Exception, match="Not a plain file name"):
-        unpack_delivery(files, f"{tmp_path}/files")
-    assert not (tmp_path / "escaped.csv").exists()
+    unpack_delivery(files, f"{tmp_path}/files")
+    assert [path.parent.name for path in tmp_path.rglob("*.csv")] == ["files"]
 
 
 def test_bad_zone_entries_do_not_affect_the_others(spark, tmp_path, caplog):
@@ -135,6 +135,17 @@ def test_a_month_damaged_while_publishing_is_restored_by_the_next_update(table):
     assert rows_of(table.read(), "load_mw") == [(1,), (8,)]
 
 
+@pytest.mark.parametrize("write", [write_csv, workspace.save_parquet])
+def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for _ in range(2):
+        write(spark.range(3), f"{tmp_path}/output")
+    for mistyped in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(UnsafeOverwriteError):
+            write(spark.range(3), str(mistyped))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def fake_session(master, setting):
     folders = [None]
     context = SimpleNamespace(

@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -103,7 +103,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="zonewatt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, *shared: ArgumentParser) -> ArgumentParser:
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added

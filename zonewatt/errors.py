@@ -15,3 +15,7 @@ class NoDataError(ZonewattError):
 
 class InvalidModelError(ZonewattError):
     """A stored model is malformed, or cannot answer for every hour of the day."""
+
+
+class UnsafeOverwriteError(ZonewattError):
+    """An output path holds something other than an earlier output."""

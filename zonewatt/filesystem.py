@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from zonewatt.errors import UnsafeOverwriteError
+
+# What Spark puts into an output folder: data files, partition folders and its own bookkeeping.
+_OUTPUT_ENTRIES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
+
 
 class SharedPath:
     """A path on the Hadoop file system that the session resolves it to."""
@@ -18,13 +23,13 @@ class SharedPath:
         """Tell whether a file or folder is there."""
         return self._fs.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Tell whether the path, taken as a glob pattern, has a match."""
-        return bool(self._fs.globStatus(self._path))
+    def count_matches(self) -> int:
+        """Count the files and folders that the path matches as a glob pattern."""
+        return len(self._fs.globStatus(self._path) or ())
 
     def has_content(self) -> bool:
         """Tell whether a file is there and holds at least one byte."""
-        return self.exists() and self._fs.getFileStatus(self._path).getLen() > 0
+        return self._fs.isFile(self._path) and self._fs.getFileStatus(self._path).getLen() > 0
 
     def write_text(self, text: str) -> None:
         """Set the content of a small marker file."""
@@ -45,3 +50,15 @@ class SharedPath:
 def is_complete(spark: SparkSession, output: str) -> bool:
     """Tell whether Spark has committed an output folder in full."""
     return SharedPath(spark, f"{output}/_SUCCESS").exists()
+
+
+def replaceable(spark: SparkSession, output: str) -> str:
+    """Return an output path, provided that it holds at most an earlier output.
+
+    Spark clears whatever it overwrites, so a mistyped path could otherwise cost unrelated files.
+    """
+    n_entries = SharedPath(spark, f"{output}/*").count_matches()
+    n_expected = SharedPath(spark, f"{output}/{_OUTPUT_ENTRIES}").count_matches()
+    if n_entries > n_expected or SharedPath(spark, output).has_content():
+        raise UnsafeOverwriteError(f"{output} holds files that are not an earlier output")
+    return output

@@ -5,6 +5,7 @@ and across the date line, and where straight-line distance rises with great-circ
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def grid_cell(side_km: float) -> Column:
     return F.struct(*(F.floor(F.col(axis) / side_km).alias(axis) for axis in AXES))
 
 
-def _box(low, high) -> Column:
+def _box(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
     return F.struct(
         F.struct(*(low(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(high(axis).alias(axis) for axis in AXES)).alias("high"),

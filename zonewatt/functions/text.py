@@ -42,6 +42,12 @@ def split_list(text: Column) -> Column:
     return F.array_remove(F.transform(F.split(text, ","), strip), "")
 
 
+def percent_decode(text: Column) -> Column:
+    """Undo ``%2F``-style escapes in a path, where a plus sign is not a space."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def split_csv(line: Column) -> Column:
     """Split one CSV record into its fields, which keep their quotes until :func:`unquote`."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))

@@ -6,6 +6,7 @@ depends on the session's time zone.
 
 import calendar
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -106,7 +107,7 @@ def hours_of_day(day: Column) -> Column:
     return hours_from_to(midnight(day), midnight(day) + hours(23))
 
 
-def _converted_seconds(time: Column, convert) -> Column:
+def _converted_seconds(time: Column, convert: Callable[[Column, str], Column]) -> Column:
     """Count the seconds since 1970 that another clock shows at a time.
 
     This does the work of ``convert_timezone``, which looks its zones up anew for every row.

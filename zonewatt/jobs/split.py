@@ -12,7 +12,7 @@ from zonewatt.operators.periods import DEFAULT_PERIODS, Period, period_of
 from zonewatt.operators.weather import measures_of
 from zonewatt.reporting import log
 from zonewatt.schemas import WEATHER_SCHEMA
-from zonewatt.sources.csv_tables import csv_writer, read_csv
+from zonewatt.sources.csv_tables import read_csv, write_csv_partitions
 
 # Names the folder of each period. It is not a column of the files.
 PERIOD_KEY = "weather_period"
@@ -70,12 +70,7 @@ def write_periods(
         .observe(counts, F.count("*").alias("processed"), F.array(*per_period).alias("written"))
         .dropna(subset=PERIOD_KEY)
     )
-    (
-        csv_writer(routed)
-        .option("partitionOverwriteMode", "static" if overwrite else "dynamic")
-        .partitionBy(PERIOD_KEY)
-        .save(periods_folder(folder))
-    )
+    write_csv_partitions(routed, periods_folder(folder), PERIOD_KEY, clear_others=overwrite)
 
     written = {label: n for label, n in zip(labels, counts.get["written"]) if n}
     report = SplitReport(counts.get["processed"], written)

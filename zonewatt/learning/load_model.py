@@ -7,7 +7,7 @@ training load, so that large and small zones count alike.
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,7 +111,7 @@ class ZoneProfiles:
 def _recent_departures(window: WindowSpec) -> dict[str, Column]:
     """Average over sliding stretches as differences of running totals, in constant time a row."""
 
-    def stretch(total, length: int) -> Column:
+    def stretch(total: Callable[[str], Column], length: int) -> Column:
         newer, older = (
             window.rangeBetween(Window.unboundedPreceding, -DAY_AHEAD_HOURS - 1 - offset)
             for offset in (0, length)
@@ -145,7 +145,7 @@ def fit_weights(features: DataFrame, candidates: Sequence[Settings]) -> list[dic
 def contributions(weights: Mapping[str, float]) -> dict[str, Column]:
     """Split a row's forecast into the megawatts of calendar, recent load and weather."""
 
-    def weighted(names) -> Column:
+    def weighted(names: Iterable[str]) -> Column:
         return add_up(F.col(name) * weights[name] for name in names)
 
     return {

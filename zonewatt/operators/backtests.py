@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import MW_TOLERANCE
@@ -99,11 +99,11 @@ def rolling_origin_errors(load: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_dates(*keys: str):
+def _earlier_dates(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _mean_of_cells(window) -> Column:
+def _mean_of_cells(window: WindowSpec) -> Column:
     return F.sum("move").over(window) / F.sum("new_cells").over(window)
 
 

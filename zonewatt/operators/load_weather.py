@@ -4,7 +4,7 @@ Readings look up their zone's point and then that point's hour, so weather is ne
 zone hours that have no load.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.measures import plausible
@@ -118,8 +118,8 @@ def forecast_features(load_weather: DataFrame) -> DataFrame:
     """Give each hourly reading its calendar, temperature and loads that are a day old or more."""
     oldest = DAY_AHEAD_HOURS + WEEK_HOURS - 1
 
-    def past_loads(window):
-        def mean_between(furthest: int, nearest: int):
+    def past_loads(window: WindowSpec) -> dict[str, Column]:
+        def mean_between(furthest: int, nearest: int) -> Column:
             return F.avg("load_mw").over(window.rangeBetween(-furthest, -nearest))
 
         return {

@@ -1,6 +1,6 @@
 """Order-based operators that never need all rows of a key in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -28,7 +28,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_per_key(rows, keys, order, F.max)
 
 
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)

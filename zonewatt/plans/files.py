@@ -7,7 +7,7 @@ from zonewatt.operators.weather import parse_weather_fields
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import Tables
 from zonewatt.sources import csv_files
-from zonewatt.sources.deliveries import LOAD_FILE_PATTERN, audit_load_headers
+from zonewatt.sources.deliveries import LOAD_FILE_PATTERN, audit_load_headers, with_delivered_names
 from zonewatt.sources.zone_map import read_zones
 
 DELIVERED_LINES = f"""{sql.csv_records("load_files")},
@@ -28,7 +28,8 @@ delivered AS (
 def delivered_lines(tables: Tables) -> DataFrame:
     """Read the raw lines of the delivered load exports, skipping files that lack a column."""
     pattern = f"{tables.as_files('load_files')}/{LOAD_FILE_PATTERN}"
-    return csv_files.scan_load_files(tables.spark, pattern, skip_incomplete=True).rows
+    scan = csv_files.scan_load_files(tables.spark, pattern, skip_incomplete=True)
+    return with_delivered_names(scan.rows)
 
 
 def scan_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def union_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine weather CSV files with different time columns and measures into one table."""
     folder = Tables(spark, data_dir).as_files("weather_files")
     fields = csv_files.scan_weather_files(spark, folder, skip_incomplete=True).rows
-    return parse_weather_fields(fields.drop("file_path", "line_no"))
+    return parse_weather_fields(with_delivered_names(fields).drop("file_path", "line_no"))
 
 
 _MEASURE_FIELDS = ", ".join(

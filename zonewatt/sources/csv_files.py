@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.errors import MissingColumnError, NoDataError
 from zonewatt.filesystem import SharedPath
-from zonewatt.functions.text import split_csv, unquote
+from zonewatt.functions.text import percent_decode, split_csv, unquote
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import MEASURES, RAW_LOAD_COLUMNS
 from zonewatt.workspace import materialize
@@ -130,10 +130,10 @@ def _field_at(fields: Column, position: Column) -> Column:
 
 def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Filter a flat folder by file name, since Spark runs a listing task per match of a glob."""
-    if not SharedPath(spark, pattern).matches_anything():
+    if not SharedPath(spark, pattern).count_matches():
         raise NoDataError(f"No file matches {pattern}")
     folder, _, names = pattern.rpartition("/")
-    if folder and names and not SharedPath(spark, f"{folder}/*/*").matches_anything():
+    if folder and names and not SharedPath(spark, f"{folder}/*/*").count_matches():
         return spark.read.text(folder, lineSep="\n", pathGlobFilter=names)
     return spark.read.text(pattern, lineSep="\n")
 
@@ -182,6 +182,5 @@ def _incomplete_files(text: DataFrame, splits: DataFrame, required: Sequence[str
 
 
 def _path_and_name() -> dict[str, Column]:
-    escaped = F.regexp_replace("file_uri", r"^[^/]*/+", "/")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    path = percent_decode(F.regexp_replace("file_uri", r"^[^/]*/+", "/"))
     return {"file_path": path, "file_name": F.substring_index(path, "/", -1)}

@@ -1,6 +1,8 @@
 """CSV tables in which every file has the same header."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from zonewatt.filesystem import replaceable
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -13,14 +15,18 @@ WRITE_OPTIONS = {
 }
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """Prepare to write a folder of CSV files in place of an earlier output, with text unchanged."""
-    return rows.write.format("csv").mode("overwrite").options(**WRITE_OPTIONS)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace a CSV output. If the rows are sorted, so are its files taken in name order."""
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV with a header. If the rows are sorted, so are the files taken in name order."""
-    csv_writer(rows).save(path)
+def write_csv_partitions(rows: DataFrame, path: str, key: str, clear_others: bool) -> None:
+    """Replace the subfolder of each value of ``key`` in the rows, or the whole output."""
+    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(key)
+    if clear_others:
+        writer.option("partitionOverwriteMode", "static").csv(replaceable(rows.sparkSession, path))
+    else:
+        writer.option("partitionOverwriteMode", "dynamic").csv(path)
 
 
 def read_csv(

@@ -1,12 +1,14 @@
 """Deliveries: tables that hold one whole file per row, as ``file_name`` and ``content``."""
 
 import re
+from collections.abc import Iterable
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonewatt.filesystem import SharedPath
+from zonewatt.functions.text import percent_decode
 from zonewatt.schemas import RAW_LOAD_COLUMNS
 from zonewatt.sources.csv_files import header_names, is_blank, without_line_end
 
@@ -16,22 +18,27 @@ LOAD_FILE_PATTERN = "load_metered_*.csv"
 def unpack_delivery(files: DataFrame, folder: str) -> None:
     """Have the executors write every row as a file in a shared folder.
 
-    A retried task writes the same bytes again. A name that would leave the folder fails the job.
+    A retried task writes the same bytes again. Characters that would hide a file from Spark or lead
+    out of the folder are percent-escaped; :func:`with_delivered_names` undoes that.
     """
     folder_uri = SharedPath(files.sparkSession, folder).uri()
 
-    def write_files(rows):
+    def write_files(rows: Iterable[Row]) -> None:
         filesystem, root = FileSystem.from_uri(folder_uri)
         filesystem.create_dir(root)
         for name, content in rows:
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"Not a plain file name: {name!r}")
-            with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            escaped = re.sub(r"^[._]|[%/:]", lambda match: f"%{ord(match[0]):02X}", name)
+            with filesystem.open_output_stream(f"{root}/{escaped}", compression=None) as stream:
                 stream.write(content.encode())
 
     files.select("file_name", "content").foreachPartition(write_files)
 
 
+def with_delivered_names(rows: DataFrame) -> DataFrame:
+    """Give rows that were read from unpacked files the ``file_name`` of the delivery."""
+    return rows.withColumn("file_name", percent_decode(F.col("file_name")))
+
+
 def audit_load_headers(files: DataFrame, pattern: str = LOAD_FILE_PATTERN) -> DataFrame:
     """Tell for each file whether ingest would pick it up, what its header lacks and its length.
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonewatt.filesystem import SharedPath
+from zonewatt.filesystem import SharedPath, replaceable
 from zonewatt.functions.times import DateRange, year_month
 from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.schemas import ZONE_TIME
+from zonewatt.workspace import save_parquet
 
 Month = tuple[int, int]
 
@@ -82,7 +83,7 @@ class ParquetTable:
 
     def stage(self, rows: DataFrame) -> None:
         """Store the next content beside the table, leaving the table as it is."""
-        rows.to(self._fields).write.mode("overwrite").parquet(self._staged)
+        save_parquet(rows.to(self._fields), self._staged)
         self._pending.write_text(f"{self._staged} is complete and waits to be published\n")
 
     def read_staged(self) -> DataFrame:
@@ -104,7 +105,7 @@ class ParquetTable:
             self.publish()
 
     def _replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
+        save_parquet(rows, self.path)
 
 
 class MonthlyTable(ParquetTable):
@@ -137,6 +138,7 @@ class MonthlyTable(ParquetTable):
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self.recover()
+        replaceable(self.spark, self.path)
         self._write(rows, "overwrite", "static")
 
     def overwrite_months(self, rows: DataFrame) -> None:

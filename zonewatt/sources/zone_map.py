@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.errors import NoDataError
-from zonewatt.filesystem import SharedPath
+from zonewatt.filesystem import SharedPath, replaceable
 from zonewatt.functions.numbers import parse_decimal
 from zonewatt.functions.text import strip
 from zonewatt.reporting import report_rows
@@ -19,7 +19,7 @@ from zonewatt.workspace import materialize
 
 def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read the entries of a zone map file. Of a repeated key the last counts."""
-    if not SharedPath(spark, path).matches_anything():
+    if not SharedPath(spark, path).count_matches():
         raise NoDataError(f"No zone map at {path}")
     not_an_object = F.raise_error(F.lit(f"The zone map at {path} is not a JSON object"))
     entries = F.coalesce(F.from_json("value", "map<string,variant>"), not_an_object)
@@ -51,7 +51,7 @@ def write_zone_map(entries: DataFrame, path: str) -> None:
         .withColumn("line_index", F.monotonically_increasing_id())
         .select(F.concat(F.when(follows_a_member, ",").otherwise(""), "line"))
         .write.mode("overwrite")
-        .text(path)
+        .text(replaceable(entries.sparkSession, path))
     )
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt.errors import ZonewattError
-from zonewatt.filesystem import SharedPath
+from zonewatt.filesystem import SharedPath, replaceable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of any earlier output and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
