@@ -127,10 +127,12 @@ def test_a_failure_while_staging_changes_nothing(table):
     assert rows_of(table.read(), "load_mw") == [(1,), (2,)]
 
 
-def test_a_month_damaged_while_publishing_is_restored_by_the_next_update(table):
+def test_a_month_damaged_while_publishing_stays_readable_and_is_restored(table):
     table.stage(doubled(table.read_months([(2025, 11)])))
+    # The damage is made up for the test and stands for a copy that stopped halfway.
     for file in Path(table.path).glob("year=2025/month=11/*.parquet"):
-        file.write_bytes(b"")
+        file.write_bytes(b"cut off")
+    assert rows_of(table.read(), "load_mw") == [(1,), (4,)]
     table.update_months([(2025, 11)], doubled)
     assert rows_of(table.read(), "load_mw") == [(1,), (8,)]
 

@@ -85,7 +85,8 @@ class IncrementalModel:
         The model is published last. So as long as readings are waiting, it does not include them.
         """
         if self._readings.is_pending():
-            self._model.stage(_updated_cells(self._model.read(), self._readings.read_staged()))
+            cells, readings = self._model.read_published(), self._readings.read_staged()
+            self._model.stage(_updated_cells(cells, readings))
             self._readings.publish()
         self._model.recover()
 

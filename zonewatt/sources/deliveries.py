@@ -21,7 +21,8 @@ def unpack_delivery(files: DataFrame, folder: str) -> None:
     A retried task writes the same bytes again. Characters that would hide a file from Spark or lead
     out of the folder are percent-escaped; :func:`with_delivered_names` undoes that.
     """
-    folder_uri = SharedPath(files.sparkSession, folder).uri()
+    # Arrow knows Hadoop's "s3a" scheme as "s3".
+    folder_uri = re.sub("^s3a:", "s3:", SharedPath(files.sparkSession, folder).uri())
 
     def write_files(rows: Iterable[Row]) -> None:
         filesystem, root = FileSystem.from_uri(folder_uri)

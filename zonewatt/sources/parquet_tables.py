@@ -57,8 +57,8 @@ class ParquetTable:
     """A table whose new content is computed from its old content.
 
     An update is first staged in full beside the table and only then copied over it. After a stop
-    during staging the table is untouched; after a stop during the copy, the next writer finds the
-    staged rows and copies them again.
+    during staging the table is untouched; after a stop during the copy, :meth:`read` takes the
+    staged rows and the next writer copies them again.
 
     Written rows are fitted to the schema: extra columns are dropped and absent ones are null.
     """
@@ -72,7 +72,11 @@ class ParquetTable:
         self._pending = SharedPath(spark, f"{self.path}_pending")
 
     def read(self) -> DataFrame:
-        """Read the whole table; one that was never written is empty."""
+        """Read the table as of its last fully staged update. One never written is empty."""
+        return self._with_staged() if self.is_pending() else self.read_published()
+
+    def read_published(self) -> DataFrame:
+        """Read the table's own folder, whatever is staged."""
         return read_existing(self.spark, self.schema, self.path)
 
     def update(self, revise: Callable[[DataFrame], DataFrame]) -> None:
@@ -104,6 +108,9 @@ class ParquetTable:
         if self.is_pending():
             self.publish()
 
+    def _with_staged(self) -> DataFrame:
+        return self.read_staged()
+
     def _replace(self, rows: DataFrame) -> None:
         save_parquet(rows, self.path)
 
@@ -128,7 +135,7 @@ class MonthlyTable(ParquetTable):
         self._order = order
 
     def read_months(self, months: Iterable[Month]) -> DataFrame:
-        """Read some months without listing the files of the others."""
+        """Read some published months without listing the files of the others."""
         return read_existing(self.spark, self.schema, *map(self._folder, months))
 
     def read_days(self, days: Days) -> DataFrame:
@@ -178,6 +185,13 @@ class MonthlyTable(ParquetTable):
     def _folder(self, month: Month) -> str:
         return f"{self.path}/year={month[0]}/month={month[1]}"
 
+    def _with_staged(self) -> DataFrame:
+        staged = self.read_staged()
+        replaced = [year * 100 + month for year, month in Days.of(staged, self._time).months()]
+        stored = read_existing(self.spark, f"{self.schema}, year int, month int", self.path)
+        others = stored.where(~(F.col("year") * 100 + F.col("month")).isin(replaced))
+        return others.drop("year", "month").unionByName(staged)
+
     def _replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
 
