@@ -11,9 +11,11 @@ from zonewatt.errors import InvalidModelError
 from zonewatt.functions.times import DateRange
 from zonewatt.jobs.predict import answer_requests, forecast_path, predict_day, predict_days
 from zonewatt.jobs.train import load_model, train_from_files
+from zonewatt.operators import forecast_requests
 from zonewatt.operators.baseline import Baseline
 from zonewatt.schemas import FORECAST_REQUEST_SCHEMA, MODEL_SCHEMA
 
+# These exports are made up for the tests.
 EXPORTS = {
     "load_a.csv": """Datetime_Beginning_EPT,Load_Area,MW,note
 2025-11-03 00:00:00, north ,100,padded lower-case zone
@@ -126,7 +128,8 @@ def test_a_rerun_replaces_only_its_own_dates(spark, model_path, tmp_path):
     assert loads("11-02.csv") == loads("11-09.csv")
 
 
-def test_answers_are_written_in_request_order(spark, model_path, tmp_path, caplog):
+def test_answers_are_written_in_request_order(spark, model_path, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(forecast_requests, "ZONES_PER_PAGE", 2)
     requests = [
         (10, "2025-11-01", "2025-11-17", "SOUTH,FILL"),
         (2, "2025-11-01", "2025-11-17", ""),

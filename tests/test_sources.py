@@ -32,9 +32,10 @@ def test_a_file_shared_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     assert rows_of(rows, "line_no", "mw") == [(n, str(n)) for n in range(1, 2_001)]
 
 
-def test_no_matching_file_fails(spark, tmp_path):
+@pytest.mark.parametrize("pattern", ["/*.csv", ""])
+def test_no_matching_file_fails(spark, tmp_path, pattern):
     with pytest.raises(NoDataError, match="No file matches"):
-        scan_load_files(spark, f"{tmp_path}/*.csv")
+        scan_load_files(spark, f"{tmp_path}{pattern}")
 
 
 @pytest.mark.parametrize("content", ["", "datetime_beginning_ept,load_area, mw\nt,z,1\n"])

@@ -150,6 +150,15 @@ def test_periods_are_a_parameter_and_may_take_nothing(spark, archive):
     assert split(Period("future", 2040)).unrouted == 7
 
 
+def test_a_split_takes_columns_of_any_name(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('period,Obs.Time,wind (km/h)\n"a,b",2018-05-01T01:00:00, 7\n')
+    split_weather(spark, f"{tmp_path}/in.csv", str(tmp_path))
+    assert csv_lines(tmp_path / "periods/weather_period=2018") == (
+        "period,timestamp,wind (km/h)",
+        ['"a,b",2018-05-01 01:00:00, 7'],
+    )
+
+
 def test_a_split_needs_a_time_column(spark, tmp_path):
     (tmp_path / "days.csv").write_text("day,zone\n2025-01-01 00:00:00,A\n")
     with pytest.raises(MissingColumnError):

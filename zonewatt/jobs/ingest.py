@@ -46,11 +46,10 @@ class LoadTable:
             .when(F.col("stored").isNull(), "inserted")
             .otherwise("replaced")
         )
-        with cached(lines.select(*READING, *LINE_ORDER)) as new:
-            self._table.update_months(
-                Days.of(new).months(),
-                lambda stored: merge_readings(stored, new).withColumn("change", change),
-            )
+        self._table.update_months(
+            Days.of(lines).months(),
+            lambda stored: merge_readings(stored, lines).withColumn("change", change),
+        )
 
 
 class CorrectedLoadTable:

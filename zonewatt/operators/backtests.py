@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import MW_TOLERANCE
@@ -71,61 +71,53 @@ def peak_hour_hits(model: Baseline, readings: DataFrame) -> DataFrame:
 def rolling_origin_errors(load: DataFrame) -> DataFrame:
     """Score every date against a model trained on all earlier dates, per date and tier.
 
-    No model is retrained. A day's readings move one cell per zone and hour, so each fallback is a
-    running sum of those moves divided by a running count of the cells.
+    No model is retrained. Each reading moves the mean of one cell, so each fallback is a running
+    sum of those moves divided by a running count of the cells.
     """
     moves = materialize(_cell_moves(load))
-    hour_so_far = _earlier_dates("hour")
     grid_means = (
-        moves.groupBy("hour", "date")
+        moves.groupBy("hour", "day")
         .agg(F.sum("move").alias("move"), F.sum("new_cells").alias("new_cells"))
-        .select("hour", "date", _mean_of_cells(hour_so_far).alias("grid_mean"))
+        .select("hour", "day", _earlier_mean_of_cells("hour").alias("grid_mean"))
     )
     tier = F.when(F.col("cell_mean").isNotNull(), 1).otherwise(2)
     from_zone = moves.dropna(subset="zone_mean").select(
-        "date", "loads", F.coalesce("cell_mean", "zone_mean").alias("pred_mw"), tier.alias("tier")
+        "day", "load_mw", F.coalesce("cell_mean", "zone_mean").alias("pred_mw"), tier.alias("tier")
     )
     from_grid = (
         moves.where(F.col("zone_mean").isNull())
-        .join(grid_means.dropna(), ["hour", "date"])
-        .select("date", "loads", F.col("grid_mean").alias("pred_mw"), F.lit(3).alias("tier"))
+        .join(grid_means.dropna(), ["hour", "day"])
+        .select("day", "load_mw", F.col("grid_mean").alias("pred_mw"), F.lit(3).alias("tier"))
     )
     return (
         from_zone.unionByName(from_grid)
-        .withColumn("load_mw", F.explode("loads"))
         .withColumn("error", F.col("pred_mw") - F.col("load_mw"))
-        .groupBy("date", "tier")
+        .groupBy(F.date_from_unix_date("day").alias("date"), "tier")
         .agg(F.count("*").alias("n_readings"), *_error_sizes())
     )
 
 
-def _earlier_dates(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _mean_of_cells(window: WindowSpec) -> Column:
-    return F.sum("move").over(window) / F.sum("new_cells").over(window)
+def _earlier_mean_of_cells(*keys: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    return F.sum("move").over(earlier) / F.sum("new_cells").over(earlier)
 
 
 def _cell_moves(load: DataFrame) -> DataFrame:
-    """Give each zone, hour and date the means before that date, and how it moves its cell."""
-    cell_so_far = _earlier_dates(*CELL)
-    sum_before, n_before = F.sum("total").over(cell_so_far), F.sum("n").over(cell_so_far)
-    mean_after = (F.zeroifnull(sum_before) + F.col("total")) / (F.zeroifnull(n_before) + F.col("n"))
+    """Give each reading its zone's means over earlier days, and how it moves its cell's mean."""
+    cell, start = Window.partitionBy(*CELL).orderBy("day"), Window.unboundedPreceding
+    means = {
+        "cell_mean": F.avg("load_mw").over(cell.rangeBetween(start, -1)),
+        "mean_without": F.avg("load_mw").over(cell.rowsBetween(start, -1)),
+        "mean_with": F.avg("load_mw").over(cell.rowsBetween(start, 0)),
+    }
     return (
-        load.withColumns({**week_slot(), "date": F.col("timestamp").cast("date")})
+        load.withColumns({**week_slot(), "day": F.unix_date(F.col("timestamp").cast("date"))})
         .repartition("zone", "hour")
-        .groupBy(*CELL, "date")
-        .agg(
-            F.collect_list("load_mw").alias("loads"),
-            F.sum("load_mw").alias("total"),
-            F.count("*").alias("n"),
-        )
-        .withColumns({"cell_mean": sum_before / n_before, "mean_after": mean_after})
-        .withColumn("move", F.col("mean_after") - F.zeroifnull("cell_mean"))
-        .withColumn("new_cells", F.col("cell_mean").isNull().cast("int"))
-        .withColumn("zone_mean", _mean_of_cells(_earlier_dates("zone", "hour")))
-        .select("hour", "date", "loads", "cell_mean", "zone_mean", "move", "new_cells")
+        .withColumns(means)
+        .withColumn("move", F.col("mean_with") - F.zeroifnull("mean_without"))
+        .withColumn("new_cells", F.col("mean_without").isNull().cast("int"))
+        .withColumn("zone_mean", _earlier_mean_of_cells("zone", "hour"))
+        .select("hour", "day", "load_mw", "cell_mean", "zone_mean", "move", "new_cells")
     )
 
 

@@ -81,7 +81,7 @@ def scan_csv_files(
 
     A file that is empty or lacks a required column fails the scan, unless ``skip_incomplete``.
     """
-    text = _read_lines(spark, pattern)
+    text, files = _open_files(spark, pattern)
     lines = materialize(_numbered_lines(text))
     positions = locate(F.col("header"))
     missing = F.array(*(F.when(positions[name] == 0, name) for name in required))
@@ -91,7 +91,7 @@ def scan_csv_files(
         .drop("header")
     )
 
-    skipped = _incomplete_files(text, splits, required)
+    skipped = _incomplete_files(files, splits, required)
     if skip_incomplete:
         report_rows("Skipped files that lack columns", skipped)
     elif example := skipped.first():
@@ -128,14 +128,19 @@ def _field_at(fields: Column, position: Column) -> Column:
     return F.when(~field.isin("", '""'), unquote(field))
 
 
-def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Filter a flat folder by file name, since Spark runs a listing task per match of a glob."""
-    if not SharedPath(spark, pattern).count_matches():
-        raise NoDataError(f"No file matches {pattern}")
-    folder, _, names = pattern.rpartition("/")
-    if folder and names and not SharedPath(spark, f"{folder}/*/*").count_matches():
-        return spark.read.text(folder, lineSep="\n", pathGlobFilter=names)
-    return spark.read.text(pattern, lineSep="\n")
+def _open_files(spark: SparkSession, pattern: str) -> tuple[DataFrame, list[str]]:
+    """Give the lines of the matching files, and Spark's listing of those files.
+
+    Spark runs a listing task per match of a glob, so a flat folder is filtered by name instead.
+    """
+    if SharedPath(spark, pattern).count_matches():
+        folder, _, names = pattern.rpartition("/")
+        is_flat = folder and names and not SharedPath(spark, f"{folder}/*/*").count_matches()
+        path, name_filter = (folder, names) if is_flat else (pattern, None)
+        text = spark.read.text(path, lineSep="\n", pathGlobFilter=name_filter)
+        if files := text.inputFiles():
+            return text, files
+    raise NoDataError(f"No file matches {pattern}")
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
@@ -168,12 +173,12 @@ def _splits_with_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def _incomplete_files(text: DataFrame, splits: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Start from Spark's listing of the files, because one without lines never shows in a scan."""
-    listing = pa.table({"file_uri": pa.array(text.inputFiles(), pa.string())})
+def _incomplete_files(files: list[str], splits: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Start from the listing, because a file without lines never shows in a scan."""
+    listing = pa.table({"file_uri": pa.array(files, pa.string())})
     headers = splits.select("file_path", "missing").distinct()
     return (
-        text.sparkSession.createDataFrame(listing)
+        splits.sparkSession.createDataFrame(listing)
         .withColumns(_path_and_name())
         .join(headers, "file_path", "left")
         .select("file_name", F.coalesce("missing", F.lit(list(required))).alias("missing"))

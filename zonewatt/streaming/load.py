@@ -7,7 +7,7 @@ from zonewatt.functions.numbers import whole_div
 from zonewatt.functions.times import hour_number, hours
 from zonewatt.jobs.ingest import LoadTable
 from zonewatt.jobs.train import IncrementalModel
-from zonewatt.operators.load import on_the_hour, parse_lines, valid_lines
+from zonewatt.operators.load import defect, on_the_hour, parse_lines, valid_lines
 from zonewatt.operators.load_audit import invalid_lines
 from zonewatt.operators.series import merge_spans
 from zonewatt.schemas import LINE_ORDER, LINE_SCHEMA, RAW_LOAD_COLUMNS, READING, ZONE_TIME
@@ -35,7 +35,8 @@ class LoadIngest(BatchwiseJob):
         self.table = LoadTable(spark, f"{folder}/load")
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(raw)) as parsed:
+        text_if_invalid = {c: F.when(defect().isNotNull(), F.col(c)) for c in RAW_LOAD_COLUMNS}
+        with cached(parse_lines(raw).withColumns(text_if_invalid)) as parsed:
             self.invalid.write(invalid_lines(parsed), batch_id)
             self.table.merge(parsed.dropna(subset=READING))
 
