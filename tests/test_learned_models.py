@@ -59,6 +59,20 @@ def test_the_learned_forecast_beats_the_baseline_and_is_explained(spark, small_t
     assert np.allclose(total, parts["pred_mw"]) and np.allclose(total, parts["pred_mw_forecast"])
 
 
+def test_the_comparison_prefers_the_simplest_model_that_is_best(awkward_spark, odd_tables):
+    compared = learning.compare_forecast_models(awkward_spark, odd_tables).toArrow()
+    statement = f"""
+        WITH {sql.HOLDOUT}
+        SELECT zone, count(*) AS n_readings, avg(abs(error)) AS mae_baseline
+        FROM scored SEMI JOIN training USING (zone) GROUP BY ALL"""
+    assert_same_table(compared.select([0, 1, 2]), run_sql(statement, odd_tables))
+    zones = compared.to_pandas().set_index("zone")
+    assert list(zones.loc[["FLAT", "NORTH", "ÉST"], "best"]) == ["robust", "learned", "learned"]
+    # One stray zero pulls a single cell of the flat zone's plain baseline from 0.1 to 0.08.
+    flat_errors = zones.loc["FLAT", ["mae_baseline", "mae_robust", "mae_learned"]]
+    assert list(flat_errors) == pytest.approx([0.02 / (9 * 24), 0, 0], abs=1e-9)
+
+
 def test_quantiles_are_ordered_and_cover_most_loads(spark, small_tables, held_out):
     rows = aligned(learning.learned_load_quantiles(spark, small_tables), held_out)
     assert rows["p50_mw"].between(rows["p10_mw"], rows["p90_mw"]).all()

@@ -1,6 +1,7 @@
 """How well the baseline would have done on readings that it had not seen."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,21 +132,24 @@ def best_history_length(load: DataFrame, cutoff: dt.date) -> DataFrame:
         counts = age.between(1, length) if length else age >= 1
         return F.avg(F.when(counts, F.col("load_mw"))).over(whole_cell)
 
-    errors = {method: F.col(f"mae_{method}") for method in HISTORY_LENGTHS}
-    good_enough = F.least(*errors.values()) + MW_TOLERANCE
-    best = F.coalesce(*(F.when(error <= good_enough, method) for method, error in errors.items()))
-    return (
+    forecasts = (
         load.withColumns(week_slot())
         .withColumn("age", F.count_if(is_before(cutoff)).over(newest_first))
         .withColumns({f"pred_{method}": forecast(n) for method, n in HISTORY_LENGTHS.items()})
         .where((age == 0) & F.col("pred_all").isNotNull())
-        .groupBy("zone")
-        .agg(
-            F.count("*").alias("n_readings"),
-            *(
-                F.avg(F.abs(F.col(f"pred_{method}") - F.col("load_mw"))).alias(f"mae_{method}")
-                for method in HISTORY_LENGTHS
-            ),
-        )
-        .withColumn("best", best)
+    )
+    return compare_methods(forecasts, list(HISTORY_LENGTHS))
+
+
+def compare_methods(forecasts: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Turn each ``pred_<method>`` into a zone's ``mae_<method>``, and name the first ``best``."""
+    errors = {
+        method: F.avg(F.abs(F.col(f"pred_{method}") - F.col("load_mw"))) for method in methods
+    }
+    good_enough = F.least(*errors.values()) + MW_TOLERANCE
+    best = F.coalesce(*(F.when(error <= good_enough, method) for method, error in errors.items()))
+    return forecasts.groupBy("zone").agg(
+        F.count("*").alias("n_readings"),
+        *(error.alias(f"mae_{method}") for method, error in errors.items()),
+        best.alias("best"),
     )

@@ -7,6 +7,7 @@ from zonewatt.functions.times import is_before
 from zonewatt.jobs.predict import forecast_path, predict_day_with_weather
 from zonewatt.jobs.train import save_model
 from zonewatt.learning import condition_codes, high_load_days, smoothing, tuning
+from zonewatt.learning.comparison import compare_models
 from zonewatt.learning.load_model import LoadModel, fit_error_bands, with_quantiles
 from zonewatt.learning.neighbours import nearest_shapes
 from zonewatt.learning.robust_profile import robust_profile
@@ -90,6 +91,11 @@ def forecast_day_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_day_with_weather(load, tables.provider(), FORECAST_DATE, model_path, out_path)
 
 
+def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per zone whether the plain, robust or learned model does best on a held-out month."""
+    return compare_models(_load_and_temp(Tables(spark, data_dir)), CUTOFF)
+
+
 def tune_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score settings of the weather-aware model in time order, then refit and store the best."""
     tables = Tables(spark, data_dir)
