@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from zonewatt.operators.baseline import Baseline
+from zonewatt.operators.load import clean_load, valid_lines
+from zonewatt.operators.load_audit import dropped_lines
 from zonewatt.plans.catalog import named_queries
 from zonewatt.plans.tables import REFRESH_MONTH, Tables
 
@@ -67,3 +70,26 @@ def test_the_dates_of_a_fetch_reach_the_scan(plan_of):
 
 def test_unused_measures_are_not_read(plan_of):
     assert "dwpt" not in plan_of(QUERIES["daily_degree_days"])
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [dropped_lines, lambda raw: Baseline.fit(clean_load(raw)).predict(valid_lines(raw))],
+    ids=["quarantine", "forecast lookup"],
+)
+def test_a_heavily_repeated_zone_hour_is_split_between_tasks(plan_of, operator):
+    def query(session, _):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+        session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+        raw = session.range(30_000, numPartitions=8).selectExpr(
+            "'a.csv' AS file_path",
+            "id AS line_no",
+            "'2025-11-03 00:00:00' AS datetime_beginning_ept",
+            "if(id < 100, string(id), 'HOT') AS load_area",
+            "string(id) AS mw",
+        )
+        return operator(raw)
+
+    assert "skew=true" in plan_of(query)

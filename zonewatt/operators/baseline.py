@@ -10,6 +10,7 @@ The fallbacks average cells, whatever number of readings lies behind each.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,21 +115,27 @@ class Baseline:
         """List the zones that the model knows."""
         return self.cells.select("zone").distinct()
 
-    def with_tiers(self, rows: DataFrame) -> DataFrame:
-        """Add each tier's value, or null, to rows that have a ``zone`` and a ``timestamp``.
+    @cached_property
+    def _zone_hours(self) -> DataFrame:
+        """Gather a zone's seven weekdays in one row per hour, so one join serves tiers 1 and 2.
 
-        A zone's seven weekdays share one lookup row per hour, so one join serves tiers 1 and 2.
+        The rows are stored because adaptive execution cannot split a hot key in a join that reads
+        an aggregation directly.
         """
         weekdays = (
             F.max(F.when(F.col("day_of_week") == day, F.col("load_mean"))) for day in range(7)
         )
-        lookup = self.cells.groupBy("zone", F.col("hour").alias("_hour")).agg(
+        gathered = self.cells.groupBy("zone", F.col("hour").alias("_hour")).agg(
             F.array(*weekdays).alias("_weekdays"), F.avg("load_mean").alias("fallback_zone_hour")
         )
+        return materialize(gathered)
+
+    def with_tiers(self, rows: DataFrame) -> DataFrame:
+        """Add each tier's value, or null, to rows that have a ``zone`` and a ``timestamp``."""
         hour_means = F.lit(list(self.hour_means)).cast("array<double>")
         return (
             rows.withColumn("_hour", F.hour("timestamp"))
-            .join(lookup, ["zone", "_hour"], "left")
+            .join(self._zone_hours, ["zone", "_hour"], "left")
             .select(
                 *rows.columns,
                 F.get("_weekdays", F.weekday("timestamp")).alias("load_mean"),

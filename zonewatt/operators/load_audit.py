@@ -22,12 +22,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def dropped_lines(raw: DataFrame) -> DataFrame:
     """Give every line that ingest does not keep: the invalid ones and the losing repeats.
 
-    Winners are found by aggregation and joined back, so a heavily repeated key is not sorted by
-    one task.
+    Winners are found by aggregation, stored and joined back, which lets adaptive execution split a
+    heavily repeated key between tasks.
     """
     parsed = materialize(parse_lines(raw).select(*LINE_ORDER, *RAW_LOAD_COLUMNS, *READING))
     valid = parsed.dropna(subset=READING)
-    contested = (
+    contested = materialize(
         valid.groupBy(*ZONE_TIME)
         .agg(F.min(F.struct(*LINE_ORDER)).alias("winner"), F.count("*").alias("n_lines"))
         .where(F.col("n_lines") > 1)

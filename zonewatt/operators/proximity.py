@@ -126,7 +126,8 @@ def weather_regions(zones: DataFrame, link_km: float = 3.0) -> DataFrame:
         F.count("*").alias("n_zones"),
         F.count_distinct(*POINT).alias("n_points"),
     )
-    return members.join(regions, "component").select("zone", "region", "n_zones", "n_points")
+    labelled = members.join(materialize(regions), "component")
+    return labelled.select("zone", "region", "n_zones", "n_points")
 
 
 def _cell_links(points: DataFrame, side_km: float, reach_km: float) -> DataFrame:

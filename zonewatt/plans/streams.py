@@ -79,14 +79,15 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_REPORTING_SESSIONS_SQL = f"""
 WITH {sql.LOAD},
 marked AS (
-    SELECT zone, timestamp,
+    SELECT zone, timestamp, count(*) AS n,
         timestamp > lag(timestamp) OVER (PARTITION BY zone ORDER BY timestamp) + INTERVAL 3 HOUR
             AS opens
-    FROM lines),
+    FROM lines GROUP BY zone, timestamp),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY zone ORDER BY timestamp) AS session_no
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY zone ORDER BY timestamp) AS session_no
     FROM marked)
-SELECT zone, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_lines
+SELECT zone, min(timestamp) AS session_start, max(timestamp) AS session_end,
+    sum(n)::BIGINT AS n_lines
 FROM numbered GROUP BY zone, session_no
 """
 
