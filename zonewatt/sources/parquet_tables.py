@@ -86,7 +86,9 @@ class ParquetTable:
         self.publish()
 
     def stage(self, rows: DataFrame) -> None:
-        """Store the next content beside the table, leaving the table as it is."""
+        """Store the next content beside the table, in place of any that was staged before."""
+        if self.is_pending():
+            self._pending.write_text("")
         save_parquet(rows.to(self._fields), self._staged)
         self._pending.write_text(f"{self._staged} is complete and waits to be published\n")
 
