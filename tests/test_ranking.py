@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import rows_of
-from zonewatt.operators.joins import join_lookup, suits_broadcast
+from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.ranking import Quantile, exact_quantiles, with_position
 
 
@@ -50,14 +51,37 @@ def test_quantiles_are_exact_however_hot_a_group_is(spark, max_sorted):
 
 
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10MB", True), ("1k", False)])
-def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, threshold, is_broadcast):
+def test_a_lookup_gives_the_same_rows_broadcast_or_shuffled(spark, threshold, is_broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     facts = [(n % 3 or None, n) for n in range(300)]
     targets = [(1, "x" * 600), (1, "y" * 600), (2, "z"), (9, "unmatched"), (None, "null")]
     target_rows = frame(session, "key int, name string", targets)
-    joined = join_lookup(frame(session, "key int, n int", facts), target_rows, ["key"], F.col("n"))
-    assert suits_broadcast(target_rows, ["key"]) == is_broadcast
+    joined = join_lookup(frame(session, "key int, n int", facts), target_rows, ["key"])
+    assert ("strategy=broadcast" in str(joined._jdf.queryExecution().analyzed())) == is_broadcast
     assert rows_of(joined) == sorted(
         (key, n, name) for key, n in facts for other, name in targets if key and key == other
     )
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_only_a_crowded_key_is_spread_and_no_lookup_row_is_copied(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    zones = [(0, f"shared{n}") for n in range(2_800)] + [(n, f"own{n}") for n in range(1, 50)]
+    observations = [(point, hour) for point in (*range(52), None) for hour in range(3)]
+    facts = frame(session, "point int, hour int", observations).coalesce(1)
+    joined = join_lookup(facts, frame(session, "point int, zone string", zones), ["point"], "left")
+
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [
+        (point, hour, zone)
+        for point, hour in observations
+        for zone in [zone for other, zone in zones if other == point] or [None]
+    ]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    per_task = Counter(row.task for row in found if row.point == 0)
+    assert len(per_task) >= 6 and max(per_task.values()) < per_task.total() / 3
+    plan = str(joined._jdf.queryExecution().sparkPlan())
+    [copying] = [line for line in plan.splitlines() if "Generate" in line]
+    assert "hour" in copying and "zone" not in copying

@@ -91,7 +91,7 @@ class ZoneProfiles:
         departure = (F.col("load_mw") - F.col("usual_mw")) / scale - F.col("own_weather")
         rows = with_degrees(_slotted(load_weather))
         compared = (
-            join_lookup(rows, self.zones, ["zone"], F.col("timestamp"))
+            join_lookup(rows, self.zones, ["zone"])
             .join(self.slots, _SLOT, "left")
             .withColumns(
                 {
@@ -200,5 +200,5 @@ def with_quantiles(predicted: DataFrame, bands: DataFrame) -> DataFrame:
         f"p{pct}_mw": F.col("pred_mw") + F.col("errors")[index]
         for index, pct in enumerate((10, 50, 90))
     }
-    banded = join_lookup(predicted, bands, ["zone"], F.col("timestamp"))
+    banded = join_lookup(predicted, bands, ["zone"])
     return banded.withColumns(quantiles).drop("errors")

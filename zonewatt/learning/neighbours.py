@@ -89,13 +89,13 @@ def _split_nodes(members: DataFrame, branches: int, seed: int) -> DataFrame:
     )
     lines = ends.select(*_NODE, F.zip_with("head", "tail", lambda a, b: a - b).alias("direction"))
     place = array_sum(F.zip_with("shape", "direction", lambda a, b: a * b)) + lot * 1e-26
-    with_line = join_lookup(members, materialize(lines), _NODE, F.col("zone"))
+    with_line = join_lookup(members, materialize(lines), _NODE)
     placed = materialize(with_line.select(*members.columns, place.alias("place")))
     shares = [part / branches for part in range(1, branches)]
     cuts = placed.groupBy(*_NODE).agg(F.percentile_approx("place", shares, 1_000).alias("cuts"))
     branch = F.size(F.filter("cuts", lambda cut: cut < F.col("place")))
     return (
-        join_lookup(placed, materialize(cuts), _NODE, F.col("zone"))
+        join_lookup(placed, materialize(cuts), _NODE)
         .withColumn("node", F.col("node") * branches + branch)
         .select(*members.columns)
     )

@@ -3,41 +3,54 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SALTS = 64
-# A broadcast join makes all copies of a row in the task that read it, so their number is limited.
-MAX_BROADCAST_COPIES = 500
+from zonewatt.session import shuffle_partitions
+
+# A join makes all copies of a row in one task. A key with more matches than this is crowded.
+MAX_COPIES = 500
+# The matches of a crowded key are dealt into slices of about this many rows.
+SLICE_ROWS = 100
 _FIELD_BYTES = 16
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many rows to a smaller table that is cheap to read: inner, left, semi or anti.
 
-    The lookup is broadcast if measuring it shows that this is safe. Otherwise the join is salted:
-    the rows of each key are spread over ``SALTS`` tasks by the hash of ``spread``. That also covers
-    a key with many matches, whose skew is in the output, where adaptive execution cannot see it.
+    The lookup is broadcast only if it measures within the session's threshold. Otherwise the join
+    is a plain one, in which adaptive execution splits a key that very many rows have. That cannot
+    help a key with very many matches, whose skew is in the output. Only such keys are salted, in
+    proportion to their matches, and no lookup row is ever copied.
     """
-    if suits_broadcast(lookup, on):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def suits_broadcast(lookup: DataFrame, on: Sequence[str]) -> bool:
-    """Tell whether a table is within the session's broadcast threshold and has no crowded key."""
-    limit = _broadcast_threshold(lookup.sparkSession)
-    if limit <= 0:
-        return False
+    on = list(on)
     texts = (F.col(name).cast("string") for name in lookup.columns)
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(lookup.columns)
-    per_key = lookup.groupBy(*on).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows"))
-    size, copies = per_key.agg(F.sum("bytes"), F.max("rows")).first()
-    return size is None or (size <= limit and copies <= MAX_BROADCAST_COPIES)
+    per_key = lookup.groupBy(*on).agg(F.sum(row_bytes).alias("_bytes"), F.count("*").alias("_rows"))
+    size, copies = per_key.agg(F.sum("_bytes"), F.max("_rows")).first()
+    is_small = (size or 0) <= _broadcast_threshold(lookup.sparkSession)
+
+    def join(left: DataFrame, part_of_lookup: DataFrame, keys: list[str], kind: str) -> DataFrame:
+        return left.join(F.broadcast(part_of_lookup) if is_small else part_of_lookup, keys, kind)
+
+    if how in ("semi", "anti") or (copies or 0) <= MAX_COPIES:
+        return join(rows, lookup, on, how)
+
+    crowded = per_key.where(F.col("_rows") > MAX_COPIES)
+    crowded = crowded.select(*on, F.ceil(F.col("_rows") / SLICE_ROWS).alias("_slices"))
+    sliced = join(lookup, crowded, on, "inner").select(
+        *lookup.columns, F.pmod(F.xxhash64(*lookup.columns), F.col("_slices")).alias("_slice")
+    )
+    dealt = (
+        join(rows, crowded, on, "inner")
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        .drop("_slices")
+        .repartition(shuffle_partitions(rows.sparkSession), *on, "_slice")
+    )
+    others = join(join(rows, crowded, on, "anti"), lookup, on, how)
+    return others.unionByName(join(dealt, sliced, [*on, "_slice"], "inner").drop("_slice"))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -83,7 +83,7 @@ def anomalies(load: DataFrame, limit: float = 10.0) -> DataFrame:
     )
     score = F.try_divide(residual, (F.col("lower") + F.col("upper")) / 2)
     return (
-        join_lookup(compared, materialize(spreads), ["zone"], F.col("timestamp"))
+        join_lookup(compared, materialize(spreads), ["zone"])
         .select(*ZONE_TIME, "load_mw", "typical_mw", score.alias("score"))
         .where(F.abs("score") > limit)
     )

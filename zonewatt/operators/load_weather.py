@@ -26,7 +26,7 @@ def with_point_and_hour(load: DataFrame, zones: DataFrame) -> DataFrame:
     """Add where and when to find each reading's weather: ``lat``, ``lon`` and ``hour_utc``."""
     time = F.col("timestamp")
     timed = compute_once(load, {"hour_utc": to_utc_hour(time)})
-    return join_lookup(timed, zone_points(zones), ["zone"], time, "left")
+    return join_lookup(timed, zone_points(zones), ["zone"], "left")
 
 
 def _with_integer_point(rows: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def grid_load_and_temperature(load_weather: DataFrame) -> DataFrame:
     temp, weight = F.col("temp"), F.col("weight")
     total_weight = F.sum(F.when(temp.isNotNull(), weight))
     return (
-        join_lookup(hourly, materialize(weights), ["zone"], F.col("timestamp"))
+        join_lookup(hourly, materialize(weights), ["zone"])
         .groupBy("timestamp")
         .agg(
             F.count("*").alias("n_zones"),

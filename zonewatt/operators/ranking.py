@@ -93,7 +93,7 @@ def exact_quantiles(
     if hot.isEmpty():
         return _quantiles_by_sorting(values, keys, quantiles)
     hot = materialize(hot)
-    few, many = (join_lookup(values, hot, keys, F.col("_value"), how) for how in ("anti", "semi"))
+    few, many = (join_lookup(values, hot, keys, how) for how in ("anti", "semi"))
     return _quantiles_by_sorting(few, keys, quantiles).unionByName(
         _quantiles_by_bracketing(many, keys, quantiles, max_sorted)
     )
@@ -142,7 +142,7 @@ def _quantiles_by_bracketing(
     ascending = Window.partitionBy(*keys, "_name").orderBy("_clamped")
     reached = F.when(F.sum("count").over(ascending) >= F.col("_position"), F.col("_clamped"))
     return (
-        join_lookup(values, materialize(sketches), keys, F.col("_value"))
+        join_lookup(values, materialize(sketches), keys)
         .select(*keys, "n", F.inline(F.array(*per_quantile)))
         .groupBy(*keys, "n", "_name", "_position", "_clamped")
         .count()

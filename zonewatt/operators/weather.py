@@ -39,7 +39,7 @@ def observed_in(observations: DataFrame, dates: DateRange) -> DataFrame:
 def to_zones(per_point: DataFrame, zones: DataFrame, time: str) -> DataFrame:
     """Replace each row's point with the ``zone`` there, once for every zone that shares it."""
     others = [name for name in per_point.columns if name not in POINT]
-    return join_lookup(per_point, zone_points(zones), POINT, F.col(time)).select("zone", *others)
+    return join_lookup(per_point, zone_points(zones), POINT).select("zone", *others)
 
 
 def zone_weather(observations: DataFrame, zones: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def request_extracts(located: DataFrame, observations: DataFrame) -> DataFrame:
         .select(*POINT, month, "request_id", "zone", start, end)
     )
     return (
-        join_lookup(monthly, wanted, [*POINT, "month"], F.col("time"))
+        join_lookup(monthly, wanted, [*POINT, "month"])
         .where((day >= start) & (day < end))
         .select("request_id", F.col("time").alias("timestamp"), "zone", *clean_measures(monthly))
     )
