@@ -100,7 +100,7 @@ def doubtful_spans(text: str) -> Iterator[tuple[int, int]]:
     """Locate the stretches of a lower-case text whose lattice has more than one path.
 
     They hold a letter from a to z and also a disguise, a repeated character, fillers between
-    letters, or at least three characters that are spaced out.
+    letters, or at least three characters that are evenly spaced out.
     """
     points = _code_points(f" {text} ")
     kinds = _kinds().take(points)
@@ -111,11 +111,13 @@ def doubtful_spans(text: str) -> Iterator[tuple[int, int]]:
         return iter(())
     starts, stops = edges[::2], edges[1::2]
 
-    is_narrow = starts[1:] - stops[:-1] <= _MAX_GAP
-    is_filler = kinds[stops[:-1]] & kinds[(stops[:-1] + starts[1:]) // 2] & kinds[starts[1:] - 1]
-    is_single = stops - starts == 1
-    is_spaced = np.pad(is_narrow & is_single[:-1] & is_single[1:], 1)
-    is_spaced_out = is_spaced[1:-1] & (is_spaced[:-2] | is_spaced[2:])
+    gaps = starts[1:] - stops[:-1]
+    is_narrow, is_single = gaps <= _MAX_GAP, stops - starts == 1
+    is_filler = kinds[stops[:-1]] & kinds[stops[:-1] + gaps // 2] & kinds[starts[1:] - 1]
+    # Between single characters, a gap is known by its first character and its width; else it is 0.
+    is_spaced = is_narrow & is_single[:-1] & is_single[1:]
+    spacers = np.pad((points[stops[:-1]] * (_MAX_GAP + 1) + gaps) * is_spaced, 1)
+    is_spaced_out = is_spaced & ((spacers[:-2] == spacers[1:-1]) | (spacers[2:] == spacers[1:-1]))
     is_bridged = (is_narrow & (is_filler & _FILLER > 0)) | is_spaced_out
     kinds[stops[:-1][is_bridged]] |= _DOUBT
 

@@ -5,6 +5,7 @@ present makes the text toxic with a probability of its own. Terms are words and
 restored text. They are all learned from labels; no list of bad words is built in.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,16 +22,25 @@ from zonewatt.workspace import materialize
 STEM_LENGTHS = range(4, 9)
 STEM_MARK = "*"
 
+# A label, the terms of a text, and the number of sampled texts with both.
+Pattern = tuple[bool, list[str], int]
+
 _VERDICT_TYPE = "struct<toxicity: double, toxic_terms: array<string>>"
 # Every term is taken to occur in so many more clean texts, which silences terms seen by chance.
-_PRIOR_CLEAN_TEXTS = 0.5
+_PRIOR_CLEAN_TEXTS = 2.0
+# A term is a sure sign if next to no clean text holds it and chance explains that this rarely.
+_SURE_MAX_CLEAN_TEXTS = 2
+_SURE_MAX_CHANCE = 3e-5
 _FITTING_STEPS = 300
 _MIN_TERM_PROBABILITY = 0.05
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words, and stems that end in ``STEM_MARK``, with the chance that each makes a text toxic."""
+    """Terms with the chance that each makes a text toxic.
+
+    A term is a word, or a stem followed by ``STEM_MARK``, which stands for one letter or more.
+    """
 
     probabilities: dict[str, float]
     background: float = 0.0
@@ -45,8 +55,9 @@ class Lexicon:
 
     def find(self, words: str) -> list[str]:
         """List the different terms among words that spaces divide."""
-        found = self._automaton.iter(f" {words} ") if self.probabilities else ()
-        return sorted({term for _, term in found})
+        line = f" {words} "
+        found = self._automaton.iter(line) if self.probabilities else ()
+        return sorted({t for end, t in found if not t.endswith(STEM_MARK) or line[end + 1] != " "})
 
     def score(self, terms: list[str]) -> float:
         """Give the chance that one of the terms, or something unknown, makes a text toxic."""
@@ -89,7 +100,8 @@ class ToxicityModel:
         words = per_text(docs.sparkSession, restore, "array<string>", F.col("text"))
         examples = materialize(sample.select("label", words.alias("words")))
         candidates = _candidate_terms(examples, weights, max_terms)
-        return cls(characters, _fit_noisy_or(_term_patterns(examples, candidates), weights))
+        patterns = _term_patterns(examples, list(candidates))
+        return cls(characters, _fit_noisy_or(patterns, weights, _sure_signs(candidates, patterns)))
 
     def judge(self, texts: list[str]) -> list[tuple[float, list[str]]]:
         """Give each text its score and the terms behind it."""
@@ -142,11 +154,13 @@ def _labelled_sample(
     return texts.select("label", "text").distinct(), weights
 
 
-def _candidate_terms(examples: DataFrame, weights: dict[bool, float], limit: int) -> list[str]:
-    """Find the commonest terms that occur in two toxic texts or more, and mostly in toxic ones."""
+def _candidate_terms(
+    examples: DataFrame, weights: dict[bool, float], limit: int
+) -> dict[str, tuple[int, int]]:
+    """Count the toxic and clean texts of the commonest terms that are mostly in toxic ones."""
     stems = (
         F.transform(
-            F.filter("words", lambda word: F.length(word) >= length),
+            F.filter("words", lambda word: F.length(word) > length),
             lambda word: F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)),
         )
         for length in STEM_LENGTHS
@@ -159,18 +173,30 @@ def _candidate_terms(examples: DataFrame, weights: dict[bool, float], limit: int
         .where(F.col("toxic") * weights[True] > F.col("clean") * weights[False])
     )
     best = counted.orderBy(F.desc("toxic"), "term").limit(limit)
-    counts = dict(best.select("term", "toxic").collect())
+    counts = {term: (toxic, clean) for term, toxic, clean in best.collect()}
     # A stem that finds no more than one longer term would only add false alarms.
     too_broad = {
         stem
-        for term, count in counts.items()
-        for stem in (term[:length] + STEM_MARK for length in STEM_LENGTHS)
-        if stem != term and counts.get(stem) == count
+        for term, (toxic, _) in counts.items()
+        for stem in (term[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(term))
+        if stem != term and stem in counts and counts[stem][0] == toxic
+    }
+    return {term: own for term, own in counts.items() if term not in too_broad}
+
+
+def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) -> set[str]:
+    """Find the terms that are too nearly confined to toxic texts for that to be chance."""
+    n_texts = sum(count for _, _, count in patterns)
+    toxic_share = sum(count for label, _, count in patterns if label) / max(n_texts, 1)
+    return {
+        term
+        for term, (toxic, clean) in counts.items()
+        if clean <= _SURE_MAX_CLEAN_TEXTS
+        and math.comb(toxic + clean, clean) * toxic_share**toxic <= _SURE_MAX_CHANCE
     }
-    return sorted(counts.keys() - too_broad)
 
 
-def _term_patterns(examples: DataFrame, terms: list[str]) -> list[tuple[bool, list[str], int]]:
+def _term_patterns(examples: DataFrame, terms: list[str]) -> list[Pattern]:
     """Count the sampled texts by their label and the terms that they hold."""
     lexicon = Lexicon(dict.fromkeys(terms, 0.0))
 
@@ -182,12 +208,11 @@ def _term_patterns(examples: DataFrame, terms: list[str]) -> list[tuple[bool, li
     return sorted(map(tuple, patterns.collect()))
 
 
-def _fit_noisy_or(
-    patterns: list[tuple[bool, list[str], int]], weights: dict[bool, float]
-) -> Lexicon:
+def _fit_noisy_or(patterns: list[Pattern], weights: dict[bool, float], sure: set[str]) -> Lexicon:
     """Fit by expectation-maximization, which shares the blame for a toxic text among its terms.
 
-    The background is a term, named "", that every text holds.
+    Insults come together, and sharing would leave all but a few of them blameless. So the ``sure``
+    terms keep their full share of toxic texts. The background is a term, "", that every text holds.
     """
     if not patterns:
         return Lexicon({})
@@ -199,10 +224,11 @@ def _fit_noisy_or(
     exposures = np.bincount(columns, texts[rows]) + _PRIOR_CLEAN_TEXTS * weights[False]
 
     chances = np.bincount(columns, toxic_texts[rows]) / exposures
+    floors = chances * [term in sure for term in terms]
     for _ in range(_FITTING_STEPS):
         predicted = -np.expm1(np.bincount(rows, np.log1p(-chances)[columns]))
         surprise = toxic_texts / np.maximum(predicted, 1e-12)
-        chances *= np.bincount(columns, surprise[rows]) / exposures
+        chances = np.maximum(chances * np.bincount(columns, surprise[rows]) / exposures, floors)
 
     fitted = dict(zip(terms.tolist(), chances.tolist()))
     background = fitted.pop("")
