@@ -46,32 +46,45 @@ def repetition_rates(
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, with_keys: bool = True
+) -> DataFrame:
     """Repeat documents at their source's rate from :func:`repetition_rates`, and shuffle them.
 
-    The result has the columns of ``docs``, ``copy`` (from 0) and ``shuffle_key``, by which it is
-    sorted; those two replace columns of the same name. The draw depends on ``seed``, ``doc_id``
-    and ``text``, which may be null, so repeated rows are repeated equally often. A source without
-    a rate is left out, and no documents give no rows.
+    The result has the columns of ``docs``. ``with_keys`` adds ``copy`` (from 0) and the
+    ``shuffle_key`` by which it is sorted, in place of columns of those names. The draw depends on
+    ``seed``, ``doc_id`` and ``text``, which may be null, so repeated rows are repeated equally
+    often. A source without a rate is left out, and no documents give no rows.
     """
-    source = F.struct("source").alias("source")
-    distributions = rates.select(source, *_poisson_distribution(F.col("rate")))
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    wrapped = docs.select(F.struct("*").alias("doc"), source, lot.alias("lot"))
-    drawn = join_lookup(wrapped, distributions, ["source"]).withColumn(
-        "mass", uniform(F.col("lot")) * F.element_at("cumulative", -1)
+    source, table, lot, count, copy, key = (
+        _unused_name(docs, name) for name in ("source", "table", "lot", "count", "copy", "key")
+    )
+    tables = rates.select(F.struct("source").alias(source), _poisson_table(F.col("rate")).alias(table))
+    hashed = docs.withColumns(
+        {source: F.struct("source"), lot: F.xxhash64(F.lit(seed), "doc_id", "text")}
     )
-    count = F.col("lowest") + F.size(F.filter("cumulative", lambda mass: mass <= F.col("mass")))
-    copies = with_copies(drawn.select("doc", "lot", count.alias("count")), "count", "copy")
-    kept = [name for name in docs.columns if name.lower() not in ("copy", "shuffle_key")]
-    return copies.select(
-        *(F.col("doc").getField(name).alias(name) for name in kept),
-        "copy",
-        F.xxhash64("lot", "copy").alias("shuffle_key"),
-    ).orderBy("shuffle_key")
+    drawn = join_lookup(hashed, tables, [source]).withColumn(
+        count, _quantile(F.col(table), uniform(F.col(lot)))
+    )
+    mixed = with_copies(drawn, count, copy).withColumn(key, F.xxhash64(lot, copy)).orderBy(key)
+    if with_keys:
+        mixed = mixed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(key)})
+    return mixed.drop(source, table, lot, count, copy, key)
+
+
+def _unused_name(rows: DataFrame, name: str) -> str:
+    while name in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name
+
+
+def _quantile(table: Column, share: Column) -> Column:
+    """Find the first count at which the running sum exceeds a share of the whole."""
+    reached = share * F.element_at(table["cumulative"], -1)
+    return table["lowest"] + F.size(F.filter(table["cumulative"], lambda mass: mass <= reached))
 
 
-def _poisson_distribution(rate: Column) -> tuple[Column, Column]:
+def _poisson_table(rate: Column) -> Column:
     """Tabulate running sums of the Poisson masses from a ``lowest`` count on, up to a factor.
 
     The table spans ten standard deviations on either side, beyond which the mass is less than a
@@ -91,4 +104,4 @@ def _poisson_distribution(rate: Column) -> tuple[Column, Column]:
             sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + mass
         ),
     )
-    return lowest.alias("lowest"), cumulative.alias("cumulative")
+    return F.struct(lowest.alias("lowest"), cumulative.alias("cumulative"))
