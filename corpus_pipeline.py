@@ -5,7 +5,6 @@ works on everything that the stage before it kept. All but the last return the c
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonewatt.llm.language import LanguageModel, keep_languages
 from zonewatt.llm.mixing import mix_sources, repetition_rates
@@ -34,8 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs as the square root of its size."""
-    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
-    return mix_sources(wrapped, repetition_rates(docs)).select("doc.*")
+    return mix_sources(docs, repetition_rates(docs), with_keys=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
