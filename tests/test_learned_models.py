@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, assert_same_table, rows_of, run_s
 from zonewatt.functions.times import is_before
 from zonewatt.jobs.predict import predict_day_with_weather
 from zonewatt.learning import tuning
-from zonewatt.learning.condition_codes import impute_condition_codes
+from zonewatt.learning.condition_codes import ConditionModel, impute_condition_codes
 from zonewatt.learning.load_model import LoadModel, Settings
 from zonewatt.learning.temperature import fit_temperature_model
 from zonewatt.plans import learning
@@ -169,6 +169,14 @@ def test_condition_codes_with_next_to_nothing_to_learn(spark, tmp_path, code):
     assert set(rows_of(imputed, "pred_coco")) == {(code,)}
 
 
+def test_a_model_of_120_codes_keeps_them_all_and_predicts_the_rarest(spark, tmp_path):
+    rows = [(0, code) for code in range(119)] * 2 + [(50, 119)]
+    training = frame(spark, "temp double, coco double", rows)
+    model = ConditionModel.fit(training, str(tmp_path))
+    assert model.codes == list(range(120))
+    assert rows_of(model.predict(training.where("temp = 50")), "pred_coco") == [(119,)]
+
+
 def test_stored_levels_and_slopes_solve_the_least_squares(spark, odd_load_weather, tmp_path):
     slopes = fit_temperature_model(odd_load_weather, str(tmp_path)).where("zone = 'NORTH'").first()
     levels = rows_of(spark.read.parquet(f"{tmp_path}/levels").where("zone = 'NORTH'"))

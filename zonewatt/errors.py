@@ -19,3 +19,7 @@ class InvalidModelError(ZonewattError):
 
 class UnsafeOverwriteError(ZonewattError):
     """An output path holds something other than an earlier output."""
+
+
+class InaccurateSearchError(ZonewattError):
+    """An approximate search stopped improving before it reached its promised accuracy."""

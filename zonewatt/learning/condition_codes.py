@@ -15,8 +15,6 @@ from zonewatt.operators.weather import current_observations, measures_of
 from zonewatt.schemas import POINT
 from zonewatt.workspace import materialize, save_parquet
 
-# Condition codes are a short list of categories; the tree tells this many of them apart.
-MAX_CLASSES = 100
 # Lower than any real measure, so that one split of the tree separates missing values.
 _MISSING = -1e4
 
@@ -41,12 +39,13 @@ class ConditionModel:
     @classmethod
     def fit(cls, training: DataFrame, path: str, max_depth: int = 7) -> "ConditionModel":
         """Learn from observations that have a code, store the model and read it back."""
-        commonest = training.groupBy("coco").count().orderBy(F.desc("count"), "coco")
-        classes = commonest.limit(MAX_CLASSES).agg(F.sort_array(F.collect_list("coco")))
+        classes = training.agg(F.sort_array(F.collect_set("coco")))
         codes = save_parquet(classes.toDF("codes"), f"{path}/codes").first().codes
         if len(codes) > 1:
             label = F.array_position(F.lit(codes), F.col("coco")) - 1
-            examples = _with_features(training).withColumn("label", label).where("label >= 0")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(codes)}}
+            labelled = _with_features(training).withColumn("label", label.cast("double"))
+            examples = labelled.withMetadata("label", nominal)
             tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, seed=0).fit(examples)
             tree.write().overwrite().save(f"{path}/tree")
         return cls.load(training.sparkSession, path)

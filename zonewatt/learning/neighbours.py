@@ -13,17 +13,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.errors import InaccurateSearchError
 from zonewatt.functions.numbers import array_sum
 from zonewatt.operators.joins import join_lookup
 from zonewatt.reporting import log
 from zonewatt.workspace import materialize
 
-LEAF_SIZE = 2_048
+LEAF_SIZE = 128
 TREES_PER_PASS = 6
 N_PROBES = 400
 # The search ends when this share of the probes' neighbours is within this factor of the exact ones.
 TARGET_SHARE = 0.96
 TARGET_FACTOR = 1.05
+# The search fails if this many passes in a row bring it no closer to the target.
+MAX_IDLE_PASSES = 3
 
 _MAX_BRANCHES = 4
 _NODE = ["tree", "node"]
@@ -32,18 +35,14 @@ _NODE = ["tree", "node"]
 def nearest_shapes(shapes: DataFrame, k: int = 5, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Give each zone ``k`` others, as ``neighbor_rank``, ``neighbor`` and the true ``distance``.
 
-    The search is exact if all zones fit in one leaf.
+    A search that stalls short of the target raises an error instead of returning worse neighbours.
     """
     if leaf_size < 4 * _MAX_BRANCHES * (k + 1):
         raise ValueError(f"Leaves of {leaf_size} zones are too small to find {k} neighbours in")
     shapes = materialize(shapes)
     n_zones = shapes.count()
-    if n_zones <= leaf_size:
-        found = _search_leaves(shapes.withColumns(dict.fromkeys(_NODE, F.lit(0))), k)
-        return _keep_nearest(found, k)
-
     exact = materialize(_probe_distances(shapes, k))
-    nearest = None
+    nearest, shares = None, []
     for first_tree in count(0, TREES_PER_PASS):
         trees = range(first_tree, first_tree + TREES_PER_PASS)
         found = _search_leaves(_grow_trees(shapes, trees, n_zones / leaf_size), k)
@@ -51,10 +50,13 @@ def nearest_shapes(shapes: DataFrame, k: int = 5, leaf_size: int = LEAF_SIZE) ->
             found = found.unionByName(nearest.drop("neighbor_rank"))
         nearest = materialize(_keep_nearest(found, k))
         is_close = F.col("distance") <= TARGET_FACTOR * F.col("exact") + 1e-9
-        share = nearest.join(exact, "zone").agg(F.avg(is_close.cast("double"))).first()[0]
+        close_share = F.coalesce(F.avg(is_close.cast("double")), F.lit(1.0))
+        shares.append(share := nearest.join(exact, "zone").agg(close_share).first()[0])
         log.info("With %d trees %.1f%% of the probed neighbours are close", trees.stop, 100 * share)
         if share >= TARGET_SHARE:
             return nearest
+        if len(shares) > MAX_IDLE_PASSES and share <= shares[-1 - MAX_IDLE_PASSES]:
+            raise InaccurateSearchError(f"Only {share:.1%} of the neighbours found are close")
 
 
 def _keep_nearest(found: DataFrame, k: int) -> DataFrame:
@@ -128,9 +130,10 @@ def _probe_distances(shapes: DataFrame, k: int) -> DataFrame:
             points = np.stack(batch["shape"])
             distances = np.array([np.linalg.norm(points - target, axis=1) for target in targets])
             closest = np.sort(np.hstack([closest, distances]), axis=1)[:, : k + 1]
-        yield pd.DataFrame({"zone": names, "closest": list(closest)})
+        if closest.size:
+            yield pd.DataFrame({"zone": names, "closest": list(closest)})
 
     # Each probe also finds itself, at index 0.
-    kth = F.sort_array(F.flatten(F.collect_list("closest")))[k]
+    kth = F.array_max(F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, k + 1))
     per_task = shapes.mapInPandas(closest_per_task, "zone string, closest array<double>")
     return per_task.groupBy("zone").agg(kth.alias("exact"))

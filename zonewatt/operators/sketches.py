@@ -56,19 +56,29 @@ def error_quantiles(scored: DataFrame, pcts: Sequence[int] = (50, 90, 99)) -> Da
 
 
 def monthly_coverage(lines: DataFrame) -> DataFrame:
-    """Estimate distinct zones and readings among valid lines per month, per year and overall."""
+    """Estimate distinct zones and readings among valid lines per month, per year and overall.
+
+    A blank line, which counts for nothing, makes sure that the overall row exists without input.
+    """
+    blank = lines.sparkSession.sql("SELECT CAST(NULL AS STRING) AS zone")
+    is_line = F.col("timestamp").isNotNull()
     return (
-        lines.withColumns(year_month())
+        lines.select(*ZONE_TIME)
+        .unionByName(blank, allowMissingColumns=True)
+        .withColumns(year_month())
         .groupBy("year", "month")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.hll_sketch_agg(F.xxhash64("zone"), HLL_BITS).alias("zones"),
-            F.hll_sketch_agg(F.xxhash64(*ZONE_TIME), HLL_BITS).alias("readings"),
+            F.count_if(is_line).alias("n_lines"),
+            F.hll_sketch_agg(F.when(is_line, F.xxhash64("zone")), HLL_BITS).alias("zones"),
+            F.hll_sketch_agg(F.when(is_line, F.xxhash64(*ZONE_TIME)), HLL_BITS).alias("readings"),
         )
         .rollup("year", "month")
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.hll_sketch_estimate(F.hll_union_agg("zones")).alias("approx_zones"),
             F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("approx_readings"),
+            (F.grouping("year") == 1).alias("is_overall"),
         )
+        .where(F.col("is_overall") | F.col("year").isNotNull())
+        .drop("is_overall")
     )
