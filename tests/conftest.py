@@ -33,13 +33,20 @@ def awkward_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_tables(sample_folder):
+    return os.path.join(sample_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_tables(sample_folder):
+    return os.path.join(sample_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

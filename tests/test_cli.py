@@ -9,18 +9,19 @@ from zonewatt.jobs.train import load_model
 
 
 def test_the_five_jobs_in_turn(spark, tmp_path):
-    lines = "".join(f"2025-11-05 {hour:02}:00:00,a,{hour}\n" for hour in range(24))
+    lines = "".join(f"11/5/2025_{hour},a,{hour}\n" for hour in range(24))
     (tmp_path / "load.csv").write_text("datetime_beginning_ept,load_area,mw\n" + lines)
     (tmp_path / "zones.json").write_text('{"A": [1, 2]}')
     observations = [(1, 2, "2025-11-05 10:00", 7), (1, 2, "2025-11-06", 8)]
     schema = "lat double, lon double, time timestamp_ntz, temp double"
     pq.write_table(arrow_table(schema, observations), tmp_path / "observations.parquet")
 
+    load = "--load ~/load*.csv --time-format M/d/yyyy_H"
     provider = "--zone-map ~/zones.json --observations ~/observations.parquet"
     for command in (
-        "train --load ~/load*.csv --model ~/model",
+        f"train {load} --model ~/model",
         "predict --date 2025-11-12 --model ~/model --zones A,,b --out ~/forecast",
-        f"download --load ~/load*.csv {provider} --out ~/weather",
+        f"download {load} {provider} --out ~/weather",
         "split --weather ~/weather --folder ~/split",
         f"renew {provider} --folder ~/split",
     ):
@@ -28,8 +29,9 @@ def test_the_five_jobs_in_turn(spark, tmp_path):
 
     assert len(csv_lines(tmp_path / "forecast")[1]) == 48
     period = tmp_path / "split/periods/weather_period=2025_nov"
-    assert csv_lines(period) == ("timestamp,zone,temp", ["2025-11-05 10:00:00,A,7.0"])
-    assert len(csv_lines(tmp_path / "split/weather_2025_nov.csv")[1]) == 2
+    renewed = ["2025-11-05 10:00:00,A,7.0", "2025-11-06 00:00:00,A,8.0"]
+    assert csv_lines(period) == ("timestamp,zone,temp", renewed)
+    assert {file.parent for file in (tmp_path / "split").rglob("*.csv")} == {period}
 
 
 def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path):

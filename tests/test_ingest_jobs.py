@@ -1,17 +1,23 @@
 """The stored load tables under repeated, overlapping and interrupted updates."""
 
 import logging
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import LOAD_SCHEMA, at, frame, raw_file
 from tests.comparison import csv_lines, rows_of
 from tests.failures import stopping_at
 from zonewatt.errors import MissingColumnError, NoDataError
+from zonewatt.jobs import train
 from zonewatt.jobs.ingest import CorrectedLoadTable, LoadTable, export_load, quarantine
 from zonewatt.jobs.train import IncrementalModel, load_model
 from zonewatt.operators.load import clean_load, covered_dates, date_span, valid_lines
-from zonewatt.sources.parquet_tables import MonthlyTable, ParquetTable
+from zonewatt.sources.versioned_tables import VersionedTable
+from zonewatt.streaming.load import DailyLoad, ModelUpdater
 
 MONDAYS = ["2025-10-20 00:00:00", "2025-10-27 00:00:00", "2025-11-03 00:00:00"]
 
@@ -45,7 +51,7 @@ def test_a_span_needs_a_valid_time_but_no_zone_or_load(spark):
 def test_a_merge_can_be_interrupted_and_repeated(spark, tmp_path, history, increment):
     table = LoadTable(spark, f"{tmp_path}/load")
     table.ingest(history)
-    with stopping_at(MonthlyTable, "publish"):
+    with stopping_at(VersionedTable, "upsert"):
         table.merge(increment)
     assert {MONDAYS[0], MONDAYS[1]} <= {time for (time,) in rows_of(table.read(), "timestamp")}
     for _ in range(2):
@@ -60,7 +66,7 @@ def test_a_merge_can_be_interrupted_and_repeated(spark, tmp_path, history, incre
 def test_corrections_count_each_line_once_across_batches(spark, tmp_path, history, increment):
     table = CorrectedLoadTable(spark, str(tmp_path))
     table.upsert(increment)
-    with stopping_at(MonthlyTable, "overwrite_months"):
+    with stopping_at(table.corrected, "upsert"):
         table.upsert(valid_lines(history))
     table.upsert(valid_lines(history).union(increment))
     assert rows_of(table.read(), "timestamp", "load_mw", "n_lines", "corrected") == [
@@ -72,8 +78,8 @@ def test_corrections_count_each_line_once_across_batches(spark, tmp_path, histor
 
 @pytest.mark.parametrize(
     "step",
-    [(MonthlyTable, "stage"), (MonthlyTable, "publish"), (ParquetTable, "_replace")],
-    ids=["staging readings", "publishing readings", "publishing the model"],
+    [(VersionedTable, "upsert"), (IncrementalModel, "_publish")],
+    ids=["storing readings", "publishing the model"],
 )
 def test_a_model_update_counts_once_wherever_it_was_stopped(
     spark, tmp_path, history, increment, step
@@ -87,6 +93,86 @@ def test_a_model_update_counts_once_wherever_it_was_stopped(
     assert rows_of(model.read(), "load_mean", "n_readings") == [(30, 3)]
 
 
+def test_the_old_model_stays_readable_if_a_task_fails_while_the_new_is_written(
+    spark, tmp_path, history, increment, monkeypatch
+):
+    model = IncrementalModel(spark, str(tmp_path))
+    model.rebuild(valid_lines(history))
+    failure = F.raise_error(F.lit("stopped by the test")).cast("double")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="by the test"):
+        patch.setattr(train, "_updated_cells", lambda old, *_: old.withColumn("load_mean", failure))
+        model.update(increment)
+    assert rows_of(load_model(spark, model.model_path).cells) == [("A", 0, 0, 15)]
+    model.update(increment.limit(0))
+    assert rows_of(load_model(spark, model.model_path).cells) == [("A", 0, 0, 30)]
+
+
+@pytest.mark.parametrize("spike", ["9.9e37", "-1.7e308", "999999.999999", "5e-324"])
+def test_a_displaced_spike_leaves_no_trace_in_the_mean(spark, tmp_path, spike):
+    job = ModelUpdater(spark, str(tmp_path))
+    job.process(raw_file(spark, "b.csv", (MONDAYS[0], "A", spike), (MONDAYS[1], "A", "100")), 0)
+    assert rows_of(job.result(), "load_mean") == [(pytest.approx(float(spike) / 2 + 50),)]
+    job.model.update(valid_lines(raw_file(spark, "a.csv", (MONDAYS[0], "A", "120"))))
+    assert rows_of(job.result(), "load_mean", "n_readings") == [(110.0, 2)]
+
+
+def written_rows(folder):
+    """Map each data file, with the time of its writing, to its number of rows."""
+    files = Path(folder).rglob("part-*.parquet")
+    return {(file, file.stat().st_mtime_ns): pq.read_metadata(file).num_rows for file in files}
+
+
+@pytest.mark.parametrize(
+    ("apply", "n_written"),
+    [
+        (lambda spark, path, raw, _: LoadTable(spark, path).merge(valid_lines(raw)), 1),
+        (lambda spark, path, raw, _: CorrectedLoadTable(spark, path).upsert(valid_lines(raw)), 2),
+        (lambda spark, path, raw, batch: DailyLoad(spark, path).process(raw, batch), 2),
+    ],
+    ids=["a reading", "a line and its reading", "a line and its day"],
+)
+def test_one_new_line_writes_only_its_own_rows_once(spark, tmp_path, apply, n_written):
+    times = [str(at("2025-11-01", hour)) for hour in range(100)]
+    month = [(time, zone, "1", time) for time in times for zone in "ABC"]
+    apply(spark, str(tmp_path), raw_file(spark, "b.csv", *month), 0)
+    before = written_rows(tmp_path)
+    apply(spark, str(tmp_path), raw_file(spark, "a.csv", (times[5], "A", "2", times[6])), 1)
+    after = written_rows(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(after.values()) - sum(before.values()) == n_written
+
+
+def test_compacting_changes_neither_the_readings_nor_the_next_model(
+    spark, tmp_path, history, increment
+):
+    model = IncrementalModel(spark, str(tmp_path))
+    model.rebuild(valid_lines(history))
+    model.update(increment)
+    readings = rows_of(model.readings.read())
+    assert [Path(path).name for path in model.readings.compact()] == ["full=1", "changes=2"]
+    assert rows_of(model.readings.read()) == readings
+    model.update(increment)
+    assert rows_of(model.read(), "load_mean", "n_readings") == [(30, 3)]
+
+
+def test_further_time_formats_are_read_only_when_named(awkward_spark, tmp_path, caplog):
+    times = ["3/9/2025 2:00", " 2025-03-09 02:00", "2025-03-16 02:00:00", "2/30/2025 2:00"]
+    lines = [(time, "A", str(10 * n)) for n, time in enumerate([*times, "3/9/2025 24:00"], 1)]
+    raw, path = raw_file(awkward_spark, "a.csv", *lines), f"{tmp_path}/model"
+    assert rows_of(train.train(raw, path)) == [("A", 6, 2, 30)]
+    assert "'bad_timestamp': 4" in caplog.text
+    formats = ["M/d/yyyy H:mm", "yyyy-MM-dd HH:mm"]
+    assert rows_of(train.train(raw, path, formats, with_counts=True)) == [("A", 6, 2, 20, 2)]
+
+
+@pytest.mark.parametrize("lines", [[], [("10/20/2025 0:00", "A", "5")]])
+def test_training_without_a_valid_line_keeps_the_old_model(spark, tmp_path, history, lines):
+    train.train(history, f"{tmp_path}/model")
+    with pytest.raises(NoDataError, match="No load line is valid"):
+        train.train(raw_file(spark, "a.csv", *lines), f"{tmp_path}/model")
+    assert rows_of(load_model(spark, f"{tmp_path}/model").cells) == [("A", 0, 0, 15)]
+
+
 def test_quarantine_and_ingest_account_for_every_line(spark, odd_tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "zonewatt")
     raw = spark.read.parquet(f"{odd_tables}/load_readings.parquet")

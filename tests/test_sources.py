@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from tests.comparison import rows_of
 from tests.odd_tables import ZONE_COORDS
 from zonewatt import workspace
 from zonewatt.errors import MissingColumnError, NoDataError, UnsafeOverwriteError, ZonewattError
+from zonewatt.jobs.train import train_from_files
 from zonewatt.plans.weather_steps import scan_zone_coords
 from zonewatt.sources.csv_files import scan_load_files, scan_weather_files
-from zonewatt.sources.csv_tables import write_csv
+from zonewatt.sources.csv_tables import read_csv, write_csv
 from zonewatt.sources.deliveries import unpack_delivery
 from zonewatt.sources.parquet_tables import MonthlyTable
 from zonewatt.sources.zone_map import read_zones, write_zone_map
@@ -28,7 +30,7 @@ def test_a_file_shared_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     lines = [f"{n},zone,time\r\n" + "\r\n" * (n % 7 == 0) for n in range(1, 2_001)]
     (tmp_path / "big.csv").write_text("\n" * 3_000 + "MW,load_area," + HEADER + "".join(lines))
-    rows = scan_load_files(session, f"{tmp_path}/*.csv").rows
+    rows = scan_load_files(session, f"{tmp_path}/*.csv").numbered()
     assert rows_of(rows, "line_no", "mw") == [(n, str(n)) for n in range(1, 2_001)]
 
 
@@ -46,11 +48,38 @@ def test_an_incomplete_file_fails_or_is_skipped_and_reported(spark, tmp_path, ca
         scan_load_files(spark, f"{tmp_path}/*.csv")
 
     scan = scan_load_files(spark, f"{tmp_path}/*.csv", skip_incomplete=True)
-    assert rows_of(scan.rows, "file_name") == [("good.csv",)]
+    assert rows_of(scan.numbered(), "file_name") == [("good.csv",)]
     assert rows_of(scan.skipped, "file_name") == [("bad.csv",)]
     assert "bad.csv" in caplog.text
 
 
+def test_training_lists_every_skipped_file_and_copies_no_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lines = (f"2025-11-03 05:00:00,a,{n}\n" for n in range(7, 3_000))
+    (tmp_path / "good.csv").write_text(HEADER + "".join(lines))
+    for n in range(25):
+        (tmp_path / f"bad{n}.csv").write_text("mw\n1\n" * (n % 2))
+    scratch = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.iterdir())
+
+    model = train_from_files(session, f"{tmp_path}/*.csv", f"{tmp_path}/model", skip_incomplete=True)
+    assert rows_of(model) == [("A", 0, 5, 7)]
+    skipped = spark.read.parquet(f"{tmp_path}/model_skipped_files")
+    assert rows_of(skipped, "file_name") == sorted((f"bad{n}.csv",) for n in range(25))
+    stored = [file for new in set(scratch.iterdir()) - earlier for file in new.rglob("part-*")]
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == 26 + 1
+
+
+def test_one_large_csv_file_is_shared_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    (tmp_path / "big.csv").write_text(",a,a\n" + "1,2,3\n" * 2_000)
+    rows = read_csv(session, f"{tmp_path}/big.csv")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert rows_of(rows) == [("1", "2", "3")] * 2_000
+
+
 def test_a_weather_file_needs_a_time_column(spark, tmp_path):
     (tmp_path / "days.csv").write_text("day,zone,temp\n2025-01-01 00:00:00,N,1\n")
     with pytest.raises(MissingColumnError, match="timestamp"):
@@ -86,6 +115,30 @@ def test_a_zone_map_must_be_a_json_object(spark, tmp_path):
         read_zones(spark, f"{tmp_path}/zones.json")
 
 
+@pytest.mark.parametrize("text", ['{"A": 1, "B": [3', '{"A": 1, "B": 3', '{"A": 1,, "B": 2}'])
+def test_a_damaged_zone_map_is_refused(spark, tmp_path, text):
+    # The damage is made up for the test.
+    (tmp_path / "zones.json").write_text(text)
+    with pytest.raises(PySparkException, match="not a JSON object"):
+        read_zones(spark, f"{tmp_path}/zones.json")
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_zone_map_of_many_splits_is_streamed_entry_by_entry(spark, tmp_path, indent):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    zones = {f'{n}, "}}]\\': [n, -n, {"note": "[,"}] for n in range(500)}
+    (tmp_path / "zones.json").write_text(json.dumps(zones, indent=indent))
+    found = read_zones(session, f"{tmp_path}/zones.json")
+    assert rows_of(found) == sorted((zone, *point[:2], True) for zone, point in zones.items())
+
+
+def test_an_empty_zone_map_survives_writing_and_reading(spark, tmp_path):
+    write_zone_map(frame(spark, "zone string, coords string", []), f"{tmp_path}/map")
+    assert rows_of(read_zones(spark, f"{tmp_path}/map")) == []
+
+
 def test_the_zone_map_survives_writing_and_reading(spark, odd_tables, tmp_path):
     write_zone_map(spark.read.parquet(f"{odd_tables}/zone_coords.parquet"), f"{tmp_path}/map")
     [file] = (tmp_path / "map").glob("part-*")

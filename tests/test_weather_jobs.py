@@ -14,7 +14,14 @@ from zonewatt.errors import MissingColumnError, NoDataError, ZonewattError
 from zonewatt.functions.times import DateRange
 from zonewatt.jobs import nightly
 from zonewatt.jobs.split import read_periods, split_weather
-from zonewatt.jobs.weather import Provider, WeatherTable, backfill, download_dates, download_month
+from zonewatt.jobs.weather import (
+    Provider,
+    WeatherTable,
+    backfill,
+    download_dates,
+    download_month,
+    renew_period,
+)
 from zonewatt.operators.periods import Period
 
 NOVEMBER = DateRange.of_month(2025, 11)
@@ -182,3 +189,50 @@ def test_a_restarted_night_redoes_only_unfinished_jobs(spark, provider, tmp_path
         ("train", 30, 1),
     ]
     assert read_periods(spark, str(tmp_path)).count() == 2 + 5
+
+    next_night = dataclasses.replace(night, forecast_date=dt.date(2025, 11, 13))
+    next_night.run(stop_after="predict")
+    assert {path.name for path in tmp_path.glob("predictions/*")} == {"11-12.csv", "11-13.csv"}
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_a_split_refuses_files_with_reordered_columns(spark, tmp_path, overwrite):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("time,temp,rhum\n2018-05-01 01:00:00,5,80\n")
+    split_weather(spark, f"{tmp_path}/in", str(tmp_path), overwrite)
+    (tmp_path / "in/b.csv").write_text("time,rhum,temp\n2018-05-01 02:00:00,80,5\n")
+    with pytest.raises(Exception, match="header"):
+        split_weather(spark, f"{tmp_path}/in", str(tmp_path), overwrite)
+    assert csv_lines(tmp_path / "periods/weather_period=2018")[1] == ["2018-05-01 01:00:00,5,80"]
+
+
+def test_a_renewal_replaces_one_period_and_an_empty_one_changes_nothing(spark, provider, archive):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (archive / "out").rglob("part-*")}
+
+    split_weather(spark, f"{archive}/all.csv", f"{archive}/out")
+    others = {path: time for path, time in files().items() if "2025_nov" not in str(path)}
+    for _ in range(2):
+        renew_period(provider, f"{archive}/out")
+    assert csv_lines(archive / "out/periods/weather_period=2025_nov")[1] == [
+        "2025-11-01 00:00:00,NORTH,3.5,71.0",
+        "2025-11-30 23:00:00,NORTH,-1.0,",
+        "2025-11-01 00:00:00,TWIN,3.5,71.0",
+        "2025-11-30 23:00:00,TWIN,-1.0,",
+        "2025-11-15 12:00:00,south,12.0,55.0",
+    ]
+    renewed = files()
+    assert others and others.items() <= renewed.items()
+    with pytest.raises(NoDataError):
+        renew_period(provider, f"{archive}/out", 2030, 1)
+    assert files() == renewed
+
+
+def test_every_skipped_zone_is_in_the_stored_report(spark, provider, tmp_path):
+    skipped = {f"Z{n}": "[0, 0]" if n % 2 else "broken" for n in range(25)}
+    provider = Provider(provider.observations, zone_map(spark, NORTH="[42, -80]", **skipped))
+    WeatherTable(spark, f"{tmp_path}/table").refresh_month(provider)
+    renew_period(provider, f"{tmp_path}/split")
+    for report in ("table_2025_nov_zones", "split/2025_nov_zones"):
+        stored = spark.read.parquet(f"{tmp_path}/{report}").dropna()
+        assert rows_of(stored, "zone") == [(zone,) for zone in sorted(skipped)]

@@ -12,7 +12,7 @@ from zonewatt.jobs.nightly import JOBS, NightlyRun
 from zonewatt.jobs.predict import predict_day
 from zonewatt.jobs.split import split_weather
 from zonewatt.jobs.train import DEFAULT_MODEL_PATH, train_from_files
-from zonewatt.jobs.weather import Provider, backfill, download_month
+from zonewatt.jobs.weather import Provider, backfill, renew_period
 from zonewatt.operators.weather_requests import DEFAULT_MONTH, DEFAULT_YEAR
 from zonewatt.plans.catalog import named_queries
 from zonewatt.reporting import log
@@ -41,7 +41,7 @@ def _provider(spark: SparkSession, args: Namespace) -> Provider:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the baseline model from CSV load exports."""
-    train_from_files(spark, args.load, args.model, args.skip_incomplete)
+    train_from_files(spark, args.load, args.model, args.skip_incomplete, args.time_format)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -54,24 +54,28 @@ def _download(spark: SparkSession, args: Namespace) -> None:
     """Collect every zone's weather over the dates that the load covers."""
     raw = None
     if not (args.start and args.end):
-        raw = scan_load_files(spark, args.load, args.skip_incomplete, required=[RAW_TIME]).rows
-    backfill(_provider(spark, args), raw, args.out, args.start, args.end)
+        scan = scan_load_files(spark, args.load, args.skip_incomplete, required=[RAW_TIME])
+        raw = scan.report_beside(args.out).records()
+    backfill(_provider(spark, args), raw, args.out, args.start, args.end, args.time_format)
 
 
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Split a weather CSV into one output per calendar period."""
-    split_weather(spark, args.weather, args.folder, args.overwrite, multiline=args.multiline)
+    options = {"multiline": args.multiline, "time_formats": args.time_format}
+    split_weather(spark, args.weather, args.folder, args.overwrite, **options)
 
 
 def _renew(spark: SparkSession, args: Namespace) -> None:
-    """Fetch one month of weather again and replace that month's output."""
-    download_month(_provider(spark, args), args.folder, args.year, args.month)
+    """Fetch one month of weather again and replace that month's period of a split."""
+    renew_period(_provider(spark, args), args.folder, args.year, args.month)
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
-    """Run all five jobs into one folder, skipping those that are finished there."""
-    raw = scan_load_files(spark, args.load, args.skip_incomplete).rows
-    NightlyRun(spark, raw, _provider(spark, args), args.date, args.folder).run(args.only).show()
+    """Run all five jobs into one folder, skipping those that are finished for this date."""
+    scan = scan_load_files(spark, args.load, args.skip_incomplete)
+    raw, provider = scan.report_beside(f"{args.folder}/load").records(), _provider(spark, args)
+    night = NightlyRun(spark, raw, provider, args.date, args.folder, time_formats=args.time_format)
+    night.run(args.only).show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -91,9 +95,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    load, model, provider, date, folder = (ArgumentParser(add_help=False) for _ in range(5))
+    load, times, model, provider, date, folder = (ArgumentParser(add_help=False) for _ in range(6))
     load.add_argument("--load", required=True, help="glob pattern of the CSV load exports")
     load.add_argument("--skip-incomplete", action="store_true", help="skip files lacking a column")
+    times.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        help='also accept times in this pattern, such as "M/d/yyyy H:mm"; may be repeated',
+    )
     model.add_argument("--model", default=DEFAULT_MODEL_PATH, help="where the model is stored")
     provider.add_argument("--zone-map", required=True, help="JSON object of zone to [lat, lon]")
     provider.add_argument("--observations", required=True, help="Parquet table of observations")
@@ -108,18 +118,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("train", _train, load, model)
+    command("train", _train, load, times, model)
 
     predict = command("predict", _predict, date, model)
     predict.add_argument("--zones", help="zones joined by commas; all zones if left out")
     predict.add_argument("--out", help="output path instead of predictions/MM-DD.csv")
 
-    download = command("download", _download, load, provider)
+    download = command("download", _download, load, times, provider)
     download.add_argument("--out", default="weather/hourly.csv", help="output path")
     download.add_argument("--start", type=as_date, help="first date instead of the load's")
     download.add_argument("--end", type=as_date, help="last date instead of the load's")
 
-    split = command("split", _split, folder)
+    split = command("split", _split, times, folder)
     split.add_argument("--weather", required=True, help="the CSV file or folder to split")
     split.add_argument("--overwrite", action="store_true", help="also clear periods without rows")
     split.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
@@ -128,7 +138,7 @@ def _parser() -> ArgumentParser:
     renew.add_argument("--year", type=int, default=DEFAULT_YEAR)
     renew.add_argument("--month", type=int, default=DEFAULT_MONTH, choices=range(1, 13))
 
-    nightly = command("nightly", _nightly, load, provider, date, folder)
+    nightly = command("nightly", _nightly, load, times, provider, date, folder)
     nightly.add_argument("--only", choices=JOBS, help="run just this job")
 
     stream = command("stream", _stream, folder)

@@ -27,6 +27,10 @@ class SharedPath:
         """Count the files and folders that the path matches as a glob pattern."""
         return len(self._fs.globStatus(self._path) or ())
 
+    def matching_names(self) -> list[str]:
+        """Name the few files and folders that the path matches as a glob pattern."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path) or ()]
+
     def has_content(self) -> bool:
         """Tell whether a file is there and holds at least one byte."""
         return self._fs.isFile(self._path) and self._fs.getFileStatus(self._path).getLen() > 0

@@ -1,12 +1,11 @@
 """Parsing, calendar arithmetic and clock conversion.
 
-Every time is a ``timestamp_ntz``. Nothing here passes through a zoned timestamp, so no result
-depends on the session's time zone.
+Every time is a ``timestamp_ntz``, and no result depends on the session's time zone.
 """
 
 import calendar
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -33,14 +32,25 @@ def _us_time(text: Column) -> Column:
     )
 
 
-def parse_timestamp(text: Column) -> Column:
+def _patterned_time(text: Column, pattern: str) -> Column:
+    """Only Spark's parser of instants gives null for bad text, so the text is read as UTC."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(instant))
+    first, last = ((day - _EPOCH).days * 86_400 for day in (dt.date.min, dt.date.max))
+    is_real = F.unix_seconds(instant).between(first, last + 86_399)
+    return F.when(is_real, midnight(_EPOCH) + since_epoch)
+
+
+def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read stripped text as ``2025-11-03 14:00:00`` (space or T) or ``11/3/2025 2:00:00 PM``.
 
-    Any other text, and any impossible date or time of day, gives null.
+    After those, ``formats`` are tried in turn: Spark datetime patterns such as ``M/d/yyyy H:mm``,
+    read to the second. Any other text, and any impossible date or time of day, gives null.
     """
     us_time = F.when(text.rlike(_US_TIME), _us_time(text))
     iso_time = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
-    return F.when(text.endswith("M"), us_time).otherwise(iso_time)
+    standard = F.when(text.endswith("M"), us_time).otherwise(iso_time)
+    return F.coalesce(standard, *(_patterned_time(text, pattern) for pattern in formats))
 
 
 def parse_date(text: Column) -> Column:

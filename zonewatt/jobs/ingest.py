@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.operators.load import first_wins, latest_received, merge_readings, valid_lines
+from zonewatt.operators.load import first_wins, latest_received, valid_lines, winning_lines
 from zonewatt.operators.load_audit import dropped_lines
 from zonewatt.operators.ranking import with_position
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import LINE_ORDER, LINE_SCHEMA, READING, READING_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import read_csv, write_csv
-from zonewatt.sources.parquet_tables import Days, MonthlyTable
+from zonewatt.sources.parquet_tables import Days
+from zonewatt.sources.versioned_tables import VersionedTable
 from zonewatt.workspace import cached, save_parquet
 
 _CORRECTED_SCHEMA = (
@@ -21,7 +22,7 @@ _CORRECTED_SCHEMA = (
 _EXPORT_SCHEMA = "position bigint, zone string, timestamp timestamp_ntz, load_mw double"
 
 
-class LoadTable:
+class LoadTable(VersionedTable):
     """The clean load table: per zone and time, the first valid line and where it came from.
 
     ``change`` tells what merges have done to a reading since the last full ingest: it was
@@ -29,50 +30,44 @@ class LoadTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MonthlyTable(spark, path, f"{READING_SCHEMA}, change string")
-
-    def read(self) -> DataFrame:
-        """Read the stored readings."""
-        return self._table.read()
+        super().__init__(spark, path, f"{READING_SCHEMA}, change string")
 
     def ingest(self, raw: DataFrame) -> None:
         """Replace the table with the readings of all raw lines."""
-        self._table.overwrite(first_wins(valid_lines(raw)).withColumn("change", F.lit("kept")))
+        self.replace(first_wins(valid_lines(raw)).withColumn("change", F.lit("kept")))
 
     def merge(self, lines: DataFrame) -> None:
-        """Merge new valid lines in, rewriting only their months. Safe to repeat."""
-        change = (
-            F.when(~F.col("is_new"), F.col("stored.change"))
-            .when(F.col("stored").isNull(), "inserted")
-            .otherwise("replaced")
-        )
-        self._table.update_months(
-            Days.of(lines).months(),
-            lambda stored: merge_readings(stored, lines).withColumn("change", change),
-        )
+        """Merge valid lines in, reading only their days and writing only those that win.
+
+        Safe to repeat.
+        """
+        change = F.when(F.col("displaced_mw").isNull(), "inserted").otherwise("replaced")
+        winners = winning_lines(self.read_history(Days.of(lines)), lines)
+        self.upsert(winners.withColumn("change", change))
 
 
 class CorrectedLoadTable:
     """A load table in which the last received value wins.
 
-    Every valid line is kept once, under its file and line number. Months that receive lines are
-    derived anew from those, so batches may overlap, repeat or be interrupted.
+    Every valid line is kept once, under its file and line number. The readings that receive lines
+    are derived anew from those, so batches may overlap, repeat or be interrupted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._lines = MonthlyTable(spark, f"{folder}/lines", LINE_SCHEMA)
-        self._corrected = MonthlyTable(spark, f"{folder}/corrected", _CORRECTED_SCHEMA)
+        self.lines = VersionedTable(spark, f"{folder}/lines", LINE_SCHEMA, LINE_ORDER)
+        self.corrected = VersionedTable(spark, f"{folder}/corrected", _CORRECTED_SCHEMA)
 
     def read(self) -> DataFrame:
         """Read the corrected readings."""
-        return self._corrected.read()
+        return self.corrected.read()
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply a batch of valid lines."""
         with cached(lines.select(*READING, *LINE_ORDER, "received_at")) as new:
             days = Days.of(new)
-            self._lines.append_new(new, LINE_ORDER, days)
-        self._corrected.overwrite_months(latest_received(self._lines.read_months(days.months())))
+            self.lines.insert_new(new, days)
+            touched = self.lines.read_history(days).join(new, list(ZONE_TIME), "semi")
+            self.corrected.upsert(latest_received(touched))
 
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
@@ -85,4 +80,4 @@ def quarantine(raw: DataFrame, path: str) -> DataFrame:
 def export_load(load: DataFrame, path: str) -> DataFrame:
     """Write clean load as numbered CSV rows in one order by zone and time, and read it back."""
     write_csv(with_position(load.select(*READING), ZONE_TIME), path)
-    return read_csv(load.sparkSession, path, _EXPORT_SCHEMA).fillna({"zone": ""})
+    return read_csv(load.sparkSession, path, _EXPORT_SCHEMA, multiline=True).fillna({"zone": ""})

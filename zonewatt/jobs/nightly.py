@@ -1,6 +1,7 @@
 """The five nightly jobs behind one entry point that can be started again after a stop."""
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from zonewatt.errors import ZonewattError
 from zonewatt.filesystem import is_complete
 from zonewatt.jobs.predict import forecast_path, predict_day, read_forecast
-from zonewatt.jobs.split import read_periods, split_weather, write_periods
+from zonewatt.jobs.split import read_periods, split_weather
 from zonewatt.jobs.train import train
-from zonewatt.jobs.weather import Provider, backfill, read_download
+from zonewatt.jobs.weather import Provider, backfill, read_download, replace_period
 from zonewatt.operators.periods import DEFAULT_PERIODS, Period
 from zonewatt.reporting import log
 from zonewatt.sources.parquet_tables import read_existing
@@ -27,7 +28,8 @@ class NightlyRun:
 
     A job's receipt is written only after its output is committed, and only a committed receipt
     marks the job as finished. Every job replaces its output, so an unfinished one simply runs
-    again. ``renew`` fetches the last of the ``periods`` anew.
+    again. Receipts are kept per forecast date, so the next night in the same folder does all its
+    work. ``renew`` fetches the last of the ``periods`` anew.
     """
 
     spark: SparkSession
@@ -36,6 +38,7 @@ class NightlyRun:
     forecast_date: dt.date
     folder: str
     periods: tuple[Period, ...] = DEFAULT_PERIODS
+    time_formats: Sequence[str] = ()
 
     def run(self, only: str | None = None, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished jobs, or ``only`` one of them, and return all receipts so far."""
@@ -60,7 +63,7 @@ class NightlyRun:
         return read_existing(self.spark, "job string, n_rows bigint, n_zones bigint", *paths)
 
     def _receipt_path(self, job: str) -> str:
-        return f"{self.folder}/receipts/{job}"
+        return f"{self.folder}/receipts/{self.forecast_date}/{job}"
 
     def _run_job(self, job: str) -> None:
         if JOBS[job] and not self.is_finished(JOBS[job]):
@@ -89,7 +92,7 @@ class NightlyRun:
         return f"{self.folder}/weather.csv"
 
     def _train(self) -> DataFrame:
-        return train(self.raw_load, self._model_path)
+        return train(self.raw_load, self._model_path, self.time_formats)
 
     def _predict(self) -> DataFrame:
         path = forecast_path(self.forecast_date, f"{self.folder}/predictions")
@@ -97,7 +100,7 @@ class NightlyRun:
         return read_forecast(self.spark, path)
 
     def _download(self) -> DataFrame:
-        backfill(self.provider, self.raw_load, self._download_path)
+        backfill(self.provider, self.raw_load, self._download_path, time_formats=self.time_formats)
         return read_download(self.spark, self._download_path)
 
     def _split(self) -> DataFrame:
@@ -107,6 +110,5 @@ class NightlyRun:
 
     def _renew(self) -> DataFrame:
         period = self.periods[-1]
-        self.provider.require_data(period.dates())
-        write_periods(self.provider.fetch(period.dates()), self.folder, periods=[period])
+        replace_period(self.provider, self.folder, period)
         return read_periods(self.spark, self.folder).where(F.col("period") == period.label)

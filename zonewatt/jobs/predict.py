@@ -40,7 +40,7 @@ def forecast_path(date: dt.date, folder: str = DEFAULT_FORECAST_FOLDER) -> str:
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Read a written forecast."""
-    return read_csv(spark, path, FORECAST_SCHEMA).fillna({"zone": ""})
+    return read_csv(spark, path, FORECAST_SCHEMA, multiline=True).fillna({"zone": ""})
 
 
 def predict_day(

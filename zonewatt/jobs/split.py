@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.filesystem import SharedPath
 from zonewatt.functions.text import null_if_missing
 from zonewatt.operators.columns import parse_time_column
 from zonewatt.operators.periods import DEFAULT_PERIODS, Period, period_of
 from zonewatt.operators.weather import measures_of
 from zonewatt.reporting import log
 from zonewatt.schemas import WEATHER_SCHEMA
+from zonewatt.sources.csv_files import require_one_header
 from zonewatt.sources.csv_tables import read_csv, write_csv_partitions
 
 # Names the folder of each period. It is not a column of the files.
@@ -43,15 +45,19 @@ def split_weather(
     overwrite: bool = False,
     periods: Sequence[Period] = DEFAULT_PERIODS,
     multiline: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> SplitReport:
     """Split a weather CSV of any size and any columns, in one pass and without a shuffle.
 
     The time column is renamed ``timestamp``; rows without a valid time are dropped. Set
-    ``multiline`` if quoted fields may hold line breaks; each file is then read by one task.
+    ``multiline`` if quoted fields may hold line breaks; each file is then read by one task. Files
+    whose headers differ are refused, and the stored periods then stay as they are.
     """
+    if overwrite and not SharedPath(spark, in_path).has_content():
+        require_one_header(spark, in_path)
     text = read_csv(spark, in_path, multiline=multiline)
     blanked = text.withColumns({name: null_if_missing(F.col(name)) for name in measures_of(text)})
-    return write_periods(parse_time_column(blanked), folder, overwrite, periods)
+    return write_periods(parse_time_column(blanked, time_formats), folder, overwrite, periods)
 
 
 def write_periods(
@@ -82,5 +88,5 @@ def write_periods(
 
 def read_periods(spark: SparkSession, folder: str, schema: str = WEATHER_SCHEMA) -> DataFrame:
     """Read all outputs, whose files have the columns of ``schema``, with their ``period``."""
-    rows = read_csv(spark, periods_folder(folder), f"{schema}, {PERIOD_KEY} string")
+    rows = read_csv(spark, periods_folder(folder), f"{schema}, {PERIOD_KEY} string", multiline=True)
     return rows.select(F.col(PERIOD_KEY).alias("period"), "*").drop(PERIOD_KEY)

@@ -1,19 +1,27 @@
 """Training, storing and updating the baseline model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.errors import NoDataError
 from zonewatt.functions.times import week_slot
 from zonewatt.operators.baseline import Baseline, weekly_profile
-from zonewatt.operators.load import clean_load, first_wins, merge_readings
+from zonewatt.operators.load import DEFECTS, defect, first_wins, parse_lines, winning_lines
 from zonewatt.reporting import log
 from zonewatt.schemas import CELL, LINE_ORDER, MODEL_SCHEMA, READING, READING_SCHEMA
 from zonewatt.sources.csv_files import scan_load_files
-from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
-from zonewatt.workspace import cached, save_parquet
+from zonewatt.sources.parquet_tables import Days, read_existing
+from zonewatt.sources.versioned_tables import VersionedTable, live_versions
+from zonewatt.workspace import cached, materialize, save_parquet
 
 DEFAULT_MODEL_PATH = "models/baseline.parquet"
 
+# Loads are summed exactly, as decimals, in classes that span this many orders of magnitude.
+_CLASS_DIGITS = 8
+_EXACT_SUM = "decimal(38, 19)"
+
 
 def save_model(cells: DataFrame, model_path: str) -> DataFrame:
     """Replace the stored model, report its size and return it as read back."""
@@ -23,13 +31,31 @@ def save_model(cells: DataFrame, model_path: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, model_path: str = DEFAULT_MODEL_PATH) -> Baseline:
-    """Read a stored model and check that its keys are unique and its means present."""
-    return Baseline.from_cells(spark.read.parquet(model_path))
+    """Read a stored model, or its newest complete version, and check its keys and means."""
+    versions = live_versions(spark, model_path)
+    return Baseline.from_cells(spark.read.parquet(versions[-1].path if versions else model_path))
 
 
-def train(raw: DataFrame, model_path: str = DEFAULT_MODEL_PATH) -> DataFrame:
-    """Clean raw lines and store their mean load per zone, weekday and hour."""
-    return save_model(weekly_profile(clean_load(raw)), model_path)
+def train(
+    raw: DataFrame,
+    model_path: str = DEFAULT_MODEL_PATH,
+    time_formats: Sequence[str] = (),
+    with_counts: bool = False,
+) -> DataFrame:
+    """Clean raw lines and store their mean load per zone, weekday and hour.
+
+    ``time_formats`` are Spark datetime patterns to accept besides the standard formats. Dropped
+    lines are reported by reason. If no line is valid, the job fails and the old model stays.
+    """
+    dropped = Observation()
+    counts = (F.count_if(defect() == reason).alias(reason) for reason in DEFECTS)
+    lines = parse_lines(raw, time_formats).observe(dropped, *counts).dropna(subset=READING)
+    cells = materialize(weekly_profile(first_wins(lines), with_counts))
+    if cells.isEmpty():
+        raise NoDataError("No load line is valid; check the format of the times")
+    if any(dropped.get.values()):
+        log.warning("Lines dropped, by reason: %s", str(dropped.get))
+    return save_model(cells, model_path)
 
 
 def train_from_files(
@@ -37,82 +63,94 @@ def train_from_files(
     pattern: str,
     model_path: str = DEFAULT_MODEL_PATH,
     skip_incomplete: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Train on the CSV exports that match a glob pattern."""
-    return train(scan_load_files(spark, pattern, skip_incomplete).rows, model_path)
+    """Train on the CSV exports that match a glob pattern, listing skipped ones beside the model."""
+    scan = scan_load_files(spark, pattern, skip_incomplete).report_beside(model_path)
+    return train(scan.records(), model_path, time_formats)
 
 
 class IncrementalModel:
     """A stored model that takes in new lines without training on all history again.
 
-    Its state is each cell's sum and count, and the winning reading per zone and time, of which an
-    update reads only the months that its lines fall in. Forecast jobs read ``model_path``.
+    Its state is the winning reading per zone and time, and each cell's count and sum. The sums are
+    exact, so taking a displaced load out again leaves no trace, however large it was. Each update
+    publishes a new version under ``model_path``, and forecasts read the newest complete one.
     """
 
-    _CELL_SCHEMA = f"{MODEL_SCHEMA}, n_readings bigint, load_sum double, previous_mean double"
-    # The last two say what a reading added to its cell in the update that wrote its month.
-    _READING_SCHEMA = f"{READING_SCHEMA}, load_sum double, n_readings bigint"
+    _CELL_SCHEMA = (
+        f"{MODEL_SCHEMA}, n_readings bigint, previous_mean double, "
+        f"sums array<struct<magnitude: bigint, total: {_EXACT_SUM}, n: bigint>>"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.model_path = f"{folder}/model"
-        self._model = ParquetTable(spark, self.model_path, self._CELL_SCHEMA)
-        self._readings = MonthlyTable(spark, f"{folder}/readings", self._READING_SCHEMA)
+        schema = f"{READING_SCHEMA}, displaced_mw double"
+        self.readings = VersionedTable(spark, f"{folder}/readings", schema)
 
     def read(self) -> DataFrame:
         """Read the cells, with ``previous_mean`` as it was before the last update."""
-        return self._model.read().drop("load_sum")
+        paths = (version.path for version in live_versions(self.spark, self.model_path))
+        return read_existing(self.spark, self._CELL_SCHEMA, *paths).drop("sums")
 
     def rebuild(self, lines: DataFrame) -> None:
-        """Start over from all valid lines. If this is stopped, run it again before any update."""
-        self._readings.overwrite(first_wins(lines))
-        cells = self._readings.read().withColumns(week_slot()).groupBy(*CELL)
-        totals = cells.agg(F.sum("load_mw").alias("load_sum"), F.count("*").alias("n_readings"))
-        self._model.stage(_with_mean(totals))
-        self._model.publish()
+        """Start over from all valid lines."""
+        self.readings.replace(first_wins(lines))
+        self._publish()
 
     def update(self, lines: DataFrame) -> None:
         """Count new valid lines in, displacing the readings that they precede. Safe to repeat."""
-        self._finish_update()
         with cached(lines.select(*READING, *LINE_ORDER)) as new:
-            stored = self._readings.read_months(Days.of(new).months())
-            merged = merge_readings(stored.select(*new.columns), new)
-            self._readings.stage(_with_additions(merged))
-        self._finish_update()
+            self.readings.upsert(winning_lines(self.readings.read_history(Days.of(new)), new))
+        self._publish()
 
-    def _finish_update(self) -> None:
-        """Carry staged readings through to the model, from whichever step was reached.
+    def _publish(self) -> None:
+        """Count in all readings that the newest model lacks, also those of a stopped update.
 
-        The model is published last. So as long as readings are waiting, it does not include them.
+        A version of the model has the number of the last version of the readings that it includes.
         """
-        if self._readings.is_pending():
-            cells, readings = self._model.read_published(), self._readings.read_staged()
-            self._model.stage(_updated_cells(cells, readings))
-            self._readings.publish()
-        self._model.recover()
-
-
-def _with_additions(merged: DataFrame) -> DataFrame:
-    is_new = F.col("is_new")
-    return merged.withColumns(
-        {
-            "load_sum": F.when(is_new, F.col("load_mw") - F.zeroifnull("stored.load_mw")),
-            "n_readings": F.when(is_new, F.col("stored").isNull().cast("long")),
-        }
+        published = live_versions(self.spark, self.model_path)
+        included = published[-1].number if published else 0
+        waiting = [version for version in self.readings.versions() if version.number > included]
+        changes = [version for version in waiting if not version.is_full]
+        earlier = [] if waiting[0].is_full else [version.path for version in published]
+        cells = _updated_cells(
+            read_existing(self.spark, self._CELL_SCHEMA, *earlier),
+            _summands(self.readings.read_versions(waiting), "load_mw", sign=1),
+            _summands(self.readings.read_versions(changes), "displaced_mw", sign=-1),
+        )
+        cells.write.parquet(f"{self.model_path}/full={waiting[-1].number}")
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.pow(F.lit(10.0), _CLASS_DIGITS * magnitude)
+
+
+def _summands(readings: DataFrame, load: str, sign: int) -> DataFrame:
+    """Write loads as decimals in the unit of their class. Class 0 runs from 0.01 to a million."""
+    digits = F.greatest(F.zeroifnull(F.log10(F.abs(load))), F.lit(-290.0))
+    magnitude = F.floor((digits + 2) / _CLASS_DIGITS)
+    total = (sign * F.col(load) / _unit(F.col("magnitude"))).cast(_EXACT_SUM)
+    return (
+        readings.dropna(subset=load)
+        .withColumns({**week_slot(), "magnitude": magnitude})
+        .select(*CELL, "magnitude", total.alias("total"), F.lit(sign).cast("long").alias("n"))
     )
 
 
-def _updated_cells(cells: DataFrame, readings: DataFrame) -> DataFrame:
-    additions = readings.withColumns(week_slot()).select(*CELL, "load_sum", "n_readings").dropna()
-    return _with_mean(
-        cells.unionByName(additions, allowMissingColumns=True)
+def _updated_cells(cells: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    load_sum = F.sum(F.col("total").cast("double") * _unit(F.col("magnitude")))
+    return (
+        cells.select(*CELL, "load_mean", F.inline("sums"))
+        .unionByName(added.unionByName(removed), allowMissingColumns=True)
+        .groupBy(*CELL, "magnitude")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.max("load_mean").alias("old"))
         .groupBy(*CELL)
         .agg(
-            F.sum("load_sum").alias("load_sum"),
-            F.sum("n_readings").alias("n_readings"),
-            F.max("load_mean").alias("previous_mean"),
+            (load_sum / F.sum("n")).alias("load_mean"),
+            F.sum("n").alias("n_readings"),
+            F.max("old").alias("previous_mean"),
+            F.collect_list(F.struct("magnitude", "total", "n")).alias("sums"),
         )
     )
-
-
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("load_mean", F.col("load_sum") / F.col("n_readings"))

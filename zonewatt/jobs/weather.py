@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from zonewatt.errors import NoDataError
 from zonewatt.functions.times import DateRange, as_date
+from zonewatt.jobs.split import PERIOD_KEY, periods_folder
 from zonewatt.operators.load import covered_dates, date_span
+from zonewatt.operators.periods import Period, period_of
 from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.operators.weather import (
     clean_measures,
@@ -29,13 +32,10 @@ from zonewatt.operators.weather_requests import (
 )
 from zonewatt.reporting import log, report_rows
 from zonewatt.schemas import WEATHER_SCHEMA, ZONE_TIME
-from zonewatt.sources.csv_tables import read_csv, write_csv
+from zonewatt.sources.csv_tables import read_csv, write_csv, write_csv_partitions
 from zonewatt.sources.parquet_tables import MonthlyTable
 from zonewatt.workspace import materialize, save_parquet
 
-# Month names as they appear in the name of a month's output.
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 
 @dataclass(frozen=True)
 class Provider:
@@ -56,8 +56,8 @@ class Provider:
         """Give each zone's ``n_rows`` in some dates, or the ``reason`` why it has none."""
         return fetch_coverage(observed_in(self.observations, dates), self.zones)
 
-    def require_data(self, dates: DateRange) -> DataFrame:
-        """Report and return the coverage of some dates; fail if no zone has a row."""
+    def require_data(self, dates: DateRange, output: str) -> DataFrame:
+        """Store the coverage of some dates in ``<output>_zones``; fail first if it is nothing."""
         coverage = materialize(self.coverage(dates))
         report_rows("Skipped zones", coverage.select("zone", "reason").dropna())
         total = coverage.agg(F.sum("n_rows")).first()[0]
@@ -65,20 +65,21 @@ class Provider:
             raise NoDataError(f"No zone has weather from {dates}; check the points and dates")
         report_rows("Rows per zone", coverage.where("n_rows > 0").drop("reason"), logging.INFO)
         log.info("Fetched %d weather rows from %s", total, dates)
-        return coverage
+        return save_parquet(coverage, f"{output.rstrip('/')}_zones")
 
 
 def download_dates(
     raw_load: DataFrame | None,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DateRange:
     """Take the dates that the load covers, with each given bound replacing its own.
 
     The load is not read, and may be ``None``, if both bounds are given.
     """
     if not (start and end):
-        covered = covered_dates(date_span(raw_load))
+        covered = covered_dates(date_span(raw_load, time_formats))
         start, end = start or covered.first, end or covered.last
     return DateRange(as_date(start), as_date(end))
 
@@ -89,9 +90,9 @@ def download(provider: Provider, dates: DateRange, out_path: str) -> DataFrame:
     Every zone's number of rows, or the reason why it was skipped, is stored in ``<out_path>_zones``
     and returned. If no zone has data, the job fails and leaves the earlier output in place.
     """
-    coverage = provider.require_data(dates)
+    coverage = provider.require_data(dates, out_path)
     write_csv(sort_with_copies(provider.fetch(dates), ZONE_TIME), out_path)
-    return save_parquet(coverage, f"{out_path.rstrip('/')}_zones")
+    return coverage
 
 
 def backfill(
@@ -100,24 +101,46 @@ def backfill(
     out_path: str,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Download the weather for the dates of the load, or from ``start`` or until ``end``."""
-    return download(provider, download_dates(raw_load, start, end), out_path)
+    return download(provider, download_dates(raw_load, start, end, time_formats), out_path)
 
 
 def download_month(
     provider: Provider, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> str:
     """Replace one month's own CSV output, such as ``weather_2025_nov.csv``, and return its path."""
-    dates = DateRange.of_month(year, month)
-    path = f"{folder}/weather_{year}_{MONTH_NAMES[month - 1]}.csv"
-    download(provider, dates, path)
+    period = Period.of_month(year, month)
+    path = f"{folder}/weather_{period.label}.csv"
+    download(provider, period.dates(), path)
     return path
 
 
+def renew_period(
+    provider: Provider, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Fetch a month again as a period, such as ``2025_nov``, of the split in ``folder``."""
+    return replace_period(provider, folder, Period.of_month(year, month))
+
+
+def replace_period(provider: Provider, folder: str, period: Period) -> DataFrame:
+    """Replace or add one period of a split with a sorted new fetch, leaving the others alone.
+
+    Every zone's number of rows, or the reason why it was skipped, is stored in
+    ``<folder>/<label>_zones`` and returned. If no zone has data, the job fails and changes nothing.
+    """
+    coverage = provider.require_data(period.dates(), f"{folder}/{period.label}")
+    label = period_of(F.col("timestamp"), [period])
+    fetched = provider.fetch(period.dates()).withColumn(PERIOD_KEY, label)
+    ordered = sort_with_copies(fetched, [PERIOD_KEY, *ZONE_TIME])
+    write_csv_partitions(ordered, periods_folder(folder), PERIOD_KEY, clear_others=False)
+    return coverage
+
+
 def read_download(spark: SparkSession, path: str) -> DataFrame:
     """Read downloaded weather, with whichever measures it has."""
-    text = read_csv(spark, path).fillna({"zone": ""})
+    text = read_csv(spark, path, multiline=True).fillna({"zone": ""})
     return text.select(F.col("timestamp").cast("timestamp_ntz"), "zone", *clean_measures(text))
 
 
@@ -141,14 +164,16 @@ class WeatherTable(MonthlyTable):
 
     def refresh_month(
         self, provider: Provider, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
-    ) -> None:
+    ) -> DataFrame:
         """Replace a month with a new fetch, so a zone that gets nothing loses that month.
 
-        If no zone has data, the job fails and leaves the table as it is.
+        Each zone's number of rows, or why it was skipped, is returned and stored beside the table,
+        as in ``<path>_2025_nov_zones``. If no zone has data, the job fails and changes nothing.
         """
-        dates = DateRange.of_month(year, month)
-        provider.require_data(dates)
-        self.overwrite_months(provider.fetch(dates))
+        period = Period.of_month(year, month)
+        coverage = provider.require_data(period.dates(), f"{self.path}_{period.label}")
+        self.overwrite_months(provider.fetch(period.dates()))
+        return coverage
 
     def upsert_month(
         self, provider: Provider, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH

@@ -25,9 +25,11 @@ from zonewatt.workspace import materialize
 TIER_COLUMNS = ("load_mean", "fallback_zone_hour", "fallback_hour")
 
 
-def weekly_profile(load: DataFrame) -> DataFrame:
-    """Average clean load into cells. Cells without a reading are absent."""
-    return load.withColumns(week_slot()).groupBy(*CELL).agg(F.avg("load_mw").alias("load_mean"))
+def weekly_profile(load: DataFrame, with_counts: bool = False) -> DataFrame:
+    """Average clean load into cells, with their ``n_readings`` if asked. Empty cells are absent."""
+    counts = [F.count("*").alias("n_readings")] if with_counts else []
+    cells = load.withColumns(week_slot()).groupBy(*CELL)
+    return cells.agg(F.avg("load_mw").alias("load_mean"), *counts)
 
 
 def fallback_means(cells: DataFrame) -> DataFrame:

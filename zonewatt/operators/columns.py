@@ -1,6 +1,6 @@
 """Finding, checking and parsing the columns of raw tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,11 +47,11 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def parse_time_column(rows: DataFrame) -> DataFrame:
+def parse_time_column(rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Find the time column and parse it in place as ``timestamp``, null where it is no time."""
     time = F.col("timestamp")
     stripped = name_time_column(rows).withColumn("timestamp", strip(time.cast("string")))
-    return compute_once(stripped, {"timestamp": parse_timestamp(time)})
+    return compute_once(stripped, {"timestamp": parse_timestamp(time, time_formats)})
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,8 @@
 Raw lines have the three export columns as text, and ``file_path`` and ``line_no`` for their order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ from zonewatt.schemas import (
     ZONE_TIME,
 )
 
+# Why a line may be invalid, in the order of checking, with the parsed column that is then null.
+DEFECTS = {"bad_timestamp": "timestamp", "missing_zone": "zone", "bad_load": "load_mw"}
+
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``timestamp``, ``zone`` and ``load_mw`` to raw lines, each null where it is unusable.
 
     Zero and negative loads are real readings. A zone of only white space becomes the empty string.
@@ -52,7 +57,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return compute_once(
         stripped,
         {
-            "timestamp": parse_timestamp(F.col("timestamp")),
+            "timestamp": parse_timestamp(F.col("timestamp"), time_formats),
             "zone": normalize_zone(F.col("zone")),
             "load_mw": parse_decimal(F.col("load_mw")),
         },
@@ -61,16 +66,12 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
 def defect() -> Column:
     """Name the first thing wrong with a parsed line; null for a valid one."""
-    return (
-        F.when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(F.col("zone").isNull(), "missing_zone")
-        .when(F.col("load_mw").isNull(), "bad_load")
-    )
+    return F.coalesce(*(F.when(F.col(name).isNull(), why) for why, name in DEFECTS.items()))
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
+def valid_lines(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Parse raw lines and keep the valid ones, repeats included."""
-    return parse_lines(raw).dropna(subset=READING).drop(*RAW_LOAD_COLUMNS)
+    return parse_lines(raw, time_formats).dropna(subset=READING).drop(*RAW_LOAD_COLUMNS)
 
 
 def first_wins(lines: DataFrame) -> DataFrame:
@@ -93,24 +94,24 @@ def on_the_hour(rows: DataFrame) -> DataFrame:
     return rows.where(is_on_the_hour(F.col("timestamp")))
 
 
-def merge_readings(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Let new valid lines compete with stored readings under the first-wins rule.
+def winning_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Find the new valid lines that come first for their zone and time, also before stored ones.
 
-    Every key of either side gives one reading. ``is_new`` tells whether a new line won, and
-    ``stored`` holds the other columns of the stored row, or null. A line that is already stored
-    loses to itself, so merging it again changes nothing.
+    ``displaced_mw`` is the load of the first stored line, or null if there is none. A line that is
+    already stored loses to itself, so offering it again finds nothing.
     """
-    details = [name for name in stored.columns if name not in ZONE_TIME]
-
-    def candidate(is_new: bool) -> Column:
-        return F.struct(*LINE_ORDER, F.lit(is_new).alias("is_new"), "load_mw").alias("line")
-
+    line, is_new = F.struct(*LINE_ORDER, "is_new", "load_mw"), F.col("is_new")
+    old, new = (
+        rows.select(*READING, *LINE_ORDER, F.lit(flag).alias("is_new"))
+        for rows, flag in ((stored, False), (lines, True))
+    )
     return (
-        stored.select(*ZONE_TIME, candidate(False), F.struct(*details).alias("stored"))
-        .unionByName(lines.select(*ZONE_TIME, candidate(True)), allowMissingColumns=True)
+        old.unionByName(new)
         .groupBy(*ZONE_TIME)
-        .agg(F.min("line").alias("line"), F.any_value("stored", True).alias("stored"))
-        .select(*ZONE_TIME, "line.*", "stored")
+        .agg(F.min(line).alias("first"), F.min(F.when(~is_new, line)).alias("stored"))
+        .select(*ZONE_TIME, "first.*", F.col("stored.load_mw").alias("displaced_mw"))
+        .where(is_new)
+        .drop("is_new")
     )
 
 
@@ -155,18 +156,18 @@ def utc_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_times(raw: DataFrame, *columns: str) -> DataFrame:
+def line_times(raw: DataFrame, *columns: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Give the ``timestamp`` of every line that has one, whatever its zone and load."""
     raw = lowercase_headers(raw)
     require_columns(raw, [RAW_TIME])
-    times = parse_time_column(raw.select(*columns, F.col(RAW_TIME).alias("timestamp")))
-    return times.dropna(subset="timestamp")
+    texts = raw.select(*columns, F.col(RAW_TIME).alias("timestamp"))
+    return parse_time_column(texts, time_formats).dropna(subset="timestamp")
 
 
-def date_span(raw: DataFrame) -> DataFrame:
+def date_span(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Give one row of ``start_date``, ``end_date`` and ``end_excl``, all null without a time."""
     return (
-        line_times(raw)
+        line_times(raw, time_formats=time_formats)
         .agg(
             F.min("timestamp").cast("date").alias("start_date"),
             F.max("timestamp").cast("date").alias("end_date"),

@@ -12,6 +12,9 @@ UNROUTED = "unrouted"
 BAD_TIME = "bad_time"
 PROCESSED = "processed"
 
+# Month names as they appear in the label of a single month.
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
 
 class Period(NamedTuple):
     """Some consecutive months of one year, under the label that names their output."""
@@ -21,6 +24,12 @@ class Period(NamedTuple):
     first_month: int = 1
     last_month: int = 12
 
+    @classmethod
+    def of_month(cls, year: int, month: int) -> "Period":
+        """Cover one month, labelled like ``2025_nov``; an impossible one raises ``ValueError``."""
+        first = DateRange.of_month(year, month).first
+        return cls(f"{first.year}_{MONTH_NAMES[first.month - 1]}", year, month, month)
+
     def dates(self) -> DateRange:
         """Give the dates that the period covers."""
         return DateRange(

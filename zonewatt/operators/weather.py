@@ -36,7 +36,7 @@ def observed_in(observations: DataFrame, dates: DateRange) -> DataFrame:
     return observations.where(dates.contains(F.col("time")))
 
 
-def to_zones(per_point: DataFrame, zones: DataFrame, time: str) -> DataFrame:
+def to_zones(per_point: DataFrame, zones: DataFrame) -> DataFrame:
     """Replace each row's point with the ``zone`` there, once for every zone that shares it."""
     others = [name for name in per_point.columns if name not in POINT]
     return join_lookup(per_point, zone_points(zones), POINT).select("zone", *others)
@@ -46,9 +46,7 @@ def zone_weather(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Give every observation to the zones at its point, with repeats and revisions."""
     time = F.col("time").alias("timestamp")
     per_point = observations.select(*POINT, time, *clean_measures(observations))
-    return to_zones(per_point, zones, "timestamp").select(
-        "timestamp", "zone", *measures_of(observations)
-    )
+    return to_zones(per_point, zones).select("timestamp", "zone", *measures_of(observations))
 
 
 def current_observations(observations: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def current_observations(observations: DataFrame) -> DataFrame:
 def current_zone_weather(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Give one current row per zone and time."""
     current = current_observations(observations).withColumnRenamed("time", "timestamp")
-    return to_zones(current, zones, "timestamp")
+    return to_zones(current, zones)
 
 
 def fetch_coverage(observations: DataFrame, zones: DataFrame) -> DataFrame:

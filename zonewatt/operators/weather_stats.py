@@ -1,6 +1,6 @@
 """Quality checks and summaries of the provider's observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.measures import cooling_degrees, heating_degrees, is_plausible, plausible
@@ -87,7 +87,7 @@ def fill_temperature_gaps(
         (F.col("temp") - F.when(back > 0, F.col("rise") * back / step).otherwise(0)).alias("temp"),
         (back > 0).alias("filled"),
     )
-    return to_zones(series, zones, "timestamp")
+    return to_zones(series, zones)
 
 
 def daily_degree_days(observations: DataFrame, zones: DataFrame) -> DataFrame:
@@ -104,7 +104,17 @@ def daily_degree_days(observations: DataFrame, zones: DataFrame) -> DataFrame:
             F.avg(cooling_degrees(temp)).alias("cooling_degrees"),
         )
     )
-    return to_zones(per_point, zones, "date")
+    return to_zones(per_point, zones)
+
+
+def _pane(time: Column) -> Column:
+    return floor_to_hour(time) - hours(1) * (F.hour(time) % SLIDE_HOURS)
+
+
+def window_starts(time: str = "time") -> Column:
+    """Repeat a row for the start of every sliding window that holds its time."""
+    steps = range(0, WINDOW_HOURS, SLIDE_HOURS)
+    return F.explode(F.array(*(_pane(F.col(time)) - hours(back) for back in steps)))
 
 
 def sliding_windows(current: DataFrame) -> DataFrame:
@@ -112,18 +122,16 @@ def sliding_windows(current: DataFrame) -> DataFrame:
 
     Observations are added up in 6-hour panes first, and only the panes are copied into windows.
     """
-    time, prcp = F.col("time"), plausible("prcp")
-    pane = floor_to_hour(time) - hours(1) * (F.hour(time) % SLIDE_HOURS)
-    starts = (F.col("pane") - hours(back) for back in range(0, WINDOW_HOURS, SLIDE_HOURS))
+    prcp = plausible("prcp")
     return (
-        current.groupBy(*POINT, pane.alias("pane"))
+        current.groupBy(*POINT, _pane(F.col("time")).alias("pane"))
         .agg(
             F.count("*").alias("n_hours"),
             F.min(plausible("temp")).alias("min_temp"),
             F.max(plausible("temp")).alias("max_temp"),
             F.sum(F.when(is_finite(prcp), prcp)).alias("prcp_sum"),
         )
-        .withColumn("window_start", F.explode(F.array(*starts)))
+        .withColumn("window_start", window_starts("pane"))
         .groupBy(*POINT, "window_start")
         .agg(
             F.sum("n_hours").cast("int").alias("n_hours"),
@@ -132,3 +140,40 @@ def sliding_windows(current: DataFrame) -> DataFrame:
             F.sum("prcp_sum").alias("prcp_sum"),
         )
     )
+
+
+def forecast_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Measure forecasts against the current observations, per point, measure and day of lead.
+
+    Exact repeats count once, and a pair counts only for measures that are plausible on both sides.
+    """
+    measures = [m for m in measures_of(forecasts) if m in observations.columns and m != "coco"]
+    values = F.struct(*(F.when(is_finite(F.col(m)), plausible(m)).alias(m) for m in measures))
+    lead = F.col("time") - F.col("issued_at") - F.expr("interval 1 microsecond")
+    lead_day = (lead.cast("interval day").cast("int") + 1).alias("lead_day")
+    expected = (
+        forecasts.where(F.col("issued_at") < F.col("time"))
+        .select(*POINT, "time", "issued_at", *measures)
+        .dropDuplicates([*POINT, "time", "issued_at"])
+        .select(*POINT, "time", lead_day, values.alias("expected"))
+    )
+    observed = current_observations(observations).select(*POINT, "time", values.alias("observed"))
+
+    def summary(measure: str) -> Column:
+        error = F.col("expected")[measure] - F.col("observed")[measure]
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(error).alias("n_pairs"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+
+    return (
+        expected.join(observed, [*POINT, "time"])
+        .groupBy(*POINT, "lead_day")
+        .agg(F.array(*map(summary, measures)).alias("summaries"))
+        .select("*", F.inline("summaries"))
+        .where(F.col("n_pairs") > 0)
+        .select(*POINT, "measure", "lead_day", "n_pairs", "bias", "mae", "rmse")
+    )

@@ -29,7 +29,7 @@ def delivered_lines(tables: Tables) -> DataFrame:
     """Read the raw lines of the delivered load exports, skipping files that lack a column."""
     pattern = f"{tables.as_files('load_files')}/{LOAD_FILE_PATTERN}"
     scan = csv_files.scan_load_files(tables.spark, pattern, skip_incomplete=True)
-    return with_delivered_names(scan.rows)
+    return with_delivered_names(scan.report_beside(tables.output("load")).numbered())
 
 
 def scan_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,10 @@ FROM file_lines LEFT JOIN headers USING (file_name)
 
 def union_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine weather CSV files with different time columns and measures into one table."""
-    folder = Tables(spark, data_dir).as_files("weather_files")
-    fields = csv_files.scan_weather_files(spark, folder, skip_incomplete=True).rows
+    tables = Tables(spark, data_dir)
+    folder = tables.as_files("weather_files")
+    scan = csv_files.scan_weather_files(spark, folder, skip_incomplete=True)
+    fields = scan.report_beside(tables.output("weather")).records()
     return parse_weather_fields(with_delivered_names(fields).drop("file_path", "line_no"))
 
 

@@ -17,8 +17,8 @@ from zonewatt.sources.deliveries import audit_load_headers
 
 def scan_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one load CSV by its header, keeping the three load columns as text."""
-    path = Tables(spark, data_dir).as_csv("load_readings")
-    return read_csv(spark, path).select(*RAW_LOAD_COLUMNS)
+    path, multiline = Tables(spark, data_dir).as_csv("load_readings")
+    return read_csv(spark, path, multiline=multiline).select(*RAW_LOAD_COLUMNS)
 
 
 SCAN_LOAD_CSV_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.jobs.split import read_periods, split_weather, write_periods
+from zonewatt.jobs.weather import renew_period
 from zonewatt.operators import periods
 from zonewatt.operators.columns import parse_time_column, union_by_name
 from zonewatt.plans import shared_sql as sql
@@ -13,15 +14,37 @@ from zonewatt.plans.tables import REFRESH_MONTH, Tables
 from zonewatt.session import run_together
 
 
+def _split_archive(tables: Tables) -> str:
+    folder = tables.output("weather")
+    path, multiline = tables.as_csv("weather_archive")
+    split_weather(tables.spark, path, folder, multiline=multiline)
+    return folder
+
+
 def split_weather_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a huge weather CSV into one output per calendar period, and read the outputs back."""
+    return read_periods(spark, _split_archive(Tables(spark, data_dir)))
+
+
+SPLIT_WEATHER_BY_PERIOD_SQL = f"WITH {sql.ARCHIVE} SELECT * FROM routed"
+
+
+def renew_split_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew a month of a split and add the next, so that its readers find no stale copy."""
     tables = Tables(spark, data_dir)
-    folder = tables.output("weather")
-    split_weather(spark, tables.as_csv("weather_archive"), folder, multiline=True)
+    folder = _split_archive(tables)
+    for month in (11, 12):
+        renew_period(tables.provider(), folder, 2025, month)
     return read_periods(spark, folder)
 
 
-SPLIT_WEATHER_BY_PERIOD_SQL = f"WITH {sql.ARCHIVE} SELECT * FROM routed"
+RENEW_SPLIT_MONTH_SQL = f"""
+WITH {sql.ARCHIVE}, {sql.WEATHER}
+SELECT * FROM routed WHERE period <> '2025_nov'
+UNION ALL
+SELECT lower(strftime(timestamp, '%Y_%b')), timestamp, nullif(zone, ''), {sql.MEASURES}
+FROM fetched WHERE timestamp >= '2025-11-01' AND timestamp < '2026-01-01'
+"""
 
 
 def split_again(tables: Tables, overwrite: bool) -> DataFrame:

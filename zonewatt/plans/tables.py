@@ -3,7 +3,8 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from zonewatt.functions.times import DateRange, is_before
 from zonewatt.jobs.train import train
@@ -89,11 +90,13 @@ class Tables:
         """Give every clean reading the weather of its hour."""
         return with_weather(self.clean_load(), self.observations(), self.zones())
 
-    def as_csv(self, name: str) -> str:
-        """Export a table as CSV for the jobs that read CSV, and return the path."""
-        path = self.output(f"{name}.csv")
-        write_csv(self.read(name), path)
-        return path
+    def as_csv(self, name: str) -> tuple[str, bool]:
+        """Export a table as CSV. Return the path, and whether any field holds a line break."""
+        path, rows, found = self.output(f"{name}.csv"), self.read(name), Observation()
+        text = F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
+        breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+        write_csv(rows.observe(found, breaks), path)
+        return path, bool(found.get["breaks"])
 
     def as_files(self, name: str) -> str:
         """Unpack a delivery table into real files, and return their folder."""

@@ -25,7 +25,8 @@ def scan_zone_coords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a weather CSV by its header, typing the measures that it has."""
-    text = read_csv(spark, Tables(spark, data_dir).as_csv("weather_archive"))
+    path, multiline = Tables(spark, data_dir).as_csv("weather_archive")
+    text = read_csv(spark, path, multiline=multiline)
     return text.select("obs_time", "zone", *clean_measures(text))
 
 

@@ -1,8 +1,9 @@
 """Folders of delivered CSV files, each of which has a header of its own.
 
 Spark's CSV reader binds the columns of all files by position, which silently swaps the columns of
-a file that orders them differently. Here files are scanned as lines, and each line is joined to
-the column positions of its own file. Large files are split between tasks like any text file.
+a file that orders them differently. Here a first pass finds each file's header, and the scan then
+takes just the wanted fields from every line. Large files are split between tasks like any text
+file, and the text is never copied.
 
 The dialect is UTF-8 with an optional byte order mark, commas, optional double quotes and one
 record per LF or CRLF line. Blank lines are ignored and the first other line is the header.
@@ -11,35 +12,67 @@ record per LF or CRLF line. Blank lines are ignored and the first other line is
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonewatt.errors import MissingColumnError, NoDataError
 from zonewatt.filesystem import SharedPath
 from zonewatt.functions.text import percent_decode, split_csv, unquote
+from zonewatt.operators.joins import join_lookup
 from zonewatt.reporting import report_rows
 from zonewatt.schemas import MEASURES, RAW_LOAD_COLUMNS
-from zonewatt.workspace import materialize
+from zonewatt.workspace import materialize, save_parquet
 
 # Given a header as an array, says where each wanted column is: counted from 1, or 0 if absent.
 Locator = Callable[[Column], Mapping[str, Column]]
 
-_SPLIT = ["file_uri", "split_start"]
+# Where a line is in its file: its split's first byte, and an id that is consecutive in the split.
+_PLACE = ("split_start", "line_id")
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """What a scan found.
+    """What a scan found: the ``lines`` of the usable files, with the wanted ``fields`` as text.
 
-    ``rows`` has ``file_path``, ``file_name``, ``line_no`` (data lines, counted from 1) and the
-    wanted columns as text. ``skipped`` has the ``file_name`` and ``missing`` columns of the files
-    that were left out.
+    ``skipped`` has the ``file_path``, ``file_name`` and ``missing`` columns of every other file.
     """
 
-    rows: DataFrame
+    lines: DataFrame
+    fields: Sequence[str]
     skipped: DataFrame
 
+    def report_beside(self, output: str) -> "CsvScan":
+        """Store the list of all skipped files in ``<output>_skipped_files``."""
+        save_parquet(self.skipped, f"{output.rstrip('/')}_skipped_files")
+        return self
+
+    def records(self) -> DataFrame:
+        """Stream the data lines, without repeated headers, for jobs that go on to parse them.
+
+        They have ``file_path``, ``file_name`` and a ``line_no`` that sorts in file order but is not
+        a count, which saves storing them.
+        """
+        return self.lines.where(~F.col("is_header")).select(
+            "file_path", "file_name", F.struct(*_PLACE).alias("line_no"), *self.fields
+        )
+
+    def numbered(self) -> DataFrame:
+        """Give all data lines, repeated headers included, with ``line_no`` counted from 1."""
+        lines = materialize(self.lines)
+        in_file = Window.partitionBy("file_path").orderBy("split_start")
+        offset = F.sum("n_lines").over(in_file) - F.col("n_lines") - F.col("first_id")
+        splits = (
+            lines.groupBy("file_path", "split_start")
+            .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
+            .select("file_path", "split_start", offset.alias("offset"))
+        )
+        return (
+            lines.join(splits, ["file_path", "split_start"])
+            .withColumn("line_no", F.col("line_id") + F.col("offset"))
+            .where(F.col("line_no") > 0)
+            .select("file_path", "file_name", "line_no", *self.fields)
+        )
+
 
 def scan_load_files(
     spark: SparkSession,
@@ -81,31 +114,50 @@ def scan_csv_files(
 
     A file that is empty or lacks a required column fails the scan, unless ``skip_incomplete``.
     """
-    text, files = _open_files(spark, pattern)
-    lines = materialize(_numbered_lines(text))
-    positions = locate(F.col("header"))
-    missing = F.array(*(F.when(positions[name] == 0, name) for name in required))
-    splits = materialize(
-        _splits_with_header(lines)
-        .withColumns({**positions, "missing": F.array_compact(missing)})
-        .drop("header")
+    text = _open_files(spark, pattern)
+    positions = locate(F.col("names"))
+    missing = F.array(*(F.when(F.zeroifnull(name) == 0, name) for name in required))
+    files = materialize(
+        _listing(text)
+        .join(_headers(text), "file_path", "left")
+        .withColumn("names", header_names(F.col("header")))
+        .withColumns(positions)
+        .select(
+            "file_path",
+            F.array_compact(missing).alias("missing"),
+            F.struct(F.xxhash64("header").alias("header_hash"), *positions).alias("layout"),
+        )
     )
 
-    skipped = _incomplete_files(files, splits, required)
+    file_name = F.substring_index("file_path", "/", -1).alias("file_name")
+    skipped = files.where(F.size("missing") > 0).select("file_path", file_name, "missing")
     if skip_incomplete:
         report_rows("Skipped files that lack columns", skipped)
     elif example := skipped.first():
         raise MissingColumnError(f"{example.file_name} lacks the columns {example.missing}")
 
-    rows = (
-        lines.join(splits.where(F.size("missing") == 0), _SPLIT)
-        .withColumn("line_no", F.col("line_id") + F.col("id_to_line_no"))
-        .where(F.col("line_no") > 0)
+    layout = F.col("layout")
+    lines = (
+        _with_layout(_lines(text), files.drop("missing"))
+        .where(F.array_min(F.array(*(layout[name] for name in required))) > 0)
         .withColumn("fields", split_csv(F.col("line")))
-        .withColumns({name: _field_at(F.col("fields"), F.col(name)) for name in positions})
-        .select("file_path", "file_name", "line_no", *positions)
+        .select(
+            "file_path",
+            file_name,
+            *_PLACE,
+            (F.xxhash64("line") == layout["header_hash"]).alias("is_header"),
+            *(_field_at(F.col("fields"), layout[name]).alias(name) for name in positions),
+        )
     )
-    return CsvScan(rows, skipped)
+    return CsvScan(lines, list(positions), skipped)
+
+
+def require_one_header(spark: SparkSession, path: str) -> None:
+    """Fail unless all files under a path have the same columns in the same order."""
+    headers = _headers(spark.read.text(path, lineSep="\n"))
+    found = headers.select(header_names(F.lower("header"))).distinct().take(2)
+    if len(found) > 1:
+        raise MissingColumnError(f"The headers in {path} differ: {found[0][0]} and {found[1][0]}")
 
 
 def without_line_end(line: Column) -> Column:
@@ -128,8 +180,8 @@ def _field_at(fields: Column, position: Column) -> Column:
     return F.when(~field.isin("", '""'), unquote(field))
 
 
-def _open_files(spark: SparkSession, pattern: str) -> tuple[DataFrame, list[str]]:
-    """Give the lines of the matching files, and Spark's listing of those files.
+def _open_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read the matching files as text.
 
     Spark runs a listing task per match of a glob, so a flat folder is filtered by name instead.
     """
@@ -138,13 +190,20 @@ def _open_files(spark: SparkSession, pattern: str) -> tuple[DataFrame, list[str]
         is_flat = folder and names and not SharedPath(spark, f"{folder}/*/*").count_matches()
         path, name_filter = (folder, names) if is_flat else (pattern, None)
         text = spark.read.text(path, lineSep="\n", pathGlobFilter=name_filter)
-        if files := text.inputFiles():
-            return text, files
+        if len(text._jdf.inputFiles()):
+            return text
     raise NoDataError(f"No file matches {pattern}")
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Give the non-blank lines ids that are consecutive within each split of a file."""
+def _listing(text: DataFrame) -> DataFrame:
+    """Turn Spark's own listing into a table, inside the JVM. No scan shows an empty file."""
+    spark = text.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_file_path(F.col("value")))
+
+
+def _lines(text: DataFrame) -> DataFrame:
     return text.where(~is_blank(F.col("value"))).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -153,39 +212,24 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _splits_with_header(lines: DataFrame) -> DataFrame:
-    """Give each split its file's header and the offset that turns line ids into line numbers."""
-    in_file = Window.partitionBy("file_uri").orderBy("split_start")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("line_id").alias("first_id"),
-            F.min_by("line", "line_id").alias("first_line"),
-        )
-        .select(
-            *_SPLIT,
-            (lines_before - F.col("first_id")).alias("id_to_line_no"),
-            F.first("first_line").over(in_file).alias("header"),
-        )
-        .withColumns({"header": header_names(F.col("header")), **_path_and_name()})
-    )
+def _headers(text: DataFrame) -> DataFrame:
+    """Find each file's first line. Only one line per split is shuffled."""
+    header = F.min_by("line", F.struct(*_PLACE)).alias("header")
+    per_file = _lines(text).groupBy("file_uri").agg(header)
+    return per_file.select(_file_path(F.col("file_uri")), "header")
 
 
-def _incomplete_files(files: list[str], splits: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Start from the listing, because a file without lines never shows in a scan."""
-    listing = pa.table({"file_uri": pa.array(files, pa.string())})
-    headers = splits.select("file_path", "missing").distinct()
-    return (
-        splits.sparkSession.createDataFrame(listing)
-        .withColumns(_path_and_name())
-        .join(headers, "file_path", "left")
-        .select("file_name", F.coalesce("missing", F.lit(list(required))).alias("missing"))
-        .where(F.size("missing") > 0)
-    )
+def _with_layout(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each line its file's ``layout``. Only files that depart from the usual are looked up."""
+    layouts = files.groupBy("layout").count().orderBy(F.desc("count"), "layout")
+    commonest = layouts.first().layout.asDict()
+    usual = F.struct(*(F.lit(value).cast("long").alias(name) for name, value in commonest.items()))
+    located = lines.select(_file_path(F.col("file_uri")), *_PLACE, "line")
+    looked_up = join_lookup(located, files.where(F.col("layout") != usual), ["file_path"], "left")
+    return looked_up.withColumn("layout", F.coalesce("layout", usual))
 
 
-def _path_and_name() -> dict[str, Column]:
-    path = percent_decode(F.regexp_replace("file_uri", r"^[^/]*/+", "/"))
-    return {"file_path": path, "file_name": F.substring_index(path, "/", -1)}
+def _file_path(uri: Column) -> Column:
+    """Drop the scheme, whose spelling differs between Spark's listing and its scans."""
+    after_scheme = F.ltrim(F.substr(uri, F.instr(uri, "/")), F.lit("/"))
+    return percent_decode(F.concat(F.lit("/"), after_scheme)).alias("file_path")

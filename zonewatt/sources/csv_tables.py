@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewatt.filesystem import replaceable
+from zonewatt.filesystem import SharedPath, replaceable
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -30,11 +30,15 @@ def write_csv_partitions(rows: DataFrame, path: str, key: str, clear_others: boo
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read CSV with a header; without a schema every column is text. Empty fields are null.
+    """Read CSV with a header, splitting large files between tasks. Empty fields are null.
 
-    Turn ``multiline`` off for a huge file with one record per line, which many tasks then share.
+    Without a schema every column is text, and a file whose header differs from the others fails
+    the scan instead of swapping columns. Set ``multiline`` if quoted fields may hold line breaks,
+    as in the library's own outputs; each file is then read by one task.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    return (reader.schema(schema) if schema else reader).csv(path)
+    if schema:
+        return reader.schema(schema).csv(path)
+    return reader.csv(path, enforceSchema=SharedPath(spark, path).has_content())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewatt.filesystem import SharedPath, replaceable
-from zonewatt.functions.times import DateRange, year_month
+from zonewatt.functions.times import year_month
 from zonewatt.operators.ranking import sort_with_copies
 from zonewatt.schemas import ZONE_TIME
 from zonewatt.workspace import save_parquet
@@ -45,12 +45,9 @@ class Days:
         return sorted({(date.year, date.month) for date in self.dates})
 
     def contains(self, time: str) -> Column:
-        """Test a time column. The enclosing range lets the scan skip whole files."""
-        if not self.dates:
-            return F.lit(False)
+        """Test a date or time column. On dates the test reaches Parquet, which skips the rest."""
         listed = ", ".join(f"DATE '{date}'" for date in sorted(self.dates))
-        enclosing = DateRange(min(self.dates), max(self.dates))
-        return enclosing.contains(F.col(time)) & F.expr(f"CAST({time} AS DATE) IN ({listed})")
+        return F.expr(f"CAST({time} AS DATE) IN ({listed})") if listed else F.lit(False)
 
 
 class ParquetTable:
@@ -140,10 +137,6 @@ class MonthlyTable(ParquetTable):
         """Read some published months without listing the files of the others."""
         return read_existing(self.spark, self.schema, *map(self._folder, months))
 
-    def read_days(self, days: Days) -> DataFrame:
-        """Read the rows of some days."""
-        return self.read_months(days.months()).where(days.contains(self._time))
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self.recover()
@@ -159,10 +152,6 @@ class MonthlyTable(ParquetTable):
         """Add rows as new files, leaving the stored files as they are."""
         self._write(rows, "append", "static")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
-        """Add the rows, all from ``days``, whose keys are not stored. Safe to repeat."""
-        self.append(rows.join(self.read_days(days), list(keys), "anti"))
-
     def update_months(
         self, months: Sequence[Month], revise: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -178,12 +167,6 @@ class MonthlyTable(ParquetTable):
         else:
             self._replace(revised)
 
-    def replace_days(self, days: Days, rows: DataFrame) -> None:
-        """Replace some days with the rows that fall on them, keeping the rest of their months."""
-        is_replaced = days.contains(self._time)
-        fresh = rows.where(is_replaced)
-        self.update_months(days.months(), lambda old: old.where(~is_replaced).unionByName(fresh))
-
     def _folder(self, month: Month) -> str:
         return f"{self.path}/year={month[0]}/month={month[1]}"
 

@@ -1,10 +1,16 @@
 """The zone map: one JSON object from zone code to ``[lat, lon]``.
 
 As a table it has one entry per row: the ``zone`` as spelled and its ``coords`` as JSON text. A JSON
-object cannot be split, so one task reads each file; a very large map is better kept as that table
-or as several files under one pattern.
+object cannot be split, so each file streams through one task, an entry at a time. A very large map
+is better kept as that table or as several files under one pattern.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +28,54 @@ def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:
     if not SharedPath(spark, path).count_matches():
         raise NoDataError(f"No zone map at {path}")
     not_an_object = F.raise_error(F.lit(f"The zone map at {path} is not a JSON object"))
-    entries = F.coalesce(F.from_json("value", "map<string,variant>"), not_an_object)
+    entry = F.coalesce(F.from_json("member", "map<string,variant>"), not_an_object)
     return (
-        spark.read.text(path, wholetext=True)
-        .select("_metadata.file_path", F.posexplode(entries).alias("position", "zone", "coords"))
+        _members(spark, path)
+        .select("file_path", "position", F.explode(entry).alias("zone", "coords"))
         .groupBy("zone")
         .agg(F.max_by(F.to_json("coords"), F.struct("file_path", "position")).alias("coords"))
     )
 
 
+def _members(spark: SparkSession, path: str) -> DataFrame:
+    """Cut files at their outermost commas, and make each ``member`` a JSON object of its own."""
+
+    def cut(fragments: Iterable[str]) -> Iterator[str | None]:
+        held, opening, depth, in_string = [], "", 0, False
+        for fragment in fragments:
+            held.append(fragment)
+            for mark in re.findall(r'\\.|["\[\]{}]', fragment):
+                in_string ^= mark == '"'
+                depth += 0 if in_string else (mark in "[{") - (mark in "]}")
+            if depth <= 1 and not in_string:
+                member = opening + ",".join(held) + "}" * depth
+                is_stray_comma = (opening or depth) and not member.strip("{} \t\r\n")
+                yield None if is_stray_comma else member
+                held, opening = [], "{"
+        if depth or in_string:
+            yield None
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = (
+            (file_path, position, member)
+            for file_path, own in groupby(rows, itemgetter("file_path"))
+            for position, member in enumerate(cut(row["value"] for row in own))
+        )
+        fields = {"file_path": pa.string(), "position": pa.int64(), "member": pa.string()}
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(fields)))
+
+    return (
+        spark.read.text(path, lineSep=",")
+        .select("_metadata.file_path", "_metadata.file_block_start", "value")
+        .withColumn("id", F.monotonically_increasing_id())
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "file_block_start", "id")
+        .mapInArrow(members, "file_path string, position bigint, member string")
+    )
+
+
 def write_zone_map(entries: DataFrame, path: str) -> None:
     """Stream entries into a folder with one JSON object file, an entry on each line.
 
@@ -39,20 +84,14 @@ def write_zone_map(entries: DataFrame, path: str) -> None:
     coords = F.col("coords")
     value = F.coalesce(_strict_json(coords), coords.cast("variant"))
     one_entry = F.to_json(F.create_map("zone", value))
-    members = entries.select(
-        F.lit(1).alias("section"), F.regexp_extract(one_entry, r"(?s)^\{(.*)\}\z", 1).alias("line")
-    )
-    braces = entries.sparkSession.sql("VALUES (0, '{'), (2, '}') AS braces(section, line)")
-    follows_a_member = (F.col("section") == 1) & (F.col("line_index") > 1)
-    (
-        members.unionByName(braces)
-        .repartition(1)
-        .sortWithinPartitions("section", "line")
-        .withColumn("line_index", F.monotonically_increasing_id())
-        .select(F.concat(F.when(follows_a_member, ",").otherwise(""), "line"))
-        .write.mode("overwrite")
-        .text(replaceable(entries.sparkSession, path))
-    )
+    members = entries.select(F.regexp_extract(one_entry, r"(?s)^\{(.*)\}\z", 1).alias("member"))
+    n_members = entries.count()
+    before = F.when(F.col("index") == 0, "{").otherwise(",")
+    after = F.when(F.col("index") == n_members - 1, "}").otherwise("")
+    numbered = members.repartition(1).withColumn("index", F.monotonically_increasing_id())
+    lines = numbered.select(F.concat(before, "member", after))
+    writer = (lines if n_members else entries.sparkSession.sql("SELECT '{}'")).write
+    writer.mode("overwrite").text(replaceable(entries.sparkSession, path))
 
 
 def validate_zones(entries: DataFrame) -> DataFrame:

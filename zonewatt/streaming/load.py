@@ -11,7 +11,9 @@ from zonewatt.operators.load import defect, on_the_hour, parse_lines, valid_line
 from zonewatt.operators.load_audit import invalid_lines
 from zonewatt.operators.series import merge_spans
 from zonewatt.schemas import LINE_ORDER, LINE_SCHEMA, RAW_LOAD_COLUMNS, READING, ZONE_TIME
+from zonewatt.session import run_together
 from zonewatt.sources.parquet_tables import Days, MonthlyTable
+from zonewatt.sources.versioned_tables import VersionedTable
 from zonewatt.streaming.base import BatchLog, BatchwiseJob
 from zonewatt.workspace import cached
 
@@ -37,8 +39,11 @@ class LoadIngest(BatchwiseJob):
     def process(self, raw: DataFrame, batch_id: int) -> None:
         text_if_invalid = {c: F.when(defect().isNotNull(), F.col(c)) for c in RAW_LOAD_COLUMNS}
         with cached(parse_lines(raw).withColumns(text_if_invalid)) as parsed:
-            self.invalid.write(invalid_lines(parsed), batch_id)
-            self.table.merge(parsed.dropna(subset=READING))
+            run_together(
+                self.spark,
+                lambda: self.invalid.write(invalid_lines(parsed), batch_id),
+                lambda: self.table.merge(parsed.dropna(subset=READING)),
+            )
 
     def result(self) -> DataFrame:
         return self.table.read().select(*READING, *LINE_ORDER)
@@ -61,6 +66,7 @@ class ModelUpdater(BatchwiseJob):
 class DailyLoad(BatchwiseJob):
     """Keeps each zone's daily totals of punctual hourly lines; late lines go to ``late``."""
 
+    _KEY = ("zone", "date")
     _SCHEMA = (
         "zone string, date date, n_hours int, energy_mwh double, peak_mw double, n_late bigint"
     )
@@ -68,18 +74,21 @@ class DailyLoad(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.late = BatchLog(spark, f"{folder}/late", LINE_SCHEMA)
-        self._lines = MonthlyTable(spark, f"{folder}/lines", LINE_SCHEMA, order=["timestamp"])
-        self._days = MonthlyTable(spark, f"{folder}/days", self._SCHEMA, "date", ["zone", "date"])
+        self.lines = VersionedTable(spark, f"{folder}/lines", LINE_SCHEMA, LINE_ORDER)
+        self.totals = VersionedTable(spark, f"{folder}/days", self._SCHEMA, self._KEY, "date")
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
+        date = {"date": F.col("timestamp").cast("date")}
         with cached(on_the_hour(valid_lines(raw))) as lines:
             days = Days.of(lines)
             self.late.write(lines.where(is_late()), batch_id)
-            self._lines.append_new(lines, LINE_ORDER, days)
-        self._days.replace_days(days, _daily_totals(self._lines.read_days(days)))
+            self.lines.insert_new(lines, days)
+            touched = lines.withColumns(date).select(*self._KEY).distinct()
+            stored = self.lines.read_history(days).withColumns(date)
+            self.totals.upsert(_daily_totals(stored.join(touched, list(self._KEY), "semi")))
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return self.totals.read()
 
 
 def _daily_totals(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from zonewatt.operators.load import valid_lines
 from zonewatt.operators.load_weather import with_point_and_hour
 from zonewatt.schemas import LINE_ORDER, POINT, READING, READING_SCHEMA
 from zonewatt.session import run_together
-from zonewatt.sources.parquet_tables import Days, MonthlyTable
+from zonewatt.sources.parquet_tables import Days
+from zonewatt.sources.versioned_tables import VersionedTable
 from zonewatt.streaming.base import BatchLog, BatchwiseJob
 from zonewatt.streaming.load import is_late
 from zonewatt.workspace import cached
@@ -30,13 +31,13 @@ class LoadWeatherPairs(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
 
-        def side(name: str, fields: str) -> MonthlyTable:
+        def side(name: str, fields: str, *keys: str) -> VersionedTable:
             schema = f"{_ARRIVAL_FIELDS}, {fields}"
-            return MonthlyTable(spark, f"{folder}/{name}", schema, "hour_utc", ["hour_utc"])
+            return VersionedTable(spark, f"{folder}/{name}", schema, keys, "hour_utc")
 
         self._zones = zones
-        self._lines = side("lines", READING_SCHEMA)
-        self._versions = side("versions", _VERSION_FIELDS)
+        self.lines = side("lines", READING_SCHEMA, *LINE_ORDER)
+        self.versions = side("versions", _VERSION_FIELDS, *_POINT_HOUR, "issued_at")
         self._pairs = BatchLog(spark, f"{folder}/pairs", f"{READING_SCHEMA}, {_VERSION_FIELDS}")
 
     def prepare(self, raw: DataFrame, observations: DataFrame) -> DataFrame:
@@ -57,17 +58,15 @@ class LoadWeatherPairs(BatchwiseJob):
             days = Days.of(new, "hour_utc")
             run_together(
                 self.spark,
-                lambda: self._lines.append_new(new.where(is_line), LINE_ORDER, days),
-                lambda: self._versions.append_new(
-                    new.where(~is_line).distinct(), [*_POINT_HOUR, "issued_at"], days
-                ),
+                lambda: self.lines.insert_new(new.where(is_line), days),
+                lambda: self.versions.insert_new(new.where(~is_line).distinct(), days),
             )
 
         def pairs(lines: DataFrame, versions: DataFrame) -> DataFrame:
             return lines.join(versions, _POINT_HOUR).select(*_PAIR)
 
         is_new = F.col("batch") == batch_id
-        lines, versions = self._lines.read_days(days), self._versions.read_days(days)
+        lines, versions = self.lines.read_history(days), self.versions.read_history(days)
         of_new_lines = pairs(lines.where(is_new), versions)
         of_new_versions = pairs(lines.where(~is_new), versions.where(is_new))
         self._pairs.write(of_new_lines.unionByName(of_new_versions), batch_id)

@@ -16,10 +16,11 @@ from zonewatt.operators.weather import (
     current_observations,
     zone_points,
 )
-from zonewatt.operators.weather_stats import sliding_windows
+from zonewatt.operators.weather_stats import sliding_windows, window_starts
 from zonewatt.schemas import MEASURES, POINT, WEATHER_SCHEMA, ZONE_TIME
 from zonewatt.sources.csv_tables import WRITE_OPTIONS, read_csv
-from zonewatt.sources.parquet_tables import Days, MonthlyTable, ParquetTable
+from zonewatt.sources.parquet_tables import Days, ParquetTable
+from zonewatt.sources.versioned_tables import VersionedTable
 from zonewatt.streaming.base import BatchwiseJob, StreamingJob
 
 
@@ -43,7 +44,7 @@ class PeriodRouter(StreamingJob):
         )
 
     def result(self) -> DataFrame:
-        rows = read_csv(self.spark, periods_folder(self.folder), WEATHER_SCHEMA)
+        rows = read_csv(self.spark, periods_folder(self.folder), WEATHER_SCHEMA, multiline=True)
         layout = StructType.fromDDL(f"period string, {WEATHER_SCHEMA}")
         return rows.withColumnRenamed(PERIOD_KEY, "period").to(layout)
 
@@ -86,6 +87,7 @@ class WeatherWindows(BatchwiseJob):
         "lat double, lon double, time timestamp_ntz, issued_at timestamp_ntz, temp double, "
         "prcp double"
     )
+    _WINDOW_KEY = (*POINT, "window_start")
     _WINDOW_SCHEMA = (
         "lat double, lon double, window_start timestamp_ntz, n_hours int, min_temp double, "
         "max_temp double, prcp_sum double"
@@ -93,22 +95,23 @@ class WeatherWindows(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._versions = MonthlyTable(
-            spark, f"{folder}/versions", self._VERSION_SCHEMA, "time", ["time"]
+        self.versions = VersionedTable(
+            spark, f"{folder}/versions", self._VERSION_SCHEMA, [*POINT, "time", "issued_at"], "time"
         )
-        self._windows = MonthlyTable(
-            spark, f"{folder}/windows", self._WINDOW_SCHEMA, "window_start", POINT
+        self.windows = VersionedTable(
+            spark, f"{folder}/windows", self._WINDOW_SCHEMA, self._WINDOW_KEY, "window_start"
         )
 
     def process(self, observations: DataFrame, batch_id: int) -> None:
-        """Store a batch and derive anew the windows that start on its days or the days before.
+        """Store a batch and derive anew just the windows that its observations lie in.
 
         A repeated batch is stored twice, which is harmless: one version per hour counts.
         """
-        starts = Days.of(observations, "time").with_neighbours(-1)
-        self._versions.append(observations)
-        versions = self._versions.read_days(starts.with_neighbours(1))
-        self._windows.replace_days(starts, sliding_windows(current_observations(versions)))
+        days = Days.of(observations, "time").with_neighbours(-1).with_neighbours(1)
+        self.versions.upsert(observations)
+        touched = observations.select(*POINT, window_starts().alias("window_start")).distinct()
+        windows = sliding_windows(current_observations(self.versions.read_history(days)))
+        self.windows.upsert(windows.join(touched, list(self._WINDOW_KEY), "semi"))
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        return self.windows.read()
