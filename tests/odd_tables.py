@@ -168,6 +168,13 @@ def _observations(chance: random.Random) -> list[tuple]:
     return rows + chance.sample(rows, 40)
 
 
+def _forecasts(observations: list[tuple]) -> list[tuple]:
+    hours = [*dict.fromkeys(row[:3] for row in observations[::5]), (1.0, 1.0, "2025-10-07")]
+    values = {-1: 5.0, 0: 6.0, 24: 7.0, 24.001: 8.0, 49: 99.9, 50: NAN, 51: math.inf, 52: None}
+    rows = [(*key, *[value] * 7, at(key[2], -lead)) for key in hours for lead, value in values.items()]
+    return rows + rows[::9]
+
+
 def _archive(observations: list[tuple]) -> list[tuple]:
     times = ["2017-12-31 23:00:00", "1/1/2018 12:00:00 AM", "2024-02-29T12:00:00", None, "junk"]
     times += ["2025-03-09 02:00:00", "2025-10-31 23:00:00", "2025-11-01 00:00:00"]
@@ -178,7 +185,7 @@ def _archive(observations: list[tuple]) -> list[tuple]:
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write all eight tables."""
+    """Write all nine tables."""
     chance = random.Random(7)
     observations = _observations(chance)
     requests = [(n, at("2025-11-01", n), *row) for n, row in enumerate(FORECAST_REQUESTS)]
@@ -187,6 +194,7 @@ def write_odd_tables(folder: Path) -> None:
         "load_files": ("file_name string, content string", LOAD_FILES.items()),
         "zone_coords": ("zone string, coords string", ZONE_COORDS.items()),
         "weather_observations": (schemas.OBSERVATION_SCHEMA, observations),
+        "weather_forecasts": (schemas.OBSERVATION_SCHEMA, _forecasts(observations)),
         "weather_archive": (schemas.ARCHIVE_SCHEMA, _archive(observations)),
         "weather_files": ("file_name string, content string", WEATHER_FILES.items()),
         "forecast_requests": (schemas.FORECAST_REQUEST_SCHEMA, requests + requests[:2]),

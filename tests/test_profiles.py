@@ -8,12 +8,16 @@ import pytest
 
 from tests.builders import LOAD_SCHEMA, arrow_table, at, frame
 from tests.comparison import assert_same_table, run_sql
+from zonewatt.errors import InaccurateSearchError
+from zonewatt.learning import neighbours
+from zonewatt.learning.donors import forecast_from_donors
 from zonewatt.learning.neighbours import nearest_shapes
 from zonewatt.learning.robust_profile import robust_profile
 from zonewatt.learning.shapes import cluster_shapes
 from zonewatt.operators.baseline import Baseline
 from zonewatt.plans import learning
 from zonewatt.plans import shared_sql as sql
+from zonewatt.plans.tables import FORECAST_DATE
 from zonewatt.schemas import MODEL_SCHEMA
 
 SHAPE_SCHEMA = "zone string, shape array<double>"
@@ -124,6 +128,40 @@ def test_many_zones_get_close_neighbours_though_a_third_are_equal(spark):
     assert np.mean(found["distance"] <= 1.05 * fifth[own] + 1e-9) >= 0.9
 
 
+@pytest.mark.parametrize("n_zones", [0, 1, 3])
+def test_fewer_zones_than_neighbours_get_all_others(spark, n_zones):
+    rows = frame(spark, SHAPE_SCHEMA, [(str(n), [n, 1]) for n in range(n_zones)])
+    assert nearest_shapes(rows).count() == n_zones * (n_zones - 1)
+
+
+def test_a_search_that_stops_improving_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TARGET_SHARE", 1.1)
+    monkeypatch.setattr(neighbours, "MAX_IDLE_PASSES", 1)
+    with pytest.raises(InaccurateSearchError):
+        nearest_shapes(frame(spark, SHAPE_SCHEMA, [("A", [0, 1]), ("B", [1, 1])]))
+
+
+def test_donors_are_close_over_the_known_hours_and_give_their_scaled_mean(spark):
+    chance = np.random.default_rng(5)
+    usual = np.exp(chance.normal(size=(260, 3)) @ chance.normal(scale=0.2, size=(3, 24)))
+    usual[200:][chance.random((60, 24)) < 0.4] = np.nan
+    hours = [(zone, n) for zone in range(260) for n in range(168 if zone < 200 else 24)]
+    load = [(str(zone), at("2025-10-06", n), usual[zone, n % 24]) for zone, n in hours]
+    found = forecast_from_donors(frame(spark, LOAD_SCHEMA, load).dropna(), FORECAST_DATE)
+
+    rows, is_close = found.where("tier = 3").collect(), []
+    assert len(rows) == np.isnan(usual).sum()
+    for row in rows:
+        own, donors = usual[int(row.zone)], [int(donor) for donor in row.donors]
+        known = ~np.isnan(own)
+        scaled = usual[:200] * own[known].mean() / usual[:200, known].mean(axis=1, keepdims=True)
+        distances = np.linalg.norm((scaled - own)[:, known], axis=1)
+        assert row.donors == sorted(set(row.donors)) and len(donors) == 5
+        assert row.pred_mw == pytest.approx(scaled[donors, row.timestamp.hour].mean())
+        is_close += list(distances[donors] <= 1.05 * np.sort(distances)[4])
+    assert np.mean(is_close) >= 0.9
+
+
 def test_clusters_are_tight_and_stable(spark, small_tables, shapes):
     found = learning.cluster_load_shapes(spark, small_tables).toPandas()
     points = np.stack(found["shape"])

@@ -1,6 +1,6 @@
 """Exact searches among nearby points.
 
-Both searches compare the bounding boxes of grid cells before they compare points, so a crowded
+The searches compare the bounding boxes of grid cells before they compare points, so a crowded
 area costs a few more boxes, not every pair of its points.
 """
 
@@ -23,8 +23,8 @@ from zonewatt.functions.geo import (
 )
 from zonewatt.operators.columns import union_by_name
 from zonewatt.operators.components import connected_components
-from zonewatt.operators.ranking import first_per_key
-from zonewatt.operators.weather import zone_points
+from zonewatt.operators.joins import join_lookup
+from zonewatt.operators.weather import current_observations, measures_of, to_zones, zone_points
 from zonewatt.schemas import POINT
 from zonewatt.workspace import materialize
 
@@ -59,29 +59,61 @@ def nearest_observed_points(
     """
     observed = materialize(observations.select(*POINT).distinct())
     orphans = materialize(zone_points(zones).join(observed, list(POINT), "anti"))
-    candidates = _positioned(observed)
-    per_origin = Window.partitionBy(*POINT)
+    chosen = _nearest_points(orphans, observed, 1, max_km).drop("rank")
+    return orphans.join(chosen, list(POINT), "left").drop(*POINT)
+
+
+def weather_from_stations(
+    zones: DataFrame, observations: DataFrame, n_stations: int = 4, max_km: float = 50.0
+) -> DataFrame:
+    """Take each measure of a zone and hour from the nearest of its stations that has a value.
 
-    side = 2 * max_km
-    search = _cells_in_reach(_positioned(orphans), point_box(), max_km, side)
+    ``distance_km`` is that of the farthest station that supplied one.
+    """
+    current = materialize(current_observations(observations))
+    stations = materialize(current.select(*POINT).distinct())
+    links = materialize(_nearest_points(materialize(zone_points(zones)), stations, n_stations, max_km))
+    at_station = current.withColumnsRenamed({name: f"point_{name}" for name in POINT})
+
+    def from_nearest(column: str, measure: str) -> Column:
+        return F.min_by(column, F.when(F.col(measure).isNotNull(), F.col("rank")))
+
+    measures = measures_of(observations)
+    distances = F.array(*(from_nearest("distance_km", name) for name in measures))
+    per_point = (
+        join_lookup(at_station, links, ["point_lat", "point_lon"])
+        .groupBy(*POINT, F.col("time").alias("timestamp"))
+        .agg(
+            *(from_nearest(name, name).alias(name) for name in measures),
+            F.array_max(distances).alias("distance_km"),
+        )
+    )
+    return to_zones(per_point, zones)
+
+
+def _nearest_points(origins: DataFrame, points: DataFrame, k: int, max_km: float) -> DataFrame:
+    """Give each distinct origin its ``k`` nearest points within ``max_km``, with their ``rank``."""
+    candidates, side = _positioned(points), 2 * max_km
+    search = _cells_in_reach(_positioned(origins), point_box(), max_km, side)
     while side > TIE_KM and _is_crowded(candidates, side):
-        search = _narrow_search(search, candidates, side, side / 4)
+        search = _narrow_search(search, candidates, k, side, side / 4)
         side /= 4
 
     in_cell = candidates.select(
         grid_cell(side).alias("cell"), *(F.col(name).alias(f"point_{name}") for name in POINT)
     )
-    distance = F.col("distance_km")
-    nearest = (
+    distance, per_origin = F.col("distance_km"), Window.partitionBy(*POINT)
+    outwards = per_origin.orderBy(distance)
+    return (
         search.join(in_cell, "cell")
         .withColumn("distance_km", great_circle_km(*map(F.col, (*POINT, "point_lat", "point_lon"))))
         .where(distance <= max_km)
-        .withColumn("is_nearest", distance <= F.min(distance).over(per_origin) + TIE_KM)
-        .where("is_nearest")
-        .select(*POINT, "point_lat", "point_lon", distance)
+        .withColumn("is_farther", distance > F.lag(distance).over(outwards) + TIE_KM)
+        .withColumn("ring", F.count_if("is_farther").over(outwards))
+        .withColumn("rank", F.row_number().over(per_origin.orderBy("ring", "point_lat", "point_lon")))
+        .where(F.col("rank") <= k)
+        .select(*POINT, "point_lat", "point_lon", distance, "rank")
     )
-    chosen = first_per_key(nearest, POINT, ["point_lat", "point_lon"])
-    return orphans.join(chosen, list(POINT), "left").drop(*POINT)
 
 
 def _is_crowded(points: DataFrame, side_km: float) -> bool:
@@ -90,16 +122,19 @@ def _is_crowded(points: DataFrame, side_km: float) -> bool:
 
 
 def _narrow_search(
-    search: DataFrame, candidates: DataFrame, side_km: float, finer_km: float
+    search: DataFrame, candidates: DataFrame, k: int, side_km: float, finer_km: float
 ) -> DataFrame:
-    """Move each origin on to those finer cells that can still hold its nearest candidate."""
+    """Move each origin on to those finer cells that can still hold one of its ``k`` nearest."""
     finer = candidates.groupBy(
         grid_cell(side_km).alias("cell"), grid_cell(finer_km).alias("finer")
-    ).agg(bounding_box().alias("box"))
-    box = F.col("box")
-    nearest_is_within = F.min(greatest_distance(point_box(), box)).over(Window.partitionBy(*POINT))
+    ).agg(bounding_box().alias("box"), F.count("*").alias("n"))
+    box, reach, per_origin = F.col("box"), F.col("reach"), Window.partitionBy(*POINT)
+    enough_within = F.when(F.col("n_within") >= k, reach).otherwise(math.inf)
+    nearest_is_within = F.min(enough_within).over(per_origin)
     return (
         search.join(finer, "cell")
+        .withColumn("reach", greatest_distance(point_box(), box))
+        .withColumn("n_within", F.sum("n").over(per_origin.orderBy(reach)))
         .withColumn("may_hold", least_distance(point_box(), box) <= nearest_is_within + _SLACK_KM)
         .where("may_hold")
         .select(*POINT, *AXES, F.col("finer").alias("cell"))

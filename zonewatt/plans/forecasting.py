@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonewatt.functions.times import DateRange
 from zonewatt.jobs.predict import answer_requests, forecast_path, predict_day, predict_days
 from zonewatt.jobs.train import IncrementalModel, train
-from zonewatt.operators import baseline
+from zonewatt.operators import baseline, served_forecasts
 from zonewatt.operators.forecast import daily_peaks, forecast_all_zones, with_intervals
 from zonewatt.operators.forecast_requests import check_listed_zones, parse_requests
 from zonewatt.operators.load import valid_lines
@@ -152,3 +152,34 @@ SELECT zone, count(*) AS n_readings, max(timestamp) AS last_ts,
     (7 * count(DISTINCT hour) - n_tier1)::INT AS n_tier2, 168 - n_tier1 - n_tier2 AS n_tier3
 FROM readings GROUP BY zone
 """
+
+
+def audit_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct what each request was told, beside today's answer and the load that came."""
+    tables = Tables(spark, data_dir)
+    requests = tables.read("forecast_requests")
+    return served_forecasts.audit_served_forecasts(requests, tables.valid_lines())
+
+
+AUDIT_SERVED_FORECASTS_SQL = f"""
+WITH {sql.ANSWERS},
+asked AS (SELECT DISTINCT request_id, requested_at::DATE AS night FROM forecast_requests),
+known AS (
+    SELECT * FROM lines JOIN (SELECT DISTINCT night FROM asked) ON received_at < night
+    QUALIFY turn = min(turn) OVER (PARTITION BY night, zone, timestamp)),
+one AS (
+    SELECT night, zone, isodow(timestamp) AS weekday, hour(timestamp) AS hour, avg(load_mw) AS t1
+    FROM known GROUP BY ALL),
+two AS (SELECT night, zone, hour, avg(t1) AS t2 FROM one GROUP BY ALL),
+three AS (SELECT night, hour, avg(t1) AS t3 FROM one GROUP BY ALL)
+SELECT request_id, request_pos, zone, timestamp,
+    {sql.half_to_even("coalesce(t1, t2, t3)")} AS served_mw,
+    CASE WHEN t1 NOTNULL THEN 1 WHEN t2 NOTNULL THEN 2 WHEN t3 NOTNULL THEN 3 END AS tier,
+    pred_load_mw AS current_mw, load_mw
+FROM (SELECT *, isodow(timestamp) AS weekday, hour(timestamp) AS hour FROM answers)
+JOIN asked USING (request_id)
+LEFT JOIN one USING (night, zone, weekday, hour)
+LEFT JOIN two USING (night, zone, hour)
+LEFT JOIN three USING (night, hour)
+LEFT JOIN clean USING (zone, timestamp)
+"""

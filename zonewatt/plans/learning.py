@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonewatt.functions.times import is_before
 from zonewatt.jobs.predict import forecast_path, predict_day_with_weather
 from zonewatt.jobs.train import save_model
-from zonewatt.learning import condition_codes, high_load_days, smoothing, tuning
+from zonewatt.learning import condition_codes, donors, high_load_days, smoothing, tuning
 from zonewatt.learning.comparison import compare_models
 from zonewatt.learning.load_model import LoadModel, fit_error_bands, with_quantiles
 from zonewatt.learning.neighbours import nearest_shapes
@@ -35,6 +35,11 @@ def similar_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_shapes(daily_shapes(Tables(spark, data_dir).clean_load()))
 
 
+def forecast_from_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the hours that a zone has never reported from similar zones, scaled to its size."""
+    return donors.forecast_from_donors(Tables(spark, data_dir).clean_load(), FORECAST_DATE)
+
+
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones into five kinds by the shape of their daily load."""
     return cluster_shapes(daily_shapes(Tables(spark, data_dir).clean_load()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewatt.functions.measures import PLAUSIBLE_RANGES
 from zonewatt.operators import proximity, weather_stats
 from zonewatt.plans import shared_sql as sql
 from zonewatt.plans.tables import Tables
@@ -119,3 +120,54 @@ reach AS (
 SELECT reach.zone, min(other) AS region, count(*) AS n_zones, count(DISTINCT (lat, lon)) AS n_points
 FROM reach JOIN placed ON placed.zone = reach.other GROUP BY reach.zone
 """
+
+
+def zone_weather_from_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble each zone's weather from its four nearest stations, so that outages get values."""
+    tables = Tables(spark, data_dir)
+    return proximity.weather_from_stations(tables.zones(), tables.observations())
+
+
+def _from_nearest(column: str, measure: str) -> str:
+    return f"arg_min({column}, place) FILTER ({measure} IS NOT NULL)"
+
+
+ZONE_WEATHER_FROM_STATIONS_SQL = f"""
+WITH {sql.WEATHER},
+links AS (
+    SELECT zone, b.lat, b.lon, {_KM_APART} AS km,
+        row_number() OVER (PARTITION BY zone ORDER BY round(km, 8), b.lat, b.lon) AS place
+    FROM (FROM points WHERE {_ON_GLOBE}) a,
+        (SELECT DISTINCT lat, lon FROM latest WHERE {_ON_GLOBE}) b
+    WHERE km <= 50 QUALIFY place <= 4)
+SELECT zone, timestamp, {", ".join(f"{_from_nearest(m, m)} AS {m}" for m in sql.MEASURE_NAMES)},
+    greatest({", ".join(_from_nearest("km", m) for m in sql.MEASURE_NAMES)}) AS distance_km
+FROM links JOIN latest USING (lat, lon) GROUP BY zone, timestamp
+"""
+
+
+def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure weather forecasts against what came, to see how far ahead they can be relied on."""
+    tables = Tables(spark, data_dir)
+    return weather_stats.forecast_errors(tables.read("weather_forecasts"), tables.observations())
+
+
+_FORECAST_PAIRS = " UNION ALL ".join(
+    f"""SELECT lat, lon, '{name}' AS measure, lead_day, f.{name} - o.{name} AS error
+    FROM issues f JOIN latest o USING (lat, lon, timestamp)
+    WHERE f.{name} BETWEEN {low} AND '{high}'::DOUBLE
+        AND o.{name} BETWEEN {low} AND '{high}'::DOUBLE"""
+    for name, (low, high) in PLAUSIBLE_RANGES.items()
+    if name != "coco"
+)
+
+WEATHER_FORECAST_ERRORS_SQL = f"""
+WITH {sql.WEATHER},
+issues AS (
+    SELECT DISTINCT *, time AS timestamp,
+        ceil((epoch_us(time) - epoch_us(issued_at)) / 86400e6)::INT AS lead_day
+    FROM weather_forecasts WHERE issued_at < time)
+SELECT lat, lon, measure, lead_day, count(*) AS n_pairs, avg(error) AS bias,
+    avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse
+FROM ({_FORECAST_PAIRS}) WHERE isfinite(error) GROUP BY ALL
+"""
