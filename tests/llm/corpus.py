@@ -39,7 +39,7 @@ ODD_DOCUMENTS = [
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns under the given names, and under some that operators use inside."""
-    inner = ("count", "lot", "label", "doc", "key", "place", "bucket", "node", "dotted.name")
+    inner = ("count", "lot", "label", "_lot", "_key", "__Place", "bucket", "node", "dotted.name")
     return rows.withColumns(dict.fromkeys((*inner, *names), F.lit("clash")))
 
 

@@ -45,7 +45,7 @@ def test_the_automaton_counts_the_phrases_that_searching_finds(excerpts, texts):
 @pytest.fixture(scope="module")
 def labelled(spark):
     sizes = {"aa": 60, "bb": 20, "cc": 2}
-    rows = [(n, prose(100 + n, 200, lang), lang, "web") for lang in sizes for n in range(sizes[lang])]
+    rows = [(n, prose(100 + n, 200, x), x, "web") for x, size in sizes.items() for n in range(size)]
     rows += [(0, None, "dd", "web"), (0, "123", "dd", "web"), (0, "text", None, "web")]
     return spark.createDataFrame(rows, DOC_SCHEMA).coalesce(2)
 

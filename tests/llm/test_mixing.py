@@ -21,7 +21,8 @@ def poisson_quantile(share, rate):
 
 def skewed(session):
     source = "CASE WHEN id < 5000 THEN 'web' WHEN id < 5800 THEN 'books' END AS source"
-    return session.range(6_000, numPartitions=3).selectExpr("id AS doc_id", "'text' AS text", source)
+    ids = session.range(6_000, numPartitions=3)
+    return ids.selectExpr("id AS doc_id", "'text' AS text", source)
 
 
 def test_counts_invert_the_distribution_at_small_and_huge_rates(spark):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import rows_of
 from tests.llm.corpus import DOC_SCHEMA, ODD_DOCUMENTS, prose, with_clashes
+from zonewatt.llm import tokens as tokenizing
 from zonewatt.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from zonewatt.workspace import materialize
 
@@ -42,8 +43,8 @@ def documents():
 
 @pytest.fixture(scope="module")
 def plan(spark, documents, tokenizer):
-    docs = with_clashes(spark.createDataFrame(documents, DOC_SCHEMA).coalesce(2), "copy", "n_tokens")
-    return materialize(plan_batches(docs, tokenizer, **SETTINGS))
+    docs = spark.createDataFrame(documents, DOC_SCHEMA).coalesce(2)
+    return materialize(plan_batches(with_clashes(docs, "copy", "n_tokens"), tokenizer, **SETTINGS))
 
 
 def test_batches_fit_the_budget_and_only_the_last_of_a_bucket_has_room(plan):
@@ -51,7 +52,8 @@ def test_batches_fit_the_budget_and_only_the_last_of_a_bucket_has_room(plan):
     boundaries = optimal_boundaries(Counter(row.n_tokens for row in rows), 4)
     batches = defaultdict(list)
     for row in rows:
-        assert row.padded_length == boundaries[row.bucket] == padded_size({row.n_tokens: 1}, boundaries)
+        assert row.padded_length == boundaries[row.bucket]
+        assert row.padded_length == padded_size({row.n_tokens: 1}, boundaries)
         batches[row.batch_id].append(row)
     assert sorted(batches) == list(range(len(batches)))
     for number, own in batches.items():
@@ -86,3 +88,10 @@ def test_no_documents_give_no_batches(no_docs, tokenizer):
 def test_the_budget_must_hold_a_sequence(no_docs, tokenizer):
     with pytest.raises(ValueError, match="budget"):
         plan_batches(no_docs, tokenizer, max_length=10, token_budget=9)
+
+
+def test_encoding_in_stretches_changes_no_token(tokenizer, monkeypatch):
+    text = "".join(prose(n, 3) + ("'s ", ".\n\n ", "   ", " 12 ")[n % 4] for n in range(300))
+    whole = tokenizer.encode(text)
+    monkeypatch.setattr(tokenizing, "_STRETCH_CHARS", 23)
+    assert tokenizer.encode(text) == whole

@@ -16,7 +16,8 @@ def test_every_stage_acts_on_its_own_cases_and_keeps_clean_documents(spark, smal
     planted = {-1: f"{clean.text} you 1d10t", -2: None, -3: "1 2 3", 10**6: clean.text}
     planted[10**6 + 1] = f"{clean.text} end"
     rows = [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
-    docs = with_clashes(docs.union(spark.createDataFrame(rows * 2, docs.schema).coalesce(1)), "copy")
+    added = spark.createDataFrame(rows * 2, docs.schema).coalesce(1)
+    docs = with_clashes(docs.union(added), "copy")
 
     ids = {"input": Counter(row.doc_id for row in docs.select("doc_id").collect())}
     for name, stage in corpus_pipeline.STAGES:

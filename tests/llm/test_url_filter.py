@@ -52,7 +52,8 @@ def test_of_rules_of_equal_length_the_longer_host_wins_and_then_a_block(spark):
 @given(st.sets(st.text("ab", min_size=1, max_size=3), min_size=1), st.text("ab/", max_size=14))
 def test_the_automaton_finds_what_trying_every_split_finds(terms, url):
     def is_made_of_terms(text):
-        return not text or any(text.startswith(t) and is_made_of_terms(text[len(t) :]) for t in terms)
+        rests = (text[len(term) :] for term in terms if text.startswith(term))
+        return not text or any(map(is_made_of_terms, rests))
 
     expected = [
         term

@@ -81,7 +81,7 @@ def test_a_query_with_close_neighbours_verifies_few_rows():
 
 def test_odd_vectors_have_their_defined_neighbours(spark, no_vectors):
     vectors = with_clashes(frame(spark, SCHEMA, ODD_VECTORS), "shard", "score", "query_id")
-    assert rows_of(nearest_neighbours(vectors, vectors.where("NOT vec_id <=> 2 AND vec_id <> 3"))) == [
+    assert rows_of(nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3)"))) == [
         *[(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, -1.0)],
         *[(4, 1, 1, -1.0), (4, 2, 2, -1.0), (4, 3, 3, -1.0)],
     ]

@@ -57,7 +57,8 @@ def rotate_perspectives(
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    message = F.struct("turn", *(F.make_valid_utf8(name).alias(name) for name in ("speaker", "text")))
+    readable = (F.make_valid_utf8(name).alias(name) for name in ("speaker", "text"))
+    message = F.struct("turn", *readable)
     parts = (
         _with_parts(said, max_turns)
         .groupBy("dialogue", "part")
@@ -93,7 +94,8 @@ def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
     numbered = with_position(to_number.withColumn("task", F.spark_partition_id()), order)
     firsts = materialize(numbered.groupBy("dialogue").agg(F.min("position").alias("first")))
     part = F.expr(f"(position - first) div {max_turns:d}").alias("part")
-    return whole.unionByName(join_lookup(numbered, firsts, ["dialogue"]).select(*said.columns, part))
+    cut = join_lookup(numbered, firsts, ["dialogue"]).select(*said.columns, part)
+    return whole.unionByName(cut)
 
 
 def _perspectives(

@@ -174,7 +174,8 @@ class LanguageModel:
         odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_DOUBLING)
         likely_bytes = odds / odds.sum(axis=1, keepdims=True) * lengths[:, None]
 
-        sizes, bits, likely_bytes = (np.add.reduceat(x, firsts) for x in (lengths, bits, likely_bytes))
+        per_stretch = (lengths, bits, likely_bytes)
+        sizes, bits, likely_bytes = (np.add.reduceat(values, firsts) for values in per_stretch)
         winners = np.arange(len(texts)), bits.argmin(axis=1)
         languages = np.array(list(self.references), dtype=object)[winners[1]]
         scores, rates = likely_bytes[winners] / sizes, bits[winners] / sizes

@@ -60,8 +60,8 @@ class Scanner:
         for number in due:
             rule = self._signatures[number]
             for match in self._patterns[number].finditer(line):
-                first_word, end_word = spaces.searchsorted(match.span()).tolist()
-                found.append(Detection(first_word, end_word, rule.label, rule.evidence, rule.priority))
+                span = spaces.searchsorted(match.span()).tolist()
+                found.append(Detection(*span, rule.label, rule.evidence, rule.priority))
         return len(words), sorted(resolve_overlaps(found))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.llm.rows import uniform, with_copies
+from zonewatt.llm.rows import uniform, unused_names, with_copies
 from zonewatt.operators.joins import join_lookup
 from zonewatt.workspace import materialize
 
@@ -56,10 +56,9 @@ def mix_sources(
     ``seed``, ``doc_id`` and ``text``, which may be null, so repeated rows are repeated equally
     often. A source without a rate is left out, and no documents give no rows.
     """
-    source, table, lot, count, copy, key = (
-        _unused_name(docs, name) for name in ("source", "table", "lot", "count", "copy", "key")
-    )
-    tables = rates.select(F.struct("source").alias(source), _poisson_table(F.col("rate")).alias(table))
+    helpers = unused_names(docs, "source", "table", "lot", "count", "copy", "key")
+    source, table, lot, count, copy, key = helpers
+    tables = rates.select(F.struct("source"), _poisson_table(F.col("rate"))).toDF(source, table)
     hashed = docs.withColumns(
         {source: F.struct("source"), lot: F.xxhash64(F.lit(seed), "doc_id", "text")}
     )
@@ -69,13 +68,7 @@ def mix_sources(
     mixed = with_copies(drawn, count, copy).withColumn(key, F.xxhash64(lot, copy)).orderBy(key)
     if with_keys:
         mixed = mixed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(key)})
-    return mixed.drop(source, table, lot, count, copy, key)
-
-
-def _unused_name(rows: DataFrame, name: str) -> str:
-    while name in map(str.lower, rows.columns):
-        name = f"_{name}"
-    return name
+    return mixed.drop(*helpers)
 
 
 def _quantile(table: Column, share: Column) -> Column:

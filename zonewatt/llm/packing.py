@@ -91,15 +91,17 @@ def plan_batches(
 
 
 def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Build the batches of a plan: ``batch_id``, ``bucket``, ``lengths`` and ``input_ids``.
+    """Build all or some planned batches: ``batch_id``, ``bucket``, ``lengths`` and ``input_ids``.
 
     ``input_ids`` has one row per slot, padded with end-of-text tokens after its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    piece_length = plan.agg(F.max("n_tokens")).first()[0] or 1
+    full_length = F.greatest("n_tokens", F.try_divide("token_start", "piece").cast("int"))
+    piece_length = plan.agg(F.max(full_length)).first()[0] or 1
 
     def cut(texts: list[bytes]) -> list:
-        encoded = ([*shared.value.encode(text), shared.value.end_of_text] for text in decoded(texts))
+        encode, end = shared.value.encode, shared.value.end_of_text
+        encoded = ([*encode(text), end] for text in decoded(texts))
         return [
             [ids[start : start + piece_length] for start in range(0, len(ids), piece_length)]
             for ids in encoded

@@ -145,7 +145,8 @@ WITH split AS (
 ), places AS (
     SELECT doc_id, label,
            unnest([i FOR i IN range(len(words))
-                   IF words[i + 1] = phrase[1] AND words[i + 1 : i + len(phrase)] = phrase]) AS place
+                   IF words[i + 1] = phrase[1]
+                      AND words[i + 1 : i + len(phrase)] = phrase]) AS place
     FROM split JOIN phrases ON list_has_all(words, phrase)
 )
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
@@ -169,6 +170,6 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of four-word shingles chain within four bits."""
-    return simhash_groups(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")

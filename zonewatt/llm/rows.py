@@ -11,6 +11,14 @@ def uniform(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
+def unused_names(rows: DataFrame, *names: str) -> list[str]:
+    """Name helper columns so that they clash with no column of the rows."""
+    taken, prefix = {name.lower() for name in rows.columns}, "_"
+    while any(prefix + name in taken for name in names):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
 def with_copies(rows: DataFrame, count: str, index: str) -> DataFrame:
     """Repeat each row as often as its column ``count`` says, numbering the copies from 0.
 

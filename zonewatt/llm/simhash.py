@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from zonewatt.llm.groups import LocalGroups, smallest_reachable
+from zonewatt.llm.rows import unused_names
 from zonewatt.llm.tasks import per_text
 from zonewatt.llm.tiles import Tiles, map_tiles
 from zonewatt.operators.joins import join_lookup
@@ -88,22 +89,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
     Rows that share this id are told apart by hashes of their text and their other columns.
     """
-    key = F.struct("doc_id", "text_hash")
+    key, place = unused_names(docs, "key", "place")
     winners = (
         simhash_groups(docs, shingle_words, radius)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("group")
         .agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
-        .select(key.alias("key"))
+        .select(F.struct("doc_id", "text_hash").alias(key))
     )
-    wrapped = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    other_columns = F.xxhash64(F.to_json(F.col("doc").dropFields("text")))
+    other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     return (
-        wrapped.select("doc", key.alias("key"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(other_columns)))
-        .where(F.col("place") == 1)
-        .join(materialize(winners), "key")
-        .select("doc.*")
+        docs.withColumn(place, other_columns)
+        .withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+        .where(F.col(place) == 1)
+        .join(materialize(winners), key)
+        .drop(key, place)
     )
 
 
@@ -198,8 +199,7 @@ def _links(nodes: DataFrame, radius: int, block_rows: int) -> DataFrame:
         roots = groups.smallest(prints)
         return pa.record_batch({"node": prints, "root": roots}).filter(roots != prints)
 
-    buckets = [bucket(*table) for table in enumerate(bucket_masks(radius, nodes.count(), block_rows))]
-    members = nodes.select(
-        F.explode(F.array(*buckets)).alias("bucket"), F.col("fingerprint").alias("node")
-    )
+    masks = bucket_masks(radius, nodes.count(), block_rows)
+    buckets = F.explode(F.array(*(bucket(table, mask) for table, mask in enumerate(masks))))
+    members = nodes.select(buckets.alias("bucket"), F.col("fingerprint").alias("node"))
     return map_tiles(members, block_rows, compare, "node bigint, root bigint")

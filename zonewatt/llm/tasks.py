@@ -1,5 +1,7 @@
 """Running Python inside Spark tasks, on pieces of bounded size."""
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -14,15 +16,20 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 << 20
 _LIBRARY = Path(__file__).resolve().parents[1]
+_ARCHIVE_NAME = f"{_LIBRARY.name}.zip"
 
 
 def share_library(spark: SparkSession) -> None:
     """Let a local session's workers import the library. A cluster gets it from ``--py-files``."""
     context = spark.sparkContext
     is_local = context.master.partition("[")[0] == "local"
-    is_shared = any(Path(path).name == _LIBRARY.name for path in context.listFiles)
+    is_shared = any(Path(path).name == _ARCHIVE_NAME for path in context.listFiles)
     if is_local and not is_shared and _LIBRARY.is_dir():
-        context.addFile(str(_LIBRARY), recursive=True)
+        path = Path(tempfile.mkdtemp(prefix="zonewatt-"), _ARCHIVE_NAME)
+        with zipfile.ZipFile(path, "w") as archive:
+            for source in _LIBRARY.rglob("*.py"):
+                archive.writestr(str(source.relative_to(_LIBRARY.parent)), source.read_bytes())
+        context.addPyFile(str(path))
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
@@ -47,6 +54,7 @@ def per_text(
     arrow_type = to_arrow_type(spark_type)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(compute(part), arrow_type) for part in text_chunks(texts)])
+        results = [pa.array(compute(chunk), arrow_type) for chunk in text_chunks(texts)]
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_chunks, spark_type)(text.cast("binary"))

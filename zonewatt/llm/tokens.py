@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -12,6 +13,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging is quadratic in the length of an unbroken run, so text is encoded in stretches.
 _STRETCH_CHARS = 8_192
+_WHOLE_WORDS = re.compile(r".*\S(?= )", re.DOTALL)
 
 
 class Tokenizer:
@@ -43,12 +45,15 @@ class Tokenizer:
         )
 
     def encode(self, text: str) -> list[int]:
-        """Encode a whole text. A long one is taken in stretches that end before a space."""
+        """Encode a whole text, in stretches that end with a word and so change no token.
+
+        Only a run of thousands of characters without a space is cut wherever its stretch ends.
+        """
         ids, start = [], 0
         while start < len(text):
             stop = start + _STRETCH_CHARS
-            if stop < len(text) and (space := text.rfind(" ", start + 1, stop)) > 0:
-                stop = space
+            if stop < len(text) and (words := _WHOLE_WORDS.match(text, start, stop)):
+                stop = words.end()
             ids += self._encoding.encode_ordinary(text[start:stop])
             start = stop
         return ids

@@ -145,7 +145,7 @@ def _labelled_sample(
         labels.groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
         .dropna()
-        .join(docs.select("doc_id"), "doc_id", "semi")
+        .join(docs.select("doc_id").distinct(), "doc_id")
     )
     counts = dict(known.groupBy("label").count().collect())
     drawn = sample_per_label(known.withColumn("lot", F.xxhash64("doc_id")), size, max_labels=2)
@@ -165,8 +165,9 @@ def _candidate_terms(
         )
         for length in STEM_LENGTHS
     )
+    terms = F.array_distinct(F.concat("words", *stems))
     counted = (
-        examples.select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
+        examples.select("label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
         .where(F.col("toxic") >= 2)

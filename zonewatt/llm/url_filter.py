@@ -11,6 +11,7 @@ from urllib.parse import unquote
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonewatt.llm.tasks import decoded, per_text
 
@@ -61,9 +62,9 @@ class Vocabulary:
         if not len(self._automaton):
             return []
         text = f" {_letters_only(unquote(url))} "
-        found = [(end + 1 - size, end + 1, term) for end, (term, size) in self._automaton.iter(text)]
         opened, stops = [], set()
-        for start, stop, term in found:
+        for last, (term, size) in self._automaton.iter(text):
+            start, stop = last + 1 - size, last + 1
             if text[start - 1] == " " or start in stops:
                 opened.append((start, stop, term))
                 stops.add(stop)
@@ -109,7 +110,8 @@ DEFAULT_VOCABULARY = Vocabulary(
         0.5,
     )
     | dict.fromkeys(
-        "free cheap hot live girls dating bet bonus win prize click banner pixel promo".split(), 0.25
+        "free cheap hot live girls dating bet bonus win prize click banner pixel promo".split(),
+        0.25,
     ),
 )
 
@@ -141,7 +143,7 @@ def judge_urls(
         {
             "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
-            **{name: hits[name] for name in ("strict_terms", "soft_terms", "n_hits", "soft_weight")},
+            **{name: hits[name] for name in StructType.fromDDL(_HITS_TYPE).names},
         }
     )
     is_unwanted = (F.size("strict_terms") > 0) | (
