@@ -171,7 +171,7 @@ def _observations(chance: random.Random) -> list[tuple]:
 def _forecasts(observations: list[tuple]) -> list[tuple]:
     hours = [*dict.fromkeys(row[:3] for row in observations[::5]), (1.0, 1.0, "2025-10-07")]
     values = {-1: 5.0, 0: 6.0, 24: 7.0, 24.001: 8.0, 49: 99.9, 50: NAN, 51: math.inf, 52: None}
-    rows = [(*key, *[value] * 7, at(key[2], -lead)) for key in hours for lead, value in values.items()]
+    rows = [(*key, *[values[lead]] * 7, at(key[2], -lead)) for key in hours for lead in values]
     return rows + rows[::9]
 
 

@@ -63,7 +63,8 @@ def test_training_lists_every_skipped_file_and_copies_no_lines(spark, tmp_path):
     scratch = Path(workspace.shared_folder(spark).removeprefix("file:"))
     earlier = set(scratch.iterdir())
 
-    model = train_from_files(session, f"{tmp_path}/*.csv", f"{tmp_path}/model", skip_incomplete=True)
+    pattern = f"{tmp_path}/*.csv"
+    model = train_from_files(session, pattern, f"{tmp_path}/model", skip_incomplete=True)
     assert rows_of(model) == [("A", 0, 5, 7)]
     skipped = spark.read.parquet(f"{tmp_path}/model_skipped_files")
     assert rows_of(skipped, "file_name") == sorted((f"bad{n}.csv",) for n in range(25))

@@ -68,7 +68,8 @@ def test_a_version_issued_exactly_at_the_cutoff_is_known(run):
 
 
 def test_both_clock_changes_on_the_utc_clock(run):
-    times = [at("2025-03-09", h) for h in (1, 2, 3)] + [at("2025-11-02", h) for h in (1, 1, 1, 2, 2)]
+    times = [at("2025-03-09", h) for h in (1, 2, 3)]
+    times += [at("2025-11-02", h) for h in (1, 1, 1, 2, 2)]
     found = run("load_utc_series", [("A", time, n) for n, time in enumerate(times)])
     assert [row[1::2] for row in found] == [
         ("2025-03-09 06:00:00", 0),
@@ -221,7 +222,7 @@ def test_every_weather_request_gets_its_receipt(run):
         (5, "renew", "B"),
         (6, "download", "A", "2025-11-02", "2025-10-01"),
     ]
-    times = ["2025-10-30 23:00", "2025-10-31", "2025-11-01", "2025-11-01", "2025-11-02", "2025-12-01"]
+    times = ["2025-10-30 23:00", "2025-10-31", *["2025-11-01"] * 2, "2025-11-02", "2025-12-01"]
     load, weather = [("A", "2025-10-31 12:00", 1)], [(time, 1) for time in times]
     assert run("weather_request_extracts", load, weather, weather_requests=(schema, requests)) == [
         (1, "ok", 3, "2025-10-31 00:00:00", "2025-11-01 00:00:00"),
@@ -252,7 +253,8 @@ def test_a_request_is_served_the_old_load_until_the_day_after_it_is_displaced(ru
     correction = ("A", "2025-10-06", 50, "2025-10-09 23:59")
     requests = [(n, f"2025-10-{n:02} 12:00", "2025-11-03", "A") for n in (6, 9, 10)]
     load = [correction, *day("A", "2025-10-06", 10), ("A", "2025-11-03", 70)]
-    found = run("audit_served_forecasts", load, forecast_requests=(FORECAST_REQUEST_SCHEMA, requests))
+    asked = (FORECAST_REQUEST_SCHEMA, requests)
+    found = run("audit_served_forecasts", load, forecast_requests=asked)
     assert [row[4:] for row in found if row[3] == "2025-11-03 00:00:00"] == [
         (None, None, 60, 70),
         (10, 1, 60, 70),

@@ -48,8 +48,8 @@ def forecast_from_donors(load: DataFrame, date: dt.date, k: int = 5) -> DataFram
     chosen = _choose_donors(zones.where(has_gaps).select("zone", "usual"), candidates, k)
 
     gifts = F.sort_array(F.collect_list(F.struct("donor", "scale", "preds"))).alias("gifts")
-    given = F.when(F.col("tier") == 3, F.col("gifts"))
-    scaled = F.transform(given, lambda gift: gift["scale"] * F.get(gift["preds"], F.hour("timestamp")))
+    given, hour = F.when(F.col("tier") == 3, F.col("gifts")), F.hour("timestamp")
+    scaled = F.transform(given, lambda gift: gift["scale"] * F.get(gift["preds"], hour))
     return forecast.join(chosen.groupBy("zone").agg(gifts), "zone", "left").select(
         *ZONE_TIME,
         "tier",
@@ -87,7 +87,8 @@ def _ranked_pivots(pivots: np.ndarray, count: int) -> Column:
         known = ~np.isnan(usual)
         sizes = np.abs(pivots[:, known]).mean(axis=1, keepdims=True)
         shapes = pivots[:, known] / np.where(sizes > 0, sizes, np.nan)
-        order = np.linalg.norm(shapes - usual[known] / np.abs(usual[known]).mean(), axis=1).argsort()
+        own_shape = usual[known] / np.abs(usual[known]).mean()
+        order = np.linalg.norm(shapes - own_shape, axis=1).argsort()
         return order[:count] if np.count_nonzero(sizes) >= count else order
 
     def rank_all(usuals: pd.Series) -> pd.Series:
@@ -111,5 +112,5 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
         .withColumn("farness", add_up(F.zeroifnull(gap**2) for gap in gaps))
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= k)
-        .select("zone", "donor", "rank", "preds", (F.col("own_size") / F.col("size")).alias("scale"))
+        .select("zone", "donor", "rank", "preds", F.expr("own_size / size AS scale"))
     )

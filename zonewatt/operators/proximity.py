@@ -72,7 +72,8 @@ def weather_from_stations(
     """
     current = materialize(current_observations(observations))
     stations = materialize(current.select(*POINT).distinct())
-    links = materialize(_nearest_points(materialize(zone_points(zones)), stations, n_stations, max_km))
+    zones = materialize(zone_points(zones))
+    links = materialize(_nearest_points(zones, stations, n_stations, max_km))
     at_station = current.withColumnsRenamed({name: f"point_{name}" for name in POINT})
 
     def from_nearest(column: str, measure: str) -> Column:
@@ -104,13 +105,14 @@ def _nearest_points(origins: DataFrame, points: DataFrame, k: int, max_km: float
     )
     distance, per_origin = F.col("distance_km"), Window.partitionBy(*POINT)
     outwards = per_origin.orderBy(distance)
+    by_ring = per_origin.orderBy("ring", "point_lat", "point_lon")
     return (
         search.join(in_cell, "cell")
         .withColumn("distance_km", great_circle_km(*map(F.col, (*POINT, "point_lat", "point_lon"))))
         .where(distance <= max_km)
         .withColumn("is_farther", distance > F.lag(distance).over(outwards) + TIE_KM)
         .withColumn("ring", F.count_if("is_farther").over(outwards))
-        .withColumn("rank", F.row_number().over(per_origin.orderBy("ring", "point_lat", "point_lon")))
+        .withColumn("rank", F.row_number().over(by_ring))
         .where(F.col("rank") <= k)
         .select(*POINT, "point_lat", "point_lon", distance, "rank")
     )

@@ -75,7 +75,8 @@ def _reading_spans(lines: DataFrame, first_date: dt.date) -> DataFrame:
         .agg(F.min(F.struct(*LINE_ORDER, "load_mw")).alias("line"))
         .withColumn("wins", F.col("line") == F.min("line").over(by_arrival))
         .where("wins")
-        .select(*ZONE_TIME, "line.load_mw", "since", F.lead("since").over(by_arrival).alias("until"))
+        .withColumn("until", F.lead("since").over(by_arrival))
+        .select(*ZONE_TIME, "line.load_mw", "since", "until")
     )
 
 
@@ -95,7 +96,7 @@ def _cell_spans(readings: DataFrame) -> DataFrame:
 
 
 def _hour_means(cells: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Give tier 3 on each date. Cells are added up by their span before they are copied to dates."""
+    """Give tier 3 on each date. Cells are added up by span before they are copied to dates."""
     span = F.struct("since", "until")
     covered = F.filter(F.array(*map(date_literal, dates)), lambda date: _is_in_force(span, date))
     return (
