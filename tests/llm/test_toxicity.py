@@ -72,7 +72,8 @@ def test_words_and_stems_are_learned_and_found_in_disguise(model):
     toxic = ["you 1d10t", "L O S E R", "grobnik", prose(0, 50_000) + " idiooooot."]
     clean = ["an idiom", "closer", "cook", prose(0, 50_000)]
     assert [score >= 0.5 for score, _ in model.judge(toxic + clean)] == [True] * 4 + [False] * 4
-    assert set(model.lexicon.probabilities) == {"idiot", "loser", "grobn*"}
+    learned = {"idiot", "loser", "grobn*", "grobnak", "grobnek", "grobnuk"}
+    assert set(model.lexicon.probabilities) == learned
 
 
 def test_odd_texts_get_the_background_score_and_stay(model, odd_docs):
