@@ -90,17 +90,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     Rows that share this id are told apart by hashes of their text and their other columns.
     """
     key, place = unused_names(docs, "key", "place")
+    # A plain key lets the join reuse the window's partitioning, so the texts are shuffled once.
     winners = (
         simhash_groups(docs, shingle_words, radius)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("group")
         .agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias(key))
+        .select(F.concat_ws(" ", "text_hash", "doc_id").alias(key))
     )
     other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     return (
         docs.withColumn(place, other_columns)
-        .withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        .withColumn(key, F.concat_ws(" ", F.xxhash64("text"), "doc_id"))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
         .join(materialize(winners), key)
