@@ -1,8 +1,13 @@
 """Repeating and sampling rows, with results that do not depend on partitions or retries."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.workspace import materialize
+
 _COPIES_PER_ARRAY = 4_096
 
 
@@ -44,15 +49,17 @@ def sample_per_label(rows: DataFrame, size: int, max_labels: int) -> DataFrame:
     counts = counted.limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         raise ValueError(f"The rows have more than {max_labels} different labels")
-    shares = [
-        F.when(F.col("label").eqNullSafe(label), (2 * size + 100) / max(count, 1))
-        for label, count in counts
-    ]
+    shares = {label: (2 * size + 100) / max(count, 1) for label, count in counts}
     draw = uniform(F.col("lot"))
-    return (
-        rows.where(draw < F.coalesce(*shares, F.lit(0.0)))
-        .dropDuplicates(["label", "lot"])
-        .withColumn("_place", F.row_number().over(Window.partitionBy("label").orderBy(draw, "lot")))
-        .where(F.col("_place") <= size)
-        .drop("_place")
-    )
+    drawn = materialize(rows.where(draw < _by_label(shares)).dropDuplicates(["label", "lot"]))
+
+    draws = defaultdict(list)
+    for label, value in drawn.select("label", draw).collect():
+        draws[label].append(value)
+    cutoffs = {label: sorted(own)[:size][-1] for label, own in draws.items()}
+    return drawn.where(draw <= _by_label(cutoffs))
+
+
+def _by_label(values: Mapping[object, float]) -> Column:
+    choices = (F.when(F.col("label").eqNullSafe(label), value) for label, value in values.items())
+    return F.coalesce(*choices, F.lit(0.0))
