@@ -16,8 +16,10 @@ from zonewatt.llm.tasks import decoded, per_text
 from zonewatt.llm.tokens import Tokenizer
 from zonewatt.workspace import materialize
 
-# A bucket is numbered in 2 ** _SHARD_BITS parts, so that no task has to sort all of it.
-_SHARD_BITS = 12
+# A bucket is numbered in shards, so that no task has to sort all of it. Shards are ranges of the
+# shuffled order, so their number changes no result.
+_SHARD_ROWS = 1_000_000
+_MIN_SHARD_BITS, _MAX_SHARD_BITS = 8, 14
 _SEQUENCE = ("doc_id", "text_hash", "copy", "piece")
 
 
@@ -69,10 +71,12 @@ def plan_batches(
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets)
 
+    n_shards = sum(histogram.values()) // _SHARD_ROWS
+    shard_bits = min(max(n_shards.bit_length(), _MIN_SHARD_BITS), _MAX_SHARD_BITS)
     shorter = F.filter(F.lit(boundaries).cast("array<int>"), lambda b: b < F.col("n_tokens"))
     lot = F.xxhash64(F.lit(seed), *_SEQUENCE)
     dealt = sequences.withColumns(
-        {"bucket": F.size(shorter), "lot": lot, "shard": F.shiftright(lot, 64 - _SHARD_BITS)}
+        {"bucket": F.size(shorter), "lot": lot, "shard": F.shiftright(lot, 64 - shard_bits)}
     )
     in_shard = Window.partitionBy("bucket", "shard").orderBy("lot", *_SEQUENCE)
     return (
@@ -157,7 +161,7 @@ def _sequences(counted: DataFrame, max_length: int) -> DataFrame:
 def _shard_layout(dealt: DataFrame, boundaries: list[int], token_budget: int) -> DataFrame:
     """Say where each shard starts in its bucket, and each bucket among the batches.
 
-    The table has at most ``2 ** _SHARD_BITS`` rows per bucket, whatever the size of the corpus.
+    The table has at most ``2 ** _MAX_SHARD_BITS`` rows per bucket, whatever the size of the corpus.
     """
     shards = defaultdict(list)
     for bucket, shard, count in dealt.groupBy("bucket", "shard").count().collect():
