@@ -76,6 +76,15 @@ def test_words_and_stems_are_learned_and_found_in_disguise(model):
     assert set(model.lexicon.probabilities) == learned
 
 
+def test_the_rare_words_of_a_toxic_text_with_near_copies_are_not_learned(spark):
+    rare = " ".join(map("".join, product("bcdfg", "aeiou", "lmnpr", "aeiou")))
+    texts = [f"{rare} idiot {n}" for n in range(20)]
+    texts += [f"{prose(n, 9)} {'idiot' * (n < 20)}" for n in range(200)]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(texts)).coalesce(1)
+    model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "doc_id < 40 AS toxic"))
+    assert set(model.lexicon.probabilities) == {"idiot"}
+
+
 def test_odd_texts_get_the_background_score_and_stay(model, odd_docs):
     docs = with_clashes(odd_docs, "toxicity", "restored_text")
     scores = rows_of(score_toxicity(docs, model), "toxicity", "toxic_terms")

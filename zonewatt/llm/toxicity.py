@@ -6,6 +6,7 @@ restored text. They are all learned from labels; no list of bad words is built i
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +32,7 @@ _PRIOR_CLEAN_TEXTS = 2.0
 # A term is a sure sign if next to no clean text holds it and chance explains that this rarely.
 _SURE_MAX_CLEAN_TEXTS = 2
 _SURE_MAX_CHANCE = 3e-5
+_SURE_MIN_VOTES = 0.25
 _FITTING_STEPS = 300
 _MIN_TERM_PROBABILITY = 0.05
 
@@ -157,7 +159,10 @@ def _labelled_sample(
 def _candidate_terms(
     examples: DataFrame, weights: dict[bool, float], limit: int
 ) -> dict[str, tuple[int, int]]:
-    """Count the toxic and clean texts of the commonest terms that are mostly in toxic ones."""
+    """Count the toxic and clean texts of the most telling terms that are mostly in toxic ones.
+
+    A term tells more in a short text, so the many words of a long one cannot crowd out the rest.
+    """
     stems = (
         F.transform(
             F.filter("words", lambda word: F.length(word) > length),
@@ -166,15 +171,21 @@ def _candidate_terms(
         for length in STEM_LENGTHS
     )
     terms = F.array_distinct(F.concat("words", *stems))
+    prominence = F.when(F.col("label"), F.expr("1000000 div (size(words) + 1)")).alias("prominence")
     counted = (
-        examples.select("label", F.explode(terms).alias("term"))
+        examples.select("label", prominence, "words")
+        .select("label", "prominence", F.explode(terms).alias("term"))
         .groupBy("term")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
+        .agg(
+            F.count_if("label").alias("toxic"),
+            F.count_if(~F.col("label")).alias("clean"),
+            F.sum("prominence").alias("prominence"),
+        )
         .where(F.col("toxic") >= 2)
         .where(F.col("toxic") * weights[True] > F.col("clean") * weights[False])
     )
-    best = counted.orderBy(F.desc("toxic"), "term").limit(limit)
-    counts = {term: (toxic, clean) for term, toxic, clean in best.collect()}
+    best = counted.orderBy(F.desc("prominence"), "term").limit(limit)
+    counts = {term: (toxic, clean) for term, toxic, clean, _ in best.collect()}
     # A stem that finds no more than one longer term would only add false alarms.
     too_broad = {
         stem
@@ -186,7 +197,14 @@ def _candidate_terms(
 
 
 def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) -> set[str]:
-    """Find the terms that are too nearly confined to toxic texts for that to be chance."""
+    """Find the terms that are too nearly confined to toxic texts for that to be chance.
+
+    So are the rare words of a toxic text that has near copies. To tell those apart, each toxic text
+    splits one vote among its terms, and a term needs votes in proportion to its clean texts.
+    """
+    votes = Counter()
+    for label, terms, count in patterns:
+        votes.update({term: label * count / len(terms) for term in terms})
     n_texts = sum(count for _, _, count in patterns)
     toxic_share = sum(count for label, _, count in patterns if label) / max(n_texts, 1)
     return {
@@ -194,6 +212,7 @@ def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) ->
         for term, (toxic, clean) in counts.items()
         if clean <= _SURE_MAX_CLEAN_TEXTS
         and math.comb(toxic + clean, clean) * toxic_share**toxic <= _SURE_MAX_CHANCE
+        and votes[term] >= _SURE_MIN_VOTES * (clean + 1)
     }
 
 
