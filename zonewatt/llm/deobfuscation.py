@@ -227,7 +227,8 @@ class CharacterModel:
     def _decode_and_note(self, span: str) -> str:
         if self._memo_chars > _MEMO_CHARS:
             self._memo, self._memo_chars = {}, 0
-        self._memo[span] = self.decode(span)
+        reading = self.decode(span)
+        self._memo[span] = span if reading == span else reading
         self._memo_chars += len(span)
         return self._memo[span]
 

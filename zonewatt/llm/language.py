@@ -26,6 +26,8 @@ EXCERPT_CHARS = 256
 STRETCH_BYTES = 512
 
 _PREDICTION_TYPE = "struct<lang_pred: string, lang_score: double, bits_per_byte: double>"
+# Every chunk of text has all transition tables built anew, so chunks are large.
+_CHUNK_BYTES = 2 << 20
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 # ASCII letters and the bytes of all other scripts stand for themselves; the rest divides words.
@@ -196,7 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: list[bytes]) -> list[tuple]:
         return shared.value.predict(decoded(texts))
 
-    found = per_text(docs.sparkSession, predict, _PREDICTION_TYPE, F.col("text"))
+    found = per_text(docs.sparkSession, predict, _PREDICTION_TYPE, F.col("text"), _CHUNK_BYTES)
     return docs.withColumns({n: found[n] for n in ("lang_pred", "lang_score", "bits_per_byte")})
 
 
@@ -217,4 +219,5 @@ def keep_languages(
         found = shared.value.predict(decoded(texts))
         return [language in wanted and score >= min_score for language, score, _ in found]
 
-    return docs.where(per_text(docs.sparkSession, is_wanted, "boolean", F.col("text")))
+    stays = per_text(docs.sparkSession, is_wanted, "boolean", F.col("text"), _CHUNK_BYTES)
+    return docs.where(stays)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE_NAME = f"{_LIBRARY.name}.zip"
 
@@ -46,7 +46,11 @@ def decoded(texts: list[bytes]) -> list[str]:
 
 
 def per_text(
-    spark: SparkSession, compute: Callable[[list[bytes]], list], result_type: str, text: Column
+    spark: SparkSession,
+    compute: Callable[[list[bytes]], list],
+    result_type: str,
+    text: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Make a column from a function that gives one result for each text of a chunk."""
     share_library(spark)
@@ -54,7 +58,7 @@ def per_text(
     arrow_type = to_arrow_type(spark_type)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        results = [pa.array(compute(chunk), arrow_type) for chunk in text_chunks(texts)]
-        return pa.concat_arrays(results)
+        chunks = text_chunks(texts, chunk_bytes)
+        return pa.concat_arrays([pa.array(compute(chunk), arrow_type) for chunk in chunks])
 
     return F.arrow_udf(over_chunks, spark_type)(text.cast("binary"))
