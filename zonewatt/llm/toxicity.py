@@ -6,7 +6,7 @@ restored text. They are all learned from labels; no list of bad words is built i
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,7 +32,8 @@ _PRIOR_CLEAN_TEXTS = 2.0
 # A term is a sure sign if next to no clean text holds it and chance explains that this rarely.
 _SURE_MAX_CLEAN_TEXTS = 2
 _SURE_MAX_CHANCE = 3e-5
-_SURE_MIN_VOTES = 0.25
+# In a sample with hardly any clean texts, being absent from them says nothing.
+_SURE_MAX_TOXIC_SHARE = 0.9
 _FITTING_STEPS = 300
 _MIN_TERM_PROBABILITY = 0.05
 
@@ -199,21 +200,24 @@ def _candidate_terms(
 def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) -> set[str]:
     """Find the terms that are too nearly confined to toxic texts for that to be chance.
 
-    So are the rare words of a toxic text that has near copies. To tell those apart, each toxic text
-    splits one vote among its terms, and a term needs votes in proportion to its clean texts.
+    Near copies are no fresh evidence, or all rare words of a copied toxic text would qualify. So a
+    text counts only if it differs in most of its terms from those counted before.
     """
-    votes = Counter()
-    for label, terms, count in patterns:
-        votes.update({term: label * count / len(terms) for term in terms})
     n_texts = sum(count for _, _, count in patterns)
     toxic_share = sum(count for label, _, count in patterns if label) / max(n_texts, 1)
-    return {
-        term
-        for term, (toxic, clean) in counts.items()
-        if clean <= _SURE_MAX_CLEAN_TEXTS
-        and math.comb(toxic + clean, clean) * toxic_share**toxic <= _SURE_MAX_CHANCE
-        and votes[term] >= _SURE_MIN_VOTES * (clean + 1)
-    }
+    if toxic_share > _SURE_MAX_TOXIC_SHARE:
+        return set()
+    sure, witnesses = set(), defaultdict(list)
+    for terms in (set(terms) for label, terms, _ in patterns if label):
+        for term in terms - sure:
+            clean, earlier = counts[term][1], witnesses[term]
+            is_fresh = (len(terms & other) < len(terms ^ other) for other in earlier)
+            if clean <= _SURE_MAX_CLEAN_TEXTS and all(is_fresh):
+                earlier.append(terms)
+                chance = math.comb(len(earlier) + clean, clean) * toxic_share ** len(earlier)
+                if chance <= _SURE_MAX_CHANCE:
+                    sure.add(term)
+    return sure
 
 
 def _term_patterns(examples: DataFrame, terms: list[str]) -> list[Pattern]:
