@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.llm.corpus import DOC_SCHEMA, SYLLABLES, prose, with_clashes
 from zonewatt.llm import queries
-from zonewatt.llm.language import (
-    STRETCH_BYTES,
-    LanguageModel,
-    Reference,
-    identify_languages,
-    keep_languages,
-)
+from zonewatt.llm.language import LanguageModel, Reference, identify_languages, keep_languages
 
 
 def phrases_by_search(text, excerpts):
@@ -30,16 +24,26 @@ def phrases_by_search(text, excerpts):
     return count
 
 
+def phrases_by_automaton(texts, excerpts):
+    firsts, _, phrases = LanguageModel({"x": Reference.of(excerpts)}).parse(texts)
+    return np.add.reduceat(phrases[:, 0], firsts).tolist()
+
+
 @settings(deadline=None, max_examples=60)
 @given(
     st.lists(st.text("abé", min_size=1, max_size=30).map(str.encode), min_size=1, max_size=3),
     st.lists(st.text("abéz", min_size=1, max_size=40).map(str.encode), min_size=1, max_size=4),
 )
 def test_the_automaton_counts_the_phrases_that_searching_finds(excerpts, texts):
-    texts = [*texts, texts[0] * 30]
-    _, _, phrases = LanguageModel({"x": Reference.of(excerpts)}).parse(texts)
-    stretches = (t[n : n + STRETCH_BYTES] for t in texts for n in range(0, len(t), STRETCH_BYTES))
-    assert phrases[:, 0].tolist() == [phrases_by_search(one, excerpts) for one in stretches]
+    texts = [texts[-1] * 50, *texts, texts[0] * 30]
+    assert phrases_by_automaton(texts, excerpts) == [phrases_by_search(t, excerpts) for t in texts]
+
+
+def test_phrases_run_on_across_stretches_but_not_across_texts():
+    long = prose(1, 600).encode()
+    assert phrases_by_automaton([long, long[:512], long[512:]], [long]) == [1, 1, 1]
+    # Parses of a periodic text never fall into step, so every stretch depends on all before it.
+    assert phrases_by_automaton([b"a" * 7_000, b"a" * 7_001], [b"a" * 7]) == [1_000, 1_001]
 
 
 @pytest.fixture(scope="module")

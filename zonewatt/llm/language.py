@@ -21,9 +21,10 @@ from zonewatt.llm.tasks import decoded, per_text
 
 UNDETERMINED = "und"
 EXCERPT_CHARS = 256
-# A phrase never crosses a multiple of this many bytes, so that all stretches of all texts can be
-# parsed side by side. That costs every language at most one phrase per stretch.
+# Texts are cut into stretches of this many bytes, which are parsed side by side.
 STRETCH_BYTES = 512
+# Greedy parses from different starts soon fall into step, nearly always within so many bytes.
+_LEAD_IN_BYTES = 64
 
 _PREDICTION_TYPE = "struct<lang_pred: string, lang_score: double, bits_per_byte: double>"
 # Every chunk of text has all transition tables built anew, so chunks are large.
@@ -44,6 +45,36 @@ def normalize(texts: pa.Array) -> list[bytes]:
     return [b" ".join([b"", *text.translate(_SYMBOLS).split(), b""]) for text in lowered]
 
 
+class Stretches:
+    """The stretches of some non-empty texts, laid out to be read one byte of each at a time.
+
+    ``firsts`` has each text's first stretch. ``steps[i]`` holds byte ``i`` of every stretch that is
+    so long, in the order ``longest_first``, and ``lead_in`` likewise the bytes before each.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        sizes = np.array([len(text) for text in texts])
+        stops, counts = np.cumsum(sizes), -(-sizes // STRETCH_BYTES)
+        self.firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
+        offsets = (np.arange(len(owners)) - self.firsts[owners]) * STRETCH_BYTES
+        self._joined, self._starts = b"".join(texts), (stops - sizes)[owners] + offsets
+        self.lengths = np.minimum(stops[owners] - self._starts, STRETCH_BYTES)
+        self.is_sequel = offsets > 0
+
+        self.longest_first = np.argsort(-self.lengths, kind="stable")
+        lengths, starts = self.lengths[self.longest_first], self._starts[self.longest_first]
+        n_longer = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        symbols = np.frombuffer(self._joined, dtype=np.uint8)
+        self.steps = [symbols[index:].take(starts[:count]) for index, count in enumerate(n_longer)]
+        self.lead_in = [symbols.take(starts + n, mode="clip") for n in range(-_LEAD_IN_BYTES, 0)]
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def __getitem__(self, index: int) -> bytes:
+        return self._joined[self._starts[index] : self._starts[index] + self.lengths[index]]
+
+
 @dataclass(frozen=True)
 class Reference:
     """The suffix automaton of a language's text, as edges (state, byte, next state)."""
@@ -79,15 +110,35 @@ class Reference:
         edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
         return cls(np.array(edges, dtype=np.int32).T.copy(), math.log2(len(text) + 256))
 
-    def count_phrases(self, steps: list[np.ndarray]) -> np.ndarray:
-        """Parse many stretches at once. ``steps[i]`` holds byte ``i`` of each that is so long."""
+    def count_phrases(self, stretches: Stretches) -> np.ndarray:
+        """Count the phrases that start in each stretch, in the greedy parse of its whole text.
+
+        All stretches are parsed at once, each from the state in which its lead-in ends. The few
+        whose predecessor turns out to end in another state are parsed again, so counts are exact.
+        """
         table, columns = self._transitions()
-        states = np.zeros(len(steps[0]), dtype=table.dtype)
-        phrases = np.zeros_like(states)
-        for step in steps:
-            moved = table.take(states[: len(step)] + columns.take(step))
-            phrases[: len(step)] += moved & 1
-            states = moved >> 1
+
+        def parse_all(states: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+            states, phrases = states[stretches.longest_first], np.zeros_like(states)
+            for step in steps:
+                moved = table.take(states[: len(step)] + columns.take(step))
+                phrases[: len(step)] += moved & 1
+                np.right_shift(moved, 1, out=states[: len(step)])
+            return np.stack([states, phrases])[:, np.argsort(stretches.longest_first)]
+
+        def parse_one(state: int, stretch: bytes) -> tuple[int, int]:
+            moves, column_of, phrases = memoryview(table), memoryview(columns), 0
+            for byte in stretch:
+                moved = moves[state + column_of[byte]]
+                state, phrases = moved >> 1, phrases + (moved & 1)
+            return state, phrases
+
+        guesses, _ = parse_all(np.zeros(len(stretches), dtype=table.dtype), stretches.lead_in)
+        ends, phrases = parse_all(guesses * stretches.is_sequel, stretches.steps)
+        guesses, ends = guesses.tolist(), ends.tolist()
+        for index in np.flatnonzero(stretches.is_sequel).tolist():
+            if guesses[index] != ends[index - 1]:
+                ends[index], phrases[index] = parse_one(ends[index - 1], stretches[index])
         return phrases
 
     def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
@@ -142,24 +193,13 @@ class LanguageModel:
         )
 
     def parse(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut normalized texts into stretches and parse those in every language.
+        """Parse whole normalized texts in every language.
 
         Gives the index of each text's first stretch, and each stretch's length and phrase counts.
         """
-        sizes = np.array([len(text) for text in texts])
-        stops, counts = np.cumsum(sizes), -(-sizes // STRETCH_BYTES)
-        firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
-        starts = (stops - sizes)[owners] + (np.arange(len(owners)) - firsts[owners]) * STRETCH_BYTES
-        lengths = np.minimum(stops[owners] - starts, STRETCH_BYTES)
-
-        longest_first = np.argsort(-lengths, kind="stable")
-        n_longer = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-        symbols, starts = np.frombuffer(b"".join(texts), dtype=np.uint8), starts[longest_first]
-        steps = [symbols[index:].take(starts[:count]) for index, count in enumerate(n_longer)]
-        phrases = np.empty((len(lengths), len(self.references)), dtype=np.int64)
-        for column, reference in enumerate(self.references.values()):
-            phrases[longest_first, column] = reference.count_phrases(steps)
-        return firsts, lengths, phrases
+        stretches = Stretches(texts)
+        phrases = [reference.count_phrases(stretches) for reference in self.references.values()]
+        return stretches.firsts, stretches.lengths, np.column_stack(phrases)
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, float | None]]:
         """Give each text the language of fewest bits, a score, and the bits per byte.
