@@ -73,3 +73,16 @@ def test_no_documents_give_no_mix(no_docs):
 def test_impossible_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weight"):
         repetition_rates(skewed(spark), weights)
+
+
+def test_a_crowd_of_repeated_rows_is_sorted_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rates = session.createDataFrame([("web", 2.0)], "source string, rate double")
+    rows = session.range(4_000, numPartitions=16)
+    docs = rows.selectExpr("id div 4000 AS doc_id", "'same' AS text", "'web' AS source")
+    mixed = mix_sources(docs, rates)
+    placed = mixed.select("shuffle_key", F.spark_partition_id().alias("task")).collect()
+    keys = [row.shuffle_key for row in placed]
+    assert keys == sorted(keys) and len(keys) == 4_000 * len(set(keys)) > 0
+    assert len({row.task for row in placed if row.shuffle_key == keys[0]}) > 1

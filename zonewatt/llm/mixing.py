@@ -56,8 +56,8 @@ def mix_sources(
     ``seed``, ``doc_id`` and ``text``, which may be null, so repeated rows are repeated equally
     often. A source without a rate is left out, and no documents give no rows.
     """
-    helpers = unused_names(docs, "source", "table", "lot", "count", "copy", "key")
-    source, table, lot, count, copy, key = helpers
+    helpers = unused_names(docs, "source", "table", "lot", "count", "copy", "key", "task")
+    source, table, lot, count, copy, key, task = helpers
     tables = rates.select(F.struct("source"), _poisson_table(F.col("rate"))).toDF(source, table)
     hashed = docs.withColumns(
         {source: F.struct("source"), lot: F.xxhash64(F.lit(seed), "doc_id", "text")}
@@ -65,7 +65,9 @@ def mix_sources(
     drawn = join_lookup(hashed, tables, [source]).withColumn(
         count, _quantile(F.col(table), uniform(F.col(lot)))
     )
-    mixed = with_copies(drawn, count, copy).withColumn(key, F.xxhash64(lot, copy)).orderBy(key)
+    # Repeated rows share their keys. The task that they come from lets the sort split such a crowd.
+    order = {key: F.xxhash64(lot, copy), task: F.spark_partition_id()}
+    mixed = with_copies(drawn, count, copy).withColumns(order).orderBy(*order)
     if with_keys:
         mixed = mixed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(key)})
     return mixed.drop(*helpers)
