@@ -13,6 +13,7 @@ from tests.llm.corpus import smallest_linked, with_clashes
 from zonewatt.llm import queries
 from zonewatt.llm.embedding_dedup import embedding_groups
 from zonewatt.llm.neighbours import CollisionIndex, nearest_neighbours
+from zonewatt.llm.vectors import usable_vectors
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 UNUSABLE = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
@@ -52,6 +53,18 @@ def no_vectors(no_docs):
     return no_docs.selectExpr("doc_id AS vec_id", "array(float(doc_id)) AS embedding")
 
 
+def test_a_repeated_id_keeps_its_first_usable_vector(cramped_spark):
+    rows = [(1, [2, 0]), (1, [1, 5]), (1, [0, 0]), (2, None), (2, [3, 3]), (3, [4, 4])]
+    found = usable_vectors(frame(cramped_spark, SCHEMA, rows)).orderBy("vec_id").collect()
+    assert list(map(tuple, found)) == [(1, [1, 5]), (2, [3, 3]), (3, [4, 4])]
+
+
+def test_vectors_with_unique_ids_are_chosen_without_a_shuffle(spark, tiny_tables, capsys):
+    usable_vectors(queries.read_table(spark, tiny_tables, "embeddings")).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
 def test_the_sample_search_finds_nine_in_ten_true_neighbours(spark, sample_folder):
     tables = f"{sample_folder}/sf0.1"
     vectors = pq.read_table(f"{tables}/embeddings.parquet").sort_by("vec_id")["embedding"]

@@ -6,20 +6,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.operators.joins import join_lookup
+from zonewatt.workspace import materialize
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """Give one ``embedding`` with a direction for each ``vec_id`` that has one.
 
     Null ids go, and so do vectors that are null, empty, zero or hold a null or non-finite
-    component. Of several vectors under one id, the first in array order stays.
+    component. Of several vectors under one id, the first in array order stays. Such ids are found
+    from the ids alone, so that only their vectors have to be grouped.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_length = F.exists("embedding", lambda value: value != 0)
-    return (
-        rows.where(F.col("vec_id").isNotNull() & is_finite & has_length)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    named = rows.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    usable = named.where(is_finite & has_length)
+    repeated = materialize(named.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if repeated.isEmpty():
+        return usable
+    single, rivals = (join_lookup(usable, repeated, ["vec_id"], how) for how in ("anti", "semi"))
+    return single.union(rivals.groupBy("vec_id").agg(F.min("embedding")))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
