@@ -1,7 +1,9 @@
 """From raw documents to planned training batches.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and
-works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+works on everything that the stage before it kept. All but the last return the columns of ``docs``,
+extra ones included, whatever their names. Every stage reads whole texts, however long, and gives no
+rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,47 @@ from zonewatt.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, as the table ``labels`` teaches."""
+    """Drop the documents that are more likely toxic than not, as the table ``labels`` teaches.
+
+    A null or empty text scores like any text without a toxic term. A row with a null id teaches
+    nothing but is judged. Repeated rows share their fate, and a score of exactly one half is toxic.
+    """
     return drop_toxic(docs, ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text cannot be placed in one of the corpus's languages."""
+    """Drop the documents whose text cannot be placed in one of the corpus's languages.
+
+    Texts that are null, have no letter or are tied between languages go. A row with a null ``lang``
+    teaches nothing but is judged; if every ``lang`` is null, all go. Repeated rows share their fate.
+    """
     return keep_languages(docs, LanguageModel.fit(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints chain within four bits."""
+    """Keep the first document of each group whose fingerprints chain within four bits.
+
+    Null and blank texts form one group. The smallest id stays, a null id only if the group has no
+    other, and of rows that share that id exactly one.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source weighs as the square root of its size."""
+    """Draw one shuffled epoch in which each source weighs as the square root of its size.
+
+    Null is a source like any other, and a null or empty text counts as one character. Rows with
+    equal id and text, null or not, are drawn equally often within a source.
+    """
     return mix_sources(docs, repetition_rates(docs), with_keys=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every copy its length bucket, batch and slot."""
+    """Give every sequence of every copy its length bucket, batch and slot.
+
+    A null or empty text is one end-of-text token, and a long one is cut into several sequences.
+    Repeated rows are numbered as copies, a null id is kept, and other columns are ignored.
+    """
     return plan_batches(docs, Tokenizer.from_file())
 
 

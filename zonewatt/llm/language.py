@@ -232,6 +232,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Tied languages share the score, and the first by name is given. The new
     columns replace any of the same name. Every row stays, repeated or not, and none is shuffled.
+    No documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -93,7 +93,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     ``n_words`` counts its words and ``detections`` lists every match, suppressed or not.
     ``licenses`` has the sorted, different labels of those that stay, and ``license_score`` their
     highest priority as a share of 100. A null or empty text has no words or labels and score 0.
-    The new columns replace any of the same name. Every row stays, repeated or not.
+    The new columns replace any of the same name. Every row stays, repeated or not, and no documents
+    give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Scanner(signatures))
 

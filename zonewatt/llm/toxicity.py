@@ -116,7 +116,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Restore every whole ``text`` and add ``toxicity``, from 0 to 1, and its ``toxic_terms``.
 
     A null or empty text has no terms and gets the background score. The new columns replace any of
-    the same name. Every row stays, repeated or not, and none is shuffled.
+    the same name. Every row stays, repeated or not, and none is shuffled. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

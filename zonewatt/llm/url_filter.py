@@ -128,7 +128,7 @@ def judge_urls(
 
     Adds ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``strict_terms``,
     ``soft_terms``, ``n_hits`` and ``soft_weight``, in place of columns of those names. Every row
-    stays, repeated or not.
+    stays, repeated or not, and no pages give no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict must be allow or block")
