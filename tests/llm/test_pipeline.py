@@ -1,12 +1,41 @@
-"""Each stage of the corpus pipeline on what the one before kept."""
+"""Each stage of the corpus pipeline, on what the one before kept and alone on odd rows."""
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from tests.comparison import rows_of
 from tests.llm.corpus import with_clashes
 from zonewatt.llm.queries import read_table
 from zonewatt.workspace import materialize
 
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+@pytest.fixture(scope="module")
+def odd_labels(spark, tmp_path_factory):
+    """A folder in which the only toxic labels belong to a null id and to an absent document."""
+    folder = str(tmp_path_factory.mktemp("odd_labels"))
+    rows = [(1, 0), (5, 0), (5, 0), (6, None), (None, 1), (99, 1)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, toxic int")
+    labels.coalesce(1).write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def ids_after(spark, odd_docs, odd_labels):
+    """Run one stage on the odd rows, require it to change none, and count the ids that it gives."""
+    docs = materialize(with_clashes(odd_docs, "toxicity", "lang_pred", "fingerprint", "copy"))
+
+    def run(name: str) -> Counter:
+        result = STAGES[name](spark, docs, odd_labels)
+        rows = result.collect()
+        assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+        return Counter(row.doc_id for row in rows)
+
+    return run
+
 
 def test_every_stage_acts_on_its_own_cases_and_keeps_clean_documents(spark, small_tables):
     docs = read_table(spark, small_tables, "documents")
@@ -42,3 +71,31 @@ def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     no_docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_odd_rows_are_not_toxic(ids_after, odd_docs):
+    assert ids_after("toxicity") == Counter(doc_id for (doc_id,) in rows_of(odd_docs, "doc_id"))
+
+
+def test_texts_without_letters_have_no_language_but_unlabelled_prose_has(ids_after):
+    kept = ids_after("language_id")
+    assert kept >= Counter([None, 5, 5, 6, 9]) and kept.keys().isdisjoint({1, 2, 3, 4})
+
+
+def test_blank_texts_and_repeated_rows_each_leave_one_row(ids_after):
+    assert ids_after("simhash_near_dedup") == Counter([None, -8, 1, 4, 5, 9, 10])
+
+
+def test_the_small_null_source_is_repeated_and_equal_rows_are_drawn_alike(ids_after):
+    drawn = ids_after("source_mixing")
+    assert min(drawn[3], drawn[6]) > 10
+    assert drawn[5] > 0 and drawn[5] % 2 == 0
+
+
+def test_every_odd_row_gets_slots_of_its_own(spark, odd_docs, odd_labels):
+    plan = STAGES["packing"](spark, with_clashes(odd_docs, "copy", "slot"), odd_labels).collect()
+    first_pieces = Counter(row.doc_id for row in plan if row.piece == 0)
+    assert first_pieces == Counter(doc_id for (doc_id,) in rows_of(odd_docs, "doc_id"))
+    assert [row.n_tokens for row in plan if row.doc_id in (1, 2)] == [1, 1]
+    assert sum(row.n_tokens for row in plan if row.doc_id == 9) > 120_000
+    assert len({(row.batch_id, row.slot) for row in plan}) == len(plan)
