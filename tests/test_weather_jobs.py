@@ -13,7 +13,7 @@ from tests.failures import stopping_at
 from zonewatt.errors import MissingColumnError, NoDataError, ZonewattError
 from zonewatt.functions.times import DateRange
 from zonewatt.jobs import nightly
-from zonewatt.jobs.split import read_periods, split_weather
+from zonewatt.jobs.split import read_current_periods, read_periods, split_weather
 from zonewatt.jobs.weather import (
     Provider,
     WeatherTable,
@@ -22,7 +22,7 @@ from zonewatt.jobs.weather import (
     download_month,
     renew_period,
 )
-from zonewatt.operators.periods import Period
+from zonewatt.operators.periods import Period, month_periods
 
 NOVEMBER = DateRange.of_month(2025, 11)
 TEMP_SCHEMA = "timestamp timestamp_ntz, zone string, temp double"
@@ -228,6 +228,34 @@ def test_a_renewal_replaces_one_period_and_an_empty_one_changes_nothing(spark, p
     assert files() == renewed
 
 
+def test_a_month_renewed_inside_a_wider_period_is_read_only_once(spark, provider, tmp_path):
+    (tmp_path / "all.csv").write_text(
+        "timestamp,zone,temp,rhum\n"
+        "2024-10-31 23:00:00,NORTH,1,50\n"
+        "2025-09-30 23:00:00,NORTH,2,50\n"
+        "2025-10-01 00:00:00,EMPTY,99,50\n"
+        "2025-10-31 23:00:00,NORTH,99,50\n"
+        "2025-11-01 00:00:00,NORTH,3,50\n"
+    )
+    folder, schema = f"{tmp_path}/out", f"{TEMP_SCHEMA}, rhum double"
+    split_weather(spark, f"{tmp_path}/all.csv", folder)
+    assert read_current_periods(spark, folder, schema).count() == 5
+    renew_period(provider, folder, 2025, 10)
+    assert rows_of(read_current_periods(spark, folder, schema), "period", "zone", "temp") == [
+        ("2024", "NORTH", 1.0),
+        ("2025_jan_oct", "NORTH", 2.0),
+        ("2025_nov", "NORTH", 3.0),
+        ("2025_oct", "NORTH", 4.0),
+        ("2025_oct", "TWIN", 4.0),
+    ]
+    assert read_periods(spark, folder, schema).where("temp = 99").count() == 2
+
+
+def test_only_labels_of_single_months_are_month_periods():
+    labels = ["2024", "2025_jan_oct", "2025_oct", "0_jan", "2025_xyz", "old_2025_oct", ""]
+    assert month_periods(labels) == [Period("2025_oct", 2025, 10, 10)]
+
+
 def test_every_skipped_zone_is_in_the_stored_report(spark, provider, tmp_path):
     skipped = {f"Z{n}": "[0, 0]" if n % 2 else "broken" for n in range(25)}
     provider = Provider(provider.observations, zone_map(spark, NORTH="[42, -80]", **skipped))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonewatt.filesystem import SharedPath
 from zonewatt.functions.text import null_if_missing
 from zonewatt.operators.columns import parse_time_column
-from zonewatt.operators.periods import DEFAULT_PERIODS, Period, period_of
+from zonewatt.operators.periods import DEFAULT_PERIODS, Period, month_periods, period_of
 from zonewatt.operators.weather import measures_of
 from zonewatt.reporting import log
 from zonewatt.schemas import WEATHER_SCHEMA
@@ -90,3 +90,17 @@ def read_periods(spark: SparkSession, folder: str, schema: str = WEATHER_SCHEMA)
     """Read all outputs, whose files have the columns of ``schema``, with their ``period``."""
     rows = read_csv(spark, periods_folder(folder), f"{schema}, {PERIOD_KEY} string", multiline=True)
     return rows.select(F.col(PERIOD_KEY).alias("period"), "*").drop(PERIOD_KEY)
+
+
+def read_current_periods(
+    spark: SparkSession, folder: str, schema: str = WEATHER_SCHEMA
+) -> DataFrame:
+    """Like :func:`read_periods`, but take a month that has its own period only from there.
+
+    Renewing October 2025 adds ``2025_oct`` and does not rewrite ``2025_jan_oct``. This leaves out
+    the stale October of the wider period, also for zones that the renewal gave nothing.
+    """
+    names = SharedPath(spark, f"{periods_folder(folder)}/{PERIOD_KEY}=*").matching_names()
+    months = month_periods(name.partition("=")[2] for name in names)
+    source = F.coalesce(period_of(F.col("timestamp"), months), "period")
+    return read_periods(spark, folder, schema).where(F.col("period") == source)

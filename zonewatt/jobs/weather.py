@@ -120,7 +120,10 @@ def download_month(
 def renew_period(
     provider: Provider, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    """Fetch a month again as a period, such as ``2025_nov``, of the split in ``folder``."""
+    """Fetch a month again as a period, such as ``2025_nov``, of the split in ``folder``.
+
+    A wider period keeps its rows of that month; ``read_current_periods`` leaves them out.
+    """
     return replace_period(provider, folder, Period.of_month(year, month))
 
 

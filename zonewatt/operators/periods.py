@@ -1,6 +1,7 @@
 """Calendar periods into which weather is split."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ PROCESSED = "processed"
 
 # Month names as they appear in the label of a single month.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTH_LABEL = re.compile(rf"([1-9][0-9]{{0,3}})_({'|'.join(MONTH_NAMES)})")
 
 
 class Period(NamedTuple):
@@ -46,6 +48,12 @@ DEFAULT_PERIODS = (
 )
 
 
+def month_periods(labels: Iterable[str]) -> list[Period]:
+    """Give the periods of those labels that name a single month, such as ``2025_nov``."""
+    matches = filter(None, map(_MONTH_LABEL.fullmatch, labels))
+    return [Period.of_month(int(match[1]), MONTH_NAMES.index(match[2]) + 1) for match in matches]
+
+
 def period_of(time: Column, periods: Sequence[Period] = DEFAULT_PERIODS) -> Column:
     """Give the label of the first period that holds a time, or null."""
     labels = (F.when(period.dates().contains(time), period.label) for period in periods)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.jobs.split import read_periods, split_weather, write_periods
+from zonewatt.jobs.split import read_current_periods, read_periods, split_weather, write_periods
 from zonewatt.jobs.weather import renew_period
 from zonewatt.operators import periods
 from zonewatt.operators.columns import parse_time_column, union_by_name
@@ -35,7 +35,7 @@ def renew_split_month(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _split_archive(tables)
     for month in (11, 12):
         renew_period(tables.provider(), folder, 2025, month)
-    return read_periods(spark, folder)
+    return read_current_periods(spark, folder)
 
 
 RENEW_SPLIT_MONTH_SQL = f"""
