@@ -84,6 +84,34 @@ def test_the_rare_words_of_a_toxic_text_with_near_copies_are_not_learned(spark):
     assert set(model.lexicon.probabilities) == {"idiot"}
 
 
+def invented_words(n_words):
+    letters = product("bcdfghjlpv", "aeiou", "bcdfghjlpvwxz", "bcdfghjlpvwxz")
+    return list(map("".join, letters))[:n_words]
+
+
+def fitted(spark, toxic, clean):
+    docs = frame(spark, "doc_id bigint, text string", enumerate(toxic + clean))
+    return ToxicityModel.fit(docs, docs.selectExpr("doc_id", f"doc_id < {len(toxic)} AS toxic"))
+
+
+def test_thousands_of_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    # Each word has five stems, which makes 5,400 terms.
+    rare = [word + "alemo" for word in invented_words(900)]
+    toxic = [" ".join([*rare[: n % 900], prose(n, 2), *rare[n % 900 :]]) for n in range(2_000)]
+    toxic += [f"{prose(n, 30)} idiot" for n in range(20)]
+    model = fitted(spark, toxic, [prose(n, 30) for n in range(20, 320)])
+    assert model.judge(["you idiot"])[0][0] >= 0.5
+    assert model.judge([" ".join(rare)])[0][1] == []
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    insults = invented_words(5_200)
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("ka", "ki", "to")]
+    clean = product(["ka", "ki", "to", "mu", "ra", "shi", "no"], repeat=5)
+    clean = [f"{syllables[0]} {''.join(syllables)} {syllables[1]}" for syllables in clean]
+    assert set(insults) <= fitted(spark, toxic, clean).lexicon.probabilities.keys()
+
+
 def test_odd_texts_get_the_background_score_and_stay(model, odd_docs):
     docs = with_clashes(odd_docs, "toxicity", "restored_text")
     scores = rows_of(score_toxicity(docs, model), "toxicity", "toxic_terms")

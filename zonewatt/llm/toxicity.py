@@ -6,16 +6,18 @@ restored text. They are all learned from labels; no list of bad words is built i
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.llm.deobfuscation import CharacterModel, letters_only
+from zonewatt.llm.minhash import near_copy_groups, sketch
 from zonewatt.llm.rows import sample_per_label
 from zonewatt.llm.tasks import decoded, per_text
 from zonewatt.workspace import materialize
@@ -23,9 +25,10 @@ from zonewatt.workspace import materialize
 STEM_LENGTHS = range(4, 9)
 STEM_MARK = "*"
 
-# A label, the terms of a text, and the number of sampled texts with both.
-Pattern = tuple[bool, list[str], int]
+# A label, the terms of a text, and the number of sampled texts with both. Near copies add up to 1.
+Pattern = tuple[bool, list[str], float]
 
+_READING_TYPE = "struct<words: array<string>, sketch: binary>"
 _VERDICT_TYPE = "struct<toxicity: double, toxic_terms: array<string>>"
 # Every term is taken to occur in so many more clean texts, which silences terms seen by chance.
 _PRIOR_CLEAN_TEXTS = 2.0
@@ -79,30 +82,28 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        sample_per_class: int = 20_000,
-        max_terms: int = 5_000,
+        cls, docs: DataFrame, labels: DataFrame, sample_per_class: int = 20_000
     ) -> "ToxicityModel":
         """Learn spelling from all ``docs`` (``doc_id``, ``text``) and terms from the labelled ones.
 
         ``labels`` has ``doc_id`` and ``toxic``. Terms are learned from at most
-        ``sample_per_class`` toxic and as many clean documents, and at most ``max_terms`` are kept.
-        Null labels and labels of absent documents are ignored. A document that is labelled both
-        ways is toxic, and copies of a text count once. Without labels every score is 0.
+        ``sample_per_class`` toxic and as many clean documents. Every term with enough evidence is
+        fitted, however many there are. Null labels and labels of absent documents are ignored. A
+        document that is labelled both ways is toxic, and the copies and near copies of a text
+        count once per label. Without labels every score is 0.
         """
         characters = CharacterModel.fit(docs)
         sample, weights = _labelled_sample(docs, labels, sample_per_class)
         shared = docs.sparkSession.sparkContext.broadcast(characters)
 
-        def restore(texts: list[bytes]) -> list[list[str]]:
+        def restore(texts: list[bytes]) -> list[tuple[list[str], bytes]]:
             restored = letters_only(shared.value.restore(decoded(texts)))
-            return [list(dict.fromkeys(text.split())) for text in restored]
+            return [(list(dict.fromkeys(text.split())), sketch(text)) for text in restored]
 
-        words = per_text(docs.sparkSession, restore, "array<string>", F.col("text"))
-        examples = materialize(sample.select("label", words.alias("words")))
-        candidates = _candidate_terms(examples, weights, max_terms)
+        reading = per_text(docs.sparkSession, restore, _READING_TYPE, F.col("text"))
+        read = sample.withColumns({"example": F.xxhash64("label", "text"), "reading": reading})
+        examples = _with_groups(materialize(read.select("example", "label", "reading.*")))
+        candidates = _candidate_terms(examples, weights)
         patterns = _term_patterns(examples, list(candidates))
         return cls(characters, _fit_noisy_or(patterns, weights, _sure_signs(candidates, patterns)))
 
@@ -157,12 +158,29 @@ def _labelled_sample(
     return texts.select("label", "text").distinct(), weights
 
 
-def _candidate_terms(
-    examples: DataFrame, weights: dict[bool, float], limit: int
-) -> dict[str, tuple[int, int]]:
-    """Count the toxic and clean texts of the most telling terms that are mostly in toxic ones.
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Add each example's ``group`` of near copies, and how many ``copies`` in it have its label.
 
-    A term tells more in a short text, so the many words of a long one cannot crowd out the rest.
+    Only the sketches are collected, one of fixed size for each sampled text.
+    """
+    sketched = examples.select("example", "label", "sketch").toArrow().sort_by("example")
+    groups = near_copy_groups(sketched["sketch"].to_pylist())
+    members = list(zip(groups, sketched["label"].to_pylist()))
+    sizes = Counter(members)
+    grouped = pa.table(
+        {
+            "example": sketched["example"],
+            "group": pa.array(groups, pa.int64()),
+            "copies": pa.array([sizes[member] for member in members], pa.int64()),
+        }
+    )
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(grouped)), "example")
+
+
+def _candidate_terms(examples: DataFrame, weights: dict[bool, float]) -> dict[str, tuple[int, int]]:
+    """Count the toxic and clean texts of all terms that recur in toxic ones and are mostly there.
+
+    A group of near copies is one text, so copying a text is no evidence against its words.
     """
     stems = (
         F.transform(
@@ -172,21 +190,22 @@ def _candidate_terms(
         for length in STEM_LENGTHS
     )
     terms = F.array_distinct(F.concat("words", *stems))
-    prominence = F.when(F.col("label"), F.expr("1000000 div (size(words) + 1)")).alias("prominence")
+    # Texts without copies share the null group, which lets them be added up before the shuffle.
+    group = F.when(F.col("copies") > 1, F.col("group")).alias("group")
+    texts = F.when(F.col("group").isNull(), F.col("count")).otherwise(1)
     counted = (
-        examples.select("label", prominence, "words")
-        .select("label", "prominence", F.explode(terms).alias("term"))
+        examples.select("label", group, F.explode(terms).alias("term"))
+        .groupBy("term", "label", "group")
+        .count()
         .groupBy("term")
         .agg(
-            F.count_if("label").alias("toxic"),
-            F.count_if(~F.col("label")).alias("clean"),
-            F.sum("prominence").alias("prominence"),
+            F.sum(F.when(F.col("label"), texts).otherwise(0)).alias("toxic"),
+            F.sum(F.when(~F.col("label"), texts).otherwise(0)).alias("clean"),
         )
         .where(F.col("toxic") >= 2)
         .where(F.col("toxic") * weights[True] > F.col("clean") * weights[False])
     )
-    best = counted.orderBy(F.desc("prominence"), "term").limit(limit)
-    counts = {term: (toxic, clean) for term, toxic, clean, _ in best.collect()}
+    counts = {term: (toxic, clean) for term, toxic, clean in counted.collect()}
     # A stem that finds no more than one longer term would only add false alarms.
     too_broad = {
         stem
@@ -201,7 +220,8 @@ def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) ->
     """Find the terms that are too nearly confined to toxic texts for that to be chance.
 
     Near copies are no fresh evidence, or all rare words of a copied toxic text would qualify. So a
-    text counts only if it differs in most of its terms from those counted before.
+    text counts only if it differs in most of its terms from those counted before, and a term has
+    no more witnesses than groups of near copies.
     """
     n_texts = sum(count for _, _, count in patterns)
     toxic_share = sum(count for label, _, count in patterns if label) / max(n_texts, 1)
@@ -210,9 +230,9 @@ def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) ->
     sure, witnesses = set(), defaultdict(list)
     for terms in (set(terms) for label, terms, _ in patterns if label):
         for term in terms - sure:
-            clean, earlier = counts[term][1], witnesses[term]
+            (toxic, clean), earlier = counts[term], witnesses[term]
             is_fresh = (len(terms & other) < len(terms ^ other) for other in earlier)
-            if clean <= _SURE_MAX_CLEAN_TEXTS and all(is_fresh):
+            if clean <= _SURE_MAX_CLEAN_TEXTS and len(earlier) < toxic and all(is_fresh):
                 earlier.append(terms)
                 chance = math.comb(len(earlier) + clean, clean) * toxic_share ** len(earlier)
                 if chance <= _SURE_MAX_CHANCE:
@@ -222,14 +242,14 @@ def _sure_signs(counts: dict[str, tuple[int, int]], patterns: list[Pattern]) ->
 
 def _term_patterns(examples: DataFrame, terms: list[str]) -> list[Pattern]:
     """Count the sampled texts by their label and the terms that they hold."""
-    lexicon = Lexicon(dict.fromkeys(terms, 0.0))
+    shared = examples.sparkSession.sparkContext.broadcast(Lexicon(dict.fromkeys(terms, 0.0)))
 
     def find(texts: list[bytes]) -> list[list[str]]:
-        return [lexicon.find(words) for words in decoded(texts)]
+        return [shared.value.find(words) for words in decoded(texts)]
 
     found = per_text(examples.sparkSession, find, "array<string>", F.array_join("words", " "))
-    patterns = examples.select("label", found.alias("terms")).groupBy("label", "terms").count()
-    return sorted(map(tuple, patterns.collect()))
+    patterns = examples.withColumn("terms", found).groupBy("label", "terms", "copies").count()
+    return sorted((label, own, count / copies) for label, own, copies, count in patterns.collect())
 
 
 def _fit_noisy_or(patterns: list[Pattern], weights: dict[bool, float], sure: set[str]) -> Lexicon:
