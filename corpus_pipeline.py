@@ -1,4 +1,4 @@
-"""From raw documents to planned training batches.
+"""From raw documents to padded training batches.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``,
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt.llm.language import LanguageModel, keep_languages
 from zonewatt.llm.mixing import mix_sources, repetition_rates
-from zonewatt.llm.packing import plan_batches
+from zonewatt.llm.packing import fill_sequences, plan_batches
 from zonewatt.llm.queries import read_table
 from zonewatt.llm.simhash import drop_near_duplicates
 from zonewatt.llm.tokens import Tokenizer
@@ -55,12 +55,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every copy its length bucket, batch and slot.
+    """Give every sequence of every copy its length bucket, batch, slot and padded ``input_ids``.
 
     A null or empty text is one end-of-text token, and a long one is cut into several sequences.
     Repeated rows are numbered as copies, a null id is kept, and other columns are ignored.
     """
-    return plan_batches(docs, Tokenizer.from_file())
+    tokenizer = Tokenizer.from_file()
+    return fill_sequences(plan_batches(docs, tokenizer), docs, tokenizer)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import DOC_SCHEMA, ODD_DOCUMENTS, prose, with_clashes
 from zonewatt.llm import tokens as tokenizing
 from zonewatt.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from zonewatt.llm.queries import length_bucket_batches
 from zonewatt.workspace import materialize
 
 SETTINGS = {"max_length": 256, "n_buckets": 4, "token_budget": 1_024}
@@ -76,6 +77,15 @@ def test_the_filled_batches_give_every_row_back(spark, plan, documents, tokenize
     assert restored == Counter((doc_id, text or "") for doc_id, text, *_ in documents)
 
 
+def test_the_sample_batches_hold_every_token(spark, tiny_tables, tokenizer):
+    batches = length_bucket_batches(spark, tiny_tables).collect()
+    packed = (ids[:length] for b in batches for ids, length in zip(b.input_ids, b.lengths))
+    docs = spark.read.parquet(f"{tiny_tables}/documents.parquet").collect()
+    encoded = ([*tokenizer.encode(doc.text or ""), tokenizer.end_of_text] for doc in docs)
+    pieces = (ids[start : start + 4_096] for ids in encoded for start in range(0, len(ids), 4_096))
+    assert sorted(packed) == sorted(pieces)
+
+
 def test_the_plan_does_not_depend_on_partitions(cramped_spark, plan, documents, tokenizer):
     docs = cramped_spark.createDataFrame(documents[::-1], DOC_SCHEMA).coalesce(3)
     assert rows_of(plan_batches(docs, tokenizer, **SETTINGS)) == rows_of(plan)

@@ -99,3 +99,11 @@ def test_every_odd_row_gets_slots_of_its_own(spark, odd_docs, odd_labels):
     assert [row.n_tokens for row in plan if row.doc_id in (1, 2)] == [1, 1]
     assert sum(row.n_tokens for row in plan if row.doc_id == 9) > 120_000
     assert len({(row.batch_id, row.slot) for row in plan}) == len(plan)
+
+
+def test_every_packed_copy_holds_its_tokens(spark, odd_docs, odd_labels, tokenizer):
+    docs = odd_docs.where("doc_id IS NULL OR doc_id < 9")
+    packed = STAGES["packing"](spark, docs, odd_labels).collect()
+    assert all(len(row.input_ids) == row.padded_length for row in packed)
+    texts = Counter((row.doc_id, tokenizer.decode(row.input_ids)) for row in packed)
+    assert texts == Counter((row.doc_id, row.text or "") for row in docs.collect())

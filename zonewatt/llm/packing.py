@@ -94,11 +94,8 @@ def plan_batches(
     )
 
 
-def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Build all or some planned batches: ``batch_id``, ``bucket``, ``lengths`` and ``input_ids``.
-
-    ``input_ids`` has one row per slot, padded with end-of-text tokens after its length.
-    """
+def fill_sequences(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``input_ids`` to all or some rows of a plan, padded with end-of-text tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     full_length = F.greatest("n_tokens", F.try_divide("token_start", "piece").cast("int"))
     piece_length = plan.agg(F.max(full_length)).first()[0] or 1
@@ -119,10 +116,18 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> Data
         .select(text_key, F.posexplode_outer(pieces).alias("piece", "ids"))
     )
     padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.expr("padded_length - n_tokens"))
-    row = F.struct("slot", "n_tokens", F.concat("ids", padding).alias("ids"))
+    filled = plan.select("*", text_key).join(tokens, ["text_key", "piece"])
+    return filled.select(*plan.columns, F.concat("ids", padding).alias("input_ids"))
+
+
+def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Build all or some planned batches: ``batch_id``, ``bucket``, ``lengths`` and ``input_ids``.
+
+    ``input_ids`` has one row per slot, padded with end-of-text tokens after its length.
+    """
+    row = F.struct("slot", "n_tokens", F.col("input_ids").alias("ids"))
     return (
-        plan.select("*", text_key)
-        .join(tokens, ["text_key", "piece"])
+        fill_sequences(plan, docs, tokenizer)
         .groupBy("batch_id", "bucket")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .select(

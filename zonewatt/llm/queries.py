@@ -13,7 +13,7 @@ from zonewatt.llm.license_signatures import SIGNATURES, Signature
 from zonewatt.llm.licenses import scan_licenses
 from zonewatt.llm.mixing import mix_sources, repetition_rates
 from zonewatt.llm.neighbours import nearest_neighbours
-from zonewatt.llm.packing import plan_batches
+from zonewatt.llm.packing import fill_batches, plan_batches
 from zonewatt.llm.simhash import simhash_groups
 from zonewatt.llm.tokens import Tokenizer
 from zonewatt.llm.toxicity import ToxicityModel, score_toxicity
@@ -46,8 +46,9 @@ def is_in_fold(fold: int, n_folds: int) -> Column:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all tokens of all documents in batches of like length, one row per sequence."""
-    return plan_batches(read_table(spark, data_dir, "documents"), Tokenizer.from_file())
+    """Place all tokens of all documents in padded batches of like length, one row per batch."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), Tokenizer.from_file()
+    return fill_batches(plan_batches(docs, tokenizer), docs, tokenizer)
 
 
 def poisson_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
