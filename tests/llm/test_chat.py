@@ -69,6 +69,25 @@ def test_long_dialogues_are_cut_into_parts_without_losing_a_turn(cramped_spark,
     assert [row.part for row in examples if row.conv_id == 2] == [0]
 
 
+def test_later_parts_repeat_the_opening_and_their_prompt_without_loss(spark, tokenizer):
+    roles = ["system", "system", "a", "b", "system", "b", "a", "b", "a"]
+    turns = frame(spark, SCHEMA, [(1, n, role, str(n)) for n, role in enumerate(roles)])
+    found = {}
+    for row in rotate_perspectives(turns, tokenizer, max_turns=4, context_turns=3).collect():
+        shown = "".join(filter(str.isdigit, row.text))
+        learned = [token for token, counts in zip(row.input_ids, row.loss_mask) if counts]
+        assert "".join(filter(str.isdigit, tokenizer.decode(row.input_ids))) == shown
+        assert tokenizer.decode(learned) == "".join(learned_texts(row))
+        found[row.part, row.speaker] = (shown, learned_texts(row))
+    assert found == {
+        (0, "a"): ("0123", ["2"]),
+        (0, "b"): ("0123", ["3"]),
+        (1, "a"): ("01234567", ["6"]),
+        (1, "b"): ("01234567", ["5", "7"]),
+        (2, "a"): ("015678", ["8"]),
+    }
+
+
 def test_no_turns_give_no_examples(no_docs, tokenizer):
     turns = no_docs.selectExpr("doc_id AS conv_id", "doc_id AS turn", "lang AS role", "text")
     assert rotate_perspectives(turns, tokenizer).collect() == []

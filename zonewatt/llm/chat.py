@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,12 +34,15 @@ def rotate_perspectives(
     tokenizer: Tokenizer,
     narrators: Sequence[str] = ("system",),
     max_turns: int = 512,
+    context_turns: int = 8,
 ) -> DataFrame:
     """Render the turns (``conv_id``, ``turn``, ``role``, ``text``) once for every participant.
 
     ``role`` names the speaker. ``narrators`` are rendered as system turns and get no example, so
     a dialogue of narrators alone gives none. A dialogue of more than ``max_turns`` turns is cut
-    into consecutive parts of that many, each rendered for everyone who speaks in it.
+    into consecutive parts of that many, each rendered for everyone who speaks in it. Each later
+    part begins with the narrators' turns that open the first part and the ``context_turns`` turns
+    before its own. These repeated turns carry no loss and are not counted in ``n_turns``.
 
     Turns are ordered by number (null first), then speaker, then text, and repeated rows are all
     rendered. A null role is the speaker ``unknown``, a null text is empty, and the rows with a
@@ -48,6 +51,8 @@ def rotate_perspectives(
     The result has ``conv_id``, ``part``, ``speaker``, ``n_turns``, the ``text`` with its
     ``loss_spans`` (characters from 0, end excluded), and ``input_ids`` with their ``loss_mask``.
     """
+    if max_turns < 1 or context_turns < 0:
+        raise ValueError("A part needs a turn, and its context cannot be negative")
     spark = turns.sparkSession
     share_library(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
@@ -58,9 +63,9 @@ def rotate_perspectives(
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     readable = (F.make_valid_utf8(name).alias(name) for name in ("speaker", "text"))
-    message = F.struct("turn", *readable)
+    message = F.struct("is_new", "turn", *readable)
     parts = (
-        _with_parts(said, max_turns)
+        _with_parts(said, narrators, max_turns, context_turns)
         .groupBy("dialogue", "part")
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         .select("dialogue.conv_id", "part", "messages")
@@ -82,19 +87,43 @@ def rotate_perspectives(
     return parts.mapInArrow(render, schema)
 
 
-def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
-    """Give each turn its ``part``. The turns of long dialogues are numbered by many tasks."""
+def _with_parts(
+    said: DataFrame, narrators: Sequence[str], max_turns: int, context_turns: int
+) -> DataFrame:
+    """Give each turn the ``part`` where it ``is_new``, and a row for each part that repeats it.
+
+    The turns of long dialogues are numbered by many tasks.
+    """
     lengths = said.groupBy("dialogue").count()
     long = materialize(lengths.where(F.col("count") > max_turns).select("dialogue"))
-    whole = join_lookup(said, long, ["dialogue"], "anti").withColumn("part", F.lit(0).cast("long"))
+    only_part = {"part": F.lit(0).cast("long"), "is_new": F.lit(True)}
+    whole = join_lookup(said, long, ["dialogue"], "anti").withColumns(only_part)
     if long.isEmpty():
         return whole
     to_number = join_lookup(said, long, ["dialogue"], "semi")
     order = [*said.columns, "task"]
     numbered = with_position(to_number.withColumn("task", F.spark_partition_id()), order)
-    firsts = materialize(numbered.groupBy("dialogue").agg(F.min("position").alias("first")))
-    part = F.expr(f"(position - first) div {max_turns:d}").alias("part")
-    cut = join_lookup(numbered, firsts, ["dialogue"]).select(*said.columns, part)
+    spoken = F.when(~F.col("speaker").isin(list(narrators)), F.col("position"))
+    bounds = materialize(
+        numbered.groupBy("dialogue").agg(
+            F.min("position").alias("first"),
+            F.min(spoken).alias("first_spoken"),
+            F.max("position").alias("last"),
+        )
+    )
+
+    def part_at(position: str) -> Column:
+        return F.expr(f"({position} - first) div {max_turns:d}")
+
+    own_part = part_at("position")
+    is_opening = (own_part == 0) & (F.col("position") < F.col("first_spoken"))
+    in_reach = part_at(f"least(position + {context_turns:d}, last)")
+    last_part = F.when(is_opening, part_at("last")).otherwise(in_reach)
+    cut = (
+        join_lookup(numbered, bounds, ["dialogue"])
+        .withColumn("part", F.explode(F.sequence(own_part, last_part)))
+        .select(*said.columns, "part", (F.col("part") == own_part).alias("is_new"))
+    )
     return whole.unionByName(cut)
 
 
@@ -113,22 +142,24 @@ def _perspectives(
     bodies = [[*tokenizer.encode(message["text"]), tokenizer.turn_end] for message in messages]
     line_break = tokenizer.encode("\n")
 
-    for assistant in (name for name in speakers if name not in narrators):
+    new_speakers = [message["speaker"] for message in messages if message["is_new"]]
+    for assistant in (name for name in dict.fromkeys(new_speakers) if name not in narrators):
         lines, n_chars, spans, ids, mask = [], 0, [], [], []
         for message, body in zip(messages, bodies):
             is_own = message["speaker"] == assistant
+            counts = is_own and message["is_new"]
             role = "assistant" if is_own else as_others[message["speaker"]]
             opening, words = f"{TURN_START}{role}\n", message["text"] + TURN_END
             start = n_chars + len(opening)
-            if is_own:
+            if counts:
                 spans.append({"start": start, "end": start + len(words)})
             lines.append(f"{opening}{words}\n")
             n_chars += len(lines[-1])
             ids += openings[role] + body + line_break
-            mask += [False] * len(openings[role]) + [is_own] * len(body) + [False] * len(line_break)
+            mask += [False] * len(openings[role]) + [counts] * len(body) + [False] * len(line_break)
         yield {
             "speaker": assistant,
-            "n_turns": len(messages),
+            "n_turns": len(new_speakers),
             "text": "".join(lines),
             "loss_spans": spans,
             "input_ids": ids,
