@@ -30,6 +30,11 @@ CHARACTERS = CharacterModel.from_counts(count_grams([WORDS] * 50))
         ("10s3r and $cum", "loser and scum"),
         ("a s t u p i d cook", "a stupid cook"),
         ("i.d.i.o.t, l - o - s - e - r", "idiot, loser"),
+        ("you id iot and a lo ser", "you idiot and a loser"),
+        ("s t  u p     i d", "stupid"),
+        ("a stu \t\n pid cook", "a stupid cook"),
+        ("1d 10t, l o  5 e   r", "idiot, loser"),
+        ("you are a good cook and i will see", "you are a good cook and i will see"),
         ("stuuuuupid goooood cook", "stupid good cook"),
         ("st*pid id!ot", "stupid idiot"),
         ("l\u043eser stu\u200bpid", "loser stupid"),
@@ -52,12 +57,25 @@ def test_viterbi_finds_the_cheapest_of_all_paths(span):
     assert costs[CHARACTERS.decode(span)] == pytest.approx(min(costs.values()), abs=1e-3)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["id", "iot", "i ot", "stu", "p id", "a lo", "s er"]), min_size=1))
+def test_gaps_are_read_as_if_all_of_them_were_in_one_lattice(phrases):
+    fragments = " ".join(phrases).split()
+    # The gaps are uneven, because evenly spaced letters have channel costs of their own.
+    pieces = [piece for n, own in enumerate(fragments) for piece in (" " * (1 + n % 2), own)][1:]
+    assert CHARACTERS.restore(["".join(pieces)]) == [CHARACTERS.decode(*pieces)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text("a1* .\0İ!")))
 def test_any_texts_are_restored_independently_of_each_other(texts):
     assert CHARACTERS.restore(texts) == [CHARACTERS.restore([text])[0] for text in texts]
 
 
+def test_a_join_hides_none_of_its_fragments():
+    assert CHARACTERS.restore(["you id iot!"], with_fragments=True) == ["you idiot id iot!"]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     insults = ["idiot", "l0ser", "grobnak", "grobnek", "grobnuk", "loser"]
@@ -75,6 +93,11 @@ def test_words_and_stems_are_learned_and_found_in_disguise(model):
     assert set(model.lexicon.probabilities) == {"idiot", "loser", "grobn*"}
 
 
+def test_insults_that_spaces_split_are_found(model):
+    verdicts = model.judge(["ka id iot", "lo ser ka", "i d  i o    t", "ka cook to"])
+    assert [terms for _, terms in verdicts] == [["idiot"], ["loser"], ["idiot"], []]
+
+
 def test_the_rare_words_of_a_toxic_text_with_near_copies_are_not_learned(spark):
     rare = " ".join(map("".join, product("bcdfg", "aeiou", "lmnpr", "aeiou")))
     texts = [f"{rare} idiot {n}" for n in range(20)]

@@ -2,15 +2,17 @@
 
 Every character of a doubtful stretch has a few readings, each with the cost of disguising it that
 way. The Viterbi algorithm finds the path through this lattice that is cheapest together with a
-character language model, so "1d10t" becomes "idiot" while "good" keeps both its letters.
+character language model, so "1d10t" becomes "idiot" while "good" keeps both its letters. White
+space may be dropped at a cost too, so "id iot" is joined while "an idiot" stays apart.
 """
 
 import heapq
 import math
 import string
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ _MASK_COST = 2.0
 _SYMBOL_IN_WORD_COST = 7.0
 _FILLER_COST = 1.0
 _BREAK_IN_SPELLING_COST = 2.0
+# Cheaper splits would join harmless neighbours into insults.
+_SPLIT_COST = 7.0
 _DOUBLING_COST = 7.0
 _STRETCHING_COST = 0.3
 # Viterbi follows this many contexts at most. Only runs of masked letters make more.
@@ -46,7 +50,7 @@ _SYMBOL_BITS, _ORDER = 5, 4
 _N_SYMBOLS = 1 << _SYMBOL_BITS
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 
-_WORD, _LATIN, _DOUBT, _FILLER, _OPENER = 1, 2, 4, 8, 16
+_WORD, _LATIN, _DOUBT, _FILLER, _OPENER, _SPACE = 1, 2, 4, 8, 16, 32
 _MAX_GAP = 3
 _TEXT_BREAK = "\0" * (_MAX_GAP + 1)
 _MEMO_CHARS = 2_000_000
@@ -64,6 +68,14 @@ def _symbols() -> np.ndarray:
     return symbols
 
 
+@cache
+def _undisguised_symbols(choice: int) -> np.ndarray:
+    symbols = _symbols().copy()
+    letters = "".join(options[choice] for options in DISGUISES.values())
+    symbols[_code_points("".join(DISGUISES))] = symbols[_code_points(letters)]
+    return symbols
+
+
 @cache
 def _kinds() -> np.ndarray:
     kinds = np.where(_symbols() > 0, _WORD, 0).astype(np.uint8)
@@ -71,6 +83,7 @@ def _kinds() -> np.ndarray:
     kinds[_code_points("".join(DISGUISES))] = _WORD | _DOUBT
     kinds[_code_points("!|+")] = _OPENER
     kinds[_code_points(FILLERS)] = _FILLER
+    kinds[np.char.isspace(np.arange(len(kinds), dtype=np.uint32).view("U1"))] = _SPACE
     return kinds
 
 
@@ -96,11 +109,14 @@ def count_grams(texts: list[str]) -> np.ndarray:
     return counts
 
 
-def doubtful_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Locate the stretches of a lower-case text whose lattice has more than one path.
+def doubtful_spans(
+    text: str, joining_gains: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[list[int]]:
+    """Locate the stretches of a lower-case text that may have a cheaper reading than their own.
 
     They hold a letter from a to z and also a disguise, a repeated character, fillers between
-    letters, or at least three characters that are evenly spaced out.
+    letters, at least three characters that are evenly spaced out, or white space whose removal can
+    gain more than it costs. Each is given as the starts and stops of the fragments around the last.
     """
     points = _code_points(f" {text} ")
     kinds = _kinds().take(points)
@@ -121,20 +137,45 @@ def doubtful_spans(text: str) -> Iterator[tuple[int, int]]:
     is_bridged = (is_narrow & (is_filler & _FILLER > 0)) | is_spaced_out
     kinds[stops[:-1][is_bridged]] |= _DOUBT
 
+    is_blank = np.bitwise_and.reduceat(kinds, edges)[1:-1:2] & _SPACE > 0
+    is_open = is_bridged | is_blank
+    is_kept = np.ones(len(edges) + 1, dtype=bool)
+    is_kept[2:-1:2] = ~is_open
+    closed_up = points[np.repeat(is_kept, np.diff(edges, prepend=0, append=len(points)))]
+    seams = starts[1:][is_open] - np.cumsum(gaps[is_open])
+    readings = (_undisguised_symbols(choice).take(closed_up) for choice in (0, -1))
+    is_split = np.zeros(len(gaps), dtype=bool)
+    is_split[is_open] = np.maximum(*(joining_gains(own, seams) for own in readings)) > _SPLIT_COST
+    # Two lone characters, such as initials, spell no word.
+    is_linked = np.pad(is_split | is_bridged, 1)
+    is_split &= is_linked[:-2] | is_linked[2:] | ~(is_single[:-1] & is_single[1:])
+
     edges = edges[np.pad(np.repeat(~is_bridged, 2), 1, constant_values=True)]
-    found = np.bitwise_or.reduceat(kinds, edges)[::2]
-    chosen = edges.reshape(-1, 2)[(found & _DOUBT > 0) & (found & _LATIN > 0)] - 1
-    return zip(chosen[:, 0].tolist(), chosen[:, 1].tolist())
+    cuts = np.flatnonzero(np.pad(~is_split[~is_bridged], 1, constant_values=True))
+    found = np.bitwise_or.reduceat(np.bitwise_or.reduceat(kinds, edges)[::2], cuts[:-1])
+    is_chosen = ((found & _DOUBT > 0) | (np.diff(cuts) > 1)) & (found & _LATIN > 0)
+    places = (edges - 1).tolist()
+    chosen = zip(cuts[:-1][is_chosen].tolist(), cuts[1:][is_chosen].tolist())
+    return (places[2 * first : 2 * stop] for first, stop in chosen)
 
 
-def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
-    """Give each character its readings with their channel costs. An empty reading drops it."""
+def lattice(*pieces: str) -> Iterator[list[tuple[str, float]]]:
+    """Give each character its readings with their channel costs. An empty reading drops it.
+
+    Every second piece is the white space between two fragments, which stays or goes as a whole.
+    """
+    for index, piece in enumerate(pieces):
+        yield from [[(piece, 0.0), ("", _SPLIT_COST)]] if index % 2 else _fragment_lattice(piece)
+
+
+def _fragment_lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+    symbol_cost = _SYMBOL_IN_WORD_COST if any(map(str.isalpha, span)) else 0.0
     for index, char in enumerate(span):
         is_stretched = char * 3 in span[max(index - 2, 0) : index + 3]
         if char in DISGUISES or char == "*":
             letters = DISGUISES.get(char, ["", *string.ascii_lowercase])
             cost = _MASK_COST if char == "*" else _DISGUISE_COST
-            readings = [(char, 0.0 if char.isalpha() or is_stretched else _SYMBOL_IN_WORD_COST)]
+            readings = [(char, 0.0 if char.isalpha() or is_stretched else symbol_cost)]
             readings += [(letter, cost) for letter in letters]
         elif char.isalpha():
             readings = [(char, 0.0)]
@@ -153,7 +194,7 @@ class CharacterModel:
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs
-        self._memo: dict[str, str] = {}
+        self._memo: dict[str | tuple[str, ...], tuple[str, str]] = {}
         self._memo_chars = 0
 
     @classmethod
@@ -188,15 +229,52 @@ class CharacterModel:
         """Give the negative log probability of the words of a text."""
         return float(count_grams([text]) @ self._costs)
 
-    def decode(self, span: str) -> str:
-        """Find the cheapest reading of a doubtful stretch."""
+    def joining_gains(self, symbols: np.ndarray, seams: np.ndarray) -> np.ndarray:
+        """Give the most that can be saved by not ending a word before each of the ``seams``.
+
+        Only three symbols to either side matter, and the other seams among them are tried both
+        ways. So in plain letters, a gap that gains less than it costs is on no cheapest path.
+        """
+        reach = _ORDER - 1
+        symbols, seams = np.pad(symbols, reach), seams + reach
+        is_seam = np.zeros(len(symbols), dtype=bool)
+        is_seam[seams] = True
+
+        def onward_costs(at: np.ndarray, context: np.ndarray | int) -> Iterator[np.ndarray]:
+            cost = 0.0
+            for ahead in range(reach):
+                if ahead:
+                    yield cost + self._costs.take(context << _SYMBOL_BITS)
+                symbol = symbols.take(at + ahead).astype(np.int32)
+                gram = context << _SYMBOL_BITS | symbol
+                cost, context = cost + self._costs.take(gram), gram % _N_CONTEXTS * (symbol > 0)
+            yield cost
+
+        gains = np.full(len(seams), -np.inf, dtype=np.float32)
+        contexts, in_word = np.zeros(len(seams), dtype=np.int32), np.ones(len(seams), dtype=bool)
+        for back in range(1, _ORDER):
+            earlier = symbols.take(seams - back)
+            in_word &= earlier > 0
+            contexts |= (earlier * in_word).astype(np.int32) << ((back - 1) * _SYMBOL_BITS)
+            own = np.flatnonzero(is_seam[seams - back] | (back == reach))
+            at, context, best = seams[own], contexts[own], gains[own]
+            ending = self._costs.take(context << _SYMBOL_BITS)
+            both_ways = zip(onward_costs(at, 0), onward_costs(at, context))
+            for ahead, (apart, joined) in enumerate(both_ways, start=1):
+                is_possible = is_seam[at + ahead] | (ahead == reach)
+                best = np.maximum(best, np.where(is_possible, ending + apart - joined, -np.inf))
+            gains[own] = best
+        return gains
+
+    def decode(self, *pieces: str) -> str:
+        """Find the cheapest reading of a doubtful stretch, given in pieces as for a lattice."""
         costs, symbols = memoryview(self._costs), memoryview(_symbols())
         # For each context, the cost of the best path to it, and that path as a linked list.
         paths = {0: (0.0, None)}
-        for readings in (*lattice(span), [(" ", 0.0)]):
+        for readings in (*lattice(*pieces), [(" ", 0.0)]):
             extended = {}
             for reading, channel_cost in readings:
-                symbol = symbols[ord(reading)] if reading else 0
+                symbol = symbols[ord(reading[0])] if reading else 0
                 for context, (cost, path) in paths.items():
                     cost += channel_cost
                     if symbol or (reading and context):
@@ -214,22 +292,35 @@ class CharacterModel:
             backwards.append(reading)
         return "".join(reversed(backwards))
 
-    def restore(self, texts: list[str]) -> list[str]:
-        """Lower-case whole texts and decode all their doubtful stretches."""
+    def restore(self, texts: list[str], with_fragments: bool = False) -> list[str]:
+        """Lower-case whole texts and decode all their doubtful stretches.
+
+        ``with_fragments`` repeats after a joined stretch the words that it was joined from, so that
+        a mistaken join hides none of them from a search.
+        """
         joined = _TEXT_BREAK.join(text.replace("\0", " ") for text in texts).lower()
         pieces, done = [], 0
-        for start, stop in doubtful_spans(joined):
-            span = joined[start:stop]
-            pieces += (joined[done:start], self._memo.get(span) or self._decode_and_note(span))
-            done = stop
+        for edges in doubtful_spans(joined, self.joining_gains):
+            if len(edges) == 2:
+                span = joined[edges[0] : edges[1]]
+            else:
+                span = tuple(joined[start:stop] for start, stop in pairwise(edges))
+            pieces += (joined[done : edges[0]], self._readings(span)[with_fragments])
+            done = edges[-1]
         return "".join([*pieces, joined[done:]]).split(_TEXT_BREAK) if texts else []
 
-    def _decode_and_note(self, span: str) -> str:
+    def _readings(self, span: str | tuple[str, ...]) -> tuple[str, str]:
+        """Give the reading of a stretch alone, and followed by any fragments that it joined."""
+        if known := self._memo.get(span):
+            return known
         if self._memo_chars > _MEMO_CHARS:
             self._memo, self._memo_chars = {}, 0
-        reading = self.decode(span)
-        self._memo[span] = span if reading == span else reading
-        self._memo_chars += len(span)
+        pieces = (span,) if isinstance(span, str) else span
+        reading, fragments = self.decode(*pieces), []
+        if len(pieces) > 1 and reading != "".join(pieces):
+            fragments = [self._readings(fragment)[0] for fragment in pieces[::2]]
+        self._memo[span] = (reading, " ".join([reading, *fragments]))
+        self._memo_chars += sum(map(len, pieces)) * min(len(pieces), 3)
         return self._memo[span]
 
 

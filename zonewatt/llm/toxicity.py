@@ -97,7 +97,7 @@ class ToxicityModel:
         shared = docs.sparkSession.sparkContext.broadcast(characters)
 
         def restore(texts: list[bytes]) -> list[tuple[list[str], bytes]]:
-            restored = letters_only(shared.value.restore(decoded(texts)))
+            restored = letters_only(shared.value.restore(decoded(texts), with_fragments=True))
             return [(list(dict.fromkeys(text.split())), sketch(text)) for text in restored]
 
         reading = per_text(docs.sparkSession, restore, _READING_TYPE, F.col("text"))
@@ -109,7 +109,8 @@ class ToxicityModel:
 
     def judge(self, texts: list[str]) -> list[tuple[float, list[str]]]:
         """Give each text its score and the terms behind it."""
-        found = map(self.lexicon.find, letters_only(self.characters.restore(texts)))
+        restored = self.characters.restore(texts, with_fragments=True)
+        found = map(self.lexicon.find, letters_only(restored))
         return [(self.lexicon.score(terms), terms) for terms in found]
 
 
