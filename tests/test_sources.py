@@ -20,7 +20,7 @@ from zonewatt.sources.csv_files import scan_load_files, scan_weather_files
 from zonewatt.sources.csv_tables import read_csv, write_csv
 from zonewatt.sources.deliveries import unpack_delivery
 from zonewatt.sources.parquet_tables import MonthlyTable
-from zonewatt.sources.zone_map import read_zones, write_zone_map
+from zonewatt.sources.zone_map import _members, read_zones, write_zone_map
 
 HEADER = "datetime_beginning_ept,load_area,mw\n"
 
@@ -135,6 +135,20 @@ def test_a_zone_map_of_many_splits_is_streamed_entry_by_entry(spark, tmp_path, i
     assert rows_of(found) == sorted((zone, *point[:2], True) for zone, point in zones.items())
 
 
+def test_the_entries_of_one_zone_map_file_are_cut_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    zones = {f"Z{n}": [n, -n] for n in range(200)}
+    zones |= {"[," * 1_500: [1, 2], "WIDE": list(range(900)), "x" * 3_000: [3, '\\",}']}
+    (tmp_path / "zones.json").write_text(json.dumps(zones))
+    members = _members(session, f"{tmp_path}/zones.json")
+    found = members.select("member", F.spark_partition_id()).collect()
+    entries = [entry for member, _ in found for entry in json.loads(member).items()]
+    assert len(found) == len(zones) and dict(entries) == zones
+    assert len({task for _, task in found}) > 1
+
+
 def test_an_empty_zone_map_survives_writing_and_reading(spark, tmp_path):
     write_zone_map(frame(spark, "zone string, coords string", []), f"{tmp_path}/map")
     assert rows_of(read_zones(spark, f"{tmp_path}/map")) == []

@@ -1,17 +1,11 @@
 """The zone map: one JSON object from zone code to ``[lat, lon]``.
 
-As a table it has one entry per row: the ``zone`` as spelled and its ``coords`` as JSON text. A JSON
-object cannot be split, so each file streams through one task, an entry at a time. A very large map
-is better kept as that table or as several files under one pattern.
+As a table it has one entry per row: the ``zone`` as spelled and its ``coords`` as JSON text. A file
+is read split by split, by many tasks. Writing one file takes one task, so a very large map is
+better kept as that table.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.errors import NoDataError
@@ -22,6 +16,8 @@ from zonewatt.reporting import report_rows
 from zonewatt.schemas import POINT
 from zonewatt.workspace import materialize
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read the entries of a zone map file. Of a repeated key the last counts."""
@@ -39,43 +35,94 @@ def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:
 
 def _members(spark: SparkSession, path: str) -> DataFrame:
     """Cut files at their outermost commas, and make each ``member`` a JSON object of its own."""
+    fragments = _with_depths(_fragments(spark, path))
+    start = F.when(F.col("starts_member"), F.struct("file_block_start", "index"))
+    starts = fragments.groupBy(*_SPLIT).agg(F.max(start).alias("start"))
+    carried = starts.select(*_SPLIT, F.max("start").over(_earlier(_in_file())).alias("carried"))
+    position = F.coalesce(F.max(start).over(_in_split()), "carried")
+    piece = F.struct("file_block_start", "index", "value", "depth", "in_string")
+    gathered = (
+        fragments.join(F.broadcast(carried), _SPLIT)
+        .withColumn("position", position)
+        .groupBy("file_path", "position")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
 
-    def cut(fragments: Iterable[str]) -> Iterator[str | None]:
-        held, opening, depth, in_string = [], "", 0, False
-        for fragment in fragments:
-            held.append(fragment)
-            for mark in re.findall(r'\\.|["\[\]{}]', fragment):
-                in_string ^= mark == '"'
-                depth += 0 if in_string else (mark in "[{") - (mark in "]}")
-            if depth <= 1 and not in_string:
-                member = opening + ",".join(held) + "}" * depth
-                is_stray_comma = (opening or depth) and not member.strip("{} \t\r\n")
-                yield None if is_stray_comma else member
-                held, opening = [], "{"
-        if depth or in_string:
-            yield None
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        found = (
-            (file_path, position, member)
-            for file_path, own in groupby(rows, itemgetter("file_path"))
-            for position, member in enumerate(cut(row["value"] for row in own))
-        )
-        fields = {"file_path": pa.string(), "position": pa.int64(), "member": pa.string()}
-        while some := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(fields)))
+    last = F.element_at("pieces", -1)
+    is_first = (F.col("position.file_block_start") == 0) & (F.col("position.index") == 1)
+    opening, closing = F.when(is_first, "").otherwise("{"), F.repeat(F.lit("}"), last["depth"])
+    text = F.array_join("pieces.value", ",")
+    is_stray_comma = (~is_first | (last["depth"] != 0)) & ~text.rlike(r"[^{} \t\r\n]")
+    ends = fragments.groupBy("file_path").agg(F.max(piece.dropFields("value")).alias("end"))
+    unclosed = ends.where((F.col("end.depth") != 0) | F.col("end.in_string")).select("file_path")
+    member = F.when(~is_stray_comma, F.concat(opening, text, closing)).alias("member")
+    members = gathered.select("file_path", "position", member)
+    return members.unionByName(unclosed, allowMissingColumns=True)
 
-    return (
+
+def _fragments(spark: SparkSession, path: str) -> DataFrame:
+    """Cut files at every comma, and number the fragments of each split by ``index``.
+
+    ``steps`` holds a fragment's change of depth if its split starts outside and inside a string.
+    """
+
+    def step(text: Column) -> Column:
+        bare = F.regexp_replace(text, '"[^"]*"?', "")
+        return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+
+    plain = F.regexp_replace("value", r"\\.", "")
+    steps = F.array(step(plain), step(F.concat(F.lit('"'), plain)))
+    is_flipped = F.col("quotes_before") % 2 == 1
+    return materialize(
         spark.read.text(path, lineSep=",")
         .select("_metadata.file_path", "_metadata.file_block_start", "value")
-        .withColumn("id", F.monotonically_increasing_id())
-        .repartition("file_path")
-        .sortWithinPartitions("file_path", "file_block_start", "id")
-        .mapInArrow(members, "file_path string, position bigint, member string")
+        .withColumn("index", F.monotonically_increasing_id())
+        .withColumn("index", F.row_number().over(_in_split()))
+        .withColumns({"quotes": F.regexp_count(plain, F.lit('"')), "steps": steps})
+        .withColumn("quotes_before", _sum_before("quotes", _in_split()))
+        .withColumn("steps", F.when(is_flipped, F.reverse("steps")).otherwise(F.col("steps")))
     )
 
 
+def _with_depths(fragments: DataFrame) -> DataFrame:
+    """Add ``depth`` and ``in_string`` as of a fragment's end, and whether it ``starts_member``.
+
+    The state is carried through a file in a table with one row per split.
+    """
+    summaries = fragments.groupBy(*_SPLIT).agg(
+        F.sum("quotes").alias("quotes"),
+        F.array(*(F.sum(F.col("steps")[parity]) for parity in (0, 1))).alias("steps"),
+    )
+    step = F.get("steps", "parity")
+    carried = summaries.withColumn("parity", (_sum_before("quotes", _in_file()) % 2).cast("int"))
+    carried = carried.select(*_SPLIT, "parity", _sum_before(step, _in_file()).alias("base"))
+    quotes = F.col("parity") + F.col("quotes_before")
+    depth = F.col("base") + _sum_before(step, _in_split())
+    return fragments.join(F.broadcast(carried), _SPLIT).withColumns(
+        {
+            "starts_member": (depth <= 1) & (quotes % 2 == 0),
+            "depth": (depth + step).cast("int"),
+            "in_string": (quotes + F.col("quotes")) % 2 == 1,
+        }
+    )
+
+
+def _in_split() -> WindowSpec:
+    return Window.partitionBy(*_SPLIT).orderBy("index")
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("file_block_start")
+
+
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_before(value: Column | str, rows: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(_earlier(rows)), F.lit(0))
+
+
 def write_zone_map(entries: DataFrame, path: str) -> None:
     """Stream entries into a folder with one JSON object file, an entry on each line.
 
