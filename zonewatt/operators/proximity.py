@@ -21,17 +21,25 @@ from zonewatt.functions.geo import (
     point_box,
     position_km,
 )
+from zonewatt.functions.times import hour_number
 from zonewatt.operators.columns import union_by_name
 from zonewatt.operators.components import connected_components
 from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.weather import current_observations, measures_of, to_zones, zone_points
 from zonewatt.schemas import POINT
+from zonewatt.session import shuffle_partitions
 from zonewatt.workspace import materialize
 
 TIE_KM = 1e-9
 # Cells with more points than this are subdivided instead of being compared point by point.
 MAX_CELL_POINTS = 64
 _SLACK_KM = 2 * TIE_KM
+# Points in a tile this many search radii wide share one copy of their stations' weather.
+_TILE_RADII = 16
+# A tile's hours are dealt into this many slices, so that a crowded tile is spread over tasks.
+_TIME_SLICES = 32
+_TASK_ROWS = 250_000
+_STATION = ["point_lat", "point_lon"]
 
 
 def _positioned(points: DataFrame) -> DataFrame:
@@ -82,14 +90,41 @@ def weather_from_stations(
     measures = measures_of(observations)
     distances = F.array(*(from_nearest("distance_km", name) for name in measures))
     per_point = (
-        join_lookup(at_station, links, ["point_lat", "point_lon"])
-        .groupBy(*POINT, F.col("time").alias("timestamp"))
+        _copy_within_tiles(at_station, links, _TILE_RADII * max_km)
+        .groupBy("tile", "slice", *POINT, F.col("time").alias("timestamp"))
         .agg(
             *(from_nearest(name, name).alias(name) for name in measures),
             F.array_max(distances).alias("distance_km"),
         )
     )
-    return to_zones(per_point, zones)
+    return to_zones(per_point.drop("tile", "slice"), zones)
+
+
+def _copy_within_tiles(at_station: DataFrame, links: DataFrame, side_km: float) -> DataFrame:
+    """Join stored station rows to their links, partitioned by ``tile`` and ``slice``.
+
+    A row is shuffled once for each tile that uses it and only then copied to that tile's points.
+    All rows of a point and time end in one task, so grouping them takes no further shuffle.
+    """
+    tiled = links.withColumns(position_km(F.col("lat"), F.col("lon"))).select(
+        *_STATION,
+        F.xxhash64(grid_cell(side_km)).alias("tile"),
+        F.struct(*POINT, "distance_km", "rank").alias("link"),
+    )
+    tiles = materialize(tiled.select(*_STATION, "tile").distinct())
+    own_slice = F.zeroifnull(F.pmod(hour_number(F.col("time")), F.lit(_TIME_SLICES)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(_TIME_SLICES - 1)))
+    n_tasks = max(shuffle_partitions(links.sparkSession), at_station.count() // _TASK_ROWS)
+    same_station = Window.partitionBy("tile", "slice", *_STATION)
+    return (
+        join_lookup(at_station, tiles, _STATION)
+        .withColumn("slice", own_slice)
+        .unionByName(tiled.withColumn("slice", every_slice), allowMissingColumns=True)
+        .repartition(n_tasks, "tile", "slice")
+        .withColumn("links", F.collect_list("link").over(same_station))
+        .where(F.col("link").isNull())
+        .select("tile", "slice", *at_station.columns, F.inline("links"))
+    )
 
 
 def _nearest_points(origins: DataFrame, points: DataFrame, k: int, max_km: float) -> DataFrame:
