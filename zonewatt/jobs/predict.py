@@ -108,6 +108,7 @@ def predict_day_with_weather(
     # The evening of the date is already the next day on the weather's clock.
     weather = observed_in(provider.observations, DateRange(recent.first, date + day))
     rows = with_weather(union_by_name([known, wanted]), weather, provider.zones)
+    rows = materialize(rows.select(*ZONE_TIME, "load_mw", "temp"))
     forecast = model.predict(rows, since=date).withColumns(
         {"date": date_literal(date), "pred_load_mw": round_half_even(F.col("pred_mw"))}
     )

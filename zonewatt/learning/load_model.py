@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from zonewatt.functions.measures import cooling_degrees, heating_degrees
 from zonewatt.functions.numbers import add_up, clamp
 from zonewatt.functions.times import is_before
 from zonewatt.learning.temperature import cell_moments, solve_slopes, weather_effect, with_degrees
@@ -43,11 +44,14 @@ class Settings:
     features: tuple[str, ...] = FEATURES
 
 
+def _day_type() -> Column:
+    """Number the type of day: Monday to Friday are alike, the weekend days are not."""
+    return F.greatest(F.weekday("timestamp") - 4, F.lit(0))
+
+
 def _slotted(load_weather: DataFrame) -> DataFrame:
-    """Add the hour and the type of day: Monday to Friday are alike, the weekend days are not."""
-    day_type = F.greatest(F.weekday("timestamp") - 4, F.lit(0))
     rows = load_weather.select(*READING, "temp")
-    return rows.withColumns({"day_type": day_type, "hour": F.hour("timestamp")})
+    return rows.withColumns({"day_type": _day_type(), "hour": F.hour("timestamp")})
 
 
 @dataclass(frozen=True)
@@ -82,30 +86,35 @@ class ZoneProfiles:
 
         Hours to forecast may have a null ``load_mw``. Without weather or recent load the features
         concerned are zero. With ``since``, earlier rows serve only as recent load.
+        ``load_weather`` is read twice and shuffled once, before any feature widens it.
         """
         if since:
             context = load_weather.where(~is_before(since - dt.timedelta(RECENT_LOAD_DAYS)))
             return self.features(context).where(~is_before(since))
-        scale = F.col("scale")
+        scale, slot, temp = F.col("scale"), F.col("slot"), F.col("temp")
         heating, cooling = F.col("extra_heating"), F.col("extra_cooling")
         departure = (F.col("load_mw") - F.col("usual_mw")) / scale - F.col("own_weather")
-        rows = with_degrees(_slotted(load_weather))
-        compared = (
-            join_lookup(rows, self.zones, ["zone"])
-            .join(self.slots, _SLOT, "left")
-            .withColumns(
-                {
-                    "scale": F.when(scale > 0, scale).otherwise(1.0),
-                    "usual_mw": F.coalesce("mean_load_mw", "zone_mw"),
-                    "extra_heating": F.zeroifnull(F.col("heating") - F.col("mean_heating")),
-                    "extra_cooling": F.zeroifnull(F.col("cooling") - F.col("mean_cooling")),
-                }
-            )
-            .withColumn("own_weather", weather_effect(heating, cooling) / scale)
-            .withColumn("departure", clamp(departure, -FAULT_SHARE, FAULT_SHARE))
-            .select(*READING, "n_training", scale, "usual_mw", "departure", *WEATHER_FEATURES)
-        )
-        return with_lookback(compared, ["zone"], 24 * RECENT_LOAD_DAYS, _recent_departures)
+        inputs = [
+            {"slot": F.try_element_at("slots", 24 * _day_type() + F.hour("timestamp"))},
+            {
+                "scale": F.when(scale > 0, scale).otherwise(1.0),
+                "usual_mw": F.coalesce(slot["mean_load_mw"], "zone_mw"),
+                "extra_heating": F.zeroifnull(heating_degrees(temp) - slot["mean_heating"]),
+                "extra_cooling": F.zeroifnull(cooling_degrees(temp) - slot["mean_cooling"]),
+            },
+            {"own_weather": weather_effect(heating, cooling) / scale},
+            {"departure": clamp(departure, -FAULT_SHARE, FAULT_SHARE)},
+        ]
+        rows, reach = load_weather.select(*READING, "temp"), 24 * RECENT_LOAD_DAYS
+        compared = with_lookback(rows, ["zone"], reach, _recent_departures, self._whole(), inputs)
+        return compared.select(*READING, "n_training", scale, "usual_mw", "departure", *FEATURES)
+
+    def _whole(self) -> DataFrame:
+        """Give each zone's row all its ``slots``, as a map from the slot's number to its means."""
+        means = F.struct("mean_load_mw", "mean_heating", "mean_cooling")
+        entries = F.collect_list(F.struct(24 * F.col("day_type") + F.col("hour"), means))
+        per_zone = self.slots.dropna(subset=_SLOT).groupBy("zone")
+        return per_zone.agg(F.map_from_entries(entries).alias("slots")).join(self.zones, "zone")
 
 
 def _recent_departures(window: WindowSpec) -> dict[str, Column]:

@@ -25,19 +25,30 @@ def with_lookback(
     keys: Sequence[str],
     reach_hours: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    lookup: DataFrame | None = None,
+    inputs: Sequence[Mapping[str, Column]] = (),
 ) -> DataFrame:
     """Add window columns that look at most ``reach_hours`` back from each row's ``timestamp``.
 
     The window is ordered by hour number, so range frames count hours. The end of each block is
     copied into the next one as context.
+
+    ``lookup`` has one row per key, and keys without one are dropped. It is shuffled once per block
+    instead of with every row, for which ``rows`` is read twice. ``inputs`` are columns that the
+    window needs, added in turn after the shuffle.
     """
-    hour = F.col("_hour")
+    hour, groups = F.col("_hour"), [*keys, "_block"]
     own_block = whole_div(hour, BLOCK_HOURS)
     blocks = F.sequence(own_block, whole_div(hour + reach_hours, BLOCK_HOURS))
+    numbered = {"_hour": hour_number(F.col("timestamp"))}
+    blocked = rows.withColumns(numbered).withColumn("_block", F.explode(blocks))
+    if lookup is not None:
+        per_block = blocked.select(*groups).distinct().join(lookup.hint("merge"), list(keys))
+        blocked = blocked.join(per_block.hint("shuffle_hash"), groups).withColumns(numbered)
+    for step in inputs:
+        blocked = blocked.withColumns(step)
     return (
-        rows.withColumn("_hour", hour_number(F.col("timestamp")))
-        .withColumn("_block", F.explode(blocks))
-        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(hour)))
+        blocked.withColumns(columns(Window.partitionBy(*groups).orderBy(hour)))
         .where(F.col("_block") == own_block)
         .drop("_hour", "_block")
     )
