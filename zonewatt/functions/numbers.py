@@ -51,6 +51,16 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def null_outside(value: Column, low: int, high: int) -> Column:
+    """Make a whole number null outside a range around zero, evaluating it only once.
+
+    Each bound is moved to its end of the 64-bit range, so that anything beyond it overflows.
+    """
+    for shift in (-(2**63) - low, 2**63 - 1 - high):
+        value = F.try_add(value, F.lit(shift)) - shift
+    return value
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """Add several columns of one row."""
     return reduce(lambda total, term: total + term, terms)

@@ -5,12 +5,15 @@ Every time is a ``timestamp_ntz``, and no result depends on the session's time z
 
 import calendar
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonewatt.functions.numbers import null_outside
+
 # Load is metered on the US Eastern wall clock; weather is observed in UTC.
 LOAD_TIME_ZONE = "America/Detroit"
 
@@ -19,6 +22,7 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _ISO_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d\z"
 _US_TIME = rf"^\d\d?/\d\d?/{_YEAR} (?:1[0-2]|0?[1-9]):\d\d:[0-5]\d [AP]M\z"
+_NUMERIC_PATTERN = re.compile(r"(?!.*MMM)[yMdHhms/:., -]+")
 
 
 def _us_time(text: Column) -> Column:
@@ -32,13 +36,25 @@ def _us_time(text: Column) -> Column:
     )
 
 
+def may_fit(text: Column, pattern: str) -> Column:
+    """Rule out text that lacks the separators of a numeric datetime pattern.
+
+    Spark's parser raises and catches an exception for every misfit, which costs far more than this
+    test. Patterns with names, quotes or optional parts rule out nothing.
+    """
+    if not _NUMERIC_PATTERN.fullmatch(pattern):
+        return F.lit(True)
+    outline = r"[-+\d]+".join(map(re.escape, re.split("[a-zA-Z]+", pattern)))
+    # No field is read from more than 19 digits and a sign.
+    return (F.octet_length(text) <= 20 * len(pattern)) & text.rlike(rf"^{outline}\z")
+
+
 def _patterned_time(text: Column, pattern: str) -> Column:
     """Only Spark's parser of instants gives null for bad text, so the text is read as UTC."""
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    since_epoch = F.make_dt_interval(secs=F.unix_seconds(instant))
     first, last = ((day - _EPOCH).days * 86_400 for day in (dt.date.min, dt.date.max))
-    is_real = F.unix_seconds(instant).between(first, last + 86_399)
-    return F.when(is_real, midnight(_EPOCH) + since_epoch)
+    seconds = null_outside(F.unix_seconds(instant), first, last + 86_399)
+    return F.when(may_fit(text, pattern), midnight(_EPOCH) + F.make_dt_interval(secs=seconds))
 
 
 def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
