@@ -5,7 +5,7 @@ revised, ``issued_at``. ``zones`` is a validated zone map. Work is done per poin
 are copied to the zones that share it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import nan_to_null, parse_decimal
@@ -51,14 +51,14 @@ def zone_weather(observations: DataFrame, zones: DataFrame) -> DataFrame:
 
 def current_observations(observations: DataFrame) -> DataFrame:
     """Keep the last issued version of each point and time, whole: its nulls are not filled."""
-    measures = measures_of(observations)
+    issued = F.col("issued_at")
+    newest_first = Window.partitionBy(*POINT, "time").orderBy(issued.desc())
+    measures = (F.when(issued.isNotNull(), F.col(m)).alias(m) for m in measures_of(observations))
     return (
-        observations.select(*POINT, "time", "issued_at", *clean_measures(observations))
-        .groupBy(*POINT, "time")
-        .agg(
-            F.max("issued_at").alias("issued_at"),
-            *(F.max_by(name, "issued_at").alias(name) for name in measures),
-        )
+        observations.select(*POINT, "time", issued, *clean_measures(observations))
+        .withColumn("turn", F.row_number().over(newest_first))
+        .where(F.col("turn") == 1)
+        .select(*POINT, "time", issued, *measures)
     )
 
 
