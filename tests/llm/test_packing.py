@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import rows_of
 from tests.llm.corpus import DOC_SCHEMA, ODD_DOCUMENTS, prose, with_clashes
+from tests.shuffles import shuffled_columns
 from zonewatt.llm import tokens as tokenizing
 from zonewatt.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from zonewatt.llm.queries import length_bucket_batches
@@ -77,6 +78,13 @@ def test_the_filled_batches_give_every_row_back(spark, plan, documents, tokenize
     assert restored == Counter((doc_id, text or "") for doc_id, text, *_ in documents)
 
 
+def test_no_text_is_shuffled_and_tokens_only_twice(spark, plan, documents, tokenizer):
+    docs = spark.createDataFrame(documents, DOC_SCHEMA)
+    shuffles = shuffled_columns(fill_batches(plan, docs, tokenizer))
+    assert not any("text" in columns for columns in shuffles)
+    assert sum(not columns <= set(plan.columns) for columns in shuffles) == 2
+
+
 def test_the_sample_batches_hold_every_token(spark, tiny_tables, tokenizer):
     batches = length_bucket_batches(spark, tiny_tables).collect()
     packed = (ids[:length] for b in batches for ids, length in zip(b.input_ids, b.lengths))

@@ -4,11 +4,13 @@ Dynamic programming over the histogram of all sequence lengths finds the bucket
 least padding. Each bucket is then cut into batches that fit a budget of tokens.
 """
 
+from array import array
 from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.llm.rows import with_copies
@@ -96,28 +98,14 @@ def plan_batches(
 
 def fill_sequences(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``input_ids`` to all or some rows of a plan, padded with end-of-text tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    full_length = F.greatest("n_tokens", F.try_divide("token_start", "piece").cast("int"))
-    piece_length = plan.agg(F.max(full_length)).first()[0] or 1
+    id_type = _id_type(tokenizer)
 
-    def cut(texts: list[bytes]) -> list:
-        encode, end = shared.value.encode, shared.value.end_of_text
-        encoded = ([*encode(text), end] for text in decoded(texts))
-        return [
-            [ids[start : start + piece_length] for start in range(0, len(ids), piece_length)]
-            for ids in encoded
-        ]
+    def unpack(sequences: pa.Array) -> pa.Array:
+        return _unpacked(sequences, id_type)
 
-    text_key = F.struct("doc_id", "text_hash").alias("text_key")
-    pieces = per_text(docs.sparkSession, cut, "array<array<int>>", F.col("text"))
-    tokens = (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .distinct()
-        .select(text_key, F.posexplode_outer(pieces).alias("piece", "ids"))
-    )
-    padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.expr("padded_length - n_tokens"))
-    filled = plan.select("*", text_key).join(tokens, ["text_key", "piece"])
-    return filled.select(*plan.columns, F.concat("ids", padding).alias("input_ids"))
+    input_ids = F.arrow_udf(unpack, "array<int>")(_padded(F.col("packed_ids"), tokenizer))
+    filled = _with_packed_ids(plan, docs, tokenizer)
+    return filled.select(*plan.columns, input_ids.alias("input_ids"))
 
 
 def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -125,20 +113,73 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> Data
 
     ``input_ids`` has one row per slot, padded with end-of-text tokens after its length.
     """
-    row = F.struct("slot", "n_tokens", F.col("input_ids").alias("ids"))
+    id_type = _id_type(tokenizer)
+
+    def unpack(batches: pa.Array) -> pa.Array:
+        return _as_lists(_unpacked(batches.flatten(), id_type), batches.value_lengths().to_pylist())
+
+    padded = F.transform("rows.packed_ids", lambda ids: _padded(ids, tokenizer))
     return (
-        fill_sequences(plan, docs, tokenizer)
-        .groupBy("batch_id", "bucket")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        _with_packed_ids(plan, docs, tokenizer)
+        .repartition("batch_id")
+        .groupBy("batch_id", "bucket", "padded_length")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "packed_ids"))).alias("rows"))
         .select(
             "batch_id",
             "bucket",
             F.col("rows.n_tokens").alias("lengths"),
-            F.col("rows.ids").alias("input_ids"),
+            F.arrow_udf(unpack, "array<array<int>>")(padded).alias("input_ids"),
         )
     )
 
 
+def _with_packed_ids(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add each sequence's unpadded ids as bytes. Texts are encoded where they are read."""
+    shared, id_type = docs.sparkSession.sparkContext.broadcast(tokenizer), _id_type(tokenizer)
+    full_length = F.greatest("n_tokens", F.try_divide("token_start", "piece").cast("int"))
+    piece_bytes = (plan.agg(F.max(full_length)).first()[0] or 1) * id_type.itemsize
+
+    def cut(texts: list[bytes]) -> list:
+        encode, end = shared.value.encode, shared.value.end_of_text
+        encoded = (array(id_type.char, [*encode(text), end]).tobytes() for text in decoded(texts))
+        return [
+            [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
+            for ids in encoded
+        ]
+
+    pieces = per_text(docs.sparkSession, cut, "array<binary>", F.col("text"))
+    tokens = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).select(
+        "doc_id", "text_hash", F.posexplode_outer(pieces).alias("piece", "encoded")
+    )
+    # Unlike a join, a window matches null ids and needs no shuffle to drop repeated rows first.
+    same_piece = Window.partitionBy("doc_id", "text_hash", "piece")
+    return (
+        plan.unionByName(tokens, allowMissingColumns=True)
+        .withColumn("packed_ids", F.first("encoded", ignorenulls=True).over(same_piece))
+        .where(F.col("encoded").isNull() & F.col("packed_ids").isNotNull())
+    )
+
+
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    """Choose the narrowest type that holds every id of a document."""
+    return np.min_scalar_type(tokenizer.end_of_text)
+
+
+def _padded(packed_ids: Column, tokenizer: Tokenizer) -> Column:
+    end = np.array(tokenizer.end_of_text, _id_type(tokenizer)).tobytes()
+    return F.call_function("rpad", packed_ids, F.col("padded_length") * len(end), F.lit(end))
+
+
+def _unpacked(sequences: pa.Array, id_type: np.dtype) -> pa.Array:
+    packed = sequences.to_pylist()
+    ids = np.frombuffer(b"".join(packed), id_type).astype(np.int32)
+    return _as_lists(pa.array(ids), [len(own) // id_type.itemsize for own in packed])
+
+
+def _as_lists(values: pa.Array, lengths: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+
+
 def _token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
