@@ -7,7 +7,7 @@ Blocks are reduced to their matrices in parallel, and a zone then only applies t
 import datetime as dt
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from zonewatt.operators.series import time_block
 _LEVEL = 24
 _CONSTANT = 25
 _STATE_SIZE = 26
+# Blocks are reduced this many at a time, however many a batch holds.
+_BLOCKS_IN_STEP = 512
 
 
 def smoothed_forecast(
@@ -58,14 +60,12 @@ def _apply_matrix(state: Column, matrix: Column) -> Column:
 
 
 def _block_matrix(level_gain: float, offset_gain: float):
-    """Make the function that turns blocks into row-major matrices, all of a batch in step."""
+    """Make the function that turns blocks into row-major matrices, without copying readings."""
 
-    @F.pandas_udf("array<double>")
-    def block_matrix(hours: pd.Series, loads: pd.Series) -> pd.Series:
-        lengths = hours.map(len).to_numpy()
+    def in_step(hours: pa.Array, loads: pa.Array, matrices: np.ndarray) -> None:
+        lengths = hours.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        all_hours, all_loads = np.concatenate(hours.tolist()), np.concatenate(loads.tolist())
-        matrices = np.tile(np.eye(_STATE_SIZE), (len(lengths), 1, 1))
+        all_hours, all_loads = np.asarray(hours.flatten()), np.asarray(loads.flatten())
         for step in range(lengths.max()):
             active = np.flatnonzero(lengths > step)
             hour = all_hours[starts[active] + step]
@@ -73,6 +73,14 @@ def _block_matrix(level_gain: float, offset_gain: float):
             error[:, _CONSTANT] += all_loads[starts[active] + step]
             matrices[active, _LEVEL] += level_gain * error
             matrices[active, hour] += offset_gain * error
-        return pd.Series(list(matrices.reshape(len(lengths), -1)))
+
+    @F.arrow_udf("array<double>")
+    def block_matrix(hours: pa.Array, loads: pa.Array) -> pa.Array:
+        matrices = np.tile(np.eye(_STATE_SIZE), (len(hours), 1, 1))
+        for start in range(0, len(hours), _BLOCKS_IN_STEP):
+            some = slice(start, start + _BLOCKS_IN_STEP)
+            in_step(hours[some], loads[some], matrices[some])
+        offsets = pa.array(np.arange(len(hours) + 1) * _STATE_SIZE**2, pa.int32())
+        return pa.ListArray.from_arrays(offsets, matrices.ravel())
 
     return block_matrix
