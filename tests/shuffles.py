@@ -2,9 +2,11 @@
 
 import io
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -13,3 +15,18 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
         rows.explain("formatted")
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Count the rows that all the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

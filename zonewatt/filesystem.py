@@ -35,6 +35,10 @@ class SharedPath:
         """Tell whether a file is there and holds at least one byte."""
         return self._fs.isFile(self._path) and self._fs.getFileStatus(self._path).getLen() > 0
 
+    def size(self) -> int:
+        """Count the bytes of a file, or of all files under a folder; 0 if nothing is there."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def write_text(self, text: str) -> None:
         """Set the content of a small marker file."""
         stream = self._fs.create(self._path)

@@ -1,12 +1,11 @@
 """A join for keys that may be hot on either side."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.session import shuffle_partitions
+from zonewatt.session import byte_setting, shuffle_partitions
 
 # A join makes all copies of a row in one task. A key with more matches than this is crowded.
 MAX_COPIES = 500
@@ -30,7 +29,8 @@ def join_lookup(
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(lookup.columns)
     per_key = lookup.groupBy(*on).agg(F.sum(row_bytes).alias("_bytes"), F.count("*").alias("_rows"))
     size, copies = per_key.agg(F.sum("_bytes"), F.max("_rows")).first()
-    is_small = (size or 0) <= _broadcast_threshold(lookup.sparkSession)
+    threshold = byte_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    is_small = (size or 0) <= threshold
 
     def join(left: DataFrame, part_of_lookup: DataFrame, keys: list[str], kind: str) -> DataFrame:
         return left.join(F.broadcast(part_of_lookup) if is_small else part_of_lookup, keys, kind)
@@ -51,9 +51,3 @@ def join_lookup(
     )
     others = join(join(rows, crowded, on, "anti"), lookup, on, how)
     return others.unionByName(join(dealt, sliced, [*on, "_slice"], "inner").drop("_slice"))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -1,7 +1,7 @@
 """Load and weather side by side, across their two clocks.
 
-Readings look up their zone's point and then that point's hour, so weather is never copied to
-zone hours that have no load.
+Readings look up their zone's point and then that point's hour, so weather is not copied to
+zone hours that have no load. Only load that is stored by zone has the weather brought to it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -37,18 +37,42 @@ def _with_integer_point(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=POINT).withColumns({name: F.xxhash64(name) for name in POINT})
 
 
-def with_weather(load: DataFrame, observations: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the current weather of the same zone and hour, or nulls. Impossible temps are null."""
+def with_weather(
+    load: DataFrame, observations: DataFrame, zones: DataFrame, by_zone: bool = False
+) -> DataFrame:
+    """Add the current weather of the same zone and hour, or nulls. Impossible temps are null.
+
+    Set ``by_zone`` for load that is stored in buckets by zone. It is then read twice but not
+    shuffled, and each zone is sent the weather from its first reading to its last.
+    """
     observations, zones = _with_integer_point(observations), _with_integer_point(zones)
     weather = (
         current_observations(observations)
         .withColumnRenamed("time", "hour_utc")
         .withColumn("temp", plausible("temp"))
     )
+    if by_zone:
+        joined = _join_by_zone(load, weather, zones)
+    else:
+        joined = with_point_and_hour(load, zones).join(weather, [*POINT, "hour_utc"], "left")
+    return joined.select(*ZONE_TIME, "hour_utc", "load_mw", *measures_of(observations))
+
+
+def _join_by_zone(load: DataFrame, weather: DataFrame, zones: DataFrame) -> DataFrame:
+    """``entry`` stands in for the point, should the map list a zone more than once."""
+    # Around the spring clock change, a later reading can have the earlier UTC hour.
+    spans = load.groupBy("zone").agg(
+        (to_utc_hour(F.min("timestamp")) - hours(1)).alias("first_hour"),
+        (to_utc_hour(F.max("timestamp")) + hours(1)).alias("last_hour"),
+    )
+    entry = F.row_number().over(Window.partitionBy("zone").orderBy(*POINT))
+    entries = materialize(spans.join(zone_points(zones), "zone").withColumn("entry", entry))
+    in_span = F.col("hour_utc").between(F.col("first_hour"), F.col("last_hour"))
+    copies = join_lookup(weather, entries, POINT).where(in_span)
     return (
-        with_point_and_hour(load, zones)
-        .join(weather, [*POINT, "hour_utc"], "left")
-        .select(*ZONE_TIME, "hour_utc", "load_mw", *measures_of(observations))
+        compute_once(load, {"hour_utc": to_utc_hour(F.col("timestamp"))})
+        .join(entries.select("zone", "entry").hint("shuffle_hash"), "zone", "left")
+        .join(copies, ["zone", "entry", "hour_utc"], "left")
     )
 
 

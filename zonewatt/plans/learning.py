@@ -14,9 +14,10 @@ from zonewatt.learning.robust_profile import robust_profile
 from zonewatt.learning.shapes import cluster_shapes, daily_shapes
 from zonewatt.learning.temperature import MIN_READINGS
 from zonewatt.operators.baseline import Baseline
+from zonewatt.operators.load_weather import with_weather
 from zonewatt.plans.tables import CUTOFF, FORECAST_DATE, Tables
 from zonewatt.schemas import READING
-from zonewatt.workspace import materialize
+from zonewatt.sources.zone_buckets import ZoneBuckets
 
 
 def train_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_and_temp(tables: Tables) -> DataFrame:
-    return materialize(tables.load_weather().select(*READING, "temp"))
+    load = ZoneBuckets.of(tables.clean_load())
+    rows = with_weather(load.rows, tables.observations(), tables.zones(), by_zone=load.is_bucketed)
+    return load.store(rows.select(*READING, "temp"))
 
 
 def _held_out_forecast(model: LoadModel, rows: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.filesystem import SharedPath
 from zonewatt.functions.times import DateRange, is_before
 from zonewatt.jobs.train import train
 from zonewatt.jobs.weather import Provider, download_dates
@@ -13,6 +15,7 @@ from zonewatt.operators.load import clean_load, on_the_hour, valid_lines
 from zonewatt.operators.load_weather import with_weather
 from zonewatt.operators.weather import archived_weather
 from zonewatt.operators.weather_requests import DEFAULT_MONTH, DEFAULT_YEAR
+from zonewatt.session import sized_for
 from zonewatt.sources.csv_tables import write_csv
 from zonewatt.sources.deliveries import unpack_delivery
 from zonewatt.sources.zone_map import validate_zones, write_zone_map
@@ -23,6 +26,8 @@ FORECAST_DATE = dt.date(2025, 11, 12)
 CUTOFF = dt.date(2025, 11, 1)
 REFRESH_MONTH = DateRange.of_month(DEFAULT_YEAR, DEFAULT_MONTH)
 
+_HOURLY_TABLES = ("load_readings", "weather_observations", "weather_archive", "weather_forecasts")
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -31,9 +36,15 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """Give the session that reads the tables, with tasks sized for the largest of them."""
+        paths = (f"{self.data_dir}/{name}.parquet" for name in _HOURLY_TABLES)
+        return sized_for(self.spark, max(SharedPath(self.spark, path).size() for path in paths))
+
     def read(self, name: str) -> DataFrame:
         """Read a table as it is."""
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        return self.session.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     def output(self, name: str) -> str:
         """Give a path for a job's output, in a fresh scratch folder."""

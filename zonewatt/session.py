@@ -1,5 +1,6 @@
 """Session set-up. The library works in any session and never changes one that it is given."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -23,6 +24,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This much Parquet holds about a million readings, which take some twenty times as much to sort.
+TASK_BYTES = 8 << 20
+_SIZE_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    "spark.sql.files.openCostInBytes": TASK_BYTES // 32,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * TASK_BYTES,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +41,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """Open a session on the same executors that differs from the given one only in ``settings``."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def sized_for(spark: SparkSession, table_bytes: int) -> SparkSession:
+    """Give a session in which a larger table gets more tasks, not larger ones that spill."""
+    if table_bytes <= TASK_BYTES:
+        return spark
+    sizes = {name: min(byte_setting(spark, name), most) for name, most in _SIZE_LIMITS.items()}
+    n_tasks = max(shuffle_partitions(spark), -(-table_bytes // TASK_BYTES))
+    return with_settings(spark, {**sizes, "spark.sql.shuffle.partitions": n_tasks})
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """Read a setting such as ``10m`` as a number of bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Give the session's number of shuffle partitions, for steps that must not be merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from zonewatt.errors import ZonewattError
 from zonewatt.filesystem import SharedPath, replaceable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARQUET_CODEC = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of any earlier output and return them as read back."""
-    rows.write.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
+    rows.write.parquet(replaceable(rows.sparkSession, path), "overwrite", compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
