@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -264,3 +265,15 @@ def test_every_skipped_zone_is_in_the_stored_report(spark, provider, tmp_path):
     for report in ("table_2025_nov_zones", "split/2025_nov_zones"):
         stored = spark.read.parquet(f"{tmp_path}/{report}").dropna()
         assert rows_of(stored, "zone") == [(zone,) for zone in sorted(skipped)]
+
+
+def test_a_night_stores_its_weather_as_compressed_csv(spark, provider, tmp_path):
+    raw = raw_file(spark, "a.csv", *((str(at("2025-10-31", n)), "A", "5") for n in range(30)))
+    night = nightly.NightlyRun(spark, raw, provider, dt.date(2025, 11, 12), str(tmp_path))
+    for job in ("download", "split", "renew"):
+        night.run(only=job)
+    for folder, n_rows in (("weather.csv", 4), ("periods", 2 + 5)):
+        files = (tmp_path / folder).rglob("part-*")
+        texts = [gzip.decompress(file.read_bytes()).decode().splitlines() for file in files]
+        assert {lines[0] for lines in texts} == {"timestamp,zone,temp,rhum"}
+        assert sum(len(lines) - 1 for lines in texts) == n_rows

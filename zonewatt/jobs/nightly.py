@@ -29,7 +29,8 @@ class NightlyRun:
     A job's receipt is written only after its output is committed, and only a committed receipt
     marks the job as finished. Every job replaces its output, so an unfinished one simply runs
     again. Receipts are kept per forecast date, so the next night in the same folder does all its
-    work. ``renew`` fetches the last of the ``periods`` anew.
+    work. ``renew`` fetches the last of the ``periods`` anew. The weather is stored twice, as the
+    download and as its periods, so those CSV files are compressed unless ``gzip`` is off.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class NightlyRun:
     folder: str
     periods: tuple[Period, ...] = DEFAULT_PERIODS
     time_formats: Sequence[str] = ()
+    gzip: bool = True
 
     def run(self, only: str | None = None, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished jobs, or ``only`` one of them, and return all receipts so far."""
@@ -100,15 +102,16 @@ class NightlyRun:
         return read_forecast(self.spark, path)
 
     def _download(self) -> DataFrame:
-        backfill(self.provider, self.raw_load, self._download_path, time_formats=self.time_formats)
+        options = {"time_formats": self.time_formats, "gzip": self.gzip}
+        backfill(self.provider, self.raw_load, self._download_path, **options)
         return read_download(self.spark, self._download_path)
 
     def _split(self) -> DataFrame:
         options = {"overwrite": True, "periods": self.periods, "multiline": True}
-        split_weather(self.spark, self._download_path, self.folder, **options)
+        split_weather(self.spark, self._download_path, self.folder, gzip=self.gzip, **options)
         return read_periods(self.spark, self.folder)
 
     def _renew(self) -> DataFrame:
         period = self.periods[-1]
-        replace_period(self.provider, self.folder, period)
+        replace_period(self.provider, self.folder, period, self.gzip)
         return read_periods(self.spark, self.folder).where(F.col("period") == period.label)

@@ -46,6 +46,7 @@ def split_weather(
     periods: Sequence[Period] = DEFAULT_PERIODS,
     multiline: bool = False,
     time_formats: Sequence[str] = (),
+    gzip: bool = False,
 ) -> SplitReport:
     """Split a weather CSV of any size and any columns, in one pass and without a shuffle.
 
@@ -57,7 +58,7 @@ def split_weather(
         require_one_header(spark, in_path)
     text = read_csv(spark, in_path, multiline=multiline)
     blanked = text.withColumns({name: null_if_missing(F.col(name)) for name in measures_of(text)})
-    return write_periods(parse_time_column(blanked, time_formats), folder, overwrite, periods)
+    return write_periods(parse_time_column(blanked, time_formats), folder, overwrite, periods, gzip)
 
 
 def write_periods(
@@ -65,6 +66,7 @@ def write_periods(
     folder: str,
     overwrite: bool = False,
     periods: Sequence[Period] = DEFAULT_PERIODS,
+    gzip: bool = False,
 ) -> SplitReport:
     """Replace the periods that the rows fall in; with ``overwrite``, clear all others as well."""
     labels = list(dict.fromkeys(period.label for period in periods))
@@ -76,7 +78,7 @@ def write_periods(
         .observe(counts, F.count("*").alias("processed"), F.array(*per_period).alias("written"))
         .dropna(subset=PERIOD_KEY)
     )
-    write_csv_partitions(routed, periods_folder(folder), PERIOD_KEY, clear_others=overwrite)
+    write_csv_partitions(routed, periods_folder(folder), PERIOD_KEY, overwrite, gzip)
 
     written = {label: n for label, n in zip(labels, counts.get["written"]) if n}
     report = SplitReport(counts.get["processed"], written)

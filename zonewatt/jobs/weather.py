@@ -84,14 +84,14 @@ def download_dates(
     return DateRange(as_date(start), as_date(end))
 
 
-def download(provider: Provider, dates: DateRange, out_path: str) -> DataFrame:
+def download(provider: Provider, dates: DateRange, out_path: str, gzip: bool = False) -> DataFrame:
     """Write all zones' weather of some dates as CSV sorted by zone and time.
 
     Every zone's number of rows, or the reason why it was skipped, is stored in ``<out_path>_zones``
     and returned. If no zone has data, the job fails and leaves the earlier output in place.
     """
     coverage = provider.require_data(dates, out_path)
-    write_csv(sort_with_copies(provider.fetch(dates), ZONE_TIME), out_path)
+    write_csv(sort_with_copies(provider.fetch(dates), ZONE_TIME), out_path, gzip)
     return coverage
 
 
@@ -102,9 +102,10 @@ def backfill(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     time_formats: Sequence[str] = (),
+    gzip: bool = False,
 ) -> DataFrame:
     """Download the weather for the dates of the load, or from ``start`` or until ``end``."""
-    return download(provider, download_dates(raw_load, start, end, time_formats), out_path)
+    return download(provider, download_dates(raw_load, start, end, time_formats), out_path, gzip)
 
 
 def download_month(
@@ -127,7 +128,9 @@ def renew_period(
     return replace_period(provider, folder, Period.of_month(year, month))
 
 
-def replace_period(provider: Provider, folder: str, period: Period) -> DataFrame:
+def replace_period(
+    provider: Provider, folder: str, period: Period, gzip: bool = False
+) -> DataFrame:
     """Replace or add one period of a split with a sorted new fetch, leaving the others alone.
 
     Every zone's number of rows, or the reason why it was skipped, is stored in
@@ -137,7 +140,7 @@ def replace_period(provider: Provider, folder: str, period: Period) -> DataFrame
     label = period_of(F.col("timestamp"), [period])
     fetched = provider.fetch(period.dates()).withColumn(PERIOD_KEY, label)
     ordered = sort_with_copies(fetched, [PERIOD_KEY, *ZONE_TIME])
-    write_csv_partitions(ordered, periods_folder(folder), PERIOD_KEY, clear_others=False)
+    write_csv_partitions(ordered, periods_folder(folder), PERIOD_KEY, clear_others=False, gzip=gzip)
     return coverage
 
 

@@ -1,6 +1,6 @@
 """CSV tables in which every file has the same header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from zonewatt.filesystem import SharedPath, replaceable
 
@@ -13,16 +13,24 @@ WRITE_OPTIONS = {
     # A file with line breaks inside quotes cannot be split between tasks, so files stay small.
     "maxRecordsPerFile": 1_000_000,
 }
+# Higher levels take several times as long for files that are barely smaller.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def _writer(rows: DataFrame, gzip: bool) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**WRITE_OPTIONS, **(_GZIP_OPTIONS if gzip else {}))
+
+
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace a CSV output. If the rows are sorted, so are its files taken in name order."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
+    _writer(rows, gzip).csv(replaceable(rows.sparkSession, path))
 
 
-def write_csv_partitions(rows: DataFrame, path: str, key: str, clear_others: bool) -> None:
+def write_csv_partitions(
+    rows: DataFrame, path: str, key: str, clear_others: bool, gzip: bool = False
+) -> None:
     """Replace the subfolder of each value of ``key`` in the rows, or the whole output."""
-    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(key)
+    writer = _writer(rows, gzip).partitionBy(key)
     if clear_others:
         writer.option("partitionOverwriteMode", "static").csv(replaceable(rows.sparkSession, path))
     else:
