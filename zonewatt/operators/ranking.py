@@ -40,8 +40,27 @@ def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort all rows, letting many tasks share a key that very many rows have.
 
     Ties are ordered by the task that the rows come from, which is the same when a task is retried.
+    Doubles that are whole tenths, as most measures are, cross the shuffle in two bytes each. Any
+    other value travels as it is, so all come back to the bit.
     """
-    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+    doubles = [name for name, kind in rows.dtypes if kind == "double" and name not in order]
+    tenths = {name: F.col("_tenths")[index] for index, name in enumerate(doubles)}
+    narrow = F.array(*(_as_tenths(F.col(name)) for name in doubles)).cast("array<smallint>")
+    return (
+        rows.withColumns({"_task": F.spark_partition_id(), "_tenths": narrow})
+        .withColumns({name: F.when(tenths[name].isNull(), F.col(name)) for name in doubles})
+        .orderBy(*order, "_task")
+        .withColumns({name: F.coalesce(tenths[name] / 10, name) for name in doubles})
+        .drop("_task", "_tenths")
+    )
+
+
+def _as_tenths(value: Column) -> Column:
+    """Count a double's tenths, or give null unless dividing the count by ten restores it."""
+    tenths = F.rint(value * 10)
+    keeps_sign = (value != 0) | (F.pow(value, -1) > 0)
+    fits = (F.abs(tenths) < 2**15) & (tenths / 10 == value) & keeps_sign
+    return F.when(fits, tenths.cast("smallint"))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
