@@ -16,6 +16,7 @@ from zonewatt.operators.columns import compute_once
 from zonewatt.operators.forecast_requests import RequestDesk, parse_requests
 from zonewatt.schemas import CELL, LINE_ORDER, READING, ZONE_TIME
 from zonewatt.sources.parquet_tables import Days
+from zonewatt.sources.zone_buckets import ZoneBuckets
 from zonewatt.workspace import materialize
 
 
@@ -27,9 +28,9 @@ def audit_served_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     served_on = F.col("requested_at").cast("date").alias("served_on")
     dates = sorted(Days.of(requests, "requested_at").dates) or [dt.date.min]
-    readings = materialize(_reading_spans(lines, dates[0]))
-    cells = materialize(_cell_spans(readings))
-    final = readings.where(F.col("until").isNull()).select(*READING)
+    readings = ZoneBuckets.of(_reading_spans(lines, dates[0]))
+    cells = readings.store(_cell_spans(readings.rows))
+    final = readings.rows.where(F.col("until").isNull()).select(*READING)
     zone_hours = cells.groupBy("zone", "hour").agg(
         F.collect_list(F.struct("day_of_week", "since", "until", "load_mw")).alias("cells")
     )
@@ -67,13 +68,19 @@ def _mean(spans: Column) -> Column:
 
 
 def _reading_spans(lines: DataFrame, first_date: dt.date) -> DataFrame:
-    """Find each line that was ever the reading of its zone and time, from ``first_date`` on."""
+    """Find each line that was ever the reading of its zone and time, from ``first_date`` on.
+
+    Lines are shuffled once, a zone's day at a time, because neighbouring lines compress well.
+    """
     since = F.greatest(F.date_add(F.col("received_at").cast("date"), 1), date_literal(first_date))
-    by_arrival = Window.partitionBy(*ZONE_TIME).orderBy("since")
+    by_arrival = Window.partitionBy("zone", "date", "timestamp").orderBy("since", "line")
+    best_before = F.min("line").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lines.groupBy(*ZONE_TIME, since.alias("since"))
-        .agg(F.min(F.struct(*LINE_ORDER, "load_mw")).alias("line"))
-        .withColumn("wins", F.col("line") == F.min("line").over(by_arrival))
+        lines.select(*READING, *LINE_ORDER, since.alias("since"))
+        .withColumn("date", F.col("timestamp").cast("date"))
+        .repartition("zone", "date")
+        .withColumn("line", F.struct(*LINE_ORDER, "load_mw"))
+        .withColumn("wins", F.coalesce(F.col("line") < best_before, F.lit(True)))
         .where("wins")
         .withColumn("until", F.lead("since").over(by_arrival))
         .select(*ZONE_TIME, "line.load_mw", "since", "until")
