@@ -20,6 +20,7 @@ from zonewatt.workspace import materialize
 
 DAY_AHEAD_HOURS = 24
 WEEK_HOURS = 168
+ZONES_PER_TIMELINE = 100
 
 
 def with_point_and_hour(load: DataFrame, zones: DataFrame) -> DataFrame:
@@ -81,27 +82,37 @@ def with_weather_as_of(
 ) -> DataFrame:
     """Add the newest observation that was known ``lead_hours`` before each reading's hour.
 
-    An observation is known once it is both observed and issued. Observations and the distinct
-    cutoffs share one hourly timeline per point, along which the newest so far is carried forward.
+    An observation is known once it is both observed and issued. Observations and readings share
+    one timeline per point, along which the newest so far is carried forward. A point that very many
+    zones share gets several timelines, each with all its observations and some of its zones.
     """
     observations, zones = _with_integer_point(observations), _with_integer_point(zones)
-    point_hour = [*POINT, "cutoff"]
-    cutoff = (F.col("hour_utc") - hours(lead_hours)).alias("cutoff")
-    readings = materialize(with_point_and_hour(load, zones).select(*READING, *POINT, cutoff))
-    questions = readings.select(*point_hour).dropna().distinct().withColumn("asked", F.lit(True))
+    needed = F.ceil(F.count("*") / ZONES_PER_TIMELINE).alias("n_timelines")
+    crowded = materialize(zones.groupBy(*POINT).agg(needed).where(F.col("n_timelines") > 1))
+    n_timelines = F.coalesce("n_timelines", F.lit(1))
 
-    known_at = ceil_to_hour(F.greatest("time", "issued_at"))
+    cutoff = (F.col("hour_utc") - hours(lead_hours)).alias("cutoff")
+    readings = materialize(
+        join_lookup(with_point_and_hour(load, zones), crowded, POINT, "left").select(
+            *READING, *POINT, cutoff, F.pmod(F.xxhash64("zone"), n_timelines).alias("timeline")
+        )
+    )
+    known = compute_once(observations, {"cutoff": ceil_to_hour(F.greatest("time", "issued_at"))})
     version = F.struct(
         F.col("time").alias("obs_time"), "issued_at", nan_to_null(F.col("temp")).alias("temp")
     )
-    news = materialize(
-        compute_once(observations, {"cutoff": known_at})
-        .groupBy(*point_hour)
-        .agg(F.max(version).alias("newest"))
+    timelines = F.explode(F.sequence(F.lit(0), n_timelines - 1)).alias("timeline")
+    news = join_lookup(known, crowded, POINT, "left").select(
+        *POINT, "cutoff", timelines, version.alias("newest")
+    )
+    has_point = F.col("lat").isNotNull()
+    both = readings.where(has_point).unionByName(news, allowMissingColumns=True)
+    return (
+        running_max(both, [*POINT, "timeline"], "cutoff", "newest")
+        .dropna(how="all", subset=READING)
+        .unionByName(readings.where(~has_point | F.isnull("cutoff")), allowMissingColumns=True)
+        .select(*READING, "newest.*")
     )
-    timeline = news.unionByName(questions, allowMissingColumns=True)
-    answers = running_max(timeline, POINT, "cutoff", "newest").where("asked")
-    return readings.join(answers, point_hour, "left").select(*READING, "newest.*")
 
 
 def temperature_response(load_weather: DataFrame, bin_degrees: int = 2) -> DataFrame:
