@@ -173,7 +173,7 @@ FROM members GROUP BY ALL
 def stream_load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the live load feed with the live weather feed by zone and hour."""
     tables = Tables(spark, data_dir)
-    job = LoadWeatherPairs(spark, tables.output("pairs"), tables.zones())
+    job = LoadWeatherPairs(tables.session, tables.output("pairs"), tables.zones())
     return replay(job, _load_feed(tables), _weather_feed(tables))
 
 

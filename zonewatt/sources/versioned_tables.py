@@ -16,6 +16,7 @@ from zonewatt.filesystem import SharedPath, is_complete, replaceable
 from zonewatt.operators.ranking import last_per_key
 from zonewatt.schemas import ZONE_TIME
 from zonewatt.sources.parquet_tables import Days, read_existing
+from zonewatt.workspace import PARQUET_CODEC
 
 
 class Version(NamedTuple):
@@ -97,8 +98,15 @@ class VersionedTable:
         self._write(rows, is_full=False)
 
     def insert_new(self, rows: DataFrame, days: Days) -> None:
-        """Store those of the rows, all from ``days``, whose keys are new. Safe to repeat."""
-        self.upsert(rows.join(self.read_history(days), self._keys, "anti"))
+        """Store those of the rows, all from ``days``, whose keys are new. Safe to repeat.
+
+        A repeated row has the day of its original, so only the rows of days that are already
+        stored are shuffled to be compared. ``rows`` is read twice.
+        """
+        stored = self.read_history(days)
+        may_repeat = Days.of(stored, self._time).contains(self._time).eqNullSafe(True)
+        compared = rows.where(may_repeat).join(stored, self._keys, "anti")
+        self.upsert(rows.where(~may_repeat).unionByName(compared))
 
     def compact(self) -> list[str]:
         """Fold all changes into one folder, and list the folders that new readers do not need."""
@@ -120,4 +128,4 @@ class VersionedTable:
         if is_full:
             stored = stored.hint("rebalance", "stored_day")
         folder = f"{self.path}/{'full' if is_full else 'changes'}={number}"
-        stored.sortWithinPartitions("stored_day").write.parquet(folder)
+        stored.sortWithinPartitions("stored_day").write.parquet(folder, compression=PARQUET_CODEC)

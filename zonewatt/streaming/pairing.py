@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import nan_to_null
+from zonewatt.functions.times import is_on_the_hour
 from zonewatt.operators.load import valid_lines
 from zonewatt.operators.load_weather import with_point_and_hour
 from zonewatt.schemas import LINE_ORDER, POINT, READING, READING_SCHEMA
@@ -20,6 +21,23 @@ _VERSION_FIELDS = "issued_at timestamp_ntz, temp double"
 _PAIR = (*LINE_ORDER, *READING, "issued_at", "temp")
 
 
+def pair_by_hour(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Pair stored lines with the stored versions of their point and ``hour_utc``.
+
+    Only the days that both sides have are shuffled, and a point's day travels together, because
+    neighbouring rows compress well. Matching the hour as a range keeps it out of the shuffle's key.
+    """
+    shared = Days(Days.of(lines, "hour_utc").dates & Days.of(versions, "hour_utc").dates)
+
+    def by_day(rows: DataFrame, hour: str) -> DataFrame:
+        parts = {"date": F.col("hour_utc").cast("date"), hour: F.hour("hour_utc")}
+        return rows.where(shared.contains("hour_utc")).withColumns(parts)
+
+    hourly = by_day(versions.where(is_on_the_hour(F.col("hour_utc"))), "observed_hour")
+    same_hour = F.col("hour").between(F.col("observed_hour"), F.col("observed_hour"))
+    return by_day(lines, "hour").join(hourly, [*POINT, "date"]).where(same_hour).select(*_PAIR)
+
+
 class LoadWeatherPairs(BatchwiseJob):
     """Appends a row for every punctual load line and punctual version of its hour's weather.
 
@@ -62,13 +80,10 @@ class LoadWeatherPairs(BatchwiseJob):
                 lambda: self.versions.insert_new(new.where(~is_line).distinct(), days),
             )
 
-        def pairs(lines: DataFrame, versions: DataFrame) -> DataFrame:
-            return lines.join(versions, _POINT_HOUR).select(*_PAIR)
-
         is_new = F.col("batch") == batch_id
         lines, versions = self.lines.read_history(days), self.versions.read_history(days)
-        of_new_lines = pairs(lines.where(is_new), versions)
-        of_new_versions = pairs(lines.where(~is_new), versions.where(is_new))
+        of_new_lines = pair_by_hour(lines.where(is_new), versions)
+        of_new_versions = pair_by_hour(lines.where(~is_new), versions.where(is_new))
         self._pairs.write(of_new_lines.unionByName(of_new_versions), batch_id)
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewatt.streaming.base import StreamingJob, read_feed
+from zonewatt.workspace import PARQUET_CODEC
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def replay(job: StreamingJob, *recordings: Recording, n_batches: int = 3) -> Dat
     inboxes = {f"{job.folder}/inbox_{n}": recording for n, recording in enumerate(recordings)}
     for batch in zip(*(recording.deliveries(n_batches) for recording in recordings)):
         for inbox, delivery in zip(inboxes, batch):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.mode("append").parquet(inbox, compression=PARQUET_CODEC)
         feeds = (read_feed(job.spark, inbox, feed.schema) for inbox, feed in inboxes.items())
         job.start(*feeds).awaitTermination()
     return job.result()
