@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewatt.functions.numbers import add_up, array_sum
+from zonewatt.functions.numbers import array_sum
 from zonewatt.learning.neighbours import N_PROBES
 from zonewatt.learning.shapes import MIN_SHAPE_READINGS
 from zonewatt.operators.baseline import Baseline, weekly_profile
@@ -24,7 +24,10 @@ from zonewatt.workspace import materialize
 MAX_PIVOTS = 20_000
 # Zones search so many pivots that this share of the probes' exact donors would be found.
 TARGET_RECALL = 0.98
+# The zones that search one pivot are dealt into groups of about this many.
+ZONES_PER_GROUP = 2_000
 
+_PAIRS_PER_STEP = 50_000
 _HOURS = range(24)
 
 
@@ -73,11 +76,12 @@ def _choose_donors(needy: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
     def search(zones: DataFrame, n_searched: int) -> DataFrame:
         ranked = F.posexplode_outer(_ranked_pivots(pivots, n_searched)).alias("rank", "pivot")
-        return _nearest(zones.select("*", ranked).join(filed, "pivot"), k)
+        return _nearest(materialize(zones.select("*", ranked)), filed, k)
 
     probes = needy.orderBy(F.xxhash64("zone")).limit(N_PROBES)
     last_rank = search(probes, n_pivots).agg(F.percentile("rank", TARGET_RECALL)).first()[0]
-    return search(needy, max(math.ceil(last_rank or 0) + 1, k))
+    chosen = search(needy, max(math.ceil(last_rank or 0) + 1, k))
+    return chosen.join(filed.select("donor", "preds"), "donor")
 
 
 def _ranked_pivots(pivots: np.ndarray, count: int) -> Column:
@@ -97,20 +101,53 @@ def _ranked_pivots(pivots: np.ndarray, count: int) -> Column:
     return F.pandas_udf(rank_all, "array<bigint>")("usual")
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    """Keep each zone's nearest donors over its own hours, with the ``scale`` between the two."""
-    own, offered = F.col("usual"), F.col("offered")
-    sizes = {
-        "own_size": add_up(F.zeroifnull(F.abs(own[h])) for h in _HOURS),
-        "size": add_up(F.nvl2(own[h], F.abs(offered[h]), F.lit(0.0)) for h in _HOURS),
-    }
-    gaps = (own[h] / F.col("own_size") - offered[h] / F.col("size") for h in _HOURS)
+def _nearest(asking: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """Keep each zone's nearest donors over its own hours, with the ``scale`` between the two.
+
+    The zones and donors of a pivot are compared as arrays, so only the best pairs become rows.
+    """
+
+    def compare(zones: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        if zones.empty or donors.empty:
+            return pd.DataFrame()
+        donors = donors.sort_values("donor")
+        usual, offered = np.stack(zones["usual"]), np.stack(donors["offered"], axis=1)
+        step = max(_PAIRS_PER_STEP // len(donors), 1)
+        parts = (best(usual[start : start + step], offered) for start in range(0, len(zones), step))
+        picks, farness, scale = map(np.concatenate, zip(*parts))
+        found = zones[["zone", "rank"]].iloc[np.arange(len(zones)).repeat(picks.shape[1])]
+        names = donors["donor"].to_numpy()[picks.ravel()]
+        return found.assign(donor=names, farness=farness.ravel(), scale=scale.ravel()).dropna()
+
+    def best(usual: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, ...]:
+        known = [np.flatnonzero(~np.isnan(means)) for means in usual.T]
+        own_size = np.zeros((len(usual), 1))
+        size, farness = np.zeros((2, len(usual), offered.shape[1]))
+        for hour, rows in enumerate(known):
+            own_size[rows] += np.abs(usual[rows, hour, None])
+            size[rows] += np.abs(offered[hour])
+        size[size == 0] = np.nan
+        shape = usual / own_size
+        for hour, rows in enumerate(known):
+            farness[rows] += (shape[rows, hour, None] - offered[hour] / size[rows]) ** 2
+        picks = farness.argsort(axis=1, kind="stable")[:, :k].copy()
+        farness, size = (np.take_along_axis(values, picks, axis=1) for values in (farness, size))
+        return picks, farness, own_size / size
+
+    n_groups = F.ceil(F.count("*") / ZONES_PER_GROUP).alias("n_groups")
+    groups = F.broadcast(asking.groupBy("pivot").agg(n_groups))
+    zones = asking.join(groups, "pivot").select(
+        "pivot", F.pmod(F.xxhash64("zone"), "n_groups").alias("group"), "zone", "rank", "usual"
+    )
+    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group")
+    donors = filed.join(groups, "pivot").select("pivot", every_group, "donor", "offered")
+    schema = "zone string, rank int, donor string, farness double, scale double"
     nearest_first = Window.partitionBy("zone").orderBy("farness", "rank", "donor")
     return (
-        pairs.withColumns(sizes)
-        .where(F.col("size") > 0)
-        .withColumn("farness", add_up(F.zeroifnull(gap**2) for gap in gaps))
+        zones.groupBy("pivot", "group")
+        .cogroup(donors.groupBy("pivot", "group"))
+        .applyInPandas(compare, schema)
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= k)
-        .select("zone", "donor", "rank", "preds", F.expr("own_size / size AS scale"))
+        .select("zone", "donor", "rank", "scale")
     )
