@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.operators.load import first_wins, latest_received, valid_lines, winning_lines
+from zonewatt.operators.load import (
+    first_wins,
+    latest_received,
+    lines_touched_by,
+    valid_lines,
+    winning_lines,
+)
 from zonewatt.operators.load_audit import dropped_lines
 from zonewatt.operators.ranking import with_position
 from zonewatt.reporting import report_rows
@@ -66,7 +72,7 @@ class CorrectedLoadTable:
         with cached(lines.select(*READING, *LINE_ORDER, "received_at")) as new:
             days = Days.of(new)
             self.lines.insert_new(new, days)
-            touched = self.lines.read_history(days).join(new, list(ZONE_TIME), "semi")
+            touched = lines_touched_by(self.lines.read_history(days), new)
             self.corrected.upsert(latest_received(touched))
 
 

@@ -115,10 +115,29 @@ def winning_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_day_start(rows: DataFrame) -> DataFrame:
+    """Add ``day_start``: the time with its hour set to 0, which at most 24 times share."""
+    time = F.col("timestamp")
+    return rows.withColumn("day_start", time - hours(1) * F.hour(time))
+
+
+def lines_touched_by(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Keep the stored lines whose zone and time a new line has, adding their ``day_start``.
+
+    The new lines travel as one bit mask of hours per zone and day. A day's stored lines stay
+    together, so they compress well, and :func:`latest_received` need not shuffle them again.
+    """
+    day, hour_bit = ["zone", "day_start"], F.expr("shiftleft(1, hour(timestamp))")
+    masks = _with_day_start(new).groupBy(*day).agg(F.bit_or(hour_bit).alias("new_hours"))
+    is_touched = F.col("new_hours").bitwiseAND(hour_bit) != 0
+    joined = _with_day_start(stored).join(masks.hint("shuffle_hash"), day)
+    return joined.where(is_touched).drop("new_hours")
+
+
 def latest_received(lines: DataFrame) -> DataFrame:
     """Keep each key's last received load; ``corrected`` if first-wins has another value."""
     return (
-        lines.groupBy(*ZONE_TIME)
+        lines.groupBy(*ZONE_TIME, *({"day_start"} & set(lines.columns)))
         .agg(
             F.max(F.struct("received_at", *LINE_ORDER, "load_mw")).alias("latest"),
             F.min(F.struct(*LINE_ORDER, "load_mw")).alias("first"),

@@ -45,7 +45,7 @@ FROM readings LEFT JOIN history USING (zone, timestamp)
 def upsert_load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last received load per zone and time, flagged where first-wins differs."""
     tables = Tables(spark, data_dir)
-    table = CorrectedLoadTable(spark, tables.output("corrected_load"))
+    table = CorrectedLoadTable(tables.session, tables.output("corrected_load"))
     for batch in tables.history_and_increment():
         table.upsert(load.valid_lines(batch))
     return table.read()
