@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.text import normalize_zone
@@ -11,6 +11,9 @@ from zonewatt.operators.load import defect, line_times, parse_lines
 from zonewatt.schemas import LINE_ORDER, RAW_LOAD_COLUMNS, READING, ZONE_TIME
 from zonewatt.workspace import materialize
 
+# A zone's day with more lines than this is not gathered in one task. Such days are broadcast.
+MAX_DAY_LINES = 10_000
+
 _DROPPED_LINE = (*LINE_ORDER, "reason", *RAW_LOAD_COLUMNS)
 
 
@@ -22,22 +25,39 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def dropped_lines(raw: DataFrame) -> DataFrame:
     """Give every line that ingest does not keep: the invalid ones and the losing repeats.
 
+    Lines are shuffled once, a zone's day at a time, because neighbouring lines compress well. Days
+    with too many lines for that are compared in a way that several tasks can share.
+    """
+    parsed = materialize(parse_lines(raw).select(*LINE_ORDER, *RAW_LOAD_COLUMNS, *READING))
+    day = ["zone", "date"]
+    valid = parsed.dropna(subset=READING).withColumn("date", F.col("timestamp").cast("date"))
+    crowded = materialize(valid.groupBy(*day).count().where(F.col("count") > MAX_DAY_LINES))
+    crowded_days = F.broadcast(crowded.select(*day))
+    few, many = (valid.join(crowded_days, day, how) for how in ("anti", "semi"))
+    line = F.struct(*LINE_ORDER)
+    repeats = (
+        few.repartition(*day)
+        .withColumn("winner", F.min(line).over(Window.partitionBy(*day, "timestamp")))
+        .unionByName(_contested_lines(many))
+        .where(line != F.col("winner"))
+        .withColumn("reason", F.lit("duplicate"))
+    )
+    return invalid_lines(parsed).unionByName(repeats.select(*_DROPPED_LINE))
+
+
+def _contested_lines(valid: DataFrame) -> DataFrame:
+    """Give the lines of repeated zone times their ``winner``.
+
     Winners are found by aggregation, stored and joined back, which lets adaptive execution split a
     heavily repeated key between tasks.
     """
-    parsed = materialize(parse_lines(raw).select(*LINE_ORDER, *RAW_LOAD_COLUMNS, *READING))
-    valid = parsed.dropna(subset=READING)
     contested = materialize(
         valid.groupBy(*ZONE_TIME)
         .agg(F.min(F.struct(*LINE_ORDER)).alias("winner"), F.count("*").alias("n_lines"))
         .where(F.col("n_lines") > 1)
+        .drop("n_lines")
     )
-    repeats = (
-        valid.join(contested, list(ZONE_TIME))
-        .where(F.struct(*LINE_ORDER) != F.col("winner"))
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    return invalid_lines(parsed).unionByName(repeats.select(*_DROPPED_LINE))
+    return valid.join(contested, list(ZONE_TIME))
 
 
 def duplicate_conflicts(lines: DataFrame) -> DataFrame:
