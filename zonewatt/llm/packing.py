@@ -4,7 +4,6 @@ Dynamic programming over the histogram of all sequence lengths finds the bucket
 least padding. Each bucket is then cut into batches that fit a budget of tokens.
 """
 
-from array import array
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -140,8 +139,8 @@ def _with_packed_ids(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) ->
     piece_bytes = (plan.agg(F.max(full_length)).first()[0] or 1) * id_type.itemsize
 
     def cut(texts: list[bytes]) -> list:
-        encode, end = shared.value.encode, shared.value.end_of_text
-        encoded = (array(id_type.char, [*encode(text), end]).tobytes() for text in decoded(texts))
+        encode = shared.value.encode_document
+        encoded = (encode(text).astype(id_type).tobytes() for text in decoded(texts))
         return [
             [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
             for ids in encoded
@@ -184,7 +183,7 @@ def _token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(texts: list[bytes]) -> list[int]:
-        return [len(shared.value.encode(text)) + 1 for text in decoded(texts)]
+        return [len(shared.value.encode_document(text)) for text in decoded(texts)]
 
     counted = docs.select(
         "doc_id",

@@ -3,14 +3,22 @@
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
+from zonewatt.functions.text import WHITE_SPACE
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary expects text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A look-ahead needs a slow, backtracking matcher. This one only parts a run of white space from its
+# last character, so text is cut at those places beforehand and then matched without it.
+_PLAIN_PATTERN = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
+_END_OF_GAP = re.compile(f"[{WHITE_SPACE}][{WHITE_SPACE}][^{WHITE_SPACE}]")
 # Merging is quadratic in the length of an unbroken run, so text is encoded in stretches.
 _STRETCH_CHARS = 8_192
 _WHOLE_WORDS = re.compile(r".*\S(?= )", re.DOTALL)
@@ -40,8 +48,10 @@ class Tokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
+        # Without any special token, tiktoken would stop at every character to look for one.
+        marker = {"<|endoftext|>": self.end_of_text}
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "corpus", pat_str=_PLAIN_PATTERN, mergeable_ranks=self._ranks, special_tokens=marker
         )
 
     def encode(self, text: str) -> list[int]:
@@ -49,15 +59,28 @@ class Tokenizer:
 
         Only a run of thousands of characters without a space is cut wherever its stretch ends.
         """
-        ids, start = [], 0
-        while start < len(text):
-            stop = start + _STRETCH_CHARS
-            if stop < len(text) and (words := _WHOLE_WORDS.match(text, start, stop)):
-                stop = words.end()
-            ids += self._encoding.encode_ordinary(text[start:stop])
-            start = stop
+        ids = []
+        for stretch in _stretches(text):
+            ids += self._encoding.encode_ordinary(stretch)
         return ids
 
+    def encode_document(self, text: str) -> np.ndarray:
+        """Give the ids of :meth:`encode` and the end-of-text id, without an object per token."""
+        encode = self._encoding.encode_to_numpy
+        parts = [encode(stretch, disallowed_special=()) for stretch in _stretches(text)]
+        return np.concatenate([*parts, np.array([self.end_of_text], np.uint32)])
+
     def decode(self, ids: list[int]) -> str:
         """Give the text of token ids, leaving out the markers."""
         return self._encoding.decode([token for token in ids if token < self.end_of_text])
+
+
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        stop = start + _STRETCH_CHARS
+        if stop < len(text) and (words := _WHOLE_WORDS.match(text, start, stop)):
+            stop = words.end()
+        for cut in [*(gap.start() + 1 for gap in _END_OF_GAP.finditer(text, start, stop)), stop]:
+            yield text[start:cut]
+            start = cut
