@@ -118,6 +118,11 @@ def ceil_to_hour(time: Column) -> Column:
     return floor_to_hour(time + F.expr("interval '59:59.999999' minute to second"))
 
 
+def day_start(time: Column) -> Column:
+    """Set a time's hour to 0. Minutes and seconds stay, so at most 24 times share the result."""
+    return time - hours(1) * F.hour(time)
+
+
 def is_on_the_hour(time: Column) -> Column:
     """True for times with no minutes, seconds or fractions of a second."""
     return time - _origin() == _whole_hours(time)

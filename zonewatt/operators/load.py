@@ -13,6 +13,7 @@ from zonewatt.functions.numbers import parse_decimal
 from zonewatt.functions.text import normalize_zone, null_if_missing, strip
 from zonewatt.functions.times import (
     DateRange,
+    day_start,
     hours,
     is_on_the_hour,
     parse_timestamp,
@@ -35,6 +36,7 @@ from zonewatt.schemas import (
     READING,
     ZONE_TIME,
 )
+from zonewatt.sources.zone_buckets import shuffle_by_zone
 
 # Why a line may be invalid, in the order of checking, with the parsed column that is then null.
 DEFECTS = {"bad_timestamp": "timestamp", "missing_zone": "zone", "bad_load": "load_mw"}
@@ -74,19 +76,43 @@ def valid_lines(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     return parse_lines(raw, time_formats).dropna(subset=READING).drop(*RAW_LOAD_COLUMNS)
 
 
-def first_wins(lines: DataFrame) -> DataFrame:
+def first_wins(lines: DataFrame, by_zone: bool = False) -> DataFrame:
     """Keep the first valid line per zone and time, by file path and then line number.
 
     A later file therefore never corrects an earlier one, and the second 01:00 of the autumn clock
-    change is lost; :func:`utc_series` recovers it.
+    change is lost; :func:`utc_series` recovers it. With ``by_zone`` the same lines come shuffled
+    by zone, ready to be stored in buckets.
     """
     require_columns(lines, LINE_ORDER)
-    return first_per_key(lines.select(*READING, *LINE_ORDER), ZONE_TIME, LINE_ORDER)
+    lines = lines.select(*READING, *LINE_ORDER)
+    return _first_wins_by_zone(lines) if by_zone else first_per_key(lines, ZONE_TIME, LINE_ORDER)
 
 
-def clean_load(raw: DataFrame) -> DataFrame:
+def _first_wins_by_zone(lines: DataFrame) -> DataFrame:
+    """Lines cross both shuffles as one row per zone and day. Repeats collapse before the first.
+
+    Single hours would scatter, and compress the worse the more partitions there are.
+    """
+    fields, hour = [*LINE_ORDER, "load_mw"], F.col("hour")
+    firsts = [F.min(F.when(hour == n, F.col("line"))) for n in range(24)]
+    days = (
+        _with_day_start(lines)
+        .withColumns({"hour": F.hour("timestamp"), "line": F.struct(*fields)})
+        .groupBy("zone", "day_start")
+        .agg(*(F.array(*(first[name] for first in firsts)).alias(name) for name in fields))
+    )
+    return (
+        shuffle_by_zone(days)
+        .select("zone", "day_start", *LINE_ORDER, F.posexplode("load_mw").alias("hour", "load_mw"))
+        .where(F.col("load_mw").isNotNull())
+        .withColumn("timestamp", F.col("day_start") + hours(1) * hour)
+        .select(*READING, *(F.get(name, hour).alias(name) for name in LINE_ORDER))
+    )
+
+
+def clean_load(raw: DataFrame, by_zone: bool = False) -> DataFrame:
     """Reduce raw lines to ``zone``, ``timestamp`` and ``load_mw``, unique by zone and time."""
-    return first_wins(valid_lines(raw)).select(*READING)
+    return first_wins(valid_lines(raw), by_zone).select(*READING)
 
 
 def on_the_hour(rows: DataFrame) -> DataFrame:
@@ -117,8 +143,7 @@ def winning_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _with_day_start(rows: DataFrame) -> DataFrame:
     """Add ``day_start``: the time with its hour set to 0, which at most 24 times share."""
-    time = F.col("timestamp")
-    return rows.withColumn("day_start", time - hours(1) * F.hour(time))
+    return rows.withColumn("day_start", day_start(F.col("timestamp")))
 
 
 def lines_touched_by(stored: DataFrame, new: DataFrame) -> DataFrame:

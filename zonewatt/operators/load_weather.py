@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.measures import plausible
 from zonewatt.functions.numbers import nan_to_null
-from zonewatt.functions.times import ceil_to_hour, hours, to_utc_hour, week_slot
+from zonewatt.functions.times import ceil_to_hour, day_start, hours, to_utc_hour, week_slot
 from zonewatt.operators.columns import compute_once
 from zonewatt.operators.joins import join_lookup
 from zonewatt.operators.load import on_the_hour
 from zonewatt.operators.series import running_max, with_lookback
-from zonewatt.operators.weather import current_observations, measures_of, zone_points
+from zonewatt.operators.weather import (
+    current_observations,
+    current_observations_by_day,
+    measures_of,
+    zone_points,
+)
 from zonewatt.schemas import CELL, POINT, READING, ZONE_TIME
 from zonewatt.workspace import materialize
 
@@ -44,36 +49,32 @@ def with_weather(
     """Add the current weather of the same zone and hour, or nulls. Impossible temps are null.
 
     Set ``by_zone`` for load that is stored in buckets by zone. It is then read twice but not
-    shuffled, and each zone is sent the weather from its first reading to its last.
+    shuffled, and each zone is sent the weather of the days on which it has readings.
     """
     observations, zones = _with_integer_point(observations), _with_integer_point(zones)
-    weather = (
-        current_observations(observations)
-        .withColumnRenamed("time", "hour_utc")
-        .withColumn("temp", plausible("temp"))
-    )
     if by_zone:
-        joined = _join_by_zone(load, weather, zones)
+        joined = _join_by_zone(load, observations, zones)
     else:
+        weather = current_observations(observations).withColumnRenamed("time", "hour_utc")
+        weather = weather.withColumn("temp", plausible("temp"))
         joined = with_point_and_hour(load, zones).join(weather, [*POINT, "hour_utc"], "left")
     return joined.select(*ZONE_TIME, "hour_utc", "load_mw", *measures_of(observations))
 
 
-def _join_by_zone(load: DataFrame, weather: DataFrame, zones: DataFrame) -> DataFrame:
-    """``entry`` stands in for the point, should the map list a zone more than once."""
-    # Around the spring clock change, a later reading can have the earlier UTC hour.
-    spans = load.groupBy("zone").agg(
-        (to_utc_hour(F.min("timestamp")) - hours(1)).alias("first_hour"),
-        (to_utc_hour(F.max("timestamp")) + hours(1)).alias("last_hour"),
-    )
-    entry = F.row_number().over(Window.partitionBy("zone").orderBy(*POINT))
-    entries = materialize(spans.join(zone_points(zones), "zone").withColumn("entry", entry))
-    in_span = F.col("hour_utc").between(F.col("first_hour"), F.col("last_hour"))
-    copies = join_lookup(weather, entries, POINT).where(in_span)
+def _join_by_zone(load: DataFrame, observations: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zones' days go to where the weather was resolved, and come back with its 24 hours.
+
+    A point that very many zones share is thus spread by day, and needs no salt.
+    """
+    hour = F.col("hour_utc")
+    timed = compute_once(load, {"hour_utc": to_utc_hour(F.col("timestamp"))})
+    timed = timed.withColumn("day_start", day_start(hour))
+    wanted = join_lookup(timed.select("zone", "day_start").distinct(), zone_points(zones), ["zone"])
+    sent = wanted.join(current_observations_by_day(observations), [*POINT, "day_start"], "left")
     return (
-        compute_once(load, {"hour_utc": to_utc_hour(F.col("timestamp"))})
-        .join(entries.select("zone", "entry").hint("shuffle_hash"), "zone", "left")
-        .join(copies, ["zone", "entry", "hour_utc"], "left")
+        timed.join(sent, ["zone", "day_start"], "left")
+        .withColumns({name: F.get(name, F.hour(hour)) for name in measures_of(observations)})
+        .withColumn("temp", plausible("temp"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.numbers import nan_to_null, parse_decimal
 from zonewatt.functions.text import strip
-from zonewatt.functions.times import DateRange
+from zonewatt.functions.times import DateRange, day_start
 from zonewatt.operators.columns import parse_time_column
 from zonewatt.operators.joins import join_lookup
 from zonewatt.schemas import MEASURES, POINT, ZONE_TIME
@@ -62,6 +62,26 @@ def current_observations(observations: DataFrame) -> DataFrame:
     )
 
 
+def current_observations_by_day(observations: DataFrame) -> DataFrame:
+    """Give the :func:`current_observations` in one row per point and ``day_start``.
+
+    ``issued_at`` and the measures are arrays of 24 values by hour, null where nothing was issued.
+    Repeats and revisions collapse before the shuffle.
+    """
+    time = F.col("time")
+    day, hour = day_start(time).alias("day_start"), F.hour(time).alias("hour")
+    issues = [F.when(F.col("hour") == n, F.col("issued_at")) for n in range(24)]
+
+    def newest(name: str) -> Column:
+        return F.array(*(F.max_by(name, issued) for issued in issues)).alias(name)
+
+    return (
+        observations.select(*POINT, day, hour, "issued_at", *clean_measures(observations))
+        .groupBy(*POINT, "day_start")
+        .agg(*map(newest, ["issued_at", *measures_of(observations)]))
+    )
+
+
 def current_zone_weather(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Give one current row per zone and time."""
     current = current_observations(observations).withColumnRenamed("time", "timestamp")

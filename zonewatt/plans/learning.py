@@ -47,7 +47,7 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_and_temp(tables: Tables) -> DataFrame:
-    load = ZoneBuckets.of(tables.clean_load())
+    load = ZoneBuckets.of_shuffled(tables.clean_load(by_zone=True))
     rows = with_weather(load.rows, tables.observations(), tables.zones(), by_zone=load.is_bucketed)
     return load.store(rows.select(*READING, "temp"))
 

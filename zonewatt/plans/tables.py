@@ -63,9 +63,9 @@ class Tables:
         """Give the parsed, valid lines with their repeats."""
         return valid_lines(self.raw_load())
 
-    def clean_load(self) -> DataFrame:
-        """Give one reading per zone and time."""
-        return clean_load(self.raw_load())
+    def clean_load(self, by_zone: bool = False) -> DataFrame:
+        """Give one reading per zone and time, shuffled by zone if asked."""
+        return clean_load(self.raw_load(), by_zone)
 
     def hourly_load(self) -> DataFrame:
         """Give the clean readings that lie exactly on the hour."""

@@ -16,6 +16,11 @@ MAX_ZONE_ROWS = 1_000_000
 _IN_PLACE_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
+def shuffle_by_zone(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each bucket together. Several tasks share a large one."""
+    return rows.hint("rebalance", shuffle_partitions(rows.sparkSession), "zone")
+
+
 @dataclass(frozen=True)
 class ZoneBuckets:
     """Stored ``rows`` that are read bucket by bucket, unless some zone is too large for that.
@@ -29,9 +34,14 @@ class ZoneBuckets:
     @classmethod
     def of(cls, rows: DataFrame, max_zone_rows: int = MAX_ZONE_ROWS) -> "ZoneBuckets":
         """Shuffle rows by zone and store them. Several tasks share the writing of a large zone."""
+        return cls.of_shuffled(shuffle_by_zone(rows), max_zone_rows)
+
+    @classmethod
+    def of_shuffled(cls, rows: DataFrame, max_zone_rows: int = MAX_ZONE_ROWS) -> "ZoneBuckets":
+        """Store rows that have been through :func:`shuffle_by_zone` already."""
         spark = rows.sparkSession
         path = f"{scratch_folder(spark, 'table')}/rows"
-        stored = _save_buckets(rows.hint("rebalance", shuffle_partitions(spark), "zone"), path)
+        stored = _save_buckets(rows, path)
         if stored.groupBy("zone").count().where(F.col("count") > max_zone_rows).isEmpty():
             return cls(stored, is_bucketed=True)
         return cls(spark.read.schema(rows.schema).parquet(path), is_bucketed=False)
