@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import LOAD_SCHEMA, at, frame, raw_file
 from tests.comparison import assert_same_rows, rows_of
-from tests.shuffles import shuffled_rows
+from tests.shuffles import shuffled_columns, shuffled_rows
+from zonewatt.operators.baseline import Baseline
 from zonewatt.operators.load import first_wins, valid_lines
 from zonewatt.operators.load_weather import with_weather
 from zonewatt.plans import learning
@@ -33,6 +34,19 @@ def one_zone(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def baseline_shuffles(monkeypatch):
+    """Record the rows that checking each baseline's cells shuffles."""
+    counts, from_cells = [], Baseline.from_cells
+
+    def counted(cells, *options):
+        counts.append(shuffled_rows(cells.sparkSession, lambda: from_cells(cells, *options)))
+        return from_cells(cells, *options)
+
+    monkeypatch.setattr(Baseline, "from_cells", counted)
+    return counts
+
+
 def test_high_load_days_are_predicted_without_shuffling_single_hours(awkward_spark, one_zone):
     def predict():
         assert len(learning.predict_high_load_days(awkward_spark, one_zone).collect()) == 11
@@ -40,6 +54,13 @@ def test_high_load_days_are_predicted_without_shuffling_single_hours(awkward_spa
     assert 0 < shuffled_rows(awkward_spark, predict) < len(TIMES)
 
 
+def test_models_are_compared_without_shuffling_cells(awkward_spark, one_zone, baseline_shuffles):
+    compared = learning.compare_forecast_models(awkward_spark, one_zone)
+    assert baseline_shuffles == [24, 24]
+    assert not any("_weekdays" in columns for columns in shuffled_columns(compared))
+    assert rows_of(compared, "zone", "n_readings") == [("A", 11 * 24)]
+
+
 def test_a_zone_is_sent_no_weather_for_the_days_between_its_readings(awkward_spark):
     names, ends = "ABCDEFGHIJ", (TIMES[0], TIMES[-24])
     load = frame(awkward_spark, LOAD_SCHEMA, [(z, time, 1) for z in names for time in ends])

@@ -11,19 +11,21 @@ from zonewatt.learning.robust_profile import robust_profile
 from zonewatt.operators.backtests import compare_methods
 from zonewatt.operators.baseline import Baseline
 from zonewatt.schemas import READING
-from zonewatt.workspace import materialize, scratch_folder
+from zonewatt.workspace import Store, materialize, scratch_folder
 
 
-def compare_models(load_weather: DataFrame, cutoff: dt.date) -> DataFrame:
+def compare_models(
+    load_weather: DataFrame, cutoff: dt.date, store: Store = materialize
+) -> DataFrame:
     """Train the plain, robust and learned model before ``cutoff`` and score them from it on.
 
     Zones without training readings are left out, and a tie goes to the simpler model.
-    ``load_weather`` is read several times, so pass stored rows.
+    ``load_weather`` is read several times, so pass stored rows. ``store`` keeps the profiles.
     """
     training = load_weather.where(is_before(cutoff))
     profiles = {
-        "baseline": Baseline.fit(training),
-        "robust": Baseline.from_cells(materialize(robust_profile(training))),
+        "baseline": Baseline.fit(training, store),
+        "robust": Baseline.from_cells(store(robust_profile(training)), store),
     }
     learned = LoadModel.fit(training, scratch_folder(training.sparkSession, "model"))
     forecasts = learned.predict(load_weather, since=cutoff).select(

@@ -20,7 +20,7 @@ from zonewatt.functions.numbers import is_finite
 from zonewatt.functions.times import week_slot
 from zonewatt.operators.columns import require_columns
 from zonewatt.schemas import CELL
-from zonewatt.workspace import materialize
+from zonewatt.workspace import Store, materialize
 
 TIER_COLUMNS = ("load_mean", "fallback_zone_hour", "fallback_hour")
 
@@ -68,18 +68,22 @@ def model_coverage(load: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baseline:
-    """A checked model: its cells, which stay distributed, and the 24 values of tier 3."""
+    """A checked model: its cells, which stay distributed, and the 24 values of tier 3.
+
+    ``store`` keeps its scratch tables. In buckets by zone they need no shuffle.
+    """
 
     cells: DataFrame
     hour_means: tuple[float | None, ...]
+    store: Store = materialize
 
     @classmethod
-    def fit(cls, load: DataFrame) -> "Baseline":
+    def fit(cls, load: DataFrame, store: Store = materialize) -> "Baseline":
         """Train on clean load, keeping the cells in a scratch table."""
-        return cls.from_cells(materialize(weekly_profile(load)))
+        return cls.from_cells(store(weekly_profile(load)), store)
 
     @classmethod
-    def from_cells(cls, cells: DataFrame) -> "Baseline":
+    def from_cells(cls, cells: DataFrame, store: Store = materialize) -> "Baseline":
         """Check that keys are unique and in range and that every mean is a number."""
         require_columns(cells, [*CELL, "load_mean"])
         cells = cells.select(
@@ -104,7 +108,7 @@ class Baseline:
         )
         if None in means:
             raise InvalidModelError("The model has repeated keys, impossible keys or missing means")
-        return cls(cells, tuple(means.get(hour) for hour in range(24)))
+        return cls(cells, tuple(means.get(hour) for hour in range(24)), store)
 
     def require_all_hours(self) -> "Baseline":
         """Fail unless some tier answers for every hour of the day."""
@@ -130,7 +134,7 @@ class Baseline:
         gathered = self.cells.groupBy("zone", F.col("hour").alias("_hour")).agg(
             F.array(*weekdays).alias("_weekdays"), F.avg("load_mean").alias("fallback_zone_hour")
         )
-        return materialize(gathered)
+        return self.store(gathered)
 
     def with_tiers(self, rows: DataFrame) -> DataFrame:
         """Add each tier's value, or null, to rows that have a ``zone`` and a ``timestamp``."""

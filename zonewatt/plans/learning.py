@@ -1,5 +1,7 @@
 """Models beyond the baseline."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,14 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_shapes(daily_shapes(Tables(spark, data_dir).clean_load()))
 
 
-def _load_and_temp(tables: Tables) -> DataFrame:
+def _load_and_temp_buckets(tables: Tables) -> ZoneBuckets:
     load = ZoneBuckets.of_shuffled(tables.clean_load(by_zone=True))
     rows = with_weather(load.rows, tables.observations(), tables.zones(), by_zone=load.is_bucketed)
-    return load.store(rows.select(*READING, "temp"))
+    return replace(load, rows=load.store(rows.select(*READING, "temp")))
+
+
+def _load_and_temp(tables: Tables) -> DataFrame:
+    return _load_and_temp_buckets(tables).rows
 
 
 def _held_out_forecast(model: LoadModel, rows: DataFrame) -> DataFrame:
@@ -101,7 +107,8 @@ def forecast_day_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per zone whether the plain, robust or learned model does best on a held-out month."""
-    return compare_models(_load_and_temp(Tables(spark, data_dir)), CUTOFF)
+    buckets = _load_and_temp_buckets(Tables(spark, data_dir))
+    return compare_models(buckets.rows, CUTOFF, buckets.store)
 
 
 def tune_load_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from zonewatt.filesystem import SharedPath, replaceable
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARQUET_CODEC = "zstd"
 
+# Computes rows once into a scratch table and returns them as read back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Find the folder that all executors share. Only a local session may go without one."""
