@@ -61,6 +61,13 @@ def test_models_are_compared_without_shuffling_cells(awkward_spark, one_zone, ba
     assert rows_of(compared, "zone", "n_readings") == [("A", 11 * 24)]
 
 
+def test_the_baseline_joins_a_learned_forecast_in_place(awkward_spark, one_zone, baseline_shuffles):
+    forecast = learning.learned_load_forecast(awkward_spark, one_zone)
+    assert baseline_shuffles == [24]
+    assert not any("_weekdays" in columns for columns in shuffled_columns(forecast))
+    assert len(forecast.dropna().collect()) == 11 * 24
+
+
 def test_a_zone_is_sent_no_weather_for_the_days_between_its_readings(awkward_spark):
     names, ends = "ABCDEFGHIJ", (TIMES[0], TIMES[-24])
     load = frame(awkward_spark, LOAD_SCHEMA, [(z, time, 1) for z in names for time in ends])

@@ -66,10 +66,11 @@ def _held_out_forecast(model: LoadModel, rows: DataFrame) -> DataFrame:
 def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a held-out month with the weather-aware model, next to the baseline."""
     tables = Tables(spark, data_dir)
-    rows = _load_and_temp(tables)
-    training = rows.where(is_before(CUTOFF))
-    learned = _held_out_forecast(LoadModel.fit(training, tables.output("load_model")), rows)
-    both = Baseline.fit(training).predict(learned.withColumnRenamed("pred_mw", "learned_mw"))
+    buckets = _load_and_temp_buckets(tables)
+    training = buckets.rows.where(is_before(CUTOFF))
+    model = LoadModel.fit(training, tables.output("load_model"))
+    learned = _held_out_forecast(model, buckets.rows).withColumnRenamed("pred_mw", "learned_mw")
+    both = Baseline.fit(training, buckets.store).predict(learned)
     return both.select(
         *READING, F.col("pred_mw").alias("baseline_mw"), F.col("learned_mw").alias("pred_mw")
     )
