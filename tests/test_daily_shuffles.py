@@ -68,6 +68,13 @@ def test_the_baseline_joins_a_learned_forecast_in_place(awkward_spark, one_zone,
     assert len(forecast.dropna().collect()) == 11 * 24
 
 
+def test_a_forecast_is_explained_without_shuffling_single_hours(awkward_spark, one_zone):
+    def explain():
+        assert len(learning.explain_load_forecast(awkward_spark, one_zone).collect()) == 11 * 24
+
+    assert 0 < shuffled_rows(awkward_spark, explain) < len(TIMES) / 4
+
+
 def test_a_zone_is_sent_no_weather_for_the_days_between_its_readings(awkward_spark):
     names, ends = "ABCDEFGHIJ", (TIMES[0], TIMES[-24])
     load = frame(awkward_spark, LOAD_SCHEMA, [(z, time, 1) for z in names for time in ends])
