@@ -75,6 +75,14 @@ def test_a_forecast_is_explained_without_shuffling_single_hours(awkward_spark, o
     assert 0 < shuffled_rows(awkward_spark, explain) < len(TIMES) / 4
 
 
+def test_a_coming_day_is_forecast_with_one_shuffle_of_recent_hours(awkward_spark, one_zone):
+    def forecast():
+        assert len(learning.forecast_day_with_weather(awkward_spark, one_zone).collect()) == 24
+
+    history_rows, recent_hours = 4 * len(TIMES) // 24, 9 * 24
+    assert 0 < shuffled_rows(awkward_spark, forecast) < history_rows + 2 * recent_hours
+
+
 def test_a_zone_is_sent_no_weather_for_the_days_between_its_readings(awkward_spark):
     names, ends = "ABCDEFGHIJ", (TIMES[0], TIMES[-24])
     load = frame(awkward_spark, LOAD_SCHEMA, [(z, time, 1) for z in names for time in ends])

@@ -25,9 +25,10 @@ from zonewatt.operators.forecast_requests import ANSWER_ORDER, RequestDesk, pars
 from zonewatt.operators.load_weather import with_weather
 from zonewatt.operators.weather import observed_in
 from zonewatt.reporting import log, report_rows
-from zonewatt.schemas import FORECAST_SCHEMA, ZONE_TIME
+from zonewatt.schemas import FORECAST_SCHEMA, READING, ZONE_TIME
 from zonewatt.session import run_together
 from zonewatt.sources.csv_tables import read_csv, write_csv
+from zonewatt.sources.zone_buckets import ZoneBuckets
 from zonewatt.workspace import materialize, save_parquet
 
 DEFAULT_FORECAST_FOLDER = "predictions"
@@ -107,8 +108,9 @@ def predict_day_with_weather(
     known = load.where(recent.contains(F.col("timestamp")))
     # The evening of the date is already the next day on the weather's clock.
     weather = observed_in(provider.observations, DateRange(recent.first, date + day))
-    rows = with_weather(union_by_name([known, wanted]), weather, provider.zones)
-    rows = materialize(rows.select(*ZONE_TIME, "load_mw", "temp"))
+    buckets = ZoneBuckets.of(union_by_name([known.select(*READING), wanted]))
+    rows = with_weather(buckets.rows, weather, provider.zones, by_zone=buckets.is_bucketed)
+    rows = buckets.store(rows.select(*READING, "temp"))
     forecast = model.predict(rows, since=date).withColumns(
         {"date": date_literal(date), "pred_load_mw": round_half_even(F.col("pred_mw"))}
     )
